@@ -37,6 +37,21 @@ headers(column_name, header) AS (VALUES
     ('lng', 'Precio Gas Natural Licuado'),
     ('hydrogen', 'Precio Hidrogeno')
 ),
+measure_names(measure) AS (
+    SELECT column_name FROM headers WHERE regexp_matches(header, '^(Precio|%) ')
+),
+
+-- Every text of the raw table on a row of its own. number_text is empty unless it reads as one.
+raw_cells AS (
+    SELECT
+        date, column_name, text,
+        regexp_replace(text, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS trimmed_text,
+        regexp_extract(
+            replace(trimmed_text, ',', '.'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'
+        ) AS number_text
+    FROM raw_gas_prices
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (date))))
+),
 
 landed_documents AS (
     SELECT
@@ -157,6 +172,19 @@ price_steps AS (
     FROM fuel_prices
     WINDOW series AS (PARTITION BY station_id, fuel ORDER BY date)
 ),
+refetched_dates AS (SELECT date FROM loaded INTERSECT SELECT date FROM landed),
+audited_rows AS (
+    SELECT
+        date, station_id, measures,
+        CASE
+            WHEN bool_and(is_landed) THEN 'only_refetched'
+            WHEN bool_or(is_landed) THEN 'both'
+            ELSE 'only_loaded'
+        END AS status
+    FROM typed_rows
+    SEMI JOIN refetched_dates USING (date)
+    GROUP BY date, station_id, measures
+),
 
 -- Geography lists: as stored, as they would be after a reload, and both typed.
 stored_lists AS (
@@ -202,6 +230,18 @@ typed_lists AS NOT MATERIALIZED (
     )
 ),
 lists AS (SELECT * EXCLUDE (state) FROM typed_lists WHERE state = 'stored'),
+levels(list_name, level, id_column) AS (VALUES
+    ('regions', 'region', 'region_id'),
+    ('provinces', 'province', 'province_id'),
+    ('municipalities', 'municipality', 'municipality_id')
+),
+-- The values that a coded column or a place id may take.
+allowed(column_name, value) AS (
+    SELECT 'road_side', unnest(['D', 'I', 'N'])
+    UNION SELECT 'restriction', unnest(['P', 'A', 'R'])
+    UNION SELECT 'sender', unnest(['DM', 'OM'])
+    UNION SELECT id_column, id::VARCHAR FROM lists JOIN levels USING (list_name)
+),
 place_names AS (SELECT list_name, id, min(name) AS name FROM lists GROUP BY ALL),
 region_names(region_id, region_name) AS (
     SELECT id, name FROM place_names WHERE list_name = 'regions'

@@ -5,12 +5,11 @@ know all its padding, so a pattern picks the number out first. The functions beh
 whether ANSI mode is on or off.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions import ColumnOrName, as_column
+from forecourt.functions.text import WHITE_SPACE
 from forecourt.schemas import MEASURE_TYPE
 
 _INTEGER = r"[+-]?+[0-9]++"
@@ -22,8 +21,10 @@ _BILLION = 10**MEASURE_TYPE.scale
 
 
 def _unpadded(text: ColumnOrName, pattern: str) -> Column:
-    """The trimmed text if it matches the pattern as a whole, else null."""
-    return F.get(F.regexp_extract_all(text, F.lit(rf"(?U)\A\s*+({pattern})\s*+\z"), 1), 0)
+    """The trimmed text if it matches the pattern as a whole, else null. Few texts need the trim."""
+    text = as_column(text)
+    is_bare, is_padded = text.rlike(rf"\A{pattern}\z"), text.rlike(rf"(?U)\A\s*+{pattern}\s*+\z")
+    return F.when(is_bare, text).when(is_padded, F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def _number_text(text: ColumnOrName) -> Column:
@@ -47,9 +48,8 @@ def measure(text: ColumnOrName) -> Column:
 
 
 def coordinate(text: ColumnOrName) -> Column:
-    """A number with decimal comma or dot as a finite double; null if unreadable."""
-    value = _number_text(text).try_cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    """A number with decimal comma or dot as a double; null if unreadable."""
+    return _number_text(text).try_cast("double")
 
 
 def in_billionths(price: ColumnOrName) -> Column:

@@ -19,7 +19,10 @@ NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming by a set of characters is slow, and most texts have nothing to trim.
+    is_bare = text.rlike(r"(?sU)\A(?!\s).*+(?<!\s)")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def blank_to_null(text: ColumnOrName) -> Column:
