@@ -1,53 +1,67 @@
 """How prices move over time.
 
-``prices`` are rows of ``models.prices.fuel_prices`` unless a function says otherwise. They have
-one row per station, fuel and day, so every window here is bounded by the calendar.
+``stretches`` are rows of ``models.prices.fuel_stretches``. A station's fuel has at most one for
+each day, so every window here is bounded by the calendar.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import days_spanned, iso_weekday, month_of
+from forecourt.functions.dates import days_spanned, iso_weekday
 from forecourt.functions.numbers import from_billionths, mean_of, price_gap
-from forecourt.models.history import overnight_steps, price_steps
-from forecourt.models.prices import DIESEL, PETROL
+from forecourt.models.prices import DIESEL, FUEL_SERIES, PETROL
+from forecourt.operators.daysets import (
+    day_count,
+    days_before,
+    last_day,
+    split_stretches,
+    with_each_date,
+)
 from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.series import by_date, collapse_runs, starts_run
 from forecourt.schemas import MEASURES
 
-_SERIES = ("station_id", "fuel")
 _ZERO_CORRELATION = 1e-9
 
 
-def price_changes(prices: DataFrame) -> DataFrame:
+def price_changes(stretches: DataFrame) -> DataFrame:
     """Every price that differs from the station's previous one of that fuel, with its direction."""
     old, new = F.col("old_price"), F.col("new_price")
-    changes = price_steps(prices, _SERIES).where(new != old)
-    return changes.withColumn("direction", F.when(new > old, "up").otherwise("down"))
+    changes = _with_previous(stretches).where(new != old)
+    direction = F.when(new > old, "up").otherwise("down").alias("direction")
+    return changes.select(*FUEL_SERIES, "date", "previous_date", old, new, direction)
 
 
-def weekday_changes(prices: DataFrame) -> DataFrame:
+def weekday_changes(stretches: DataFrame) -> DataFrame:
     """Per fuel and weekday, how often and by how much prices rose and fell overnight."""
     old, new = F.col("old_price"), F.col("new_price")
     size = from_billionths(price_gap(new, old))
+    step = F.col("step")
     return (
-        overnight_steps(prices, _SERIES)
+        _daily_steps(stretches, F.when(new > old, size).when(new < old, -size))
+        .where(F.datediff("date", "previous_date") == 1)
         .groupBy("fuel", iso_weekday("date").alias("weekday"))
         .agg(
             F.count("*").alias("n_pairs"),
-            F.count_if(new > old).alias("n_rises"),
-            F.count_if(new < old).alias("n_cuts"),
-            F.avg(F.when(new > old, size)).alias("mean_rise"),
-            F.avg(F.when(new < old, size)).alias("mean_cut"),
+            F.count_if(step > 0).alias("n_rises"),
+            F.count_if(step < 0).alias("n_cuts"),
+            F.avg(F.when(step > 0, step)).alias("mean_rise"),
+            F.avg(F.when(step < 0, -step)).alias("mean_cut"),
         )
     )
 
 
-def stale_prices(prices: DataFrame, min_days: int = 30) -> DataFrame:
+def stale_prices(stretches: DataFrame, min_days: int = 30) -> DataFrame:
     """The spells in which a station kept one fuel's price for at least ``min_days``."""
-    spells = collapse_runs(prices, _SERIES, ["price"], F.count("*").alias("n_reported"))
+    spells = collapse_runs(
+        stretches,
+        FUEL_SERIES,
+        ["price"],
+        F.max(last_day()).alias("last_date"),
+        F.sum(day_count()).alias("n_reported"),
+    )
     return spells.select(
-        *_SERIES,
+        *FUEL_SERIES,
         "first_date",
         "last_date",
         "price",
@@ -57,30 +71,30 @@ def stale_prices(prices: DataFrame, min_days: int = 30) -> DataFrame:
     ).where(F.col("n_days") >= min_days)
 
 
-def time_weighted_monthly_prices(prices: DataFrame) -> DataFrame:
+def time_weighted_monthly_prices(stretches: DataFrame) -> DataFrame:
     """Per station, fuel and month, the mean over the days of the price in force on each.
 
     A price holds until the next one, across gaps and month ends; the last holds for its own day.
     """
-    until = F.coalesce(F.date_sub(F.lead("date").over(by_date(_SERIES)), 1), "date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(by_date(FUEL_SERIES)), 1), last_day())
     later_months = (F.year("until") - F.year("date")) * 12 + F.month("until") - F.month("date")
-    days = days_spanned(F.greatest("date", "month"), F.least("until", F.last_day("month")))
-    price_days = F.sum(F.col("price").cast("double") * F.col("days"))
+    in_force = days_spanned(F.greatest("date", "month"), F.least("until", F.last_day("month")))
+    price_days = F.sum(F.col("price").cast("double") * F.col("in_force"))
     return (
-        prices.withColumn("until", until)
+        stretches.withColumn("until", until)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), later_months)))
-        .withColumn("month", F.add_months(month_of(), "offset"))
-        .withColumn("days", days)
-        .groupBy(*_SERIES, "month")
+        .withColumn("month", F.add_months("month", "offset"))
+        .withColumn("in_force", in_force)
+        .groupBy(*FUEL_SERIES, "month")
         .agg(
-            F.sum("days").alias("n_days"),
-            F.count_if(F.col("offset") == 0).alias("n_reported"),
-            (price_days / F.sum("days")).alias("mean_price"),
+            F.sum("in_force").alias("n_days"),
+            F.sum(F.when(F.col("offset") == 0, day_count()).otherwise(0)).alias("n_reported"),
+            (price_days / F.sum("in_force")).alias("mean_price"),
         )
     )
 
 
-def chained_index(prices: DataFrame) -> DataFrame:
+def chained_index(stretches: DataFrame) -> DataFrame:
     """A daily index per fuel, from 100, that stations joining or leaving cannot move.
 
     Each day's ``link`` is the geometric mean of the price ratios of those stations that were also
@@ -88,9 +102,9 @@ def chained_index(prices: DataFrame) -> DataFrame:
     """
     ratio = F.col("new_price").cast("double") / F.col("old_price").cast("double")
     cohorts = (
-        price_steps(prices, _SERIES)
+        _daily_steps(stretches, F.log(ratio))
         .groupBy("fuel", "date", "previous_date")
-        .agg(F.count("*").alias("size"), F.exp(F.avg(F.log(ratio))).alias("ratio"))
+        .agg(F.count("*").alias("size"), F.exp(F.avg("step")).alias("ratio"))
     )
     # Only a day's most recently priced cohort can date from the fuel's previous date.
     days = first_per_key(cohorts, ["fuel", "date"], [F.desc("previous_date")])
@@ -149,29 +163,45 @@ def petrol_diesel_correlation(days: DataFrame, min_days: int = 30) -> DataFrame:
     )
 
 
-def run_compression(days: DataFrame) -> DataFrame:
-    """Per month of station-days, how many rows keeping runs saves over keeping every day.
+def run_compression(sets: DataFrame) -> DataFrame:
+    """Per month of ``models.prices.price_sets``, how many rows keeping runs saves over every day.
 
     ``n_returns`` counts the changes back to earlier prices, which keeping only each station's
     distinct sets of prices would lose.
     """
-    # Only the first day of a run can show new prices, so the other days shed theirs and are counted
-    # together before the second window.
-    run_prices = F.when(starts_run(["station_id"], MEASURES), F.struct(*MEASURES))
-    counts = (
-        days.select("station_id", month_of().alias("month"), run_prices.alias("run_prices"))
-        .groupBy("station_id", "run_prices", "month")
-        .count()
-        .withColumn("visit", F.row_number().over(by_date(["station_id", "run_prices"], "month")))
-    )
-    is_start = F.isnotnull("run_prices")
     return (
-        counts.groupBy("month")
+        split_stretches(sets, ["station_id"])
+        .withColumn("prices", F.struct(*MEASURES))
+        .withColumn("is_start", starts_run(["station_id"], F.col("prices")))
+        .withColumn("visit", F.row_number().over(by_date(["station_id", "prices"])))
+        .groupBy("month")
         .agg(
-            F.sum("count").alias("n_station_days"),
-            F.sum(F.when(is_start, F.col("count")).otherwise(0)).alias("n_run_starts"),
-            F.count_if(is_start & (F.col("visit") == 1)).alias("n_first_seen"),
+            F.sum(day_count()).alias("n_station_days"),
+            F.count_if("is_start").alias("n_run_starts"),
+            F.count_if(F.col("visit") == 1).alias("n_first_seen"),
         )
         .withColumn("n_returns", F.col("n_run_starts") - F.col("n_first_seen"))
         .withColumn("kept_share", F.col("n_run_starts") / F.col("n_station_days"))
     )
+
+
+def _with_previous(stretches: DataFrame) -> DataFrame:
+    """Each stretch at its ``new_price``, with the ``old_price`` and ``previous_date`` before it."""
+    series = by_date(FUEL_SERIES)
+    return stretches.withColumns(
+        {"previous_date": F.lag(last_day()).over(series), "old_price": F.lag("price").over(series)}
+    ).withColumnRenamed("price", "new_price")
+
+
+def _daily_steps(stretches: DataFrame, step: Column) -> DataFrame:
+    """Every priced ``date`` of every ``fuel`` with its series' ``previous_date`` and a ``step``.
+
+    The step is worked out from ``old_price`` and ``new_price`` where a stretch begins, and is zero
+    on its other days.
+    """
+    return with_each_date(_with_previous(stretches).withColumn("step", step)).select(
+        "fuel",
+        "date",
+        F.coalesce(last_day(days_before("date")), "previous_date").alias("previous_date"),
+        F.when(days_before("date") == 0, F.col("step")).otherwise(0.0).alias("step"),
+    )

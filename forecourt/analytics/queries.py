@@ -8,8 +8,9 @@ from forecourt.models.prices import (
     PETROL,
     diesel_prices,
     fuel_prices,
+    fuel_stretches,
     lowest_prices,
-    station_days,
+    price_sets,
 )
 from forecourt.models.stations import latest_places
 from forecourt.schemas import PLACE_IDS
@@ -59,27 +60,27 @@ def frequent_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price change of every station and fuel."""
-    return movements.price_changes(fuel_prices(read_raw_prices(spark, data_dir)))
+    return movements.price_changes(fuel_stretches(read_raw_prices(spark, data_dir)))
 
 
 def weekday_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which weekdays each fuel's price rises and falls, and by how much."""
-    return movements.weekday_changes(fuel_prices(read_raw_prices(spark, data_dir)))
+    return movements.weekday_changes(fuel_stretches(read_raw_prices(spark, data_dir)))
 
 
 def stale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that a station kept reporting unchanged for 30 days or more."""
-    return movements.stale_prices(fuel_prices(read_raw_prices(spark, data_dir)))
+    return movements.stale_prices(fuel_stretches(read_raw_prices(spark, data_dir)))
 
 
 def time_weighted_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean prices per station and fuel, each weighted by the days it was in force."""
-    return movements.time_weighted_monthly_prices(fuel_prices(read_raw_prices(spark, data_dir)))
+    return movements.time_weighted_monthly_prices(fuel_stretches(read_raw_prices(spark, data_dir)))
 
 
 def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily price index per fuel that is not distorted by stations joining or leaving."""
-    return movements.chained_index(fuel_prices(read_raw_prices(spark, data_dir)))
+    return movements.chained_index(fuel_stretches(read_raw_prices(spark, data_dir)))
 
 
 def rolling_station_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def petrol_diesel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_compression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month, what dropping repeated prices saves, and what keeping only distinct ones loses."""
-    return movements.run_compression(station_days(read_raw_prices(spark, data_dir)))
+    return movements.run_compression(price_sets(read_raw_prices(spark, data_dir)))
 
 
 def canonical_brand_names(spark: SparkSession, data_dir: str) -> DataFrame:

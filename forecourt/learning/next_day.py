@@ -130,7 +130,7 @@ def _with_steps(prices: DataFrame) -> DataFrame:
 
 
 def _with_market(steps: DataFrame) -> DataFrame:
-    """Add the day's ``market_level``, its weekly ``trend``, and the mean step of those who moved."""
+    """Add the day's ``market_level``, its weekly ``trend``, and the movers' mean step."""
     calendar = Window.orderBy("date")
     mean_step = F.coalesce(F.avg("step"), F.lit(0.0))
     # One row per calendar day, whatever the size of the table: safe to sort and broadcast.

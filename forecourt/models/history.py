@@ -2,6 +2,8 @@
 
 Most stations repeat yesterday's prices, so keeping only the changes shrinks the history several
 times over. The price of a given day is then found by filling forward.
+
+``sets`` are rows of ``models.prices.price_sets``.
 """
 
 from collections.abc import Sequence
@@ -11,36 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_literal
+from forecourt.operators.daysets import day_count, days_before, last_day, split_stretches
 from forecourt.operators.series import as_of_join, by_date, collapse_runs
 from forecourt.schemas import MEASURES
 
 RUN_COLUMNS = ("station_id", "first_date", "last_date", "n_days", *MEASURES)
 
 
-def price_runs(days: DataFrame) -> DataFrame:
-    """One row per unbroken run of equal prices in the station-days.
+def price_runs(sets: DataFrame) -> DataFrame:
+    """One row per unbroken run of equal prices at a station. Days without a report break none.
 
-    Beside :data:`RUN_COLUMNS`, a run has what it takes to amend it later: ``absent_days``, on which
-    the station did not report, and ``superseded_on``, which is 9999-12-31 for its current run.
+    Beside :data:`RUN_COLUMNS`, a run has what it takes to amend it later: the days on which it was
+    ``reported``, and ``superseded_on``, which is 9999-12-31 for a station's current run.
     """
     runs = collapse_runs(
-        days,
+        split_stretches(sets, ["station_id"]),
         ["station_id"],
         MEASURES,
-        F.count("*").alias("n_days"),
-        F.collect_list("date").alias("reported"),
-    )
-    return runs.select(
-        *RUN_COLUMNS,
-        F.array_except(F.sequence("first_date", "last_date"), "reported").alias("absent_days"),
-        F.coalesce("superseded_on", day_literal(date.max)).alias("superseded_on"),
+        F.max(last_day()).alias("last_date"),
+        F.sum(day_count()).alias("n_days"),
+        F.collect_list(F.struct("month", "days")).alias("reported"),
     )
+    superseded_on = F.coalesce("superseded_on", day_literal(date.max))
+    return runs.select(*RUN_COLUMNS, "reported", superseded_on.alias("superseded_on"))
 
 
-def reported_days(runs: DataFrame) -> DataFrame:
-    """The station-days that :func:`price_runs` were made from."""
-    dates = F.array_except(F.sequence("first_date", "last_date"), "absent_days")
-    return runs.select("station_id", F.explode(dates).alias("date"), *MEASURES)
+def reported_sets(runs: DataFrame) -> DataFrame:
+    """The price sets that :func:`price_runs` were made from."""
+    return runs.select("station_id", F.inline("reported"), *MEASURES)
 
 
 def forward_fill(runs: DataFrame) -> DataFrame:
@@ -58,9 +58,14 @@ def forward_fill(runs: DataFrame) -> DataFrame:
     )
 
 
-def prices_as_of(requests: DataFrame, days: DataFrame) -> DataFrame:
-    """For each ``station_id`` and ``date`` asked for, the station-day last known on that date."""
-    return as_of_join(requests, days, ["station_id"], matched_date="price_date")
+def prices_as_of(requests: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each ``station_id`` and ``date`` asked for, the prices last reported up to that date.
+
+    ``price_date`` is the day of that report. Without one, it and the prices are null.
+    """
+    matched = as_of_join(requests, split_stretches(sets, ["station_id"]), ["station_id"], "since")
+    price_date = last_day(days_before(F.date_add("date", 1)))
+    return matched.select("station_id", "date", price_date.alias("price_date"), *MEASURES)
 
 
 def price_steps(prices: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import measure, strict_id
 from forecourt.models.staging import identified, typed_measures
+from forecourt.operators.daysets import keep_least, pack_days, split_stretches, unpack_days
 from forecourt.operators.dedupe import first_per_key, least_first
+from forecourt.operators.layout import spread_if_small
 from forecourt.operators.ranks import with_global_row_number
 from forecourt.schemas import FUELS, MEASURES
 
 DIESEL = "diesel_a"
 PETROL = "gasoline_95e5"
 PLAUSIBLE_DIESEL = (0.5, 3.0)
+FUEL_SERIES = ("station_id", "fuel")
 
 PriceFilter = Callable[[Column], Column]
 
@@ -38,7 +41,7 @@ def price_fact(raw: DataFrame) -> DataFrame:
 
     That is the grain of ``price_id``. The short text it is made from is the cheaper shuffle key.
     """
-    keyed = raw.select(
+    keyed = spread_if_small(raw, "date").select(
         "date",
         F.col("station_id").alias("station_text"),
         strict_id("station_id").alias("station_id"),
@@ -81,25 +84,31 @@ def island_group_ids(fact: DataFrame) -> DataFrame:
     )
 
 
-def measured_rows(raw: DataFrame) -> DataFrame:
-    """The station, date and typed measures of every row with a readable station id."""
-    return identified(raw).select("station_id", "date", *typed_measures())
+def sent_price_sets(raw: DataFrame) -> DataFrame:
+    """The typed measures that each readable station id has sent, as day sets that may overlap."""
+    texts = pack_days(raw, ["station_id", *MEASURES])
+    return identified(texts).select("station_id", "month", "days", *typed_measures())
 
 
-def least_per_day(rows: DataFrame) -> DataFrame:
-    """Per station and date, the one of :func:`measured_rows` with the least measures."""
-    return first_per_key(rows, ["station_id", "date"], least_first(MEASURES))
+def least_price_sets(sent: DataFrame) -> DataFrame:
+    """Leave each station and day of :func:`sent_price_sets` only to the least measures."""
+    return keep_least(sent, ["station_id"], MEASURES)
+
+
+def price_sets(raw: DataFrame) -> DataFrame:
+    """The :func:`station_days` as day sets, which hold repeated prices once a month."""
+    return least_price_sets(sent_price_sets(raw))
 
 
 def station_days(raw: DataFrame) -> DataFrame:
     """Like the fact, but with exactly one row per date and readable integer station id."""
-    return least_per_day(measured_rows(raw))
+    return unpack_days(price_sets(raw))
 
 
-def long_format(days: DataFrame) -> DataFrame:
-    """Rows with a column per fuel as ``date``, ``station_id``, ``fuel`` and non-null ``price``."""
-    cells = days.unpivot(["date", "station_id"], list(FUELS), "fuel", "price")
-    return cells.where(F.isnotnull("price"))
+def long_format(rows: DataFrame) -> DataFrame:
+    """Rows with a column per fuel as one row per ``fuel`` and non-null ``price``."""
+    others = [name for name in rows.columns if name not in MEASURES]
+    return rows.unpivot(others, list(FUELS), "fuel", "price").where(F.isnotnull("price"))
 
 
 def lowest_prices(
@@ -107,7 +116,7 @@ def lowest_prices(
 ) -> DataFrame:
     """Per station and date, each fuel's lowest value that ``counts``, and any extra aggregates."""
     return (
-        identified(raw)
+        identified(spread_if_small(raw, "date"))
         .withColumns({fuel: measure(fuel) for fuel in fuels})
         .groupBy("station_id", "date")
         .agg(
@@ -122,6 +131,13 @@ def fuel_prices(raw: DataFrame) -> DataFrame:
     return long_format(lowest_prices(raw, FUELS))
 
 
+def fuel_stretches(raw: DataFrame) -> DataFrame:
+    """The :func:`fuel_prices` as day sets, one for each stretch of a month at the same price."""
+    cells = long_format(identified(pack_days(raw, ["station_id", *FUELS])))
+    sent = cells.withColumn("price", measure("price")).where(is_positive(F.col("price")))
+    return split_stretches(keep_least(sent, FUEL_SERIES, ["price"]), FUEL_SERIES)
+
+
 def diesel_prices(raw: DataFrame, counts: PriceFilter = is_positive, **extras: Column) -> DataFrame:
     """The lowest road diesel ``price`` per ``station_id`` and ``date`` that has one."""
     prices = lowest_prices(raw, [DIESEL], counts, **extras).withColumnRenamed(DIESEL, "price")

@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models import history, prices, staging, stations, views
+from forecourt.operators.daysets import unpack_days
+from forecourt.operators.layout import spread_if_small
 from forecourt.sources.inputs import read_lookups, read_raw_prices, read_snapshots
 from forecourt.sources.landed import decode_prices
 
 
 def stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw price row typed and cleaned, published as the view ``stg_prices``."""
-    views.publish_staged({"prices": staging.stage_prices(read_raw_prices(spark, data_dir))})
+    views.publish_staged({"prices": _staged_prices(spark, data_dir)})
     return spark.table("stg_prices")
 
 
 def stage_prices_timestamped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged price rows with their date as midnight UTC. The surrogate keys stay the same."""
-    return staging.with_timestamps(staging.stage_prices(read_raw_prices(spark, data_dir)))
+    return staging.with_timestamps(_staged_prices(spark, data_dir))
 
 
 def stage_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,19 +41,20 @@ def island_group_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prices_long_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-days as one row per fuel sold."""
-    return prices.long_format(prices.station_days(read_raw_prices(spark, data_dir)))
+    sets = prices.long_format(prices.price_sets(read_raw_prices(spark, data_dir)))
+    return unpack_days(sets).select("date", "station_id", "fuel", "price")
 
 
 def forward_fill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's prices on every calendar day, restored from the change-only history."""
-    days = prices.station_days(read_raw_prices(spark, data_dir))
-    return history.forward_fill(history.price_runs(days))
+    sets = prices.price_sets(read_raw_prices(spark, data_dir))
+    return history.forward_fill(history.price_runs(sets))
 
 
 def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station and day in the landed documents, the prices last loaded up to that day."""
     requests = staging.identified(decode_prices(read_snapshots(spark, data_dir)))
-    return history.prices_as_of(requests, prices.station_days(read_raw_prices(spark, data_dir)))
+    return history.prices_as_of(requests, prices.price_sets(read_raw_prices(spark, data_dir)))
 
 
 def station_dimension_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +66,7 @@ def station_dimension_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each station's attributes with its dates of validity."""
     return stations.attribute_history(read_raw_prices(spark, data_dir))
+
+
+def _staged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.stage_prices(spread_if_small(read_raw_prices(spark, data_dir), "date"))

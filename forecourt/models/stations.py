@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.geo import is_valid_position
 from forecourt.functions.numbers import coordinate, readable_id, strict_id
 from forecourt.models.staging import IdReader, Lookups, cleaned_attributes, identified, stage_lookup
+from forecourt.operators.daysets import keep_least, pack_days, split_stretches
 from forecourt.operators.dedupe import first_per_key, least_first
 from forecourt.operators.series import by_date, change_points
 from forecourt.schemas import ATTRIBUTE_TIE_ORDER, COORDINATES, STATION_ATTRIBUTES, lookup_list
@@ -71,10 +72,13 @@ def current_stations(raw: DataFrame, lookups: Lookups) -> DataFrame:
 
 def attribute_history(raw: DataFrame) -> DataFrame:
     """Every version of each station's attributes, from ``valid_from`` until before ``valid_to``."""
-    rows = identified(raw).select("station_id", "date", *cleaned_attributes(readable_id))
-    days = first_per_key(rows, ["station_id", "date"], least_first(ATTRIBUTE_TIE_ORDER))
-    version = F.row_number().over(by_date(["station_id"], "valid_from"))
-    return change_points(days, ["station_id"], STATION_ATTRIBUTES).select(
+    keys = ["station_id"]
+    sent = identified(pack_days(raw, [*keys, *STATION_ATTRIBUTES])).select(
+        *keys, "month", "days", *cleaned_attributes(readable_id)
+    )
+    stretches = split_stretches(keep_least(sent, keys, ATTRIBUTE_TIE_ORDER), keys)
+    version = F.row_number().over(by_date(keys, "valid_from"))
+    return change_points(stretches, keys, STATION_ATTRIBUTES).select(
         "station_id",
         version.cast("bigint").alias("version"),
         "valid_from",

@@ -15,10 +15,9 @@ def by_date(keys: Sequence[str], day: str = "date") -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(day)
 
 
-def starts_run(keys: Sequence[str], values: Sequence[str]) -> Column:
-    """Whether a row is its key's first or differs from the one before. Nulls equal nulls."""
-    state = F.struct(*values)
-    return ~state.eqNullSafe(F.lag(state).over(by_date(keys)))
+def starts_run(keys: Sequence[str], values: Column) -> Column:
+    """Whether a row is its key's first, or its struct of values differs from the one before."""
+    return ~values.eqNullSafe(F.lag(values).over(by_date(keys)))
 
 
 def change_points(series: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -27,7 +26,7 @@ def change_points(series: DataFrame, keys: Sequence[str], values: Sequence[str])
     ``date`` becomes ``valid_from``. ``valid_to`` is exclusive, and null for a key's last row.
     """
     return (
-        series.withColumn("_starts", starts_run(keys, values))
+        series.withColumn("_starts", starts_run(keys, F.struct(*values)))
         .where("_starts")
         .withColumn("valid_to", F.lead("date").over(by_date(keys)))
         .withColumnRenamed("date", "valid_from")
@@ -40,20 +39,20 @@ def collapse_runs(
 ) -> DataFrame:
     """One row per run of successive rows with equal values. Days without a row break no run.
 
-    A run has its keys and values, ``first_date``, ``last_date``, the ``aggregates`` over its rows,
-    and ``superseded_on``: the first date of the key's next run, if there is one.
+    A run has its keys and values, ``first_date``, the ``aggregates`` over its rows, and
+    ``superseded_on``: the first date of the key's next run, if there is one.
     """
     so_far = by_date(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # As one struct, the values pass through the windows without being decoded field by field.
     return (
-        series.withColumn("_start", F.when(starts_run(keys, values), F.col("date")))
+        series.withColumn("_values", F.struct(*values))
+        .withColumn("_start", F.when(starts_run(keys, F.col("_values")), F.col("date")))
         .withColumn("first_date", F.max("_start").over(so_far))
         .groupBy(*keys, "first_date")
-        .agg(
-            F.max("date").alias("last_date"),
-            *aggregates,
-            *(F.any_value(name).alias(name) for name in values),
-        )
+        .agg(*aggregates, F.any_value("_values").alias("_values"))
         .withColumn("superseded_on", F.lead("first_date").over(by_date(keys, "first_date")))
+        .select("*", "_values.*")
+        .drop("_values")
     )
 
 

@@ -7,14 +7,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.models.prices import price_fact
 from forecourt.models.staging import stage_all
 from forecourt.models.stations import station_dimension
 from forecourt.models.views import publish_marts, publish_staged
 from forecourt.operators.sets import union_all
 from forecourt.periods import Day, DayRange
 from forecourt.plans.load import load_prices
-from forecourt.plans.marts import refresh_prices, refresh_stations
+from forecourt.plans.marts import refresh_prices, refresh_stations, whole_price_fact
 from forecourt.quality.checks import CheckReport, evaluate_checks, report_on
 from forecourt.sources.exports import export_query
 from forecourt.warehouse import Warehouse
@@ -49,7 +48,7 @@ def build_models(
     staged = stage_all(raw, lookups)
     models = publish_staged(staged)
     steps = (
-        (warehouse.prices, lambda: price_fact(raw)),
+        (warehouse.prices, lambda: whole_price_fact(warehouse)),
         (warehouse.stations, lambda: station_dimension(raw, lookups)),
         (warehouse.check_results, lambda: evaluate_checks(staged)),
     )

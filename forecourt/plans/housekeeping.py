@@ -2,6 +2,7 @@
 
 import logging
 
+from forecourt.operators.sets import union_all
 from forecourt.periods import DayRange
 from forecourt.quality.profile import distinct_sketches
 from forecourt.sources.inputs import read_lookups, read_raw_prices
@@ -24,13 +25,15 @@ def import_lookups(warehouse: Warehouse, data_dir: str) -> None:
 def compact_raw_prices(warehouse: Warehouse, window: DayRange | None = None) -> None:
     """Rewrite the window's months, or all, without the exact copies that repeated loads left.
 
-    Each year is published on its own, which bounds both the shuffle and the work lost in a stop.
+    Each month has a shuffle of its own, which leaves its rows together for writing. Each year is
+    published on its own, which bounds the work lost in a stop.
     """
     table = warehouse.raw_prices
     months = [month for month in table.months() if window is None or month in window]
     for year in sorted({month.year for month in months}):
         of_year = [month for month in months if month.year == year]
-        table.replace_months(of_year, table.read_months(of_year).distinct())
+        compacted = union_all(table.read_months([month]).distinct() for month in of_year)
+        table.replace_months(of_year, compacted)
         logger.info("Compacted %d months of %d", len(of_year), year)
 
 

@@ -10,9 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import in_month_window, month_of, within
-from forecourt.models.history import price_runs, reported_days
-from forecourt.models.prices import least_per_day, measured_rows, price_fact, station_days
+from forecourt.functions.dates import in_month_window, within
+from forecourt.models.history import price_runs, reported_sets
+from forecourt.models.prices import least_price_sets, price_fact, price_sets, sent_price_sets
 from forecourt.models.staging import with_timestamps
 from forecourt.models.stations import station_dimension
 from forecourt.periods import Day, DayRange
@@ -35,12 +35,18 @@ def refresh_prices(
 ) -> None:
     """Rebuild the window's months of the price fact; all of it if asked or if there is none yet."""
     if full_refresh or not warehouse.prices.exists():
-        warehouse.prices.overwrite(price_fact(warehouse.raw_prices.scan(full=True)))
+        warehouse.prices.overwrite(whole_price_fact(warehouse))
     else:
         window = DayRange.of(start, end)
         replace_price_months(warehouse, warehouse.raw_prices.scan(window), window)
 
 
+def whole_price_fact(warehouse: Warehouse) -> DataFrame:
+    """The fact of the whole raw history, laid out for writing."""
+    raw = warehouse.raw_prices
+    return warehouse.prices.regrouped(price_fact(raw.scan(full=True)), raw.months())
+
+
 def replace_price_months(warehouse: Warehouse, raw: DataFrame, window: DayRange) -> None:
     """Replace the window's months by the fact of ``raw``.
 
@@ -51,7 +57,8 @@ def replace_price_months(warehouse: Warehouse, raw: DataFrame, window: DayRange)
     if not months:
         logger.warning("The window %s holds no first day of a month; nothing to do", window)
         return
-    warehouse.prices.replace_months(months, price_fact(raw.where(in_month_window("date", window))))
+    fact = price_fact(raw.where(in_month_window("date", window)))
+    warehouse.prices.replace_months(months, warehouse.prices.regrouped(fact, months))
 
 
 def replace_price_days(warehouse: Warehouse, raw: DataFrame, days: DayRange) -> None:
@@ -116,7 +123,8 @@ def replay_stations(warehouse: Warehouse, max_months: int | None = None) -> list
 
 def refresh_price_runs(warehouse: Warehouse) -> None:
     """Build the price runs from the whole raw history."""
-    warehouse.price_runs.overwrite(price_runs(station_days(warehouse.raw_prices.scan(full=True))))
+    raw, table = warehouse.raw_prices, warehouse.price_runs
+    table.overwrite(table.regrouped(price_runs(price_sets(raw.scan(full=True))), raw.months()))
 
 
 def extend_price_runs(warehouse: Warehouse, new_raw: DataFrame) -> None:
@@ -126,10 +134,12 @@ def extend_price_runs(warehouse: Warehouse, new_raw: DataFrame) -> None:
     superseded before the earliest new day cannot change, and the table is partitioned by that
     date, so only the later months are reopened.
     """
-    new_rows = materialize(measured_rows(new_raw))
-    (first_month,) = new_rows.agg(F.min(month_of())).first()
+    table = warehouse.price_runs
+    new_sets = materialize(sent_price_sets(new_raw))
+    (first_month,) = new_sets.agg(F.min("month")).first()
     if first_month is None:
         return
     reopened = DayRange(first_month, date.max)
-    days = least_per_day(reported_days(warehouse.price_runs.scan(reopened)).unionByName(new_rows))
-    warehouse.price_runs.replace_months(reopened, price_runs(days))
+    runs = price_runs(least_price_sets(reported_sets(table.scan(reopened)).unionByName(new_sets)))
+    months = [month for month in table.months() if month in reopened]
+    table.replace_months(reopened, table.regrouped(runs, months))

@@ -8,6 +8,7 @@ from forecourt.functions.numbers import readable_id
 from forecourt.models.staging import identified, typed_measures
 from forecourt.operators.series import by_date
 from forecourt.schemas import RAW_COLUMNS
+from forecourt.sources.scratch import materialize
 
 
 def missing_days(raw: DataFrame) -> DataFrame:
@@ -78,21 +79,34 @@ def first_last_seen(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_loads(raw: DataFrame) -> DataFrame:
-    """Per date, how many station ids were loaded repeatedly, and how many with other prices."""
-    variants = raw.groupBy(*RAW_COLUMNS).count()
-    keys = (
-        variants.select("date", "station_id", "count", F.struct(*typed_measures()).alias("prices"))
+    """Per date, how many station ids were loaded repeatedly, and how many with other prices.
+
+    A scan of the keys alone finds the repeated ones. Only their rows are compared in full.
+    """
+    # The struct lets the null station id join like any other.
+    keyed = raw.withColumn("key", F.struct("station_id", "date"))
+    counts = raw.groupBy("station_id", "date").count()
+    repeated = counts.where(F.col("count") > 1).select(F.struct("station_id", "date").alias("key"))
+    variants = keyed.join(materialize(repeated), "key", "left_semi").groupBy(*RAW_COLUMNS).count()
+    repeats = (
+        variants.select("station_id", "date", "count", F.struct(*typed_measures()).alias("prices"))
         .groupBy("station_id", "date")
         .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("variants"),
+            (F.sum("count") - 1).alias("extra_rows"),
+            F.sum(F.col("count") - 1).alias("exact_copies"),
             (F.min("prices") != F.max("prices")).alias("conflicts"),
         )
     )
-    return keys.groupBy("date").agg(
-        F.sum("copies").alias("n_rows"),
-        F.count("*").alias("n_keys"),
-        F.count_if(F.col("copies") > 1).alias("n_repeated_keys"),
-        F.count_if("conflicts").alias("n_conflicting_keys"),
-        F.sum(F.col("copies") - F.col("variants")).alias("n_exact_copies"),
+    days = raw.groupBy("date").count()
+    return (
+        days.unionByName(repeats, allowMissingColumns=True)
+        .fillna(0)
+        .groupBy("date")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.col("count") - F.col("extra_rows")).alias("n_keys"),
+            F.count("conflicts").alias("n_repeated_keys"),
+            F.count_if("conflicts").alias("n_conflicting_keys"),
+            F.sum("exact_copies").alias("n_exact_copies"),
+        )
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import month_of
 from forecourt.functions.numbers import coordinate, measure, readable_id
 from forecourt.functions.text import code, trimmed
-from forecourt.models.prices import measured_rows
-from forecourt.models.staging import Lookups, typed_measures
+from forecourt.models.staging import Lookups, identified, typed_measures
+from forecourt.operators.layout import spread_if_small
 from forecourt.operators.sets import union_all
 from forecourt.schemas import (
     CODE_VALUES,
@@ -28,10 +28,6 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
     Texts are counted first, so each different one is examined once.
     """
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     texts = (
         raw.withColumn("month", month_of())
         .unpivot("month", list(PRICE_HEADERS), "column_name", "text")
@@ -45,11 +41,11 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
     return texts.groupBy("month", "column_name").agg(
         F.sum("count").alias("n_rows"),
-        rows_where(F.isnull("text")).alias("n_null"),
+        _rows_where(F.isnull("text")).alias("n_null"),
         F.count("text").alias("n_distinct"),
-        rows_where(F.col("text") != trimmed("text")).alias("n_padded"),
+        _rows_where(F.col("text") != trimmed("text")).alias("n_padded"),
         F.max(F.length("text")).cast("bigint").alias("max_length"),
-        rows_where(F.isnotnull("text") & types_as_null).alias("n_unreadable"),
+        _rows_where(F.isnotnull("text") & types_as_null).alias("n_unreadable"),
     )
 
 
@@ -90,32 +86,23 @@ def measure_expression_outcomes(raw: DataFrame) -> DataFrame:
     ``value >= 0 or null`` reads as if it let nulls pass, but is unknown for a negative value as
     well, so it can never fail. ``value >= 0 or value is null`` is what is meant.
     """
-    # Both forms depend only on a value's sign, so the scan counts signs and nothing else.
-    counted = raw.select(*typed_measures()).agg(
-        F.count("*").alias("n_rows"),
-        *(
-            F.struct(
-                F.count_if(F.col(name) >= 0).alias("at_least_zero"),
-                F.count_if(F.col(name) < 0).alias("negative"),
-            ).alias(name)
-            for name in MEASURES
-        ),
-    )
-
-    def outcome(form: str, n_true: Column, n_false: Column) -> Column:
-        return F.struct(F.lit(form).alias("form"), n_true.alias("n_true"), n_false.alias("n_false"))
-
-    n_rows, negative = F.col("n_rows"), F.col("signs.negative")
-    forms = F.array(
-        outcome("declared", F.col("signs.at_least_zero"), F.lit(0).cast("bigint")),
-        outcome("intended", n_rows - negative, negative),
-    )
+    value, outcome = F.col("value"), F.col("outcome")
+    forms = {"declared": (value >= 0) | F.lit(None), "intended": (value >= 0) | value.isNull()}
+    texts = raw.unpivot([], list(MEASURES), "measure", "text").groupBy("measure", "text").count()
+    # These rows count nothing, but list every measure even if the table is empty.
+    every_measure = raw.sparkSession.range(1).select(F.explode(F.lit([*MEASURES])).alias("measure"))
     return (
-        counted.unpivot("n_rows", list(MEASURES), "measure", "signs")
-        .select("n_rows", "measure", F.inline(forms))
-        .withColumn("n_unknown", n_rows - F.col("n_true") - F.col("n_false"))
+        texts.unionByName(every_measure, allowMissingColumns=True)
+        .withColumn("value", measure("text"))
+        .withColumns(forms)
+        .unpivot(["measure", "count"], list(forms), "form", "outcome")
+        .groupBy("measure", "form")
+        .agg(
+            _rows_where(outcome).alias("n_true"),
+            _rows_where(~outcome).alias("n_false"),
+            _rows_where(outcome.isNull()).alias("n_unknown"),
+        )
         .withColumn("passed", F.col("n_false") == 0)
-        .drop("n_rows")
     )
 
 
@@ -124,7 +111,8 @@ def distinct_sketches(raw: DataFrame) -> DataFrame:
     # The hash skips nulls, so it also has to be told where they are.
     price_set = F.xxhash64("station_id", *MEASURES, *map(F.isnull, MEASURES))
     return (
-        measured_rows(raw)
+        identified(spread_if_small(raw, "date"))
+        .select("station_id", "date", *typed_measures())
         .select(month_of().alias("month_start"), "station_id", price_set.alias("price_set"))
         .groupBy("month_start")
         .agg(
@@ -146,6 +134,10 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
     return monthly.unionByName(sketches.agg(*estimates), allowMissingColumns=True)
 
 
+def _rows_where(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+
 def _is_column(*names: str) -> Column:
     return F.col("column_name").isin(*names)
 

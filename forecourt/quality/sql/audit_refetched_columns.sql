@@ -30,6 +30,8 @@ SELECT
     count(*) FILTER (verdict = 'null_refetched') AS n_null_refetched,
     count(*) FILTER (verdict = 'only_loaded') AS n_only_loaded,
     count(*) FILTER (verdict = 'only_refetched') AS n_only_refetched
-FROM (SELECT date, unnest((SELECT list(measure) FROM measure_names)) AS measure FROM refetched_dates)
+FROM (
+    SELECT date, unnest((SELECT list(measure) FROM measure_names)) AS measure FROM refetched_dates
+)
 LEFT JOIN verdicts USING (date, measure)
 GROUP BY date, measure

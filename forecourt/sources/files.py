@@ -18,10 +18,6 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._fs.exists(self._resolve(name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._resolve(name)).getLength()
-
     def glob(self, pattern: str) -> list[str]:
         """The names that match the pattern, sorted."""
         depth = pattern.count("/") + 1

@@ -8,7 +8,6 @@ runs on a warehouse just as it does on a hand-over of plain files.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import in_month_window, month_of
@@ -27,8 +26,6 @@ RAW_PRICES = "raw_gas_prices"
 SNAPSHOTS = "price_snapshots"
 LOOKUP_PAYLOADS = "lookup_payloads"
 
-_SPREAD_BELOW_BYTES_PER_CORE = 2 * 1024**2
-
 
 class PlainTable:
     """Read-only Parquet named ``<table>.parquet``, with the reading methods of a stored table."""
@@ -48,21 +45,10 @@ class PlainTable:
         """All rows."""
         return self.spark.read.schema(self._schema).parquet(self.path)
 
-    def read_spread(self) -> DataFrame:
-        """All rows, dealt out to every core if the table is too small for Spark to split.
-
-        Repeated prices compress so well that one row group can hold a million rows, which a single
-        task would have to parse. A large table is never shuffled here.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if self._folder.size(self._name) >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
-            return self.read()
-        return self.read().repartition(cores, F.col("_metadata.row_index"))
-
     def scan(self, window: DayRange | None = None, *, full: bool = False) -> DataFrame:
         """The rows of the months whose first day lies in the window."""
         window = scan_window(window, full)
-        rows = self.read_spread()
+        rows = self.read()
         return rows if full else rows.where(in_month_window("date", window))
 
     def months(self) -> list[date]:
@@ -99,7 +85,7 @@ def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed price documents."""
-    return PlainTable(spark, data_dir, SNAPSHOTS, SNAPSHOTS_SCHEMA).read_spread()
+    return PlainTable(spark, data_dir, SNAPSHOTS, SNAPSHOTS_SCHEMA).read()
 
 
 def read_lookup_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,19 @@ to staging, so that a bad value can never keep a day from being loaded.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from forecourt.functions.documents import whole_json
 from forecourt.functions.text import blank_to_null
+from forecourt.operators.layout import spread_if_small
 from forecourt.schemas import ENTRIES_FIELD, LOOKUP_LISTS, PRICE_HEADERS, RAW_COLUMNS, lookup_list
 
+_ENTRY_TYPE = StructType([StructField(header, StringType()) for header in PRICE_HEADERS.values()])
+
 
 def entry_texts() -> Column:
     """The JSON text of each entry in ``body``; null if it is broken or lacks the array."""
-    document = whole_json("body", StructType().add(ENTRIES_FIELD, ArrayType(StringType())))
-    return document[ENTRIES_FIELD]
+    return _entries_as(StringType())
 
 
 def is_broken() -> Column:
@@ -24,31 +26,32 @@ def is_broken() -> Column:
     return whole_json("body", StructType().add(ENTRIES_FIELD, StringType())).isNull()
 
 
-def split_entries(documents: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row per entry: ``date``, the carried columns, ``entry_no`` from 1 and ``entry``."""
-    entries = documents.select(
-        "date", *carried, F.posexplode(entry_texts()).alias("entry_no", "entry")
-    )
-    return entries.withColumn("entry_no", F.col("entry_no").cast("bigint") + 1)
+def parse_entry(text: Column) -> Column:
+    """An entry's JSON text as a struct of the known headers. Other headers are dropped."""
+    return F.from_json(text, _ENTRY_TYPE)
 
 
-def with_raw_columns(entries: DataFrame) -> DataFrame:
-    """Add the 32 text columns of the raw table, read from ``entry``. Other headers are dropped."""
-    values = F.json_tuple("entry", *PRICE_HEADERS.values()).alias(*PRICE_HEADERS)
-    return entries.select("*", values).select(
-        *entries.columns, *(blank_to_null(name).alias(name) for name in PRICE_HEADERS)
-    )
+def raw_columns(entry: Column) -> list[Column]:
+    """The 33 columns of the raw table, from a parsed entry and its document's ``date``."""
+    texts = {name: blank_to_null(entry[header]) for name, header in PRICE_HEADERS.items()}
+    return [texts.get(name, F.col(name)).alias(name) for name in RAW_COLUMNS]
 
 
-def decode_entries(documents: DataFrame) -> DataFrame:
-    """Raw rows with their origin: ``fetched_at``, ``document_id`` and ``entry_no``."""
-    entries = with_raw_columns(split_entries(documents, "fetched_at", "document_id"))
-    return entries.select("fetched_at", "document_id", "entry_no", *RAW_COLUMNS)
+def decode_entries(documents: DataFrame, *carried: str) -> DataFrame:
+    """Raw rows after the ``carried`` columns of their document and their ``entry_no``, from 1."""
+    # One entry that is no object spoils a parse of the whole array, so such a document is read
+    # again entry by entry.
+    parsed = F.coalesce(_entries_as(_ENTRY_TYPE), F.transform(entry_texts(), parse_entry))
+    entries = spread_if_small(documents, "document_id").select(
+        "date", *carried, F.posexplode(parsed).alias("index", "entry")
+    )
+    entry_no = (F.col("index").cast("bigint") + 1).alias("entry_no")
+    return entries.select(*carried, entry_no, *raw_columns(F.col("entry")))
 
 
 def decode_prices(documents: DataFrame) -> DataFrame:
     """One raw row per entry, dated like its document. Empty and broken bodies give none."""
-    return with_raw_columns(split_entries(documents)).select(*RAW_COLUMNS)
+    return decode_entries(documents).drop("entry_no")
 
 
 def decode_latest_list(payloads: DataFrame, list_name: str) -> DataFrame:
@@ -91,6 +94,10 @@ def read_lookup_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _entries_as(entry_type: DataType) -> Column:
+    return whole_json("body", StructType().add(ENTRIES_FIELD, ArrayType(entry_type)))[ENTRIES_FIELD]
+
+
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(
         folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True

@@ -10,7 +10,7 @@ running readers; ``unused_folders`` lists them for a retention job.
 """
 
 import json
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Collection, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -28,6 +28,8 @@ from forecourt.sources.scratch import cached
 
 Progress = Mapping[str, Any] | None
 
+_MONTHS_PER_TASK = 8
+
 
 class UnboundedScanError(ValueError):
     """A dated table was read without a window and without asking for a full scan."""
@@ -139,7 +141,11 @@ class Table(_PublishedTable):
 
 
 class MonthlyTable(_PublishedTable):
-    """A table partitioned by the month of a date or timestamp column."""
+    """A table partitioned by the month of a date or timestamp column.
+
+    A write does not shuffle, and each task leaves a file in each month that it holds. Pass rows of
+    many months that a shuffle has mixed through :meth:`regrouped` first.
+    """
 
     _folder_pattern = "month=*/write={write}"
 
@@ -161,6 +167,16 @@ class MonthlyTable(_PublishedTable):
         folders = [folder for folder in manifest.folders if _folder_month(folder) in months]
         return self._read(manifest, folders)
 
+    def regrouped(self, rows: DataFrame, months: Collection[date]) -> DataFrame:
+        """The rows of these months laid out for writing. A few months are not worth a shuffle.
+
+        Rebalancing merges small months into one task and splits large ones over many.
+        """
+        if len(months) <= _MONTHS_PER_TASK:
+            return rows
+        by_month = rows.withColumn("month", month_of(self._day(rows)))
+        return by_month.hint("rebalance", "month").drop("month")
+
     def append(self, rows: DataFrame, progress: Progress = None) -> DataFrame:
         """Add the rows, and return them as stored."""
         base = self._manifest()
@@ -182,7 +198,7 @@ class MonthlyTable(_PublishedTable):
         """Make those of ``rows`` that lie in the range its content. Only its months are written."""
         months = days.whole_months().dates("month")
         in_range = within(self._day(rows), days)
-        rows = rows.where(in_range)
+        rows = self.regrouped(rows.where(in_range), months)
         if days != days.whole_months() and self.exists():
             rows = rows.unionByName(self.read_months({months[0], months[-1]}).where(~in_range))
         self.replace_months(months, rows, progress)
@@ -197,7 +213,8 @@ class MonthlyTable(_PublishedTable):
             touched = rows.select(month_of(self._day(rows))).distinct()
             months = sorted(month for (month,) in touched.collect())
             stored = self.read_months(months) if self.exists() else None
-            self.replace_months(months, merge_by_key(stored, rows, keys, precedence))
+            merged = merge_by_key(stored, rows, keys, precedence)
+            self.replace_months(months, self.regrouped(merged, months))
         return months
 
     def _day(self, rows: DataFrame) -> Column:
@@ -205,16 +222,9 @@ class MonthlyTable(_PublishedTable):
         return utc_date(self.time_column) if is_instant else F.col(self.time_column)
 
     def _write_files(self, rows: DataFrame, write_id: str) -> None:
-        # Rebalancing splits a large month over many tasks and keeps every task from writing a
-        # sliver of every month. The sort lets readers of a few days skip row groups.
-        (
-            rows.withColumn("month", month_of(self._day(rows)))
-            .hint("rebalance", "month")
-            .withColumn("write", F.lit(write_id))
-            .sortWithinPartitions("month", "write", self.time_column)
-            .write.partitionBy("month", "write")
-            .parquet(self.path, mode="append", compression="zstd")
-        )
+        folders = {"month": month_of(self._day(rows)), "write": F.lit(write_id)}
+        writer = rows.withColumns(folders).write.partitionBy(*folders)
+        writer.parquet(self.path, mode="append", compression="zstd")
 
 
 def _folder_month(folder: str) -> date:
