@@ -1,5 +1,6 @@
 """All queries over a data folder, by name."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-_SMALL_BYTES_PER_CORE = 1024**2
+SMALL_BYTES_PER_CORE = 1024**2
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
@@ -16,4 +16,4 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, key) if size < cores * _SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(cores, key) if size < cores * SMALL_BYTES_PER_CORE else rows

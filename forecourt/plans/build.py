@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.models.staging import stage_all
 from forecourt.models.stations import station_dimension
-from forecourt.models.views import publish_marts, publish_staged
+from forecourt.models.views import publish, publish_marts, publish_staged
 from forecourt.operators.sets import union_all
 from forecourt.periods import Day, DayRange
 from forecourt.plans.load import load_prices
@@ -68,6 +68,15 @@ def publish_stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     return publish_marts(warehouse.prices.scan(full=True), warehouse.stations.read())
 
 
+def publish_all(warehouse: Warehouse) -> None:
+    """Make the raw tables, the staged models and, once they are built, the marts open to SQL."""
+    raw, lookups = warehouse.raw_prices.scan(full=True), warehouse.read_lookups()
+    publish(raw_gas_prices=raw, **{f"raw_{name}": places for name, places in lookups.items()})
+    publish_staged(stage_all(raw, lookups))
+    if warehouse.prices.exists() and warehouse.stations.exists():
+        publish_stored_marts(warehouse)
+
+
 def run_daily(
     warehouse: Warehouse, documents: DataFrame, start: Day | None = None, end: Day | None = None
 ) -> str:

@@ -6,6 +6,7 @@ are read, so an incremental run costs the same however long the history is.
 
 import logging
 from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from forecourt.models.stations import station_dimension
 from forecourt.periods import Day, DayRange
 from forecourt.plans.progress import finished_days, with_finished
 from forecourt.sources.scratch import materialize
+from forecourt.sources.tables import Progress
 from forecourt.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -25,6 +27,8 @@ logger = logging.getLogger(__name__)
 # The first day for which the source has prices.
 HISTORY_START = date(2007, 1, 1)
 
+_REPLAYED = "replayed_months"
+
 
 def refresh_prices(
     warehouse: Warehouse,
@@ -102,23 +106,27 @@ def refresh_stations(
         upsert_stations(warehouse, DayRange.of(start, end))
 
 
-def upsert_stations(warehouse: Warehouse, window: DayRange, *, record: bool = False) -> None:
-    """Insert or wholly replace the stations seen in the window, optionally recording it."""
-    table = warehouse.stations
+def upsert_stations(warehouse: Warehouse, window: DayRange, progress: Progress = None) -> None:
+    """Insert or wholly replace the stations seen in the window."""
     stations = station_dimension(warehouse.raw_prices.scan(window), warehouse.read_lookups())
-    progress = with_finished(table, window) if record else None
-    table.upsert(stations, ["station_id"], progress=progress)
+    warehouse.stations.upsert(stations, ["station_id"], progress=progress)
 
 
 def replay_stations(warehouse: Warehouse, max_months: int | None = None) -> list[date]:
-    """Upsert the stations month by month from the first unfinished one; return the months done."""
-    finished = finished_days(warehouse.stations)
-    windows = [DayRange(month, month).whole_months() for month in warehouse.raw_prices.months()]
-    replaying = [window for window in windows if window.without(finished)][:max_months]
-    for window in replaying:
-        upsert_stations(warehouse, window, record=True)
-        logger.info("Replayed the stations of %s", window)
-    return [window.start for window in replaying]
+    """Upsert the stations month by month from the first unfinished one; return the months done.
+
+    If an old month was loaded late, the months after it are replayed again, so that they still win.
+    """
+    months = warehouse.raw_prices.months()
+    if not months and not warehouse.stations.exists():
+        refresh_stations(warehouse, full_refresh=True)
+    finished = warehouse.stations.progress(_REPLAYED, [])
+    replaying = list(dropwhile(lambda month: month.isoformat() in finished, months))[:max_months]
+    for month in replaying:
+        finished = [earlier.isoformat() for earlier in months if earlier <= month]
+        upsert_stations(warehouse, DayRange(month, month), {_REPLAYED: finished})
+        logger.info("Replayed the stations of %s", f"{month:%Y-%m}")
+    return replaying
 
 
 def refresh_price_runs(warehouse: Warehouse) -> None:

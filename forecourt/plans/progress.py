@@ -3,16 +3,16 @@
 from typing import Any
 
 from forecourt.periods import DayRange
-from forecourt.sources.tables import MonthlyTable, Table
+from forecourt.sources.tables import MonthlyTable
 
 _TOPIC = "finished_days"
 
 
-def finished_days(table: Table | MonthlyTable) -> list[DayRange]:
+def finished_days(table: MonthlyTable) -> list[DayRange]:
     """The ranges recorded as finished, oldest first."""
     return [DayRange.of(start, end) for start, end in table.progress(_TOPIC, [])]
 
 
-def with_finished(table: Table | MonthlyTable, days: DayRange) -> dict[str, Any]:
+def with_finished(table: MonthlyTable, days: DayRange) -> dict[str, Any]:
     """The progress note for the write that finishes ``days``."""
     return {_TOPIC: [done.isoformat() for done in sorted({*finished_days(table), days})]}

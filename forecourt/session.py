@@ -1,6 +1,7 @@
 """The Spark settings that the jobs are tuned for. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, which typing all 32 text columns at once reaches.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Merge a station's reports into sessions before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Stream state grows with the stations, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,3 +26,19 @@ def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with :data:`SETTINGS`. The master and the resources are left to the launcher."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("forecourt").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -58,3 +58,9 @@ def export_query(
     sql_file = Path(sql_file)
     rows = spark.sql(sql_file.read_text(encoding="utf-8"))
     return export_rows(rows, folder, sql_file.stem, single_file=single_file)
+
+
+def unused_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the exports that were replaced or never finished."""
+    root = Folder(spark, folder)
+    return [f"{root.path}/{name}" for name in root.glob("_*.{draft,replaced}-*")]

@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -8,11 +11,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._resolve("").getFileSystem(self._spark._jsc.hadoopConfiguration())
 
-    def _resolve(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def _resolve(self, name: str) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
@@ -20,9 +26,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match the pattern, sorted."""
-        depth = pattern.count("/") + 1
         matches = self._fs.globStatus(self._resolve(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return [_relative_name(match, pattern) for match in matches]
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last of :meth:`glob`, without fetching the others."""
+        matches = self._fs.globStatus(self._resolve(pattern))
+        return _relative_name(matches[-1], pattern) if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -55,3 +65,8 @@ class Folder:
             raise OSError(f"Could not make {name} in {self.path}")
         self._fs.deleteOnExit(self._resolve(name))
         return f"{self.path}/{name}"
+
+
+def _relative_name(match: JavaObject, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(match.getPath().toString().split("/")[-depth:])

@@ -96,8 +96,8 @@ class _PublishedTable:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _manifest(self) -> _Manifest:
-        names = self._root.glob("_manifests/*.json")
-        return _Manifest(**json.loads(self._root.read_text(names[-1]))) if names else _Manifest()
+        latest = self._root.last_match("_manifests/*.json")
+        return _Manifest(**json.loads(self._root.read_text(latest))) if latest else _Manifest()
 
     def _publish(
         self, base: _Manifest, schema: StructType, folders: list[str], progress: Progress

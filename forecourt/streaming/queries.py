@@ -1,82 +1,76 @@
-"""Replays of a data folder's tables through the streaming jobs, into scratch tables."""
+"""Replays of a data folder's tables through the streaming jobs, into a scratch warehouse."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.schemas import LOOKUP_LISTS
-from forecourt.sources.inputs import RAW_PRICES, SNAPSHOTS, lookup_table, read_snapshots
+from forecourt.operators.layout import spread_if_small
+from forecourt.sources.inputs import RAW_PRICES, SNAPSHOTS, read_snapshots
 from forecourt.sources.scratch import scratch_folder
-from forecourt.sources.tables import MonthlyTable, Table
 from forecourt.streaming import documents, rows
 from forecourt.streaming.feeds import Feed
+from forecourt.warehouse import Warehouse
+
+Job = Callable[[Feed, Warehouse], None]
 
 
 def stream_ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the documents into a raw table, with a restart midway, and return the table."""
-    table = MonthlyTable(spark, scratch_folder(spark))
-    _replay_with_restart(spark, data_dir, lambda feed: documents.ingest_snapshots(feed, table))
-    return table.scan(full=True)
+    warehouse = _replay_with_restart(spark, data_dir, documents.ingest_snapshots)
+    return warehouse.live_entries.scan(full=True)
 
 
 def stream_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a price fact in which the latest fetch wins, with a restart midway, and return it."""
-    table = MonthlyTable(spark, scratch_folder(spark))
-    _replay_with_restart(spark, data_dir, lambda feed: documents.maintain_price_fact(feed, table))
-    return table.scan(full=True).drop("fetched_at", "entry_no")
+    warehouse = _replay_with_restart(spark, data_dir, documents.maintain_price_fact)
+    return warehouse.live_prices.scan(full=True).drop("fetched_at", "entry_no")
 
 
 def stream_station_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current station list, with a restart midway, and return it."""
-    table = Table(spark, scratch_folder(spark))
-    lookups = {name: lookup_table(spark, data_dir, name) for name in LOOKUP_LISTS}
-    _replay_with_restart(
-        spark, data_dir, lambda feed: documents.maintain_stations(feed, table, lookups)
-    )
-    return table.read().drop(*documents.ORIGIN_COLUMNS)
+    warehouse = _replay_with_restart(spark, data_dir, documents.maintain_stations)
+    return warehouse.live_stations.read().drop(*documents.ORIGIN_COLUMNS)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the empty, broken and late documents of every hour as they land."""
-    table = Table(spark, scratch_folder(spark))
-    documents.monitor_feed(_feed_of(spark, data_dir, SNAPSHOTS), table)
-    return table.read()
+    return _replay(spark, data_dir, SNAPSHOTS, documents.monitor_feed).feed_health.read()
 
 
 def stream_daily_region_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily diesel statistics per region as raw rows arrive, and return them."""
-    tables = rows.RegionPriceTables(spark, scratch_folder(spark))
-    regions = lookup_table(spark, data_dir, "regions")
-    rows.maintain_region_prices(_feed_of(spark, data_dir, RAW_PRICES), tables, regions)
-    return tables.statistics.scan(full=True)
+    warehouse = _replay(spark, data_dir, RAW_PRICES, rows.maintain_region_prices)
+    return warehouse.region_prices.scan(full=True)
 
 
 def stream_price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts for large diesel moves as raw rows arrive, and return those that stand."""
-    tables = rows.AlertTables(spark, scratch_folder(spark))
-    rows.maintain_price_alerts(_feed_of(spark, data_dir, RAW_PRICES), tables)
-    return tables.alerts.scan(full=True)
+    warehouse = _replay(spark, data_dir, RAW_PRICES, rows.maintain_price_alerts)
+    return warehouse.price_alerts.scan(full=True)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each station's periods of continuous reporting as raw rows arrive."""
-    table = Table(spark, scratch_folder(spark))
-    rows.maintain_reporting_sessions(_feed_of(spark, data_dir, RAW_PRICES), table)
-    return table.read()
+    warehouse = _replay(spark, data_dir, RAW_PRICES, rows.maintain_reporting_sessions)
+    return warehouse.reporting_sessions.read()
 
 
-def _feed_of(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    """The table's own files as a feed. As a glob, the name may be a single file or a folder."""
-    return Feed(spark, f"{data_dir}/{{{table}.parquet}}", scratch_folder(spark))
+def _replay(spark: SparkSession, data_dir: str, table: str, job: Job) -> Warehouse:
+    """Run the job over the table's own files. As a glob, its name may be a file or a folder."""
+    warehouse = Warehouse(spark, scratch_folder(spark), raw_folder=data_dir)
+    job(Feed(spark, f"{data_dir}/{{{table}.parquet}}", scratch_folder(spark)), warehouse)
+    return warehouse
 
 
-def _replay_with_restart(spark: SparkSession, data_dir: str, job: Callable[[Feed], None]) -> None:
+def _replay_with_restart(spark: SparkSession, data_dir: str, job: Job) -> Warehouse:
     """Land the documents in two deliveries, in order of arrival, and start the job after each."""
+    warehouse = Warehouse(spark, scratch_folder(spark), raw_folder=data_dir)
     archive = read_snapshots(spark, data_dir)
     feed = Feed(spark, scratch_folder(spark), scratch_folder(spark))
     arrival = F.unix_seconds("fetched_at")
     (midway,) = archive.agg(F.percentile_approx(arrival, 0.5)).first()
     for delivery in (archive.where(arrival <= midway), archive.where(arrival > midway)):
-        delivery.write.parquet(feed.landing, mode="append")
-        job(feed)
+        spread_if_small(delivery, "document_id").write.parquet(feed.landing, mode="append")
+        job(feed, warehouse)
+    return warehouse

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of, utc_midnight, within
@@ -14,27 +14,22 @@ from forecourt.models.stations import with_place_names
 from forecourt.operators.dedupe import first_per_key
 from forecourt.periods import DayRange
 from forecourt.schemas import RAW_PRICES_SCHEMA
-from forecourt.sources.inputs import PlainTable
-from forecourt.sources.tables import MonthlyTable, Table
+from forecourt.session import settings_changed
 from forecourt.streaming.feeds import Feed
+from forecourt.warehouse import Warehouse
 
 # A move of one fiftieth of the old price, or 2 percent, raises an alert.
 ALERT_DIVISOR = 50
 MAX_DAYS_BETWEEN_REPORTS = 4
 
+_MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
-class RegionPriceTables:
-    """The daily ``statistics`` per region, and the different ``quotes`` that they are made from."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.statistics = MonthlyTable(spark, f"{root}/statistics")
-        self.quotes = MonthlyTable(spark, f"{root}/quotes")
+def maintain_region_prices(feed: Feed, warehouse: Warehouse) -> None:
+    """Keep daily diesel statistics per region in ``region_prices``.
 
-
-def maintain_region_prices(
-    feed: Feed, tables: RegionPriceTables, regions: Table | PlainTable
-) -> None:
-    """Keep daily diesel statistics per region. A quote counts once, however often it arrives."""
+    The different quotes are kept in ``region_quotes``, so each counts once however often it comes.
+    """
     figures = {
         "n_quotes": F.count("*"),
         "min_price": F.min("price"),
@@ -43,14 +38,14 @@ def maintain_region_prices(
     }
 
     def update(batch: DataFrame, _: int) -> None:
-        months = tables.quotes.upsert(batch, batch.columns)
+        months = warehouse.region_quotes.upsert(batch, batch.columns)
         statistics = (
-            tables.quotes.read_months(months)
+            warehouse.region_quotes.read_months(months)
             .groupBy("date", "region_id")
             .agg(*(figure.alias(name) for name, figure in figures.items()))
         )
-        named = with_place_names(statistics, {"regions": regions.read()})
-        tables.statistics.replace_months(
+        named = with_place_names(statistics, {"regions": warehouse.lookups["regions"].read()})
+        warehouse.region_prices.replace_months(
             months, named.select("date", "region_id", "region_name", *figures)
         )
 
@@ -63,37 +58,30 @@ def maintain_region_prices(
     feed.run(quotes.where(is_positive(F.col("price"))), update)
 
 
-class AlertTables:
-    """The standing ``alerts``, and each station's state behind them.
+def maintain_price_alerts(feed: Feed, warehouse: Warehouse) -> None:
+    """Keep the diesel moves of 2 percent or more in ``price_alerts``, amended by late rows.
 
-    ``prices`` has every daily price. ``closings`` has each station's last price of every month,
-    which finds its previous price, however old, in a thirtieth of the history.
+    A station's state lies in two tables. ``diesel_days`` has every daily price. ``diesel_closings``
+    has its last price of each month, which finds its previous price, however old, in a thirtieth of
+    the history.
     """
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.alerts = MonthlyTable(spark, f"{root}/alerts")
-        self.prices = MonthlyTable(spark, f"{root}/prices")
-        self.closings = MonthlyTable(spark, f"{root}/closings")
-
-
-def maintain_price_alerts(feed: Feed, tables: AlertTables) -> None:
-    """Keep the diesel moves of 2 percent or more, amended when late or lower prices arrive."""
     rows = feed.read(RAW_PRICES_SCHEMA).select("station_id", "date", DIESEL)
-    feed.run(rows, lambda batch, _: _update_alerts(tables, diesel_prices(batch)))
+    feed.run(rows, lambda batch, _: _update_alerts(warehouse, diesel_prices(batch)))
 
 
-def _update_alerts(tables: AlertTables, new_prices: DataFrame) -> None:
+def _update_alerts(warehouse: Warehouse, new_prices: DataFrame) -> None:
     """Merge the prices in, and derive anew the alerts from their earliest month on."""
+    days, closings = warehouse.diesel_days, warehouse.diesel_closings
     latest_first = [F.desc("date")]
-    months = tables.prices.upsert(new_prices, ["station_id", "date"], [F.asc("price")])
-    touched = tables.prices.read_months(months)
-    tables.closings.replace_months(
+    months = days.upsert(new_prices, ["station_id", "date"], [F.asc("price")])
+    touched = days.read_months(months)
+    closings.replace_months(
         months, first_per_key(touched, ["station_id", month_of()], latest_first)
     )
     amended = DayRange(min(months, default=date.max), date.max)
-    earlier = tables.closings.scan(DayRange(date.min, amended.start - timedelta(days=1)))
+    earlier = closings.scan(DayRange(date.min, amended.start - timedelta(days=1)))
     carried = first_per_key(earlier, ["station_id"], latest_first)
-    steps = price_steps(carried.unionByName(tables.prices.scan(amended)), ["station_id"])
+    steps = price_steps(carried.unionByName(days.scan(amended)), ["station_id"])
     # A product too large for its type is null, and is larger than any price.
     scaled_move = F.try_multiply(price_gap("new_price", "old_price"), F.lit(ALERT_DIVISOR))
     alerts = (
@@ -101,11 +89,14 @@ def _update_alerts(tables: AlertTables, new_prices: DataFrame) -> None:
         .where(F.col("new_price") != F.col("old_price"))
         .where(F.coalesce(scaled_move >= in_billionths("old_price"), F.lit(True)))
     )
-    tables.alerts.replace_months(amended, alerts)
+    warehouse.price_alerts.replace_months(amended, alerts)
+
 
+def maintain_reporting_sessions(feed: Feed, warehouse: Warehouse) -> None:
+    """Keep in ``reporting_sessions`` each station's periods of reports at most four days apart.
 
-def maintain_reporting_sessions(feed: Feed, table: Table) -> None:
-    """Keep each station's periods of reports at most four days apart. A late row can join two."""
+    A late row can join two. Each task merges its rows into sessions before they are shuffled.
+    """
     gap = f"{24 * MAX_DAYS_BETWEEN_REPORTS + 12} hours"
     sessions = (
         identified(feed.read(RAW_PRICES_SCHEMA))
@@ -118,4 +109,6 @@ def maintain_reporting_sessions(feed: Feed, table: Table) -> None:
         )
         .drop("session_window")
     )
-    feed.run(sessions, lambda current, _: table.overwrite(current), "complete")
+    table = warehouse.reporting_sessions
+    with settings_changed(feed.spark, {_MERGE_SESSIONS_LOCALLY: "true"}):
+        feed.run(sessions, lambda current, _: table.overwrite(current), "complete")

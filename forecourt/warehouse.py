@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import LOOKUP_LISTS
+from forecourt.sources.exports import unused_exports
 from forecourt.sources.inputs import lookup_table, raw_price_table
 from forecourt.sources.tables import MonthlyTable, Table
 
@@ -15,20 +16,41 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, raw_folder: str | None = None) -> None:
-        raw_folder = raw_folder or root
         self.spark = spark
         self.root = root
-        self.raw_prices = raw_price_table(spark, raw_folder)
-        self.lookups = {name: lookup_table(spark, raw_folder, name) for name in LOOKUP_LISTS}
+        self.raw_folder = raw_folder or root
+        self.export_folder = f"{root}/exports"
+
+        self.raw_prices = raw_price_table(spark, self.raw_folder)
+        self.lookups = {name: lookup_table(spark, self.raw_folder, name) for name in LOOKUP_LISTS}
         self.quarantine = MonthlyTable(spark, f"{root}/quarantine")
+
         self.prices = MonthlyTable(spark, f"{root}/prices")
         self.timestamped_prices = MonthlyTable(spark, f"{root}/timestamped_prices")
         self.price_runs = MonthlyTable(spark, f"{root}/price_runs", time_column="superseded_on")
         self.stations = Table(spark, f"{root}/stations")
         self.check_results = Table(spark, f"{root}/check_results")
         self.distinct_sketches = MonthlyTable(spark, f"{root}/distinct_sketches", "month_start")
-        self.export_folder = f"{root}/exports"
+
+        # The streaming jobs have tables of their own, since a table takes one writer at a time.
+        self.live_entries = MonthlyTable(spark, f"{root}/live_entries")
+        self.live_prices = MonthlyTable(spark, f"{root}/live_prices")
+        self.live_stations = Table(spark, f"{root}/live_stations")
+        self.feed_health = Table(spark, f"{root}/feed_health")
+        self.reporting_sessions = Table(spark, f"{root}/reporting_sessions")
+        self.region_quotes = MonthlyTable(spark, f"{root}/region_quotes")
+        self.region_prices = MonthlyTable(spark, f"{root}/region_prices")
+        self.diesel_days = MonthlyTable(spark, f"{root}/diesel_days")
+        self.diesel_closings = MonthlyTable(spark, f"{root}/diesel_closings")
+        self.price_alerts = MonthlyTable(spark, f"{root}/price_alerts")
 
     def read_lookups(self) -> dict[str, DataFrame]:
         """The three raw geography lists by name."""
         return {name: table.read() for name, table in self.lookups.items()}
+
+    def unused_folders(self) -> list[str]:
+        """What finished or failed writes have left behind, in the tables and among the exports."""
+        parts = (*vars(self).values(), *self.lookups.values())
+        tables = [part for part in parts if isinstance(part, Table | MonthlyTable)]
+        folders = [folder for table in tables for folder in table.unused_folders()]
+        return folders + unused_exports(self.spark, self.export_folder)

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 TABLES = (
     "raw_gas_prices",
@@ -27,9 +26,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and values must be equal; doubles may differ by rounding."""
-    actual = result.toArrow()
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
