@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
-from forecourt.functions.numbers import measure
 from forecourt.functions.schedules import weekly_open_minutes
 from forecourt.functions.text import label
 from forecourt.models.prices import is_positive
-from forecourt.models.staging import identified
+from forecourt.models.staging import identified, typed_measures
 from forecourt.models.stations import latest_places, sightings
 from forecourt.operators.dedupe import first_per_key
+from forecourt.operators.layout import spread_if_small
 from forecourt.schemas import FUELS
 
 
@@ -47,9 +47,10 @@ def station_turnover(raw: DataFrame) -> DataFrame:
 def fuel_availability(raw: DataFrame) -> DataFrame:
     """Per month and region, its stations and, in a column per fuel, how many of them sold it."""
     sold = (
-        identified(raw)
+        identified(spread_if_small(raw, "station_id"))
+        .select("station_id", "date", *typed_measures(FUELS))
         .groupBy("station_id", month_of().alias("month"))
-        .agg(*(F.bool_or(is_positive(measure(fuel))).alias(fuel) for fuel in FUELS))
+        .agg(*(F.bool_or(is_positive(F.col(fuel))).alias(fuel) for fuel in FUELS))
     )
     return (
         sold.join(latest_places(raw, "region_id"), "station_id")

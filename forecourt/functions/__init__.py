@@ -1,5 +1,8 @@
 """Column expressions, all composed of Spark's built-in functions."""
 
+from collections.abc import Callable
+from functools import update_wrapper
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +12,27 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+class TextRule:
+    """Turns a function from a column's name to SQL text into one that returns a column.
+
+    Rules are applied to dozens of columns at once. As text, each costs one call into the JVM
+    instead of one for every operator. ``sql`` is the plain function, for use in other rules.
+    """
+
+    def __init__(self, sql: Callable[[str], str]) -> None:
+        self.sql = sql
+        update_wrapper(self, sql)
+
+    def __call__(self, name: str) -> Column:
+        return F.expr(self.sql(name))
+
+    def in_place(self, name: str) -> Column:
+        """The rule's value under the column's own name, for a projection of many such columns.
+
+        Such a projection is generated as one Java method, which the JVM compiles slowly or, past
+        8,000 bytes, not at all. A value that is named twice is computed once, in its own method.
+        """
+        value = self.sql(name)
+        return F.expr(f"greatest({value}, {value}) AS {name}")

@@ -8,7 +8,7 @@ whether ANSI mode is on or off.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions import ColumnOrName, as_column
+from forecourt.functions import ColumnOrName, TextRule, as_column
 from forecourt.functions.text import WHITE_SPACE
 from forecourt.schemas import MEASURE_TYPE
 
@@ -20,36 +20,41 @@ _NUMBER = r"[+-]?+[0-9]*+[.,]?+[0-9]*+(?:[eE][+-]?0*[0-9]{1,4})?+"
 _BILLION = 10**MEASURE_TYPE.scale
 
 
-def _unpadded(text: ColumnOrName, pattern: str) -> Column:
+def _unpadded(text: str, pattern: str) -> str:
     """The trimmed text if it matches the pattern as a whole, else null. Few texts need the trim."""
-    text = as_column(text)
-    is_bare, is_padded = text.rlike(rf"\A{pattern}\z"), text.rlike(rf"(?U)\A\s*+{pattern}\s*+\z")
-    return F.when(is_bare, text).when(is_padded, F.btrim(text, F.lit(WHITE_SPACE)))
+    return rf"""CASE
+        WHEN {text} RLIKE r'\A{pattern}\z' THEN {text}
+        WHEN {text} RLIKE r'(?U)\A\s*+{pattern}\s*+\z' THEN btrim({text}, '{WHITE_SPACE}')
+    END"""
 
 
-def _number_text(text: ColumnOrName) -> Column:
-    return F.replace(_unpadded(text, _NUMBER), F.lit(","), F.lit("."))
+def _number_text(text: str) -> str:
+    return f"replace({_unpadded(text, _NUMBER)}, ',', '.')"
 
 
-def readable_id(text: ColumnOrName) -> Column:
+@TextRule
+def readable_id(text: str) -> str:
     """The id as a 64-bit integer (``007`` is 7), or null if it is malformed."""
-    return _unpadded(text, _INTEGER).try_cast("bigint")
+    return f"try_cast({_unpadded(text, _INTEGER)} AS BIGINT)"
 
 
-def strict_id(name: str) -> Column:
-    """The id in the named column as an integer. Null stays null; a malformed id fails the job."""
-    message = F.concat(F.lit(f"Malformed {name}: '"), F.col(name), F.lit("'"))
-    return F.coalesce(readable_id(name), F.when(F.col(name).isNotNull(), F.raise_error(message)))
+@TextRule
+def strict_id(text: str) -> str:
+    """The id as a 64-bit integer. Null stays null; a malformed id fails the job."""
+    refusal = f"raise_error(concat('Malformed {text}: ', quote({text})))"
+    return f"coalesce({readable_id.sql(text)}, nvl2({text}, {refusal}, NULL))"
 
 
-def measure(text: ColumnOrName) -> Column:
+@TextRule
+def measure(text: str) -> str:
     """A number with decimal comma or dot, rounded to 9 decimals; null if unreadable or too big."""
-    return _number_text(text).try_cast(MEASURE_TYPE)
+    return f"try_cast({_number_text(text)} AS {MEASURE_TYPE.simpleString()})"
 
 
-def coordinate(text: ColumnOrName) -> Column:
+@TextRule
+def coordinate(text: str) -> str:
     """A number with decimal comma or dot as a double; null if unreadable."""
-    return _number_text(text).try_cast("double")
+    return f"try_cast({_number_text(text)} AS DOUBLE)"
 
 
 def in_billionths(price: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions import ColumnOrName, as_column
+from forecourt.functions import ColumnOrName, TextRule, as_column
 
 # The code points with the Unicode White_Space property. Spark's own trim knows only U+0020.
 WHITE_SPACE = (
@@ -17,28 +17,29 @@ WHITE_SPACE = (
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 
-def trimmed(text: ColumnOrName) -> Column:
+@TextRule
+def trimmed(text: str) -> str:
     """The text without white space at either end."""
-    text = as_column(text)
     # Trimming by a set of characters is slow, and most texts have nothing to trim.
-    is_bare = text.rlike(r"(?sU)\A(?!\s).*+(?<!\s)")
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return rf"if({text} RLIKE r'(?sU)\A(?!\s).*+(?<!\s)', {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 
-def blank_to_null(text: ColumnOrName) -> Column:
+@TextRule
+def blank_to_null(text: str) -> str:
     """Null for empty or all-white text. Any other text stays exactly as it is."""
-    text = as_column(text)
-    return F.when(text.rlike(r"(?U)\S"), text)
+    return rf"if({text} RLIKE r'(?U)\S', {text}, NULL)"
 
 
-def code(text: ColumnOrName) -> Column:
+@TextRule
+def code(text: str) -> str:
     """The text trimmed and upper-cased."""
-    return F.upper(trimmed(text))
+    return f"upper({trimmed.sql(text)})"
 
 
-def label(text: ColumnOrName) -> Column:
+@TextRule
+def label(text: str) -> str:
     """The text trimmed and upper-cased, or null if it is blank."""
-    return code(blank_to_null(text))
+    return f"nvl2({blank_to_null.sql(text)}, {code.sql(text)}, NULL)"
 
 
 def surrogate_key(*parts: ColumnOrName) -> Column:

@@ -65,15 +65,16 @@ def island_group_ids(fact: DataFrame) -> DataFrame:
     ``global_no`` counts all rows by date, station and measures, nulls first. ``vector_no`` counts
     the rows of one station and set of prices, and ``grp`` is the difference of the two.
     """
-    same_day = Window.partitionBy("station_id", "date").orderBy(*MEASURES)
-    same_prices = Window.partitionBy("station_id", *MEASURES).orderBy("date", "tie_no")
+    same_day = Window.partitionBy("station_id", "date").orderBy("prices")
+    same_prices = Window.partitionBy("station_id", "prices").orderBy("date", "tie_no")
     # Ranking each day's rows first lets the global sort leave the 16 measures behind. The fact has
     # about one row per station and day, so both windows can share one shuffle by station.
     ranked = (
-        fact.repartition("station_id")
+        fact.select("station_id", "date", F.struct(*MEASURES).alias("prices"))
+        .repartition("station_id")
         .withColumn("tie_no", F.row_number().over(same_day))
         .withColumn("vector_no", F.row_number().over(same_prices).cast("bigint"))
-        .drop(*MEASURES)
+        .drop("prices")
     )
     return with_global_row_number(ranked, ["date", "station_id", "tie_no"], "global_no").select(
         "global_no",
@@ -117,7 +118,7 @@ def lowest_prices(
     """Per station and date, each fuel's lowest value that ``counts``, and any extra aggregates."""
     return (
         identified(spread_if_small(raw, "date"))
-        .withColumns({fuel: measure(fuel) for fuel in fuels})
+        .withColumns(dict(zip(fuels, typed_measures(fuels), strict=True)))
         .groupBy("station_id", "date")
         .agg(
             *(F.min(F.when(counts(F.col(fuel)), F.col(fuel))).alias(fuel) for fuel in fuels),

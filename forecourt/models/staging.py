@@ -4,14 +4,16 @@ The marts read ids strictly: a malformed id fails the run rather than silently m
 Reports and streams read them leniently and skip the rows whose station they cannot tell.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions import TextRule
 from forecourt.functions.dates import utc_midnight
 from forecourt.functions.numbers import coordinate, measure, readable_id, strict_id
 from forecourt.functions.text import code, surrogate_key, trimmed
+from forecourt.operators.layout import spread_if_small
 from forecourt.operators.sets import union_all
 from forecourt.schemas import (
     CODE_VALUES,
@@ -22,23 +24,22 @@ from forecourt.schemas import (
     lookup_list,
 )
 
-IdReader = Callable[[str], Column]
 Lookups = Mapping[str, DataFrame]
 
 
-def typed_measures() -> list[Column]:
-    """The 16 measures as decimals."""
-    return [measure(name).alias(name) for name in MEASURES]
+def typed_measures(names: Sequence[str] = MEASURES) -> list[Column]:
+    """The named measures, or all 16, as decimals."""
+    return [measure.in_place(name) for name in names]
 
 
-def cleaned_attributes(read_id: IdReader) -> list[Column]:
+def cleaned_attributes(read_id: TextRule) -> list[Column]:
     """The 13 station attributes: text trimmed, codes also upper-cased, numbers and ids typed."""
     cleaners = {
         **dict.fromkeys(COORDINATES, coordinate),
         **dict.fromkeys(CODE_VALUES, code),
         **dict.fromkeys(PLACE_IDS, read_id),
     }
-    return [cleaners.get(name, trimmed)(name).alias(name) for name in STATION_ATTRIBUTES]
+    return [cleaners.get(name, trimmed).in_place(name) for name in STATION_ATTRIBUTES]
 
 
 def identified(raw: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def with_timestamps(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", utc_midnight("date"))
 
 
-def stage_lookup(raw: DataFrame, read_id: IdReader = strict_id) -> DataFrame:
+def stage_lookup(raw: DataFrame, read_id: TextRule = strict_id) -> DataFrame:
     """A geography list with integer ids and trimmed names. Repeated rows stay."""
     return raw.select(
         [(trimmed(name) if name == "name" else read_id(name)).alias(name) for name in raw.columns]
@@ -79,7 +80,7 @@ def stage_lookups(lookups: Lookups) -> dict[str, DataFrame]:
 
 def stage_all(raw: DataFrame, lookups: Lookups) -> dict[str, DataFrame]:
     """The staged ``prices`` and the staged geography lists, by name."""
-    return {"prices": stage_prices(raw), **stage_lookups(lookups)}
+    return {"prices": stage_prices(spread_if_small(raw, "date")), **stage_lookups(lookups)}
 
 
 def stack_lookups(lookups: Lookups) -> DataFrame:

@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions import TextRule
 from forecourt.functions.geo import is_valid_position
 from forecourt.functions.numbers import coordinate, readable_id, strict_id
-from forecourt.models.staging import IdReader, Lookups, cleaned_attributes, identified, stage_lookup
+from forecourt.models.staging import Lookups, cleaned_attributes, identified, stage_lookup
 from forecourt.operators.daysets import keep_least, pack_days, split_stretches
 from forecourt.operators.dedupe import first_per_key, least_first
 from forecourt.operators.series import by_date, change_points
@@ -32,7 +33,7 @@ def sightings(
 
 
 def with_place_names(
-    rows: DataFrame, lookups: Lookups, read_id: IdReader = readable_id
+    rows: DataFrame, lookups: Lookups, read_id: TextRule = readable_id
 ) -> DataFrame:
     """Add ``<level>_name`` from each raw list given: null if unlisted, the least if an id repeats.
 

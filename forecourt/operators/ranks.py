@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import ColumnOrName
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import cached, materialize
 
 _BANDS_PER_E_FOLD = 256
 
@@ -55,8 +55,8 @@ def with_running_count(
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """How often each value occurs in each group, as the column ``count``."""
-    return rows.groupBy(*keys, value).count()
+    """How often each value occurs in each group, as the column ``count``, stored for reuse."""
+    return materialize(rows.groupBy(*keys, value).count())
 
 
 def exact_percentiles(
@@ -84,11 +84,11 @@ def with_global_row_number(rows: DataFrame, order: Sequence[ColumnOrName], name:
     The rows are sorted into ranges and stored once, which fixes the sampled range bounds. A row's
     number is its position in its range plus the size of the ranges before.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    positions = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    # The rows are read twice: for the sample, and for the sort.
+    with cached(rows):
+        in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        ranged = materialize(in_order.withColumns(positions))
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_id").alias("_last"))
     # One row per shuffle partition, whatever the size of the data: safe to sort and broadcast.
     last_number = F.sum("_size").over(Window.orderBy("_range"))

@@ -2,6 +2,7 @@
 
 import logging
 
+from forecourt.operators.layout import spread_if_small
 from forecourt.operators.sets import union_all
 from forecourt.periods import DayRange
 from forecourt.quality.profile import distinct_sketches
@@ -13,7 +14,8 @@ logger = logging.getLogger(__name__)
 
 def import_raw_prices(warehouse: Warehouse, data_dir: str) -> None:
     """Make the raw prices of a data folder the content of the month-partitioned raw table."""
-    warehouse.raw_prices.overwrite(read_raw_prices(warehouse.spark, data_dir))
+    raw = read_raw_prices(warehouse.spark, data_dir)
+    warehouse.raw_prices.overwrite(spread_if_small(raw, "date"))
 
 
 def import_lookups(warehouse: Warehouse, data_dir: str) -> None:

@@ -67,7 +67,8 @@ def replace_price_months(warehouse: Warehouse, raw: DataFrame, window: DayRange)
 
 def replace_price_days(warehouse: Warehouse, raw: DataFrame, days: DayRange) -> None:
     """Replace a range of days by the fact of ``raw``, such as the rows of a refetch."""
-    warehouse.prices.replace_days(days, price_fact(raw.where(within("date", days))))
+    fact, months = price_fact(raw.where(within("date", days))), days.whole_months().dates("month")
+    warehouse.prices.replace_days(days, warehouse.prices.regrouped(fact, months))
 
 
 def backfill_timestamped_prices(
@@ -82,9 +83,10 @@ def backfill_timestamped_prices(
 
 def restate_timestamped_prices(warehouse: Warehouse, days: DayRange) -> None:
     """Build one interval of the timestamped fact, finished or not, and record it as finished."""
-    table = warehouse.timestamped_prices
-    raw = warehouse.raw_prices.scan(days.whole_months()).where(within("date", days))
-    table.replace_days(days, with_timestamps(price_fact(raw)), with_finished(table, days))
+    raw, table, window = warehouse.raw_prices, warehouse.timestamped_prices, days.whole_months()
+    fact = with_timestamps(price_fact(raw.scan(window).where(within("date", days))))
+    months = [month for month in raw.months() if month in window]
+    table.replace_days(days, table.regrouped(fact, months), with_finished(table, days))
 
 
 def refresh_stations(

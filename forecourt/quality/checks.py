@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,13 +44,14 @@ class RowCheck(Check):
 
 @dataclass(frozen=True)
 class ValueCheck(Check):
-    """Looks at the column's different non-null values, as ``value`` and ``n_rows``.
+    """Adds up the ``failures`` of each different non-null value of the column.
 
-    It fails once for every value that ``offenders`` keeps, or for every row of those values.
+    They may depend on the ``value`` as text, on its ``n_rows``, and on whether it ``is_listed`` as
+    an ``id`` of the ``parent`` model.
     """
 
-    offenders: Callable[[DataFrame, Models], DataFrame]
-    counts_rows: bool = False
+    failures: Callable[[], Column]
+    parent: str | None = None
 
 
 def not_null(model: str, column: str) -> Check:
@@ -65,14 +66,14 @@ def non_negative(model: str, column: str) -> Check:
 
 def unique(model: str, column: str) -> Check:
     """Fails once for each value that occurs more than once."""
-    return ValueCheck(model, column, "unique", lambda values, _: values.where(F.col("n_rows") > 1))
+    return ValueCheck(model, column, "unique", lambda: F.when(F.col("n_rows") > 1, 1))
 
 
 def accepted_values(model: str, column: str, accepted: Sequence[str]) -> Check:
     """Fails once for each different value outside the list."""
 
-    def unlisted(values: DataFrame, _: Models) -> DataFrame:
-        return values.where(~F.col("value").isin(*accepted))
+    def unlisted() -> Column:
+        return F.when(~F.col("value").isin(*accepted), 1)
 
     return ValueCheck(model, column, "accepted_values", unlisted)
 
@@ -80,10 +81,10 @@ def accepted_values(model: str, column: str, accepted: Sequence[str]) -> Check:
 def relationships(model: str, column: str, parent: str) -> Check:
     """Fails for every row whose value is not an ``id`` of the parent model."""
 
-    def orphans(values: DataFrame, models: Models) -> DataFrame:
-        return values.join(models[parent].select(F.col("id").alias("value")), "value", "left_anti")
+    def orphans() -> Column:
+        return F.when(~F.col("is_listed"), F.col("n_rows"))
 
-    return ValueCheck(model, column, "relationships", orphans, counts_rows=True)
+    return ValueCheck(model, column, "relationships", orphans, parent)
 
 
 STAGING_CHECKS = (
@@ -120,16 +121,14 @@ def run_checks(models: Models, checks: Sequence[Check] = STAGING_CHECKS) -> Chec
 def evaluate_checks(models: Models, checks: Sequence[Check] = STAGING_CHECKS) -> DataFrame:
     """Per check: ``model``, ``column_name``, ``check_name``, ``failures`` and ``passed``.
 
-    All row checks of a model share one scan, and each value check scans only its own column.
+    The row checks of a model share one scan. The value checks share another, and one shuffle.
     """
-    row_checks, results = defaultdict(list), []
-    for check in checks:
-        if isinstance(check, RowCheck):
-            row_checks[check.model].append(check)
-        else:
-            results.append(_evaluate_values(models, check))
-    results += [_evaluate_rows(models[model], shared) for model, shared in row_checks.items()]
-    return union_all(results).select("result.*").withColumn("passed", F.col("failures") == 0)
+    row_checks = _by_model(check for check in checks if isinstance(check, RowCheck))
+    results = [_evaluate_rows(models[model], shared) for model, shared in row_checks.items()]
+    if value_checks := [check for check in checks if isinstance(check, ValueCheck)]:
+        results.append(_evaluate_values(models, value_checks))
+    report = union_all(results).select(F.inline("results"))
+    return report.withColumn("passed", F.col("failures") == 0)
 
 
 def report_on(results: DataFrame) -> CheckReport:
@@ -140,17 +139,39 @@ def report_on(results: DataFrame) -> CheckReport:
     return CheckReport(results, passed=not failing)
 
 
+def _by_model(checks: Iterable[Check]) -> dict[str, list[Check]]:
+    grouped = defaultdict(list)
+    for check in checks:
+        grouped[check.model].append(check)
+    return grouped
+
+
 def _evaluate_rows(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     results = [check.result(F.count_if(~check.holds(F.col(check.column)))) for check in checks]
-    return rows.agg(F.array(*results).alias("all")).select(F.explode("all").alias("result"))
+    return rows.agg(F.array(*results).alias("results"))
 
 
-def _evaluate_values(models: Models, check: ValueCheck) -> DataFrame:
+def _evaluate_values(models: Models, checks: Sequence[ValueCheck]) -> DataFrame:
+    def cell(check_no: int, column: str, is_parent: bool) -> str:
+        return f"({check_no} AS check_no, string(`{column}`) AS value, {is_parent} AS is_parent)"
+
+    cells = defaultdict(list)
+    for check_no, check in enumerate(checks):
+        cells[check.model].append(cell(check_no, check.column, is_parent=False))
+        if check.parent:
+            cells[check.parent].append(cell(check_no, "id", is_parent=True))
+    stacked = union_all(
+        models[model].selectExpr(f"inline(array({', '.join(of_model)}))")
+        for model, of_model in cells.items()
+    )
     values = (
-        models[check.model]
-        .groupBy(F.col(check.column).alias("value"))
-        .agg(F.count(check.column).alias("n_rows"))
-        .where(F.col("n_rows") > 0)
+        stacked.where(F.isnotnull("value"))
+        .groupBy("check_no", "value")
+        .agg(F.expr("count_if(NOT is_parent) AS n_rows"), F.bool_or("is_parent").alias("is_listed"))
+    )
+    totals = (
+        F.sum(F.when(F.col("check_no") == check_no, check.failures()))
+        for check_no, check in enumerate(checks)
     )
-    failures = F.coalesce(F.sum("n_rows"), F.lit(0)) if check.counts_rows else F.count("*")
-    return check.offenders(values, models).agg(check.result(failures).alias("result"))
+    results = map(Check.result, checks, map(F.zeroifnull, totals))
+    return values.agg(F.array(*results).alias("results"))

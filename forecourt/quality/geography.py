@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.geo import great_circle_km, is_valid_position
 from forecourt.functions.numbers import coordinate, readable_id
-from forecourt.functions.text import blank_to_null, trimmed
+from forecourt.functions.text import trimmed
 from forecourt.models.staging import Lookups, identified
 from forecourt.models.stations import latest_places, sightings
 from forecourt.operators.dedupe import first_per_key, least_first
@@ -44,7 +44,7 @@ def _renamed_places(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """The ids whose name differs between two raw lists; none if no list has landed."""
 
     def names(places: DataFrame, column: str) -> DataFrame:
-        name = trimmed(blank_to_null("name"))
+        name = F.nullif(trimmed("name"), F.lit(""))
         return places.select(readable_id("id").alias("place_id"), name.alias(column))
 
     return (

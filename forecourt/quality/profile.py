@@ -149,11 +149,11 @@ def _suspicions() -> Column:
         return F.array(F.struct(value.alias("value"), F.lit(check_name).alias("check_name")))
 
     text, place_id = F.col("text"), readable_id("text").cast("string")
-    is_negative = _is_column(*MEASURES) & (measure(text) < 0)
+    is_negative = _is_column(*MEASURES) & (measure("text") < 0)
     is_place = _is_column(*PLACE_IDS) & place_id.isNotNull()
     suspicions = F.when(is_negative, suspect(text, "non_negative"))
     suspicions = suspicions.when(is_place, suspect(place_id, "relationships"))
     for name, accepted in CODE_VALUES.items():
-        is_unknown = _is_column(name) & ~code(text).isin(*accepted)
-        suspicions = suspicions.when(is_unknown, suspect(code(text), "accepted_values"))
+        is_unknown = _is_column(name) & ~code("text").isin(*accepted)
+        suspicions = suspicions.when(is_unknown, suspect(code("text"), "accepted_values"))
     return suspicions

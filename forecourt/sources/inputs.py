@@ -6,6 +6,7 @@ runs on a warehouse just as it does on a hand-over of plain files.
 """
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,6 +54,10 @@ class PlainTable:
 
     def months(self) -> list[date]:
         """The months that have rows, oldest first."""
+        return self._months
+
+    @cached_property
+    def _months(self) -> list[date]:
         return sorted(month for (month,) in self.read().select(month_of()).distinct().collect())
 
 

@@ -4,6 +4,8 @@ Values stay text, exactly as sent, except that missing and blank ones become nul
 to staging, so that a bad value can never keep a day from being loaded.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -31,10 +33,10 @@ def parse_entry(text: Column) -> Column:
     return F.from_json(text, _ENTRY_TYPE)
 
 
-def raw_columns(entry: Column) -> list[Column]:
-    """The 33 columns of the raw table, from a parsed entry and its document's ``date``."""
-    texts = {name: blank_to_null(entry[header]) for name, header in PRICE_HEADERS.items()}
-    return [texts.get(name, F.col(name)).alias(name) for name in RAW_COLUMNS]
+def raw_columns() -> list[Column | str]:
+    """The 33 columns of the raw table, from a parsed ``entry`` and its document's ``date``."""
+    texts = _fields("entry", PRICE_HEADERS)
+    return [texts.get(name, name) for name in RAW_COLUMNS]
 
 
 def decode_entries(documents: DataFrame, *carried: str) -> DataFrame:
@@ -46,7 +48,7 @@ def decode_entries(documents: DataFrame, *carried: str) -> DataFrame:
         "date", *carried, F.posexplode(parsed).alias("index", "entry")
     )
     entry_no = (F.col("index").cast("bigint") + 1).alias("entry_no")
-    return entries.select(*carried, entry_no, *raw_columns(F.col("entry")))
+    return entries.select(*carried, entry_no, *raw_columns())
 
 
 def decode_prices(documents: DataFrame) -> DataFrame:
@@ -65,9 +67,8 @@ def decode_latest_list(payloads: DataFrame, list_name: str) -> DataFrame:
         .orderBy(F.desc("fetched_at"), F.desc("payload_id"))
         .limit(1)
     )
-    return latest.select(F.explode("places").alias("place")).select(
-        [blank_to_null(F.col("place")[header]).alias(name) for name, header in headers.items()]
-    )
+    places = latest.select(F.explode("places").alias("place"))
+    return places.select(*_fields("place", headers).values())
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +95,12 @@ def read_lookup_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _fields(struct: str, headers: Mapping[str, str]) -> dict[str, Column]:
+    """Each header's field of the struct under its column's name, with blanks as null."""
+    texts = {name: blank_to_null.sql(f"{struct}.`{header}`") for name, header in headers.items()}
+    return {name: F.expr(f"{text} AS {name}") for name, text in texts.items()}
+
+
 def _entries_as(entry_type: DataType) -> Column:
     return whole_json("body", StructType().add(ENTRIES_FIELD, ArrayType(entry_type)))[ENTRIES_FIELD]
 

@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import coordinate, measure, price_gap, readable_id, strict_id
+from forecourt.schemas import MEASURE_TYPE
 from forecourt.session import settings_changed
 from tests.building import evaluate
 
@@ -69,5 +70,5 @@ def test_a_malformed_strict_id_fails_and_is_named(spark, text):
 
 def test_price_gaps_keep_the_last_decimal_of_the_largest_price(spark):
     expected = {"1,000000003": 2, "0,999999999": 2, "9" * 29 + ",999999999": 10**38 - 10**9 - 2}
-    gap = price_gap(measure("text"), measure(F.lit("1,000000001")))
+    gap = price_gap(measure("text"), F.lit("1.000000001").cast(MEASURE_TYPE))
     assert evaluate(spark, gap, expected) == expected
