@@ -1,5 +1,6 @@
 """Calendar expressions. Times are taken in UTC, whatever the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -14,7 +15,7 @@ _DAY_SECONDS = 24 * _HOUR_SECONDS
 
 def day_literal(day: date) -> Column:
     """The day as a constant. Unlike ``lit``, this also takes years before 1000."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def within(day: ColumnOrName, days: DayRange) -> Column:
@@ -22,6 +23,11 @@ def within(day: ColumnOrName, days: DayRange) -> Column:
     return as_column(day).between(day_literal(days.start), day_literal(days.end))
 
 
+def is_among(day: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether the date is one of the given ones."""
+    return as_column(day).isin([day_literal(listed) for listed in days])
+
+
 def month_of(day: ColumnOrName = "date") -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

@@ -14,7 +14,7 @@ from forecourt.functions.geo import is_valid_position
 from forecourt.functions.numbers import coordinate, readable_id, strict_id
 from forecourt.models.staging import Lookups, cleaned_attributes, identified, stage_lookup
 from forecourt.operators.daysets import keep_least, pack_days, split_stretches
-from forecourt.operators.dedupe import first_per_key, least_first
+from forecourt.operators.dedupe import distinct_with, first_per_key, least_first
 from forecourt.operators.series import by_date, change_points
 from forecourt.schemas import ATTRIBUTE_TIE_ORDER, COORDINATES, STATION_ATTRIBUTES, lookup_list
 
@@ -29,7 +29,7 @@ def sightings(
 
     With ``pick=F.min`` the date is the earliest instead.
     """
-    return raw.groupBy("station_id", *columns).agg(pick("date").alias("date"))
+    return distinct_with(raw, ["station_id", *columns], date=pick("date"))
 
 
 def with_place_names(

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import ColumnOrName, as_column
 from forecourt.functions.dates import month_of
-from forecourt.operators.dedupe import least_first
+from forecourt.operators.dedupe import distinct_with, least_first
 
 _SALTS = 256
 _LONGEST_MONTH = 31
 
 
-def pack_days(rows: DataFrame, columns: Sequence[ColumnOrName], *aggregates: Column) -> DataFrame:
-    """The different values of the columns, with the ``month`` and ``days`` of their ``date``s."""
-    days = F.bit_or(_bit(F.dayofmonth("date") - 1)).alias("days")
-    return rows.groupBy(*columns, month_of().alias("month")).agg(days, *aggregates)
+def pack_days(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The different values of the columns, with the ``month`` and ``days`` of their dates."""
+    days = F.bit_or(_bit(F.dayofmonth("date") - 1))
+    return distinct_with(rows, [*columns, month_of().alias("month")], days=days)
 
 
 def with_each_date(sets: DataFrame, days: str = "days") -> DataFrame:
@@ -89,11 +89,6 @@ def day_count(days: ColumnOrName = "days") -> Column:
     return F.bit_count(days).cast("bigint")
 
 
-def first_day(days: ColumnOrName = "days") -> Column:
-    """The earliest date of a set that is not empty."""
-    return F.date_add("month", _lowest(as_column(days)))
-
-
 def last_day(days: ColumnOrName = "days") -> Column:
     """The latest date of a set, or null if it is empty."""
     return F.date_add("month", _highest(as_column(days)))

@@ -1,4 +1,4 @@
-"""Keeping the first rows of each key.
+"""Reducing repeated rows, and keeping the first rows of each key.
 
 Spark plans a filter on ``row_number`` as a group limit on both sides of the shuffle. Each map
 task therefore sends at most ``n`` rows per key, however many copies it holds.
@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from forecourt.functions import ColumnOrName
 
 
+def distinct_with(rows: DataFrame, columns: Sequence[ColumnOrName], **figures: Column) -> DataFrame:
+    """The different values of the columns, with named aggregates that are never null.
+
+    Use it to reduce raw texts before typing them. Its filter drops nothing, but keeps the typing
+    out of the aggregation's generated code, which Spark cannot split into small methods.
+    """
+    groups = rows.groupBy(*columns).agg(*(figure.alias(name) for name, figure in figures.items()))
+    return groups.dropna(subset=list(figures))
+
+
 def least_first(names: Iterable[str]) -> list[Column]:
     """An ascending order over the named columns, with nulls last."""
     return [F.asc_nulls_last(name) for name in names]

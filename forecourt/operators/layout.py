@@ -1,8 +1,9 @@
-"""Keeping every core busy on inputs that compress too well to be split."""
+"""Keeping every core busy where the size of the input says little about the work."""
 
 from pyspark.sql import DataFrame
 
-SMALL_BYTES_PER_CORE = 1024**2
+# Small enough for one task, should all of its rows have the same key.
+SMALL_INPUT_BYTES = 12 * 1024**2
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
@@ -16,4 +17,9 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, key) if size < cores * SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(cores, key) if size < SMALL_INPUT_BYTES else rows
+
+
+def spread_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into partitions that Spark will not merge for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,17 +1,25 @@
 """Operators on whole relations."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions import ColumnOrName
+
 
 def union_all(relations: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the relations, with columns matched by name."""
     return reduce(lambda first, second: first.unionByName(second), relations)
 
 
+def distinct_dates(rows: DataFrame, day: ColumnOrName) -> list[date]:
+    """The different dates of the rows, oldest first. The calendar bounds how many there are."""
+    return sorted(found for (found,) in rows.select(day).distinct().collect())
+
+
 def compare_relations(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each different row of either side, with the flags ``in_left`` and ``in_right``.
 

@@ -19,6 +19,11 @@ def as_date(day: Day | None) -> date:
     return date.fromisoformat(day) if isinstance(day, str) else day
 
 
+def months_of(days: Iterable[date]) -> set[date]:
+    """The first days of the months in which the days lie."""
+    return {day.replace(day=1) for day in days}
+
+
 @dataclass(frozen=True, order=True)
 class DayRange:
     """The days from ``start`` to ``end``, both included."""

@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import is_among
 from forecourt.functions.numbers import readable_id
 from forecourt.models.prices import station_days
 from forecourt.models.staging import typed_measures
-from forecourt.operators.sets import compare_relations
+from forecourt.operators.sets import compare_relations, distinct_dates
 from forecourt.schemas import MEASURES
 
 STATUSES = ("both", "only_loaded", "only_refetched")
@@ -20,7 +21,7 @@ STATUSES = ("both", "only_loaded", "only_refetched")
 
 def audit_rows(loaded: DataFrame, refetched: DataFrame) -> DataFrame:
     """Each different typed row with its ``status``: on both sides or only on one."""
-    on_shared_date = F.col("date").isin(_shared_dates(loaded, refetched))
+    on_shared_date = is_among("date", _shared_dates(loaded, refetched))
     columns = ["date", readable_id("station_id").alias("station_id"), *typed_measures()]
     compared = compare_relations(
         loaded.where(on_shared_date).select(columns),
@@ -51,7 +52,7 @@ def audit_columns(loaded: DataFrame, refetched: DataFrame) -> DataFrame:
     dates = _shared_dates(loaded, refetched)
 
     def side(raw: DataFrame, name: str) -> DataFrame:
-        days = station_days(raw.where(F.col("date").isin(dates)))
+        days = station_days(raw.where(is_among("date", dates)))
         return days.select("station_id", "date", F.array(*MEASURES).alias(name))
 
     # A row without either side makes a date appear even if none of its station ids is readable.
@@ -79,6 +80,4 @@ def audit_columns(loaded: DataFrame, refetched: DataFrame) -> DataFrame:
 
 
 def _shared_dates(loaded: DataFrame, refetched: DataFrame) -> list[date]:
-    """At most one value per calendar day."""
-    dates = compare_relations(loaded.select("date"), refetched.select("date"))
-    return [row.date for row in dates.where(F.col("in_left") & F.col("in_right")).collect()]
+    return distinct_dates(loaded.where(is_among("date", distinct_dates(refetched, "date"))), "date")

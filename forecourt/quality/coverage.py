@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import days_spanned
 from forecourt.functions.numbers import readable_id
 from forecourt.models.staging import identified, typed_measures
+from forecourt.operators.dedupe import distinct_with
 from forecourt.operators.series import by_date
 from forecourt.schemas import RAW_COLUMNS
 from forecourt.sources.scratch import materialize
@@ -87,7 +88,8 @@ def duplicate_loads(raw: DataFrame) -> DataFrame:
     keyed = raw.withColumn("key", F.struct("station_id", "date"))
     counts = raw.groupBy("station_id", "date").count()
     repeated = counts.where(F.col("count") > 1).select(F.struct("station_id", "date").alias("key"))
-    variants = keyed.join(materialize(repeated), "key", "left_semi").groupBy(*RAW_COLUMNS).count()
+    copies = keyed.join(materialize(repeated), "key", "left_semi")
+    variants = distinct_with(copies, RAW_COLUMNS, count=F.count("*"))
     repeats = (
         variants.select("station_id", "date", "count", F.struct(*typed_measures()).alias("prices"))
         .groupBy("station_id", "date")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import in_month_window, month_of
+from forecourt.operators.sets import distinct_dates
 from forecourt.periods import DayRange
 from forecourt.schemas import (
     LOOKUP_LISTS,
@@ -58,7 +59,7 @@ class PlainTable:
 
     @cached_property
     def _months(self) -> list[date]:
-        return sorted(month for (month,) in self.read().select(month_of()).distinct().collect())
+        return distinct_dates(self.read(), month_of())
 
 
 def raw_price_table(spark: SparkSession, data_dir: str) -> PlainTable | MonthlyTable:

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from forecourt.functions.dates import month_of, utc_date, within
+from forecourt.functions.dates import is_among, month_of, utc_date, within
 from forecourt.operators.dedupe import merge_by_key
-from forecourt.periods import DayRange
+from forecourt.operators.sets import distinct_dates
+from forecourt.periods import DayRange, months_of
 from forecourt.sources.files import Folder
 from forecourt.sources.scratch import cached
 
@@ -206,16 +207,25 @@ class MonthlyTable(_PublishedTable):
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column] = ()
     ) -> list[date]:
-        """Like :meth:`Table.upsert`, but within the months of ``rows``, which are returned."""
+        """Like :meth:`Table.upsert`, but within the days of ``rows``, which are returned.
+
+        New days are simply added. Only a month that has one of the days already is rewritten, and
+        its other days are copied without a shuffle.
+        """
         if self.time_column not in keys:
             raise ValueError(f"The key must include {self.time_column}, which fixes a row's month")
+        base, day = self._manifest(), self._day(rows)
         with cached(rows):
-            touched = rows.select(month_of(self._day(rows))).distinct()
-            months = sorted(month for (month,) in touched.collect())
-            stored = self.read_months(months) if self.exists() else None
-            merged = merge_by_key(stored, rows, keys, precedence)
-            self.replace_months(months, self.regrouped(merged, months))
-        return months
+            days = distinct_dates(rows, day)
+            months = months_of(days)
+            stored = self.read_months(months).where(is_among(day, days)) if base.folders else None
+            revised = distinct_dates(stored, month_of(day)) if base.folders else []
+            merged = self.regrouped(merge_by_key(stored, rows, keys, precedence), months)
+            if revised:
+                merged = merged.unionByName(self.read_months(revised).where(~is_among(day, days)))
+            kept = [folder for folder in base.folders if _folder_month(folder) not in revised]
+            self._publish(base, merged.schema, kept + self._write(merged), None)
+        return days
 
     def _day(self, rows: DataFrame) -> Column:
         is_instant = isinstance(rows.schema[self.time_column].dataType, TimestampType)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.geo import cartesian_km, great_circle_km
 from forecourt.models.history import overnight_steps
+from forecourt.operators.layout import spread_for_fan_out
 from forecourt.operators.proximity import grid_cell, grid_cells_around
 from forecourt.sources.scratch import materialize
 
@@ -52,6 +53,7 @@ def follower_pairs(
         _candidates(leaders, followers, radius_km)
         .join(leaders.alias("leader"), F.col("leader_id") == F.col("leader.id"))
         .join(followers.alias("follower"), F.col("follower_id") == F.col("follower.id"))
+        .where(great_circle_km(F.col("leader.place"), F.col("follower.place")) <= radius_km)
         .where(n_followed >= F.col("leader.needed"))
         .select(
             "leader_id",
@@ -64,7 +66,7 @@ def follower_pairs(
 
 
 def _candidates(leaders: DataFrame, followers: DataFrame, radius_km: float) -> DataFrame:
-    """The close pairs with a shared move after which both still have enough moves left."""
+    """The pairs in nearby cells with a shared move after which both have enough moves left."""
     # At most two rows per calendar day.
     rarity = F.broadcast(followers.select(F.explode("moves").alias("move")).groupBy("move").count())
 
@@ -73,6 +75,7 @@ def _candidates(leaders: DataFrame, followers: DataFrame, radius_km: float) -> D
         return (
             stations.select("id", "place", "needed", F.explode("moves").alias("move"))
             .join(rarity, "move")
+            .transform(spread_for_fan_out, "id")
             .withColumn("left", F.row_number().over(commonest_first))
             .where(F.col("left") >= F.col("needed"))
             .withColumn("position", cartesian_km(F.col("place")))
@@ -87,7 +90,6 @@ def _candidates(leaders: DataFrame, followers: DataFrame, radius_km: float) -> D
         .join(sought.alias("follower"), ["move", "cell"])
         .where(F.col("follower.left") >= F.col("leader.needed"))
         .where(F.col("leader.id") != F.col("follower.id"))
-        .where(great_circle_km(F.col("leader.place"), F.col("follower.place")) <= radius_km)
         .select(F.col("leader.id").alias("leader_id"), F.col("follower.id").alias("follower_id"))
         .distinct()
     )

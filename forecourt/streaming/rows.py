@@ -1,18 +1,17 @@
 """Streaming jobs over landing files of raw price rows."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import month_of, utc_midnight, within
+from forecourt.functions.dates import is_among, month_of, utc_midnight
 from forecourt.functions.numbers import in_billionths, mean_of, measure, price_gap, readable_id
 from forecourt.models.history import price_steps
 from forecourt.models.prices import DIESEL, diesel_prices, is_positive
 from forecourt.models.staging import identified
 from forecourt.models.stations import with_place_names
-from forecourt.operators.dedupe import first_per_key
-from forecourt.periods import DayRange
+from forecourt.periods import months_of
 from forecourt.schemas import RAW_PRICES_SCHEMA
 from forecourt.session import settings_changed
 from forecourt.streaming.feeds import Feed
@@ -38,16 +37,16 @@ def maintain_region_prices(feed: Feed, warehouse: Warehouse) -> None:
     }
 
     def update(batch: DataFrame, _: int) -> None:
-        months = warehouse.region_quotes.upsert(batch, batch.columns)
+        days = warehouse.region_quotes.upsert(batch, batch.columns)
         statistics = (
-            warehouse.region_quotes.read_months(months)
+            warehouse.region_quotes.read_months(months_of(days))
+            .where(is_among("date", days))
             .groupBy("date", "region_id")
             .agg(*(figure.alias(name) for name, figure in figures.items()))
         )
         named = with_place_names(statistics, {"regions": warehouse.lookups["regions"].read()})
-        warehouse.region_prices.replace_months(
-            months, named.select("date", "region_id", "region_name", *figures)
-        )
+        keys = ["date", "region_id"]
+        warehouse.region_prices.upsert(named.select(*keys, "region_name", *figures), keys)
 
     quotes = identified(feed.read(RAW_PRICES_SCHEMA)).select(
         "station_id",
@@ -61,35 +60,44 @@ def maintain_region_prices(feed: Feed, warehouse: Warehouse) -> None:
 def maintain_price_alerts(feed: Feed, warehouse: Warehouse) -> None:
     """Keep the diesel moves of 2 percent or more in ``price_alerts``, amended by late rows.
 
-    A station's state lies in two tables. ``diesel_days`` has every daily price. ``diesel_closings``
-    has its last price of each month, which finds its previous price, however old, in a thirtieth of
-    the history.
+    A station's state lies in two tables. ``diesel_days`` has every daily price, and a batch reads
+    only the months that it touches. ``diesel_edges`` has the first and last price of each month,
+    which link those months to the prices before and after them, however far away.
     """
     rows = feed.read(RAW_PRICES_SCHEMA).select("station_id", "date", DIESEL)
     feed.run(rows, lambda batch, _: _update_alerts(warehouse, diesel_prices(batch)))
 
 
 def _update_alerts(warehouse: Warehouse, new_prices: DataFrame) -> None:
-    """Merge the prices in, and derive anew the alerts from their earliest month on."""
-    days, closings = warehouse.diesel_days, warehouse.diesel_closings
-    latest_first = [F.desc("date")]
-    months = days.upsert(new_prices, ["station_id", "date"], [F.asc("price")])
-    touched = days.read_months(months)
-    closings.replace_months(
-        months, first_per_key(touched, ["station_id", month_of()], latest_first)
-    )
-    amended = DayRange(min(months, default=date.max), date.max)
-    earlier = closings.scan(DayRange(date.min, amended.start - timedelta(days=1)))
-    carried = first_per_key(earlier, ["station_id"], latest_first)
-    steps = price_steps(carried.unionByName(days.scan(amended)), ["station_id"])
+    """Merge the prices in, and derive anew the alerts that they can have changed."""
+    days, edges, alerts = warehouse.diesel_days, warehouse.diesel_edges, warehouse.price_alerts
+    touched = months_of(days.upsert(new_prices, ["station_id", "date"], [F.asc("price")]))
+    edges.replace_months(touched, edges.regrouped(_edges(days.read_months(touched)), touched))
+
+    others = set(edges.months()) - touched
+    amended = {month for month in edges.months() if month >= min(touched, default=date.max)}
+    series = days.read_months(touched).unionByName(edges.read_months(others))
+    opens_month = F.col("previous_date") < month_of()
+    is_fresh = is_among(month_of(), touched) | (is_among(month_of(), amended) & opens_month)
+    standing = price_steps(series, ["station_id"]).where(is_fresh & _is_large_move())
+    if alerts.exists():
+        standing = standing.unionByName(alerts.read_months(amended & others).where(~opens_month))
+    alerts.replace_months(amended, alerts.regrouped(standing, amended))
+
+
+def _edges(prices: DataFrame) -> DataFrame:
+    """Each station's first and last price of every month."""
+    first = F.struct(F.min("date").alias("date"), F.min_by("price", "date").alias("price"))
+    last = F.struct(F.max("date").alias("date"), F.max_by("price", "date").alias("price"))
+    months = prices.groupBy("station_id", month_of()).agg(F.array(first, last).alias("edges"))
+    return months.select("station_id", F.inline(F.array_distinct("edges")))
+
+
+def _is_large_move() -> Column:
     # A product too large for its type is null, and is larger than any price.
     scaled_move = F.try_multiply(price_gap("new_price", "old_price"), F.lit(ALERT_DIVISOR))
-    alerts = (
-        steps.where(within("date", amended))
-        .where(F.col("new_price") != F.col("old_price"))
-        .where(F.coalesce(scaled_move >= in_billionths("old_price"), F.lit(True)))
-    )
-    warehouse.price_alerts.replace_months(amended, alerts)
+    is_large = F.coalesce(scaled_move >= in_billionths("old_price"), F.lit(True))
+    return (F.col("new_price") != F.col("old_price")) & is_large
 
 
 def maintain_reporting_sessions(feed: Feed, warehouse: Warehouse) -> None:

@@ -41,7 +41,7 @@ class Warehouse:
         self.region_quotes = MonthlyTable(spark, f"{root}/region_quotes")
         self.region_prices = MonthlyTable(spark, f"{root}/region_prices")
         self.diesel_days = MonthlyTable(spark, f"{root}/diesel_days")
-        self.diesel_closings = MonthlyTable(spark, f"{root}/diesel_closings")
+        self.diesel_edges = MonthlyTable(spark, f"{root}/diesel_edges")
         self.price_alerts = MonthlyTable(spark, f"{root}/price_alerts")
 
     def read_lookups(self) -> dict[str, DataFrame]:

@@ -90,10 +90,16 @@ def test_the_slower_of_two_writers_fails(spark, table, monkeypatch):
     assert listed(table.read_months([MARCH]), "tag") == ["fast", "old"]
 
 
-def test_an_upsert_rewrites_only_the_months_of_its_rows(spark, table):
-    assert table.upsert(days(spark, "new", "2025-02-01", "2025-02-02"), ["date"]) == [FEBRUARY]
-    assert listed(table.read_months([FEBRUARY]), "tag") == ["new", "new", "old"]
-    assert len(table.unused_folders()) == 1
+def test_an_upsert_rewrites_only_the_months_that_have_one_of_its_days(spark, table):
+    for _ in range(2):
+        upserted = table.upsert(days(spark, "new", "2025-02-01", "2025-03-01"), ["date"])
+        assert upserted == [FEBRUARY, MARCH]
+        found = listed(table.scan(full=True))
+        assert [tag for _, tag in found] == ["old", "new", "old", "new", "old"]
+    unused = table.unused_folders()
+    assert not any("2025-01-01" in folder for folder in unused)
+    table.upsert(days(spark, "new", "2025-03-02"), ["date"])
+    assert table.unused_folders() == unused
 
 
 def test_a_long_history_is_regrouped_into_one_file_per_small_month(spark, table):

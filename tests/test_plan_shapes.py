@@ -20,7 +20,7 @@ from tests.building import lookup_frames
 
 @pytest.fixture(autouse=True)
 def planned_as_large(monkeypatch):
-    monkeypatch.setattr(layout, "SMALL_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", 0)
 
 
 @pytest.fixture
