@@ -9,8 +9,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile longer methods, which typing all 32 text columns at once reaches.
+    # The JVM does not compile longer methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The steps of a run generate much the same code, so keep what is compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and looking for them slows every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Stream state grows with the stations, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
