@@ -47,7 +47,7 @@ def station_turnover(raw: DataFrame) -> DataFrame:
 def fuel_availability(raw: DataFrame) -> DataFrame:
     """Per month and region, its stations and, in a column per fuel, how many of them sold it."""
     sold = (
-        identified(spread_if_small(raw, "station_id"))
+        spread_if_small(identified(raw), "station_id", "date")
         .select("station_id", "date", *typed_measures(FUELS))
         .groupBy("station_id", month_of().alias("month"))
         .agg(*(F.bool_or(is_positive(F.col(fuel))).alias(fuel) for fuel in FUELS))

@@ -25,6 +25,7 @@ STREAMS: dict[str, Callable[[Feed, Warehouse], None]] = {
     "ingest": documents.ingest_snapshots,
     "price-fact": documents.maintain_price_fact,
     "stations": documents.maintain_stations,
+    "price-runs": documents.maintain_price_runs,
     "feed-health": documents.monitor_feed,
     "region-prices": rows.maintain_region_prices,
     "alerts": rows.maintain_price_alerts,

@@ -9,7 +9,7 @@ times over. The price of a given day is then found by filling forward.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_literal
@@ -38,6 +38,24 @@ def price_runs(sets: DataFrame) -> DataFrame:
     return runs.select(*RUN_COLUMNS, "reported", superseded_on.alias("superseded_on"))
 
 
+def gapless_runs(sets: DataFrame) -> DataFrame:
+    """Runs that a day without a report breaks as well, with :data:`RUN_COLUMNS` only.
+
+    Their dates alone give back exactly the days reported, which suits readers outside Spark.
+    """
+    earlier = by_date(["station_id"]).rowsBetween(Window.unboundedPreceding, -1)
+    # This stays the same for as long as the station misses no day.
+    streak = F.unix_date("date") - F.zeroifnull(F.sum(day_count()).over(earlier))
+    runs = collapse_runs(
+        split_stretches(sets, ["station_id"], at_gaps=True).withColumn("streak", streak),
+        ["station_id"],
+        ["streak", *MEASURES],
+        F.max(last_day()).alias("last_date"),
+        F.sum(day_count()).alias("n_days"),
+    )
+    return runs.select(*RUN_COLUMNS)
+
+
 def reported_sets(runs: DataFrame) -> DataFrame:
     """The price sets that :func:`price_runs` were made from."""
     return runs.select("station_id", F.inline("reported"), *MEASURES)

@@ -41,14 +41,10 @@ def price_fact(raw: DataFrame) -> DataFrame:
 
     That is the grain of ``price_id``. The short text it is made from is the cheaper shuffle key.
     """
-    keyed = spread_if_small(raw, "date").select(
-        "date",
-        F.col("station_id").alias("station_text"),
-        strict_id("station_id").alias("station_id"),
-        *typed_measures(),
-    )
-    fact = first_per_key(keyed, ["station_text", "date"], least_first(MEASURES))
-    return fact.drop("station_text")
+    keys = ["station_id", "date"]
+    typed = spread_if_small(raw, *keys).select(*keys, *typed_measures())
+    fact = first_per_key(typed, keys, least_first(MEASURES))
+    return fact.select("date", strict_id("station_id").alias("station_id"), *MEASURES)
 
 
 def distinct_price_vectors(fact: DataFrame) -> DataFrame:
@@ -117,7 +113,7 @@ def lowest_prices(
 ) -> DataFrame:
     """Per station and date, each fuel's lowest value that ``counts``, and any extra aggregates."""
     return (
-        identified(spread_if_small(raw, "date"))
+        spread_if_small(identified(raw), "station_id", "date")
         .withColumns(dict(zip(fuels, typed_measures(fuels), strict=True)))
         .groupBy("station_id", "date")
         .agg(
@@ -135,8 +131,12 @@ def fuel_prices(raw: DataFrame) -> DataFrame:
 def fuel_stretches(raw: DataFrame) -> DataFrame:
     """The :func:`fuel_prices` as day sets, one for each stretch of a month at the same price."""
     cells = long_format(identified(pack_days(raw, ["station_id", *FUELS])))
-    sent = cells.withColumn("price", measure("price")).where(is_positive(F.col("price")))
-    return split_stretches(keep_least(sent, FUEL_SERIES, ["price"]), FUEL_SERIES)
+    price = F.col("price")
+    # A null wins no day from a price. Dropping it only afterwards saves parsing in a filter too.
+    typed = cells.withColumn("price", measure("price"))
+    sent = typed.withColumn("price", F.when(is_positive(price), price))
+    lowest = keep_least(sent, FUEL_SERIES, ["price"]).where(price.isNotNull())
+    return split_stretches(lowest, FUEL_SERIES)
 
 
 def diesel_prices(raw: DataFrame, counts: PriceFilter = is_positive, **extras: Column) -> DataFrame:

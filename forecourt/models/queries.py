@@ -69,4 +69,5 @@ def station_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage_prices(spread_if_small(read_raw_prices(spark, data_dir), "date"))
+    raw = read_raw_prices(spark, data_dir)
+    return staging.stage_prices(spread_if_small(raw, "station_id", "date"))

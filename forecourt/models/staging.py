@@ -80,7 +80,8 @@ def stage_lookups(lookups: Lookups) -> dict[str, DataFrame]:
 
 def stage_all(raw: DataFrame, lookups: Lookups) -> dict[str, DataFrame]:
     """The staged ``prices`` and the staged geography lists, by name."""
-    return {"prices": stage_prices(spread_if_small(raw, "date")), **stage_lookups(lookups)}
+    prices = stage_prices(spread_if_small(raw, "station_id", "date"))
+    return {"prices": prices, **stage_lookups(lookups)}
 
 
 def stack_lookups(lookups: Lookups) -> DataFrame:

@@ -62,13 +62,15 @@ def keep_least(sets: DataFrame, keys: Sequence[str], values: Sequence[str]) -> D
     return compete(finalists.repartition(*keys), *keys)
 
 
-def split_stretches(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
+def split_stretches(sets: DataFrame, keys: Sequence[str], *, at_gaps: bool = False) -> DataFrame:
     """Split the result of :func:`keep_least` wherever another value of the key comes in between.
 
     Each part is a day set with its first day as ``date``. A key's parts thus follow one another in
-    time, and form a series for :mod:`forecourt.operators.series`.
+    time, and form a series for :mod:`forecourt.operators.series`. With ``at_gaps``, a day without
+    any value splits a set as well.
     """
-    reported = F.bit_or("days").over(Window.partitionBy(*keys, "month"))
+    of_month = F.bit_or("days").over(Window.partitionBy(*keys, "month"))
+    reported = F.lit(2**_LONGEST_MONTH - 1) if at_gaps else of_month
     days, others = F.col("days"), F.col("_others")
     # A one is added on the 1st and after each day of another value. It carries across the days
     # without any report, and so lands on the next reported day.

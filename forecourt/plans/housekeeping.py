@@ -15,7 +15,7 @@ logger = logging.getLogger(__name__)
 def import_raw_prices(warehouse: Warehouse, data_dir: str) -> None:
     """Make the raw prices of a data folder the content of the month-partitioned raw table."""
     raw = read_raw_prices(warehouse.spark, data_dir)
-    warehouse.raw_prices.overwrite(spread_if_small(raw, "date"))
+    warehouse.raw_prices.overwrite(spread_if_small(raw, "station_id", "date"))
 
 
 def import_lookups(warehouse: Warehouse, data_dir: str) -> None:

@@ -9,16 +9,16 @@ from datetime import date
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forecourt.functions.dates import in_month_window, within
 from forecourt.models.history import price_runs, reported_sets
 from forecourt.models.prices import least_price_sets, price_fact, price_sets, sent_price_sets
 from forecourt.models.staging import with_timestamps
 from forecourt.models.stations import station_dimension
+from forecourt.operators.sets import distinct_dates
 from forecourt.periods import Day, DayRange
 from forecourt.plans.progress import finished_days, with_finished
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import cached
 from forecourt.sources.tables import Progress
 from forecourt.warehouse import Warehouse
 
@@ -145,11 +145,9 @@ def extend_price_runs(warehouse: Warehouse, new_raw: DataFrame) -> None:
     date, so only the later months are reopened.
     """
     table = warehouse.price_runs
-    new_sets = materialize(sent_price_sets(new_raw))
-    (first_month,) = new_sets.agg(F.min("month")).first()
-    if first_month is None:
-        return
-    reopened = DayRange(first_month, date.max)
-    runs = price_runs(least_price_sets(reported_sets(table.scan(reopened)).unionByName(new_sets)))
-    months = [month for month in table.months() if month in reopened]
-    table.replace_months(reopened, table.regrouped(runs, months))
+    with cached(sent_price_sets(new_raw)) as sets:
+        new_months = distinct_dates(sets, "month")
+        reopened = DayRange(min(new_months, default=date.max), date.max)
+        months = {month for month in (*table.months(), *new_months) if month in reopened}
+        sent = sets.unionByName(reported_sets(table.scan(reopened))) if table.exists() else sets
+        table.replace_months(reopened, table.regrouped(price_runs(least_price_sets(sent)), months))

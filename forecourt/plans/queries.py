@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_literal, month_of, within
-from forecourt.models.history import RUN_COLUMNS
-from forecourt.models.prices import price_fact
+from forecourt.models.history import RUN_COLUMNS, gapless_runs
+from forecourt.models.prices import price_fact, price_sets
 from forecourt.models.staging import stack_lookups
 from forecourt.models.stations import station_dimension
 from forecourt.models.views import publish_marts, stations_export
@@ -184,6 +184,12 @@ def export_stations_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(export_rows(stations, scratch_folder(spark), "stations_last_seen"))
 
 
+def export_compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the whole price history as runs of reported days, and return the files' rows."""
+    runs = gapless_runs(price_sets(read_raw_prices(spark, data_dir)))
+    return spark.read.parquet(export_rows(runs, scratch_folder(spark), "compact_history"))
+
+
 def export_table_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the two main fuels of the raw rows for public sale, and return the files' rows."""
     read_raw_prices(spark, data_dir).createOrReplaceTempView(RAW_PRICES)

@@ -23,7 +23,7 @@ def draw_stations(raw: DataFrame, share: float, seed: int) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError("The share must be above 0 and at most 1")
     lot = F.xxhash64(F.lit(seed), "station_id")
-    stations = latest_places(raw, "province_id").withColumn("lot", lot)
+    stations = materialize(latest_places(raw, "province_id")).withColumn("lot", lot)
     band = F.shiftright("lot", 64 - _LOT_BAND_BITS)
     ranked = with_running_count(stations, ["province_id"], band, ["lot", "station_id"], F.lit(1))
     quota = F.ceil(F.col("group_count") * Decimal(str(share)))

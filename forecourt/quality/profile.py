@@ -111,7 +111,7 @@ def distinct_sketches(raw: DataFrame) -> DataFrame:
     # The hash skips nulls, so it also has to be told where they are.
     price_set = F.xxhash64("station_id", *MEASURES, *map(F.isnull, MEASURES))
     return (
-        identified(spread_if_small(raw, "date"))
+        spread_if_small(identified(raw), "station_id", "date")
         .select("station_id", "date", *typed_measures())
         .select(month_of().alias("month_start"), "station_id", price_set.alias("price_set"))
         .groupBy("month_start")

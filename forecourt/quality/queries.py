@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models.staging import stage_all
-from forecourt.quality import audits, checks, coverage, geography, landing, profile
+from forecourt.models.stations import current_stations, station_dimension
+from forecourt.quality import audits, checks, coverage, freshness, geography, landing, profile
 from forecourt.sources.inputs import (
     read_lookup,
     read_lookup_payloads,
@@ -80,6 +81,18 @@ def audit_refetched_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_columns(*_loaded_and_refetched(spark, data_dir))
 
 
+def pending_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of the price fact that the landed documents call for refreshing, and why."""
+    return freshness.pending_fact_changes(*_loaded_and_refetched(spark, data_dir))
+
+
+def outdated_station_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attributes that a fully refreshed dimension shows although the station has moved on."""
+    raw, lookups = read_raw_prices(spark, data_dir), read_lookups(spark, data_dir)
+    dimension, current = station_dimension(raw, lookups), current_stations(raw, lookups)
+    return freshness.outdated_attributes(dimension, current)
+
+
 def snapshot_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that the source has added or dropped, by day."""
     return landing.header_drift(read_snapshots(spark, data_dir))

@@ -7,13 +7,14 @@ runs on a warehouse just as it does on a hand-over of plain files.
 
 from datetime import date
 from functools import cached_property
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forecourt.functions.dates import in_month_window, month_of
+from forecourt.functions.dates import in_month_window
 from forecourt.operators.sets import distinct_dates
-from forecourt.periods import DayRange
+from forecourt.periods import DayRange, months_of
 from forecourt.schemas import (
     LOOKUP_LISTS,
     LOOKUP_PAYLOADS_SCHEMA,
@@ -59,7 +60,12 @@ class PlainTable:
 
     @cached_property
     def _months(self) -> list[date]:
-        return distinct_dates(self.read(), month_of())
+        return sorted(months_of(distinct_dates(self.read(), "date")))
+
+    def _refuse(self, *_: object) -> NoReturn:
+        raise PermissionError(f"{self.path} is only read in place; import it in order to change it")
+
+    append = overwrite = replace_months = progress = _refuse
 
 
 def raw_price_table(spark: SparkSession, data_dir: str) -> PlainTable | MonthlyTable:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.models.history import RUN_COLUMNS
 from forecourt.operators.layout import spread_if_small
 from forecourt.sources.inputs import RAW_PRICES, SNAPSHOTS, read_snapshots
 from forecourt.sources.scratch import scratch_folder
@@ -33,6 +34,12 @@ def stream_station_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.live_stations.read().drop(*documents.ORIGIN_COLUMNS)
 
 
+def stream_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the runs of equal prices as documents land, with a restart midway, and return them."""
+    warehouse = _replay_with_restart(spark, data_dir, documents.maintain_price_runs)
+    return warehouse.price_runs.scan(full=True).select(*RUN_COLUMNS)
+
+
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the empty, broken and late documents of every hour as they land."""
     return _replay(spark, data_dir, SNAPSHOTS, documents.monitor_feed).feed_health.read()
