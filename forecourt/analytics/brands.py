@@ -1,5 +1,7 @@
 """Brands: who they are, what they charge, and where they dominate."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from forecourt.models.stations import latest_places, sightings
 from forecourt.operators.dedupe import first_per_key
 from forecourt.sources.scratch import materialize
 
-MIN_CHAIN_STATIONS = 5
+# A chain needs both. Among many stations, some independents share a name by chance.
+MIN_CHAIN_STATIONS = 3
+MIN_CHAIN_SHARE = 0.002
 
 # Accented capitals, and the plain letters that signs also spell them with.
 _ACCENTED = "ÁÀÂÄÉÈÊËÍÌÎÏÓÒÔÖÚÙÛÜÇÑ"
@@ -36,7 +40,7 @@ def brand_key(sign: Column) -> Column:
     return F.coalesce(F.nullif(stripped, F.lit("")), sign)
 
 
-def canonical_brands(raw: DataFrame, min_chain_stations: int = MIN_CHAIN_STATIONS) -> DataFrame:
+def canonical_brands(raw: DataFrame, min_chain_share: float = MIN_CHAIN_SHARE) -> DataFrame:
     """Each spelling of a sign, as sent in ``name``, with the ``brand`` that it stands for.
 
     Spellings with the same :func:`brand_key` are one brand. One that enough stations show is a
@@ -49,8 +53,10 @@ def canonical_brands(raw: DataFrame, min_chain_stations: int = MIN_CHAIN_STATION
         .select("station_id", "name", "sign", brand_key(F.col("sign")).alias("key"))
         .distinct()
     ).where(F.isnotnull("sign"))
-    uses = uses.join(_brand_of_keys(uses, min_chain_stations), "key")
     stations = F.count_distinct("station_id")
+    (n_stations,) = uses.agg(stations).first()
+    min_chain_stations = max(MIN_CHAIN_STATIONS, math.ceil(min_chain_share * n_stations))
+    uses = uses.join(_brand_of_keys(uses, min_chain_stations), "key")
     signs = uses.groupBy("brand_key", "key", "sign").agg(stations.alias("n_stations"))
     most_used = [F.col("key") != F.col("brand_key"), F.desc("n_stations"), F.length("sign"), "sign"]
     names = first_per_key(signs, ["brand_key"], most_used).select(

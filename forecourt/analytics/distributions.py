@@ -4,31 +4,24 @@ Prices take few different values, so the exact figures are all worked out from v
 each task reduces before the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
 from forecourt.functions.numbers import price_gap
 from forecourt.operators.ranks import exact_percentiles, magnitude_band, value_counts
-from forecourt.schemas import MEASURE_TYPE
 from forecourt.sources.scratch import materialize
 
 OUTLIER_SPREADS = 6
 MIN_PRICES_FOR_OUTLIERS = 10
 
-# The inverse of the rank error that a quantile sketch may have.
-_SKETCH_ACCURACY = 1000
-# Up to here a price has at most 15 digits, so it survives the trip through a double.
-_EXACT_AS_DOUBLE_BELOW = 10**6
-
 
 def monthly_percentiles(prices: DataFrame) -> DataFrame:
     """Five exact percentiles, without interpolation, of each fuel's prices per month."""
-    keys = ["month", "fuel"]
-    counts = value_counts(prices.withColumn("month", month_of()), keys, "price")
-    percents = {f"p{percent:02d}": percent for percent in (5, 25, 50, 75, 95)}
-    percentiles = exact_percentiles(counts, keys, "price", magnitude_band("price"), percents)
-    return percentiles.withColumnRenamed("group_count", "n_prices")
+    monthly = prices.withColumn("month", month_of())
+    return _percentiles(monthly, ["month", "fuel"], (5, 25, 50, 75, 95))
 
 
 def price_outliers(prices: DataFrame) -> DataFrame:
@@ -63,32 +56,12 @@ def price_outliers(prices: DataFrame) -> DataFrame:
     )
 
 
-def approx_province_quantiles(prices: DataFrame, places: DataFrame) -> DataFrame:
-    """Sketched 10th, 50th and 90th percentiles per province and fuel. Each is a real price."""
-    shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    # The struct lets the null province join like any other.
-    grouped = prices.join(places, "station_id").select(
-        F.struct("province_id", "fuel").alias("group"),
-        "price",
-        F.col("price").cast("double").alias("as_double"),
-    )
-    sketch = F.percentile_approx("as_double", list(shares.values()), _SKETCH_ACCURACY)
-    estimates = (
-        grouped.groupBy("group")
-        .agg(F.count("*").alias("n_prices"), sketch.alias("estimates"))
-        .select("group", "n_prices", F.posexplode("estimates").alias("index", "as_double"))
-    )
-    too_long = (
-        grouped.where(F.col("price") >= _EXACT_AS_DOUBLE_BELOW)
-        .groupBy("group", "as_double")
-        .agg(F.min("price").alias("price"))
-    )
-    price = F.coalesce("price", F.col("as_double").try_cast(MEASURE_TYPE))
-    return (
-        estimates.join(too_long, ["group", "as_double"], "left")
-        .groupBy("group.province_id", "group.fuel", "n_prices")
-        .agg(*(F.min(F.when(F.col("index") == i, price)).alias(p) for i, p in enumerate(shares)))
-    )
+def province_quantiles(prices: DataFrame, places: DataFrame) -> DataFrame:
+    """The 10th, 50th and 90th percentile of each fuel's prices per province.
+
+    An estimate would do, but counting the values is cheaper than feeding each price to a sketch.
+    """
+    return _percentiles(prices.join(places, "station_id"), ["province_id", "fuel"], (10, 50, 90))
 
 
 def frequent_price_points(prices: DataFrame, min_percent: int = 1) -> DataFrame:
@@ -104,3 +77,10 @@ def frequent_price_points(prices: DataFrame, min_percent: int = 1) -> DataFrame:
         .where(F.col("count") * 100 >= F.col("n_prices") * min_percent)
         .select("fuel", "price", F.col("count").alias("approx_count"), "n_prices")
     )
+
+
+def _percentiles(prices: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    counts = value_counts(prices, keys, "price")
+    named = {f"p{percent:02d}": percent for percent in percents}
+    percentiles = exact_percentiles(counts, keys, "price", magnitude_band("price"), named)
+    return percentiles.withColumnRenamed("group_count", "n_prices")

@@ -65,12 +65,11 @@ def cheapest_stations(prices: DataFrame, places: DataFrame, n: int = 3) -> DataF
     of a large city's prices to one task.
     """
     keys = ["date", "municipality_id", "fuel"]
-    # The join below would add the test of the date to one side only, and the two would then no
-    # longer share a scan.
-    is_placed = F.isnotnull("municipality_id") & F.isnotnull("date")
-    placed = prices.join(places, "station_id").where(is_placed)
+    placed = prices.join(places.dropna(subset="municipality_id"), "station_id")
     cheapest = top_per_key(placed, keys, ["price", "station_id"], n, "price_rank")
     sizes = placed.groupBy(*keys).agg(F.count("price").alias("n_stations"))
-    return cheapest.join(sizes, keys).select(
+    # Both sides have the same keys. An inner join would push null tests into one of them, which
+    # could then no longer share its scan with the other.
+    return cheapest.join(sizes, keys, "full").select(
         *keys, "price_rank", "station_id", "price", "n_stations"
     )

@@ -47,10 +47,10 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate price quantiles per province and fuel over the whole history."""
+    """Price quantiles per province and fuel over the whole history. They come out exact."""
     raw = read_raw_prices(spark, data_dir)
     places = latest_places(raw, "province_id")
-    return distributions.approx_province_quantiles(fuel_prices(raw), places)
+    return distributions.province_quantiles(fuel_prices(raw), places)
 
 
 def frequent_price_points(spark: SparkSession, data_dir: str) -> DataFrame:

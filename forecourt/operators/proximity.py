@@ -151,9 +151,9 @@ def _walk(
     seekers: DataFrame,
     targets: DataFrame,
     radius_km: float,
-    judge: Callable[[DataFrame], DataFrame],
+    settle: Callable[[DataFrame], DataFrame],
 ) -> _Walk:
-    """Walk down the tree. ``judge`` flags each level's visits as ``settled`` and may drop some."""
+    """Walk down the tree. ``settle`` flags a level's visits as ``settled`` and may drop some."""
     visits = _located(seekers, "seeker").withColumn(
         "cell", F.explode(grid_cells_around(F.col("position"), radius_km))
     )
@@ -165,7 +165,7 @@ def _walk(
         members = members.withColumns(
             {"parent": F.col("cell"), "cell": grid_cell(F.col("position"), radius_km, depth)}
         )
-        visits = materialize(judge(_visit_parts(visits, members, radius_km)))
+        visits = materialize(settle(_visit_parts(visits, members, radius_km)))
         can_split = _cell_side(radius_km, depth) > _SLACK_KM
         crowded = (F.col("size") > MAX_OPENED) & can_split
         unsettled = visits.where(~F.col("settled"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import within
 from forecourt.periods import Day, DayRange
 from forecourt.plans.progress import finished_days, with_finished
-from forecourt.quality.landing import QUARANTINE_COLUMNS, judge_entries
+from forecourt.quality.landing import QUARANTINE_COLUMNS, screen_entries
 from forecourt.schemas import RAW_COLUMNS
 from forecourt.sources.landed import decode_latest_list, decode_prices
 from forecourt.sources.scratch import materialize
@@ -65,9 +65,9 @@ def load_with_quarantine(warehouse: Warehouse, documents: DataFrame) -> DataFram
 
     Returns what was added to the quarantine. No input makes this load fail.
     """
-    judged = materialize(judge_entries(documents))
-    warehouse.raw_prices.append(judged.where(F.isnull("reason")).select(*RAW_COLUMNS))
-    rejected = judged.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
+    screened = materialize(screen_entries(documents))
+    warehouse.raw_prices.append(screened.where(F.isnull("reason")).select(*RAW_COLUMNS))
+    rejected = screened.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
     return warehouse.quarantine.append(rejected)
 
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT
         document_id, entry_no, landed.date,
         CASE
@@ -25,6 +25,6 @@ WITH judged AS (
         FROM (SELECT document_id, entry_no, unnest(measures) FROM landed)
     ) AS typed USING (document_id, entry_no)
 )
-FROM judged WHERE reason IS NOT NULL
+FROM screened WHERE reason IS NOT NULL
 UNION ALL
 SELECT document_id, NULL, date, 'bad_document' FROM landed_documents WHERE is_broken

@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import days_spanned
-from forecourt.functions.numbers import readable_id
 from forecourt.models.staging import identified, typed_measures
+from forecourt.operators.daysets import (
+    day_count,
+    first_day,
+    last_day,
+    pack_days,
+    split_stretches,
+    unpack_days,
+)
 from forecourt.operators.dedupe import distinct_with
 from forecourt.operators.series import by_date
 from forecourt.schemas import RAW_COLUMNS
@@ -20,12 +27,12 @@ def missing_days(raw: DataFrame) -> DataFrame:
     """
     # This window is not partitioned, but it sees only one row per calendar day.
     calendar = Window.orderBy("date")
+    stations = unpack_days(_reported_days(raw)).groupBy("date").count()
     loaded_days = (
         raw.groupBy("date")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct(readable_id("station_id")).alias("n_stations"),
-        )
+        .agg(F.count("*").alias("n_rows"))
+        .join(stations, "date", "left")
+        .withColumn("n_stations", F.zeroifnull("count"))
         .withColumn("halved", F.col("n_stations") * 2 < F.lag("n_stations").over(calendar))
         .withColumn("until", F.coalesce(F.date_sub(F.lead("date").over(calendar), 1), "date"))
     )
@@ -42,41 +49,41 @@ def missing_days(raw: DataFrame) -> DataFrame:
 def reporting_gaps(raw: DataFrame) -> DataFrame:
     """The stretches between two of a station's reports in which the source delivered other rows."""
     # One row per calendar day, whatever the size of the table: safe to sort and broadcast.
-    loaded_days = (
-        raw.select("date")
-        .distinct()
-        .withColumn("loaded_no", F.row_number().over(Window.orderBy("date")).cast("bigint"))
-    )
-    reports = identified(raw).select("station_id", "date").distinct()
-    series = by_date(["station_id"])
-    gaps = reports.join(F.broadcast(loaded_days), "date").select(
-        "station_id",
-        F.date_add(F.lag("date").over(series), 1).alias("gap_start"),
-        F.date_sub("date", 1).alias("gap_end"),
-        (F.col("loaded_no") - F.lag("loaded_no").over(series) - 1).alias("n_loaded_days"),
-    )
-    return gaps.where(F.col("n_loaded_days") > 0).select(
-        "station_id",
-        "gap_start",
-        "gap_end",
-        days_spanned("gap_start", "gap_end").alias("n_days"),
-        "n_loaded_days",
+    loaded_no = F.row_number().over(Window.orderBy("date")).cast("bigint")
+    loaded_days = F.broadcast(raw.select("date").distinct().withColumn("loaded_no", loaded_no))
+    return (
+        split_stretches(_reported_days(raw), ["station_id"], at_gaps=True)
+        .withColumn("previous_date", F.lag(last_day()).over(by_date(["station_id"])))
+        .join(loaded_days, "date")
+        .join(loaded_days.toDF("previous_date", "previous_no"), "previous_date")
+        .select(
+            "station_id",
+            F.date_add("previous_date", 1).alias("gap_start"),
+            F.date_sub("date", 1).alias("gap_end"),
+            (days_spanned("previous_date", "date") - 2).alias("n_days"),
+            (F.col("loaded_no") - F.col("previous_no") - 1).alias("n_loaded_days"),
+        )
+        .where(F.col("n_loaded_days") > 0)
     )
 
 
 def first_last_seen(raw: DataFrame) -> DataFrame:
     """Per station: its first and last date, its days and rows, and the spellings of its id."""
-    return (
-        identified(raw.withColumn("spelling", F.col("station_id")))
+    dates = (
+        _reported_days(raw)
         .groupBy("station_id")
         .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count_distinct("date").alias("n_days"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("spelling").alias("n_id_spellings"),
+            F.min(first_day()).alias("first_date"),
+            F.max(last_day()).alias("last_date"),
+            F.sum(day_count()).alias("n_days"),
         )
     )
+    spellings = (
+        identified(raw.groupBy("station_id").count())
+        .groupBy("station_id")
+        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_id_spellings"))
+    )
+    return dates.join(spellings, "station_id")
 
 
 def duplicate_loads(raw: DataFrame) -> DataFrame:
@@ -112,3 +119,8 @@ def duplicate_loads(raw: DataFrame) -> DataFrame:
             F.sum("exact_copies").alias("n_exact_copies"),
         )
     )
+
+
+def _reported_days(raw: DataFrame) -> DataFrame:
+    """The days on which each station has any row, as one day set per month."""
+    return pack_days(identified(raw), ["station_id"])

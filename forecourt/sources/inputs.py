@@ -5,6 +5,7 @@ A data folder holds each table either as plain Parquet, a file or folder named
 runs on a warehouse just as it does on a hand-over of plain files.
 """
 
+from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
 from typing import NoReturn
@@ -12,7 +13,7 @@ from typing import NoReturn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forecourt.functions.dates import in_month_window
+from forecourt.functions.dates import in_month_window, is_among, month_of
 from forecourt.operators.sets import distinct_dates
 from forecourt.periods import DayRange, months_of
 from forecourt.schemas import (
@@ -54,6 +55,10 @@ class PlainTable:
         rows = self.read()
         return rows if full else rows.where(in_month_window("date", window))
 
+    def read_months(self, months: Iterable[date]) -> DataFrame:
+        """The rows of the given months."""
+        return self.read().where(is_among(month_of(), months))
+
     def months(self) -> list[date]:
         """The months that have rows, oldest first."""
         return self._months
@@ -71,7 +76,10 @@ class PlainTable:
 def raw_price_table(spark: SparkSession, data_dir: str) -> PlainTable | MonthlyTable:
     """The folder's raw price table, in whichever form it has."""
     plain = PlainTable(spark, data_dir, RAW_PRICES, RAW_PRICES_SCHEMA)
-    return plain if plain.exists() else MonthlyTable(spark, f"{data_dir}/{RAW_PRICES}")
+    if plain.exists():
+        return plain
+    # A station's rows are nearly alike, so they take little room side by side.
+    return MonthlyTable(spark, f"{data_dir}/{RAW_PRICES}", sort_by=["station_id"])
 
 
 def lookup_table(spark: SparkSession, data_dir: str, list_name: str) -> PlainTable | Table:

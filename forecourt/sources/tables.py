@@ -150,9 +150,12 @@ class MonthlyTable(_PublishedTable):
 
     _folder_pattern = "month=*/write={write}"
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str = "date") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, time_column: str = "date", sort_by: Sequence[str] = ()
+    ) -> None:
         super().__init__(spark, path)
         self.time_column = time_column
+        self.sort_by = sort_by
 
     def months(self) -> list[date]:
         """The months that have rows, oldest first."""
@@ -233,8 +236,8 @@ class MonthlyTable(_PublishedTable):
 
     def _write_files(self, rows: DataFrame, write_id: str) -> None:
         folders = {"month": month_of(self._day(rows)), "write": F.lit(write_id)}
-        writer = rows.withColumns(folders).write.partitionBy(*folders)
-        writer.parquet(self.path, mode="append", compression="zstd")
+        in_order = rows.withColumns(folders).sortWithinPartitions(*folders, *self.sort_by)
+        in_order.write.partitionBy(*folders).parquet(self.path, mode="append", compression="zstd")
 
 
 def _folder_month(folder: str) -> date:

@@ -5,7 +5,7 @@ from random import Random
 
 from pyspark.sql import DataFrame
 
-from forecourt.analytics.distributions import approx_province_quantiles, price_outliers
+from forecourt.analytics.distributions import price_outliers, province_quantiles
 from tests.building import frame, listed
 
 SCHEMA = "date date, station_id bigint, fuel string, price decimal(38,9)"
@@ -16,7 +16,7 @@ def prices_of(spark, values: list[Decimal]) -> DataFrame:
     return frame(spark, rows, SCHEMA)
 
 
-def test_sketched_quantiles_are_real_prices_within_one_percent_of_their_rank(spark):
+def test_quantiles_are_real_prices_within_one_percent_of_their_rank(spark):
     random = Random(6)
     provinces = {
         1: [Decimal(f"{random.lognormvariate(0, 2):.9f}") for _ in range(20_000)],
@@ -26,7 +26,7 @@ def test_sketched_quantiles_are_real_prices_within_one_percent_of_their_rank(spa
     of_station = [province for province, values in provinces.items() for _ in values]
     places = frame(spark, enumerate(of_station), "station_id bigint, province_id bigint")
     prices = prices_of(spark, sum(provinces.values(), []))
-    found = approx_province_quantiles(prices, places).collect()
+    found = province_quantiles(prices, places).collect()
     assert len(found) == len(provinces)
     for province, _, n_prices, *estimates in found:
         values = sorted(provinces[province])

@@ -1,6 +1,7 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 from hypothesis import settings
@@ -55,10 +56,15 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    """A warehouse that holds the geography lists and nothing else."""
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.fixture(scope="session")
+def stored_lookups(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("lookups")))
     for name, places in lookup_frames(spark).items():
         warehouse.lookups[name].overwrite(places)
-    return warehouse
+    return warehouse.root
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, stored_lookups: str, tmp_path: Path) -> Warehouse:
+    """A warehouse that holds the geography lists and nothing else."""
+    return Warehouse(spark, str(copytree(stored_lookups, tmp_path / "warehouse")))

@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.models.history import (
     RUN_COLUMNS,
     forward_fill,
+    gapless_runs,
     price_runs,
     prices_as_of,
     reported_sets,
@@ -47,6 +49,13 @@ def test_runs_lose_no_station_day(spark, dirty_folder):
     assert set(expected) < set(listed(forward_fill(runs), *days.columns))
 
 
+def test_the_dates_of_gapless_runs_give_back_exactly_the_station_days(spark, dirty_folder):
+    raw = read_raw_prices(spark, dirty_folder)
+    days, runs = station_days(raw), gapless_runs(price_sets(raw))
+    expanded = runs.withColumn("date", F.explode(F.sequence("first_date", "last_date")))
+    assert listed(expanded, *days.columns) == listed(days)
+
+
 def test_prices_as_of_a_day_come_from_the_last_report_up_to_it(spark, sets):
     asked = [(2, "2025-01-29"), (2, "2025-01-31"), (2, "2025-02-04"), (3, "2025-02-04")]
     asked += [(1, "2025-01-31"), (1, "2026-01-01"), (1, "2026-01-01")]
