@@ -4,7 +4,7 @@ WITH RECURSIVE addresses AS (
     WHERE zip_code <> '' AND address <> ''
 ),
 spots AS (SELECT DISTINCT station_id, latitude, longitude FROM placed_rows),
-links(station_id, other_id) AS (
+links(station_id, other_id) AS MATERIALIZED (
     SELECT a.station_id, b.station_id
     FROM addresses AS a JOIN addresses AS b USING (zip_code, address)
     UNION
