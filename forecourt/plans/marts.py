@@ -1,7 +1,8 @@
 """Keeping the price fact, the station dimension and the price runs up to date.
 
 A run *window* selects the months whose first day lies in it. Only those months of the raw table
-are read, so an incremental run costs the same however long the history is.
+are read, so an incremental run costs the same however long the history is. A window ends today and
+starts with the month of its end, unless told otherwise.
 """
 
 import logging
@@ -16,7 +17,7 @@ from forecourt.models.prices import least_price_sets, price_fact, price_sets, se
 from forecourt.models.staging import with_timestamps
 from forecourt.models.stations import station_dimension
 from forecourt.operators.sets import distinct_dates
-from forecourt.periods import Day, DayRange
+from forecourt.periods import Day, DayRange, as_date
 from forecourt.plans.progress import finished_days, with_finished
 from forecourt.sources.scratch import cached
 from forecourt.sources.tables import Progress
@@ -41,7 +42,7 @@ def refresh_prices(
     if full_refresh or not warehouse.prices.exists():
         warehouse.prices.overwrite(whole_price_fact(warehouse))
     else:
-        window = DayRange.of(start, end)
+        window = _run_window(start, end)
         replace_price_months(warehouse, warehouse.raw_prices.scan(window), window)
 
 
@@ -105,7 +106,7 @@ def refresh_stations(
         raw = warehouse.raw_prices.scan(full=True)
         warehouse.stations.overwrite(station_dimension(raw, warehouse.read_lookups()))
     else:
-        upsert_stations(warehouse, DayRange.of(start, end))
+        upsert_stations(warehouse, _run_window(start, end))
 
 
 def upsert_stations(warehouse: Warehouse, window: DayRange, progress: Progress = None) -> None:
@@ -151,3 +152,7 @@ def extend_price_runs(warehouse: Warehouse, new_raw: DataFrame) -> None:
         months = {month for month in (*table.months(), *new_months) if month in reopened}
         sent = sets.unionByName(reported_sets(table.scan(reopened))) if table.exists() else sets
         table.replace_months(reopened, table.regrouped(price_runs(least_price_sets(sent)), months))
+
+
+def _run_window(start: Day | None, end: Day | None) -> DayRange:
+    return DayRange.of(start or as_date(end).replace(day=1), end)

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge the small partitions of cached rows too, so that they are not written as small files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM does not compile longer methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The steps of a run generate much the same code, so keep what is compiled.

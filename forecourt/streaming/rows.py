@@ -13,7 +13,6 @@ from forecourt.models.staging import identified
 from forecourt.models.stations import with_place_names
 from forecourt.periods import months_of
 from forecourt.schemas import RAW_PRICES_SCHEMA
-from forecourt.session import settings_changed
 from forecourt.streaming.feeds import Feed
 from forecourt.warehouse import Warehouse
 
@@ -21,8 +20,6 @@ from forecourt.warehouse import Warehouse
 ALERT_DIVISOR = 50
 MAX_DAYS_BETWEEN_REPORTS = 4
 
-_MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
 
 def maintain_region_prices(feed: Feed, warehouse: Warehouse) -> None:
     """Keep daily diesel statistics per region in ``region_prices``.
@@ -74,6 +71,7 @@ def _update_alerts(warehouse: Warehouse, new_prices: DataFrame) -> None:
     touched = months_of(days.upsert(new_prices, ["station_id", "date"], [F.asc("price")]))
     edges.replace_months(touched, edges.regrouped(_edges(days.read_months(touched)), touched))
 
+    # In a later month, only a station's first price can have gained another previous price.
     others = set(edges.months()) - touched
     amended = {month for month in edges.months() if month >= min(touched, default=date.max)}
     series = days.read_months(touched).unionByName(edges.read_months(others))
@@ -118,5 +116,5 @@ def maintain_reporting_sessions(feed: Feed, warehouse: Warehouse) -> None:
         .drop("session_window")
     )
     table = warehouse.reporting_sessions
-    with settings_changed(feed.spark, {_MERGE_SESSIONS_LOCALLY: "true"}):
-        feed.run(sessions, lambda current, _: table.overwrite(current), "complete")
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    feed.run(sessions, lambda current, _: table.overwrite(current), "complete", settings)

@@ -6,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 
 from forecourt.models.history import RUN_COLUMNS, price_runs
 from forecourt.models.prices import price_sets
-from forecourt.periods import DayRange
+from forecourt.periods import DayRange, as_date
 from forecourt.plans import marts
 from tests import dirty
 from tests.building import daily_rows, listed, raw_frame, raw_row
@@ -31,6 +31,14 @@ def test_a_refresh_reads_and_replaces_only_the_months_of_its_window(warehouse, a
     assert listed(warehouse.prices.scan(full=True), "date", "diesel_a") == expected
 
 
+def test_a_refresh_without_a_window_covers_this_month(warehouse, add_raw):
+    add_raw(raw_row("1", "2025-01-31"))
+    marts.refresh_prices(warehouse)
+    add_raw(raw_row("2", "2025-01-31"), raw_row("3", as_date(None)))
+    marts.refresh_prices(warehouse)
+    assert listed(warehouse.prices.scan(full=True), "station_id") == [1, 3]
+
+
 def test_a_withdrawn_month_is_cleared_and_a_full_refresh_replaces_all(spark, warehouse, add_raw):
     add_raw(*(raw_row("1", f"2025-0{month}-20") for month in (1, 2, 3)))
     marts.refresh_prices(warehouse)
