@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
-from forecourt.functions.numbers import readable_id
+from forecourt.functions.numbers import readable_id, size_class
 from forecourt.functions.text import label
 from forecourt.models.prices import diesel_prices
 from forecourt.models.staging import identified
@@ -96,15 +96,20 @@ def price_premium(raw: DataFrame) -> DataFrame:
         diesel_prices(raw, brand=F.min(label("name")))
         .withColumn("price", F.col("price").cast("double"))
         .join(latest_places(raw, "province_id").dropna(), "station_id")
+    ).withColumn("class", size_class("price"))
+    market = Window.partitionBy("province_id", "date")
+    below = market.orderBy("class").rowsBetween(Window.unboundedPreceding, -1)
+    above = market.orderBy("class").rowsBetween(1, Window.unboundedFollowing)
+    elsewhere = F.zeroifnull(F.sum("total").over(below)) + F.zeroifnull(F.sum("total").over(above))
+    classes = (
+        prices.groupBy("province_id", "date", "class")
+        .agg(F.count("*").alias("count"), F.sum("price").alias("total"))
+        .withColumns({"n_others": F.sum("count").over(market) - 1, "elsewhere": elsewhere})
+        .where(F.col("n_others") > 0)
     )
-    markets = (
-        prices.groupBy("province_id", "date")
-        .agg(F.count("*").alias("size"), F.sum("price").alias("total"))
-        .where(F.col("size") > 1)
-    )
-    others_mean = (F.col("total") - F.col("price")) / (F.col("size") - 1)
+    others_mean = (F.col("total") - F.col("price") + F.col("elsewhere")) / F.col("n_others")
     return (
-        prices.join(markets, ["province_id", "date"])
+        prices.join(classes, ["province_id", "date", "class"])
         .groupBy(month_of().alias("month"), "brand")
         .agg(
             F.count("*").alias("n_prices"),

@@ -83,6 +83,15 @@ def mean_of(price: ColumnOrName) -> Column:
     return F.avg(as_column(price).cast("double"))
 
 
+def size_class(price: ColumnOrName) -> Column:
+    """A class of positive doubles within a factor of 256; 0 for every real price.
+
+    Taking an absurdly large price out of a total again would leave only rounding noise of the
+    others. Totals from which a member is to be taken out are therefore kept per class.
+    """
+    return F.floor(F.log2(price) / 8 + 0.5)
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value, or the nearer bound if it lies outside them. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

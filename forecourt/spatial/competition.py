@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
-from forecourt.functions.numbers import mean_of
+from forecourt.functions.numbers import mean_of, size_class
 from forecourt.operators.dedupe import top_per_key
 from forecourt.operators.proximity import chain_clusters, nearest_neighbours, neighbourhoods
 from forecourt.sources.scratch import materialize
@@ -41,7 +41,9 @@ def local_price_comparison(
     blocks = _block_summaries(around.members.join(means, "id"))
     # Every station is in its own neighbourhood, so its own share is taken out of each figure.
     n_neighbours = F.sum("size") - 1
-    others_total = F.sum("total") - F.col("mean_price")
+    is_own_class = F.col("class") == size_class("mean_price")
+    elsewhere = F.zeroifnull(F.sum(F.when(~is_own_class, F.col("total"))))
+    others_total = F.sum(F.when(is_own_class, F.col("total"))) - F.col("mean_price") + elsewhere
     is_cheapest = F.col("cheapest_id") == F.col("id")
     least_other = F.when(is_cheapest, F.col("second_least")).otherwise(F.col("least"))
     return (
@@ -57,8 +59,9 @@ def local_price_comparison(
 
 
 def _block_summaries(member_means: DataFrame) -> DataFrame:
-    """Per block and month: how many means, their total, the two least, and whose the least is."""
-    keys = ["block", "month"]
+    """Per block, month and class: the means' count, total and two least, and whose is least."""
+    keys = ["block", "month", "class"]
+    member_means = member_means.withColumn("class", size_class("mean_price"))
     totals = member_means.groupBy(*keys).agg(
         F.count("*").alias("size"), F.sum("mean_price").alias("total")
     )

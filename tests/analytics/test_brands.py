@@ -1,4 +1,6 @@
-from forecourt.analytics.brands import canonical_brands
+import pytest
+
+from forecourt.analytics.brands import canonical_brands, price_premium
 from tests.building import listed, raw_frame, raw_row
 
 
@@ -15,3 +17,10 @@ def test_spellings_join_their_chain_and_look_alikes_stay_apart(spark):
         [(sign, "ÁLAMO OIL", True, 9) for sign in ["ÁLAMO OIL", *spellings]]
         + [(sign, sign, False, 1) for sign in independents]
     )
+
+
+def test_an_absurd_price_is_still_compared_with_the_others(spark):
+    prices = {"A": "1", "B": "3", "C": "2e25"}
+    rows = [raw_row(str(ord(name)), "2025-01-01", prices[name], name=name) for name in prices]
+    found = dict(listed(price_premium(raw_frame(spark, rows)), "brand", "mean_ratio"))
+    assert found == pytest.approx({"A": 1e-25, "B": 3e-25, "C": 1e25}, rel=1e-9, abs=0)

@@ -9,6 +9,7 @@ from forecourt.schemas import (
     CODE_VALUES,
     COORDINATES,
     ENTRIES_FIELD,
+    ID_COLUMNS,
     LOOKUP_LISTS,
     MEASURES,
     PLACE_IDS,
@@ -49,6 +50,20 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def extreme_tables(seed: int = 12) -> dict[str, list[dict]]:
+    """Tables that also have malformed ids, and ids and prices at the limits of their types."""
+    random, made = Random(seed), tables(seed)
+    faults = [
+        *({name: text} for name in ID_COLUMNS for text in ("7x", "", "1.0", "9" * 20)),
+        *({"station_id": str(number)} for number in (0, -5, -(2**63), 2**63 - 1)),
+        *({"diesel_a": text} for text in ("9" * 29, "8" * 25 + ",123456789", "0,000000001")),
+    ]
+    for row in random.sample(made["raw_gas_prices"], 250):
+        row.update(random.choice(faults))
+    made["raw_provinces"].append({"id": "x", "region_id": "y", "name": "Rara"})
+    return made
+
+
 def raw_prices(random: Random, days: list[date]) -> list[dict]:
     """Shuffled rows of a few stations, of which one holds a third of all."""
     rows = []

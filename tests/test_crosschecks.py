@@ -1,16 +1,25 @@
 """Every query whose result can be stated in SQL, against that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
 from forecourt.catalog import QUERIES
 from forecourt.crosscheck import crosscheck_sql
 from forecourt.plans.load import EmptyLoadError
+from tests import dirty
+from tests.building import write_data_folder
 from tests.comparing import assert_same_rows, run_sql
 
 STATEMENTS = crosscheck_sql()
 LOADS = {"load_price_snapshots", "backfill_price_history", "daily_load_and_transform"}
+# Staging and the marts refuse malformed ids. These packages' reports and streams skip them.
+LENIENT = [
+    name
+    for name in STATEMENTS
+    if QUERIES[name].__module__.split(".")[1] in ("analytics", "spatial", "streaming")
+]
 FIXED_SIZES = {
     "approx_distinct_counts": 1,
     "audit_refetched_summary": 3,
@@ -21,8 +30,13 @@ FIXED_SIZES = {
 
 
 @pytest.fixture(scope="module")
-def folders(dirty_folder, empty_folder, data_root):
-    return {"dirty": dirty_folder, "empty": empty_folder, "sample": str(data_root / "sf0.01")}
+def folders(dirty_folder, empty_folder, data_root, tmp_path_factory):
+    return {
+        "dirty": dirty_folder,
+        "extreme": write_data_folder(tmp_path_factory.mktemp("extreme"), **dirty.extreme_tables()),
+        "empty": empty_folder,
+        "sample": str(data_root / "sf0.01"),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -39,8 +53,9 @@ def results(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["dirty", "sample"])
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize(
+    ("name", "tables"), [*product(STATEMENTS, ["dirty", "sample"]), *product(LENIENT, ["extreme"])]
+)
 def test_a_query_matches_its_statement(results, folders, name, tables):
     expected = run_sql(STATEMENTS[name], folders[tables])
     assert expected.num_rows > 0
