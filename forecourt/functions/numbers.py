@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions import ColumnOrName, TextRule, as_column
-from forecourt.functions.text import WHITE_SPACE
 from forecourt.schemas import MEASURE_TYPE
 
 _INTEGER = r"[+-]?+[0-9]++"
@@ -24,7 +23,7 @@ def _unpadded(text: str, pattern: str) -> str:
     """The trimmed text if it matches the pattern as a whole, else null. Few texts need the trim."""
     return rf"""CASE
         WHEN {text} RLIKE r'\A{pattern}\z' THEN {text}
-        WHEN {text} RLIKE r'(?U)\A\s*+{pattern}\s*+\z' THEN btrim({text}, '{WHITE_SPACE}')
+        WHEN {text} RLIKE r'(?U)\A\s*+{pattern}\s*+\z' THEN regexp_replace({text}, r'(?U)\s', '')
     END"""
 
 

@@ -1,18 +1,13 @@
-"""Cleaning of text that may be padded with any kind of Unicode white space."""
+"""Cleaning of text that may be padded with any kind of Unicode white space.
+
+Spark's own ``trim`` knows only the plain space.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions import ColumnOrName, TextRule, as_column
 
-# The code points with the Unicode White_Space property. Spark's own trim knows only U+0020.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\N{OGHAM SPACE MARK}"
-    + "".join(map(chr, range(0x2000, 0x200B)))
-    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
-    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
-)
-
 # The text that stands for a null inside a surrogate key. Keys already handed out depend on it.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
@@ -20,8 +15,9 @@ NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 @TextRule
 def trimmed(text: str) -> str:
     """The text without white space at either end."""
-    # Trimming by a set of characters is slow, and most texts have nothing to trim.
-    return rf"if({text} RLIKE r'(?sU)\A(?!\s).*+(?<!\s)', {text}, btrim({text}, '{WHITE_SPACE}'))"
+    # Most texts have nothing to trim, which a look at their ends tells sooner than a search.
+    stripped = rf"regexp_replace({text}, r'(?U)\A\s++|(?<!\s)\s++\z', '')"
+    return rf"if({text} RLIKE r'(?sU)\A(?!\s).*+(?<!\s)', {text}, {stripped})"
 
 
 @TextRule

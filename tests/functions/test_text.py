@@ -5,9 +5,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import WHITE_SPACE, blank_to_null, code, label, surrogate_key, trimmed
+from forecourt.functions.text import blank_to_null, code, label, surrogate_key, trimmed
 from tests.building import evaluate
 
+# The code points with the Unicode White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\N{OGHAM SPACE MARK}"
+    + "".join(map(chr, range(0x2000, 0x200B)))
+    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
+    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
+)
+
 
 @given(st.lists(st.text(WHITE_SPACE + "añ😀​\x1f", max_size=6), min_size=50, unique=True))
 def test_trimming_removes_all_white_space_at_the_ends_and_nothing_else(spark, texts):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from forecourt.models.history import forward_fill, price_runs
 from forecourt.models.prices import price_fact, price_sets
 from forecourt.models.staging import stage_prices
-from forecourt.models.stations import station_dimension
+from forecourt.models.stations import attribute_history, station_dimension
 from forecourt.models.views import prices_export
 from forecourt.operators import layout
 from forecourt.periods import DayRange
@@ -59,6 +59,14 @@ def test_runs_need_no_shuffle_beyond_those_of_the_price_sets(raw, plan_of):
     assert shuffles(plan_of(forward_fill(price_runs(sets)))) == shuffles(plan_of(sets))
 
 
+def test_typing_a_whole_row_generates_no_method_too_long_for_the_jvm(spark, raw, capsys):
+    with settings_changed(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for model in (stage_prices, price_fact, price_sets, attribute_history):
+            model(raw).explain("codegen")
+            sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+            assert max(map(int, sizes)) < 8000
+
+
 def test_a_staged_column_is_read_alone(raw, plan_of):
     assert "ReadSchema: struct<diesel_a:string>" in plan_of(stage_prices(raw).select("diesel_a"))
 
