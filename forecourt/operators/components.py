@@ -2,13 +2,17 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
 grows with the logarithm of a component's size, not with its diameter, and the number of links
-never grows. A node's neighbours are only ever aggregated and joined, never gathered in a list.
+never grows. A node's neighbours are only ever aggregated and joined, never gathered in a list,
+and the links of a hub are spread over many tasks.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources.scratch import materialize
+from forecourt.operators.skew import salted_join
+from forecourt.sources.scratch import Scratch, materialize
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -22,10 +26,13 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
 
 def _stars(links: DataFrame) -> DataFrame:
     """Rewire the links until every ``high`` node has one, to the least node of its component."""
-    links = materialize(_oriented(links))
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    steps = cycle([_large_star, _small_star])
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.store(_oriented(links))
+        while not _are_stars(links):
+            before, links = links, scratch.store(next(steps)(links))
+            scratch.release(before)
+        return materialize(links)
 
 
 def _oriented(links: DataFrame) -> DataFrame:
@@ -41,13 +48,15 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every node's greater neighbours to its least neighbour."""
     least = _least_neighbours(links).withColumnRenamed("high", "low")
-    return _oriented(links.join(least, "low", "left").select("high", F.coalesce("least", "low")))
+    joined = salted_join(links, least, "low", spread_by="high", how="left")
+    return _oriented(joined.select("high", F.coalesce("least", "low")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _oriented(links.join(_least_neighbours(links), "high").select(moved, "least"))
+    joined = salted_join(links, _least_neighbours(links), "high", spread_by="low")
+    return _oriented(joined.select(moved, "least"))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -20,6 +20,11 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if size < SMALL_INPUT_BYTES else rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of the rows shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by the keys into partitions that Spark will not merge for being small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)

@@ -20,6 +20,10 @@ class Folder:
     def _resolve(self, name: str) -> JavaObject:
         return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
+    def uri(self, name: str) -> str:
+        """The full address of a file or folder, with its file system."""
+        return self._fs.makeQualified(self._resolve(name)).toUri().toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._fs.exists(self._resolve(name))
@@ -43,10 +47,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a new UTF-8 file. An existing one is never replaced."""
+        """Write a new UTF-8 file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new file. An existing one is never replaced."""
         stream = self._fs.create(self._resolve(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -57,14 +65,23 @@ class Folder:
         if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
-    def make_temporary(self, name: str) -> str:
-        """Make a new folder that lasts until the application ends, and return its path."""
+    def make_temporary(self, name: str) -> "TemporaryFolder":
+        """Make a new folder that lasts until the application ends, at the longest."""
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name} exists already")
         if not self._fs.mkdirs(self._resolve(name)):
             raise OSError(f"Could not make {name} in {self.path}")
         self._fs.deleteOnExit(self._resolve(name))
-        return f"{self.path}/{name}"
+        return TemporaryFolder(self._spark, f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder that this run has made, and so the only kind in which anything is removed."""
+
+    def remove(self, name: str = "") -> None:
+        """Remove one entry, or else the whole folder."""
+        self._fs.delete(self._resolve(name), True)
+        self._fs.cancelDeleteOnExit(self._resolve(name))
 
 
 def _relative_name(match: JavaObject, pattern: str) -> str:

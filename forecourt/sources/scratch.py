@@ -4,40 +4,75 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.session import settings_changed
 from forecourt.sources.files import Folder
 
+# Nothing reads the shuffles of a finished write again, so they need not wait for the collector.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def _shared_folder(spark: SparkSession) -> str:
+
+def _shared_folder(spark: SparkSession) -> Folder:
     """The cluster's checkpoint folder. Only a session on one machine may do without."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not named and not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
-    return context.getCheckpointDir()
+    return Folder(spark, named or Path(tempfile.gettempdir()).as_uri())
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as Parquet to a new folder, and read them back."""
+    spark = rows.sparkSession
+    with settings_changed(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Folder(spark, _shared_folder(spark)).make_temporary(f"forecourt-{uuid4().hex}")
+    return _shared_folder(spark).make_temporary(f"forecourt-{uuid4().hex}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to a scratch folder and read them back.
 
     This cuts the lineage, computes a result with several readers once, and lets the optimizer
-    choose later joins by the result's real size.
+    choose later joins by the result's real size. The files last until the application ends; use
+    :class:`Scratch` for rows that the caller's result does not read.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+class Scratch:
+    """The interim tables of one block of work, which are removed when the block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = _shared_folder(spark).make_temporary(f"forecourt-{uuid4().hex}")
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but only for the length of the block."""
+        name = uuid4().hex
+        stored = write_and_read(rows, f"{self._folder.path}/{name}")
+        self._names[stored] = name
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove results of :meth:`store` early, once nothing will read them again."""
+        for table in tables:
+            self._folder.remove(self._names.pop(table))
 
 
 @contextmanager

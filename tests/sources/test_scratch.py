@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from forecourt.sources.scratch import materialize, scratch_folder
+from forecourt.sources.scratch import Scratch, materialize, scratch_folder
 from tests.building import listed
 
 
@@ -16,3 +18,17 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_interim_tables_go_when_released_or_when_their_block_ends(spark):
+    def files(rows):
+        return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+    with Scratch(spark) as scratch:
+        early, late = scratch.store(spark.range(3)), scratch.store(spark.range(2))
+        result = materialize(early)
+        scratch.release(early)
+        assert not any(file.exists() for file in files(early))
+        assert listed(late, "id") == [0, 1]
+    assert not any(file.exists() for file in files(late))
+    assert listed(result, "id") == [0, 1, 2]
