@@ -61,7 +61,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+def to_lists(values: np.ndarray | pa.Array, bounds: ArrayLike) -> pa.ListArray:
     """The lists as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

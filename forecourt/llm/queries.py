@@ -1,20 +1,35 @@
 """Each operator applied to a whole data folder, with one row of findings per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import licenses
 from forecourt.llm.decontamination import contamination_report, find_matches
+from forecourt.llm.documents import in_fold
 from forecourt.llm.host_quality import apply_quality_rules
-from forecourt.llm.inputs import read_benchmark, read_documents, tokenizer_file
+from forecourt.llm.inputs import read_benchmark, read_documents, read_labels, tokenizer_file
+from forecourt.llm.katz import score_documents, train_katz
+from forecourt.llm.language import identify_languages, train_language_model
 from forecourt.llm.license_templates import LICENSE_NAMES
 from forecourt.llm.mixing import plan_mix, repeating_weights
+from forecourt.llm.near_duplicates import group_near_duplicates
 from forecourt.llm.token_counts import count_tokens
+from forecourt.llm.token_files import index_token_files, write_token_files
+from forecourt.llm.toxicity import THRESHOLD, score_toxicity
+from forecourt.llm.toxicity_training import train_toxicity_model
+from forecourt.sources.scratch import scratch_folder
 
 #: The weights that the sources get in turn.
 SOURCE_WEIGHTS = (3, 1, 2)
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+OUTPUT_VOCABULARY = "word_bpe_49k.json"
+END_ID = 1
+
+
+def toxicity_held_out() -> Column:
+    """The third of the ids whose toxicity labels are kept for evaluation."""
+    return in_fold(3, 1)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +75,32 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a bigram model of six sevenths of the corpus."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)
+    model = train_katz(docs.where(~held_out), f"{scratch_folder(spark)}/model")
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, named by its least id, and whether it is that one."""
+    groups = group_near_duplicates(read_documents(spark, data_dir))
+    return groups.select(
+        "key.doc_id",
+        "n_shingles",
+        F.col("keeper.doc_id").alias("component_id"),
+        F.col("key.doc_id").eqNullSafe(F.col("keeper.doc_id")).alias("kept"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items concerned."""
     docs = read_documents(spark, data_dir)
@@ -75,6 +116,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that has seen two thirds of the labels."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(3, 1)
+    found = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as compressed token ids, and list what reading the files back gives."""
+    docs, path = read_documents(spark, data_dir), f"{scratch_folder(spark)}/tokens"
+    write_token_files(docs, tokenizer_file(OUTPUT_VOCABULARY), path, END_ID)
+    return index_token_files(spark, path)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned from two thirds of the labels."""
+    docs, held_out = read_documents(spark, data_dir), toxicity_held_out()
+    model = train_toxicity_model(docs, read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a model's context."""
     counts = count_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_VOCABULARY))

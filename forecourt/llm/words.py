@@ -36,6 +36,21 @@ def to_strings(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
 
 
+def fingerprints(words: pa.Array) -> np.ndarray:
+    """A 64-bit fingerprint of each whole word, which is read eight bytes at a time."""
+    data, edges = utf8_bytes(words)
+    lengths = np.diff(edges)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    n_pieces = (lengths + 7) >> 3
+    skipped = 8 * ranges(0, n_pieces)
+    left = np.repeat(lengths, n_pieces) - skipped
+    pieces = eight_from[np.repeat(edges[:-1], n_pieces) + skipped]
+    pieces &= _LOW_BYTES[np.minimum(left, 8)]
+    placed = scramble(scramble(pieces) + left.view(np.uint64) * GOLDEN)
+    return sums(placed, bounds_of(n_pieces))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Those of text ``i`` are ``values[bounds[i]:bounds[i + 1]]``."""
@@ -52,20 +67,6 @@ class Words:
         encoded = self.values.dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit fingerprint of each whole word, which is read eight bytes at a time."""
-        data, edges = utf8_bytes(self.values)
-        lengths = np.diff(edges)
-        padded = np.concatenate([data, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-        n_pieces = (lengths + 7) >> 3
-        skipped = 8 * ranges(0, n_pieces)
-        left = np.repeat(lengths, n_pieces) - skipped
-        pieces = eight_from[np.repeat(edges[:-1], n_pieces) + skipped]
-        pieces &= _LOW_BYTES[np.minimum(left, 8)]
-        placed = scramble(scramble(pieces) + left.view(np.uint64) * GOLDEN)
-        return sums(placed, bounds_of(n_pieces))
-
 
 class WordRule:
     """Words as the longest runs of characters other than some ASCII separators."""
