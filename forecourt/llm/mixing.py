@@ -3,8 +3,8 @@
 Documents are dealt to shards by a seeded hash. Those of one source and shard, a *cell*, are laid
 end to end in a seeded order, once for each pass that is allowed, and cut into blocks. Sainte-Laguë
 apportionment gives each source a whole number of blocks, and then each of its shards a quota. A
-cell fills its quota with complete passes and a seeded selection of the next pass's blocks, so no
-word is repeated before all have been used.
+cell fills its quota with complete passes and a seeded selection of the next pass's blocks, so it
+repeats none of its words before it has used them all.
 
 Only the sizes of the cells leave the executors: sources times shards at most, both of which the
 caller names. A cell may be of any size, since its words are counted in many bands at once.

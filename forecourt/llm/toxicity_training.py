@@ -24,7 +24,7 @@ from forecourt.llm.toxicity import ToxicityModel, split_for_matching, undisguise
 from forecourt.operators.dedupe import first_per_key
 
 # What a match with 0, 1 and 2 edits weighs before any evidence, and for how many documents.
-_PRIOR_WEIGHTS, _PRIOR_DOCUMENTS = (1.0, 0.8, 0.5), 1.0
+_PRIOR_WEIGHTS, _PRIOR_DOCUMENTS = (1.0, 0.8, 0.6), 1.0
 # A kind of match that is more often harmless than not is ignored.
 _LEAST_WEIGHT = 0.5
 _STEM_LETTERS = range(3, 11)
