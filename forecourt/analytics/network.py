@@ -10,7 +10,6 @@ from forecourt.models.prices import is_positive
 from forecourt.models.staging import identified, typed_measures
 from forecourt.models.stations import latest_places, sightings
 from forecourt.operators.dedupe import first_per_key
-from forecourt.operators.layout import spread_if_small
 from forecourt.schemas import FUELS
 
 
@@ -47,7 +46,7 @@ def station_turnover(raw: DataFrame) -> DataFrame:
 def fuel_availability(raw: DataFrame) -> DataFrame:
     """Per month and region, its stations and, in a column per fuel, how many of them sold it."""
     sold = (
-        spread_if_small(identified(raw), "station_id", "date")
+        identified(raw)
         .select("station_id", "date", *typed_measures(FUELS))
         .groupBy("station_id", month_of().alias("month"))
         .agg(*(F.bool_or(is_positive(F.col(fuel))).alias(fuel) for fuel in FUELS))

@@ -14,7 +14,6 @@ from forecourt.functions.numbers import measure, strict_id
 from forecourt.models.staging import identified, typed_measures
 from forecourt.operators.daysets import keep_least, pack_days, split_stretches, unpack_days
 from forecourt.operators.dedupe import first_per_key, least_first
-from forecourt.operators.layout import spread_if_small
 from forecourt.operators.ranks import with_global_row_number
 from forecourt.schemas import FUELS, MEASURES
 
@@ -42,7 +41,7 @@ def price_fact(raw: DataFrame) -> DataFrame:
     That is the grain of ``price_id``. The short text it is made from is the cheaper shuffle key.
     """
     keys = ["station_id", "date"]
-    typed = spread_if_small(raw, *keys).select(*keys, *typed_measures())
+    typed = raw.select(*keys, *typed_measures())
     fact = first_per_key(typed, keys, least_first(MEASURES))
     return fact.select("date", strict_id("station_id").alias("station_id"), *MEASURES)
 
@@ -113,7 +112,7 @@ def lowest_prices(
 ) -> DataFrame:
     """Per station and date, each fuel's lowest value that ``counts``, and any extra aggregates."""
     return (
-        spread_if_small(identified(raw), "station_id", "date")
+        identified(raw)
         .withColumns(dict(zip(fuels, typed_measures(fuels), strict=True)))
         .groupBy("station_id", "date")
         .agg(

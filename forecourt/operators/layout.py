@@ -2,23 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-# Small enough for one task, should all of its rows have the same key.
-SMALL_INPUT_BYTES = 12 * 1024**2
-
-
-def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal an input that is too small for Spark to split out to every core, by the keys.
-
-    Repeated prices compress so well that one row group can hold a million rows, which a single task
-    would have to parse. A following step that groups by the keys reuses this shuffle. Large inputs
-    and streams are returned as they are.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, *keys) if size < SMALL_INPUT_BYTES else rows
-
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session of the rows shuffles."""

@@ -48,8 +48,7 @@ def refresh_prices(
 
 def whole_price_fact(warehouse: Warehouse) -> DataFrame:
     """The fact of the whole raw history, laid out for writing."""
-    raw = warehouse.raw_prices
-    return warehouse.prices.regrouped(price_fact(raw.scan(full=True)), raw.months())
+    return warehouse.prices.regrouped(price_fact(warehouse.raw_prices.scan(full=True)))
 
 
 def replace_price_months(warehouse: Warehouse, raw: DataFrame, window: DayRange) -> None:
@@ -63,13 +62,13 @@ def replace_price_months(warehouse: Warehouse, raw: DataFrame, window: DayRange)
         logger.warning("The window %s holds no first day of a month; nothing to do", window)
         return
     fact = price_fact(raw.where(in_month_window("date", window)))
-    warehouse.prices.replace_months(months, warehouse.prices.regrouped(fact, months))
+    warehouse.prices.replace_months(months, warehouse.prices.regrouped(fact))
 
 
 def replace_price_days(warehouse: Warehouse, raw: DataFrame, days: DayRange) -> None:
     """Replace a range of days by the fact of ``raw``, such as the rows of a refetch."""
-    fact, months = price_fact(raw.where(within("date", days))), days.whole_months().dates("month")
-    warehouse.prices.replace_days(days, warehouse.prices.regrouped(fact, months))
+    fact = price_fact(raw.where(within("date", days)))
+    warehouse.prices.replace_days(days, warehouse.prices.regrouped(fact))
 
 
 def backfill_timestamped_prices(
@@ -86,8 +85,7 @@ def restate_timestamped_prices(warehouse: Warehouse, days: DayRange) -> None:
     """Build one interval of the timestamped fact, finished or not, and record it as finished."""
     raw, table, window = warehouse.raw_prices, warehouse.timestamped_prices, days.whole_months()
     fact = with_timestamps(price_fact(raw.scan(window).where(within("date", days))))
-    months = [month for month in raw.months() if month in window]
-    table.replace_days(days, table.regrouped(fact, months), with_finished(table, days))
+    table.replace_days(days, table.regrouped(fact), with_finished(table, days))
 
 
 def refresh_stations(
@@ -135,7 +133,7 @@ def replay_stations(warehouse: Warehouse, max_months: int | None = None) -> list
 def refresh_price_runs(warehouse: Warehouse) -> None:
     """Build the price runs from the whole raw history."""
     raw, table = warehouse.raw_prices, warehouse.price_runs
-    table.overwrite(table.regrouped(price_runs(price_sets(raw.scan(full=True))), raw.months()))
+    table.overwrite(table.regrouped(price_runs(price_sets(raw.scan(full=True)))))
 
 
 def extend_price_runs(warehouse: Warehouse, new_raw: DataFrame) -> None:
@@ -149,9 +147,8 @@ def extend_price_runs(warehouse: Warehouse, new_raw: DataFrame) -> None:
     with cached(sent_price_sets(new_raw)) as sets:
         new_months = distinct_dates(sets, "month")
         reopened = DayRange(min(new_months, default=date.max), date.max)
-        months = {month for month in (*table.months(), *new_months) if month in reopened}
         sent = sets.unionByName(reported_sets(table.scan(reopened))) if table.exists() else sets
-        table.replace_months(reopened, table.regrouped(price_runs(least_price_sets(sent)), months))
+        table.replace_months(reopened, table.regrouped(price_runs(least_price_sets(sent))))
 
 
 def _run_window(start: Day | None, end: Day | None) -> DayRange:

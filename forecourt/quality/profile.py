@@ -7,7 +7,6 @@ from forecourt.functions.dates import month_of
 from forecourt.functions.numbers import coordinate, measure, readable_id
 from forecourt.functions.text import code, trimmed
 from forecourt.models.staging import Lookups, identified, typed_measures
-from forecourt.operators.layout import spread_if_small
 from forecourt.operators.sets import union_all
 from forecourt.schemas import (
     CODE_VALUES,
@@ -111,7 +110,7 @@ def distinct_sketches(raw: DataFrame) -> DataFrame:
     # The hash skips nulls, so it also has to be told where they are.
     price_set = F.xxhash64("station_id", *MEASURES, *map(F.isnull, MEASURES))
     return (
-        spread_if_small(identified(raw), "station_id", "date")
+        identified(raw)
         .select("station_id", "date", *typed_measures())
         .select(month_of().alias("month_start"), "station_id", price_set.alias("price_set"))
         .groupBy("month_start")

@@ -12,7 +12,6 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from forecourt.functions.documents import whole_json
 from forecourt.functions.text import blank_to_null
-from forecourt.operators.layout import spread_if_small
 from forecourt.schemas import ENTRIES_FIELD, LOOKUP_LISTS, PRICE_HEADERS, RAW_COLUMNS, lookup_list
 
 _ENTRY_TYPE = StructType([StructField(header, StringType()) for header in PRICE_HEADERS.values()])
@@ -44,9 +43,7 @@ def decode_entries(documents: DataFrame, *carried: str) -> DataFrame:
     # One entry that is no object spoils a parse of the whole array, so such a document is read
     # again entry by entry.
     parsed = F.coalesce(_entries_as(_ENTRY_TYPE), F.transform(entry_texts(), parse_entry))
-    entries = spread_if_small(documents, "document_id").select(
-        "date", *carried, F.posexplode(parsed).alias("index", "entry")
-    )
+    entries = documents.select("date", *carried, F.posexplode(parsed).alias("index", "entry"))
     entry_no = (F.col("index").cast("bigint") + 1).alias("entry_no")
     return entries.select(*carried, entry_no, *raw_columns())
 

@@ -10,7 +10,7 @@ running readers; ``unused_folders`` lists them for a retention job.
 """
 
 import json
-from collections.abc import Collection, Container, Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -29,8 +29,6 @@ from forecourt.sources.scratch import cached
 
 Progress = Mapping[str, Any] | None
 
-_MONTHS_PER_TASK = 8
-
 
 class UnboundedScanError(ValueError):
     """A dated table was read without a window and without asking for a full scan."""
@@ -144,8 +142,8 @@ class Table(_PublishedTable):
 class MonthlyTable(_PublishedTable):
     """A table partitioned by the month of a date or timestamp column.
 
-    A write does not shuffle, and each task leaves a file in each month that it holds. Pass rows of
-    many months that a shuffle has mixed through :meth:`regrouped` first.
+    A write does not shuffle, and each task leaves a file in each month that it holds. Pass rows
+    that a shuffle has mixed through :meth:`regrouped` first.
     """
 
     _folder_pattern = "month=*/write={write}"
@@ -171,14 +169,14 @@ class MonthlyTable(_PublishedTable):
         folders = [folder for folder in manifest.folders if _folder_month(folder) in months]
         return self._read(manifest, folders)
 
-    def regrouped(self, rows: DataFrame, months: Collection[date]) -> DataFrame:
-        """The rows of these months laid out for writing. A few months are not worth a shuffle.
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """The rows laid out for writing: small months share a task, and large ones get many.
 
-        Rebalancing merges small months into one task and splits large ones over many.
+        A sorted table's months are split by its sort columns, which keeps related rows in one file.
         """
-        if len(months) <= _MONTHS_PER_TASK:
-            return rows
         by_month = rows.withColumn("month", month_of(self._day(rows)))
+        if self.sort_by:
+            return by_month.repartitionByRange("month", *self.sort_by).drop("month")
         return by_month.hint("rebalance", "month").drop("month")
 
     def append(self, rows: DataFrame, progress: Progress = None) -> DataFrame:
@@ -223,7 +221,7 @@ class MonthlyTable(_PublishedTable):
             months = months_of(days)
             stored = self.read_months(months).where(is_among(day, days)) if base.folders else None
             revised = distinct_dates(stored, month_of(day)) if base.folders else []
-            merged = self.regrouped(merge_by_key(stored, rows, keys, precedence), months)
+            merged = self.regrouped(merge_by_key(stored, rows, keys, precedence))
             if revised:
                 merged = merged.unionByName(self.read_months(revised).where(~is_among(day, days)))
             kept = [folder for folder in base.folders if _folder_month(folder) not in revised]

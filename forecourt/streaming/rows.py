@@ -69,7 +69,7 @@ def _update_alerts(warehouse: Warehouse, new_prices: DataFrame) -> None:
     """Merge the prices in, and derive anew the alerts that they can have changed."""
     days, edges, alerts = warehouse.diesel_days, warehouse.diesel_edges, warehouse.price_alerts
     touched = months_of(days.upsert(new_prices, ["station_id", "date"], [F.asc("price")]))
-    edges.replace_months(touched, edges.regrouped(_edges(days.read_months(touched)), touched))
+    edges.replace_months(touched, edges.regrouped(_edges(days.read_months(touched))))
 
     # In a later month, only a station's first price can have gained another previous price.
     others = set(edges.months()) - touched
@@ -80,7 +80,7 @@ def _update_alerts(warehouse: Warehouse, new_prices: DataFrame) -> None:
     standing = price_steps(series, ["station_id"]).where(is_fresh & _is_large_move())
     if alerts.exists():
         standing = standing.unionByName(alerts.read_months(amended & others).where(~opens_month))
-    alerts.replace_months(amended, alerts.regrouped(standing, amended))
+    alerts.replace_months(amended, alerts.regrouped(standing))
 
 
 def _edges(prices: DataFrame) -> DataFrame:

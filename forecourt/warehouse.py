@@ -25,8 +25,9 @@ class Warehouse:
         self.lookups = {name: lookup_table(spark, self.raw_folder, name) for name in LOOKUP_LISTS}
         self.quarantine = MonthlyTable(spark, f"{root}/quarantine")
 
-        self.prices = MonthlyTable(spark, f"{root}/prices")
-        self.timestamped_prices = MonthlyTable(spark, f"{root}/timestamped_prices")
+        series = ["station_id", "date"]
+        self.prices = MonthlyTable(spark, f"{root}/prices", sort_by=series)
+        self.timestamped_prices = MonthlyTable(spark, f"{root}/timestamped_prices", sort_by=series)
         self.price_runs = MonthlyTable(spark, f"{root}/price_runs", time_column="superseded_on")
         self.stations = Table(spark, f"{root}/stations")
         self.check_results = Table(spark, f"{root}/check_results")

@@ -102,8 +102,10 @@ def test_an_upsert_rewrites_only_the_months_that_have_one_of_its_days(spark, tab
     assert table.unused_folders() == unused
 
 
-def test_a_long_history_is_regrouped_into_one_file_per_small_month(spark, table):
-    history = DayRange.of("2023-01-01", "2024-12-31")
-    rows = days(spark, "new", *history.dates()).repartition(8)
-    table.overwrite(table.regrouped(rows, history.dates("month")))
-    assert len(table.scan(full=True).inputFiles()) == 24
+@pytest.mark.parametrize("sort_by", [(), ("tag",)])
+@pytest.mark.parametrize("start", ["2023-01-01", "2024-11-01"], ids=["long", "short"])
+def test_any_history_is_regrouped_into_one_file_per_small_month(spark, tmp_path, start, sort_by):
+    history = DayRange.of(start, "2024-12-31")
+    table = MonthlyTable(spark, str(tmp_path / "table"), sort_by=sort_by)
+    table.overwrite(table.regrouped(days(spark, "new", *history.dates()).repartition(8)))
+    assert len(table.scan(full=True).inputFiles()) == len(history.dates("month"))

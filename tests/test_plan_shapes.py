@@ -10,7 +10,6 @@ from forecourt.models.prices import price_fact, price_sets
 from forecourt.models.staging import stage_prices
 from forecourt.models.stations import attribute_history, station_dimension
 from forecourt.models.views import prices_export
-from forecourt.operators import layout
 from forecourt.periods import DayRange
 from forecourt.session import settings_changed
 from forecourt.sources.inputs import raw_price_table, read_raw_prices, read_snapshots
@@ -18,11 +17,6 @@ from forecourt.sources.landed import decode_prices
 from tests.building import lookup_frames
 
 
-@pytest.fixture(autouse=True)
-def planned_as_large(monkeypatch):
-    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", 0)
-
-
 @pytest.fixture
 def plan_of(capsys):
     def plan_of(rows: DataFrame) -> str:
