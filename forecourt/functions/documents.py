@@ -1,8 +1,10 @@
 """All-or-nothing reading of JSON text."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from forecourt.functions import ColumnOrName
 
@@ -11,25 +13,30 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# A name that no text can know, and so cannot use to close or reopen the envelope around it.
+_SEAL = f"seal{uuid4().hex}"
 
 
-def whole_json(text: ColumnOrName, value_type: DataType) -> Column:
-    """The value if the whole text is one valid JSON value of this type, else null.
+def whole_json(text: ColumnOrName, value_type: StructType | ArrayType) -> Column:
+    """The value if the whole text is one valid JSON object, or array of objects, of this type.
 
     On its own, ``from_json`` keeps the readable start of a cut-off text and ignores whatever
-    follows the first value. Reading the text inside an envelope exposes both faults.
+    follows the first value. Here the text is read as the first element of an array whose second
+    must be a seal. Either fault hides or moves the seal, and the result is null.
     """
-    envelope_type = (
-        StructType()
-        .add("values", ArrayType(value_type))
-        .add("closed", "boolean")
-        .add("fault", "string")
-    )
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    is_list = isinstance(value_type, ArrayType)
+    object_type = value_type.elementType if is_list else value_type
+    sealed_type = StructType([*object_type, StructField(_SEAL, BooleanType())])
+    seal = f'{{"{_SEAL}":true}}'
+    if is_list:
+        sealed_type, seal = ArrayType(sealed_type), f"[{seal}]"
+    envelope_type = StructType().add(_SEAL, ArrayType(sealed_type)).add("fault", "string")
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
 
     def content(envelope: Column) -> Column:
-        intact = envelope["fault"].isNull() & envelope["closed"]
-        return F.when(intact & (F.size(envelope["values"]) == 1), envelope["values"][0])
+        value, second = (F.get(envelope[_SEAL], place) for place in (0, 1))
+        is_sealed = (F.get(second, 0) if is_list else second)[_SEAL]
+        return F.when(envelope["fault"].isNull() & is_sealed, value)
 
     # The array of one binds the envelope to a variable, so that the text is parsed only once.
     return F.transform(F.array(F.from_json(enveloped, envelope_type, _STANDARD_JSON)), content)[0]

@@ -12,29 +12,35 @@ from forecourt.functions import ColumnOrName, TextRule, as_column
 from forecourt.schemas import MEASURE_TYPE
 
 _INTEGER = r"[+-]?+[0-9]++"
-# The cast refuses a text without digits. Exponents stop at four digits, far past the range of
-# both number types, because rounding a longer one would stall the task.
-_NUMBER = r"[+-]?+[0-9]*+[.,]?+[0-9]*+(?:[eE][+-]?0*[0-9]{1,4})?+"
+# The cast refuses a text without digits.
+_MANTISSA = r"[+-]?+[0-9]*+[.,]?+[0-9]*+"
+_NUMBER = rf"{_MANTISSA}(?:[eE]{_INTEGER})?+"
 
 _BILLION = 10**MEASURE_TYPE.scale
 
 
+def _is_just(text: str, pattern: str) -> str:
+    """Whether the text needs no trimming to match the pattern, as nearly all do."""
+    return rf"{text} RLIKE r'\A{pattern}\z'"
+
+
 def _unpadded(text: str, pattern: str) -> str:
-    """The trimmed text if it matches the pattern as a whole, else null. Few texts need the trim."""
-    return rf"""CASE
-        WHEN {text} RLIKE r'\A{pattern}\z' THEN {text}
-        WHEN {text} RLIKE r'(?U)\A\s*+{pattern}\s*+\z' THEN regexp_replace({text}, r'(?U)\s', '')
-    END"""
+    """The trimmed text if it matches the pattern as a whole, else the empty text."""
+    return rf"regexp_extract({text}, r'(?U)\A\s*+({pattern})\s*+\z')"
+
+
+def _matching(text: str, pattern: str) -> str:
+    return f"if({_is_just(text, pattern)}, {text}, {_unpadded(text, pattern)})"
 
 
-def _number_text(text: str) -> str:
-    return f"replace({_unpadded(text, _NUMBER)}, ',', '.')"
+def _with_dot(text: str) -> str:
+    return f"replace({text}, ',', '.')"
 
 
 @TextRule
 def readable_id(text: str) -> str:
     """The id as a 64-bit integer (``007`` is 7), or null if it is malformed."""
-    return f"try_cast({_unpadded(text, _INTEGER)} AS BIGINT)"
+    return f"try_cast({_matching(text, _INTEGER)} AS BIGINT)"
 
 
 @TextRule
@@ -47,13 +53,19 @@ def strict_id(text: str) -> str:
 @TextRule
 def measure(text: str) -> str:
     """A number with decimal comma or dot, rounded to 9 decimals; null if unreadable or too big."""
-    return f"try_cast({_number_text(text)} AS {MEASURE_TYPE.simpleString()})"
+    number = _with_dot(_unpadded(text, _NUMBER))
+    # A decimal would spell out all the zeros of a huge exponent. As a double, any number shows at
+    # once whether it rounds to 0, may fit, or overflows.
+    size = f"width_bucket(abs(try_cast({number} AS DOUBLE)), 1e-10, 1e30, 1)"
+    settled = f"elt(int({size}) + 1, '0', {number}, NULL)"
+    plain = f"if({_is_just(text, _MANTISSA)}, {_with_dot(text)}, {settled})"
+    return f"try_cast({plain} AS {MEASURE_TYPE.simpleString()})"
 
 
 @TextRule
 def coordinate(text: str) -> str:
     """A number with decimal comma or dot as a double; null if unreadable."""
-    return f"try_cast({_number_text(text)} AS DOUBLE)"
+    return f"try_cast({_with_dot(_matching(text, _NUMBER))} AS DOUBLE)"
 
 
 def in_billionths(price: ColumnOrName) -> Column:

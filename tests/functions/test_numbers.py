@@ -12,7 +12,7 @@ from tests.building import evaluate
 # Deliberately corrupted numbers, made up for the tests.
 UNREADABLE = (
     *("", " ", "n/d", "1,2,3", "1.459,00", "1,459 €", "1f", "1.0d", "0x1p3", "NaN", "Infinity"),
-    *("١٢", "1 2", ",", "-", "e5", "1e", "--1", "1\x00", "\x1f1", "1e999999999", None),
+    *("١٢", "1 2", ",", "-", "e5", "1e", "--1", "1\x00", "\x1f1", None),
 )
 
 
@@ -40,8 +40,15 @@ def test_measures_take_comma_or_dot_and_round_half_away_from_zero(spark):
     assert found == {text: Decimal(value) for text, value in expected.items()}
 
 
+@pytest.mark.parametrize("read", [measure, coordinate])
+def test_an_exponent_may_have_any_length(spark, read):
+    zeros = ["1e-10000", "0e10000", "0e50", " 0,0E+999999999999 ", "5e-" + "9" * 30]
+    expected = dict.fromkeys(zeros, 0) | {"1" + "0" * 10_000 + "e-10000": 1, "25e-000001": 2.5}
+    assert evaluate(spark, read("text"), expected) == expected
+
+
 def test_a_measure_that_overflows_is_null(spark):
-    texts = ["9" * 30, "1e29", "9" * 29 + ",9999999995"]
+    texts = ["9" * 30, "1e29", "9" * 29 + ",9999999995", "1e999999999", "-1e2147483647"]
     assert set(evaluate(spark, measure("text"), texts).values()) == {None}
 
 
@@ -52,13 +59,14 @@ def test_unreadable_text_is_null(spark, read):
 
 def test_coordinates_keep_values_out_of_range(spark):
     expected = {"-3,70379": -3.70379, "\t400.5 ": 400.5, "1e30": 1e30}
+    expected |= dict.fromkeys(["1e999", "1e999999999"], float("inf"))
     assert evaluate(spark, coordinate("text"), expected) == expected
 
 
 def test_ids_are_64_bit_integers(spark):
     expected = {"007": 7, "\xa0+7 ": 7, "-7": -7, str(2**63 - 1): 2**63 - 1, None: None}
     assert evaluate(spark, strict_id("text"), expected) == expected
-    malformed = [str(2**63), "7.0", "7e0", "12a"]
+    malformed = [str(2**63), "7.0", "7e0", "1e999999999", "12a"]
     assert evaluate(spark, readable_id("text"), malformed) == dict.fromkeys(malformed)
 
 

@@ -1,9 +1,26 @@
 from pyspark.sql import DataFrame
 
 from forecourt.periods import as_date
+from forecourt.quality.landing import screen_entries
 from forecourt.schemas import PRICE_HEADERS, RAW_COLUMNS
-from forecourt.sources.landed import decode_entries, decode_prices, read_snapshot_files
-from tests.building import body_of, document, document_frame, documents_of, listed, raw_row
+from forecourt.sources.inputs import read_lookup_payloads, read_snapshots
+from forecourt.sources.landed import (
+    decode_entries,
+    decode_latest_list,
+    decode_prices,
+    read_snapshot_files,
+)
+from forecourt.streaming.queries import stream_feed_health
+from tests.building import (
+    body_of,
+    document,
+    document_frame,
+    documents_of,
+    listed,
+    payload,
+    raw_row,
+    write_data_folder,
+)
 
 DAY = "2025-03-24"
 BODY = body_of(raw_row("1", DAY, "1,5"), raw_row("2", DAY))
@@ -35,6 +52,19 @@ def test_a_body_that_is_not_wholly_valid_gives_no_rows(spark):
     assert listed(decoded(spark, BODY, *broken, *empty), "document_id") == [0, 0]
 
 
+def test_no_ending_lets_a_broken_body_pass_as_whole(spark, tmp_path):
+    # Deliberately corrupted documents, made up for the test.
+    endings = ['],"x":[1', '],"closed":true} junk', "]}", ",{}]}", ',null],"x":[{}', ',"x":1']
+    documents = [document(number, DAY, BODY + end) for number, end in enumerate(endings)]
+    payloads = [payload(n, "regions", '[{"IDCCAA": "1"}]' + end) for n, end in enumerate(endings)]
+    folder = write_data_folder(tmp_path, price_snapshots=documents, lookup_payloads=payloads)
+    landed = read_snapshots(spark, folder)
+    assert decode_prices(landed).isEmpty()
+    assert listed(screen_entries(landed), "reason") == ["bad_document"] * len(endings)
+    assert listed(stream_feed_health(spark, folder), "n_broken") == [len(endings)]
+    assert decode_latest_list(read_lookup_payloads(spark, folder), "regions").isEmpty()
+
+
 def test_an_entry_that_is_no_object_keeps_its_place_and_spoils_no_other(spark):
     body = '{"ListaEESSPrecio": [{"IDEESS": "1"}, 5, null, [], {"IDEESS": 2}]}'
     found = listed(decoded(spark, body), "entry_no", "station_id")
