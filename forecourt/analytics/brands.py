@@ -1,7 +1,5 @@
 """Brands: who they are, what they charge, and where they dominate."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +10,11 @@ from forecourt.models.prices import diesel_prices
 from forecourt.models.staging import identified
 from forecourt.models.stations import latest_places, sightings
 from forecourt.operators.dedupe import first_per_key
+from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import materialize
 
-# A chain needs both. Among many stations, some independents share a name by chance.
-MIN_CHAIN_STATIONS = 3
-MIN_CHAIN_SHARE = 0.002
+# A few independents may share a name by chance.
+MIN_CHAIN_STATIONS = 5
 
 # Accented capitals, and the plain letters that signs also spell them with.
 _ACCENTED = "ÁÀÂÄÉÈÊËÍÌÎÏÓÒÔÖÚÙÛÜÇÑ"
@@ -40,12 +38,13 @@ def brand_key(sign: Column) -> Column:
     return F.coalesce(F.nullif(stripped, F.lit("")), sign)
 
 
-def canonical_brands(raw: DataFrame, min_chain_share: float = MIN_CHAIN_SHARE) -> DataFrame:
+def canonical_brands(raw: DataFrame, min_chain_stations: int = MIN_CHAIN_STATIONS) -> DataFrame:
     """Each spelling of a sign, as sent in ``name``, with the ``brand`` that it stands for.
 
-    Spellings with the same :func:`brand_key` are one brand. One that enough stations show is a
-    chain, and also takes in the rare signs that merely add words to its name. A brand is called by
-    its most used spelling. Look-alikes are not merged: independents often differ by one letter.
+    Spellings with the same :func:`brand_key` are one brand. One that ``min_chain_stations`` show is
+    a chain, however many other stations there are, and also takes in the rare signs that merely add
+    words to its name. A brand is called by its most used spelling. Look-alikes are not merged:
+    independents often differ by one letter.
     """
     uses = materialize(
         identified(sightings(raw, ["name"]))
@@ -54,35 +53,28 @@ def canonical_brands(raw: DataFrame, min_chain_share: float = MIN_CHAIN_SHARE) -
         .distinct()
     ).where(F.isnotnull("sign"))
     stations = F.count_distinct("station_id")
-    (n_stations,) = uses.agg(stations).first()
-    min_chain_stations = max(MIN_CHAIN_STATIONS, math.ceil(min_chain_share * n_stations))
-    uses = uses.join(_brand_of_keys(uses, min_chain_stations), "key")
+    brands = materialize(_brand_of_keys(uses, min_chain_stations))
+    uses = materialize(salted_join(uses, brands, "key", spread_by="station_id"))
     signs = uses.groupBy("brand_key", "key", "sign").agg(stations.alias("n_stations"))
     most_used = [F.col("key") != F.col("brand_key"), F.desc("n_stations"), F.length("sign"), "sign"]
     names = first_per_key(signs, ["brand_key"], most_used).select(
         "brand_key", F.col("sign").alias("brand")
     )
     sizes = uses.groupBy("brand_key").agg(stations.alias("n_brand_stations"))
-    return (
-        uses.groupBy("name", "brand_key", "is_chain")
-        .agg(F.count("*").alias("n_stations"))
-        .join(names.join(sizes, "brand_key"), "brand_key")
-        .select("name", "brand", "is_chain", "n_stations", "n_brand_stations")
-    )
+    spellings = uses.groupBy("name", "brand_key", "is_chain").agg(F.count("*").alias("n_stations"))
+    named = salted_join(spellings, names.join(sizes, "brand_key"), "brand_key", spread_by="name")
+    return named.select("name", "brand", "is_chain", "n_stations", "n_brand_stations")
 
 
 def _brand_of_keys(uses: DataFrame, min_chain_stations: int) -> DataFrame:
     """Each ``key`` with ``is_chain`` and its ``brand_key``: the longest chain it starts with."""
-    keys = uses.groupBy("key").agg(F.count_distinct("station_id").alias("n_stations"))
-    chains = keys.where(F.col("n_stations") >= min_chain_stations).select("key").toDF("chain")
+    keys = materialize(uses.groupBy("key").agg(F.count_distinct("station_id").alias("n_stations")))
+    chains = keys.where(F.col("n_stations") >= min_chain_stations).select("key", "key")
     words = F.split("key", " ")
     starts = F.transform(words, lambda _, index: F.array_join(F.slice(words, 1, index + 1), " "))
-    longest_chain = (
-        keys.select("key", F.explode(starts).alias("start"))
-        .join(chains, F.col("start") == F.col("chain"), "left")
-        .groupBy("key")
-        .agg(F.max("chain").alias("chain"))
-    )
+    begun = keys.select("key", F.explode(starts).alias("start"))
+    matched = salted_join(begun, chains.toDF("start", "chain"), "start", "key", how="left")
+    longest_chain = matched.groupBy("key").agg(F.max("chain").alias("chain"))
     return longest_chain.select(
         "key",
         F.coalesce("chain", "key").alias("brand_key"),

@@ -22,6 +22,7 @@ from forecourt.functions.geo import arc_km, cartesian_km, great_circle_km
 from forecourt.operators.components import with_component
 from forecourt.operators.dedupe import top_per_key
 from forecourt.operators.sets import union_all
+from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import materialize
 
 MAX_OPENED = 48
@@ -120,21 +121,22 @@ def chain_clusters(points: DataFrame, radius_km: float) -> DataFrame:
         """Once two cliques are known to touch, no other visit between them needs to go on."""
         in_one_clique = F.col("cell.depth") > 0
         touches = in_one_clique & (great_circle_km(F.col("seeker"), F.col("sample")) <= radius_km)
-        visits = visits.withColumns(
-            {"settled": touches, "link": F.sort_array(F.array("seeker.clique", "sample.clique"))}
-        )
+        link = F.sort_array(F.array("seeker.clique", "sample.clique"))
+        visits = materialize(visits.withColumns({"settled": touches, "link": link}))
         known = visits.where("settled").select("link", F.lit(True).alias("known")).distinct()
-        return visits.join(known, "link", "left").where(F.col("settled") | F.isnull("known"))
+        visits = salted_join(visits, known, "link", spread_by="seeker", how="left")
+        return visits.where(F.col("settled") | F.isnull("known"))
 
     position = cartesian_km(F.struct("latitude", "longitude"))
-    points = points.withColumn("cell", grid_cell(position, radius_km, depth=1))
+    points = materialize(points.withColumn("cell", grid_cell(position, radius_km, depth=1)))
     cliques = points.groupBy("cell").agg(F.min("id").alias("clique"))
-    points = materialize(points.join(cliques, "cell").drop("cell"))
+    points = materialize(salted_join(points, cliques, "cell", spread_by="id").drop("cell"))
     walk = _walk(points, points, radius_km, settle_touching)
     links = walk.pairs.select("seeker.clique", "target.clique").union(
         walk.settled.select("seeker.clique", "sample.clique")
     )
-    return with_component(points, "clique", links, "cluster_id").select("id", "cluster_id")
+    clusters = with_component(points.groupBy("clique").count(), "clique", links, "cluster_id")
+    return salted_join(points, clusters, "clique", "id", size="count").select("id", "cluster_id")
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from forecourt.models.stations import latest_places, sightings
 from forecourt.operators.dedupe import first_per_key, least_first
 from forecourt.operators.ranks import exact_percentiles, value_counts
 from forecourt.operators.sets import union_all
+from forecourt.operators.skew import salted_join
 from forecourt.schemas import COORDINATES, LOOKUP_LISTS, PLACE_IDS, lookup_list
 from forecourt.sources.landed import decode_latest_list
 from forecourt.sources.scratch import materialize
@@ -109,8 +110,9 @@ def coordinate_anomalies(raw: DataFrame) -> DataFrame:
         .when(~is_valid, "impossible")
         .when(F.col("distance_km") > MAX_KM_FROM_CENTRE, "far")
     )
+    centres = _municipality_centres(stations.where(is_valid & F.isnotnull("municipality_id")))
     return (
-        stations.join(_municipality_centres(stations.where(is_valid)), "municipality_id", "left")
+        salted_join(stations, centres, "municipality_id", spread_by="station_id", how="left")
         .withColumn("distance_km", F.when(is_valid, distance))
         .select("station_id", "municipality_id", problem.alias("problem"), "distance_km")
         .where(F.isnotnull("problem"))

@@ -11,6 +11,7 @@ from forecourt.functions.dates import month_of
 from forecourt.functions.numbers import mean_of, size_class
 from forecourt.operators.dedupe import top_per_key
 from forecourt.operators.proximity import chain_clusters, nearest_neighbours, neighbourhoods
+from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import materialize
 
 
@@ -26,9 +27,9 @@ def nearest_competitors(positions: DataFrame, k: int = 3, radius_km: float = 5)
 
 def local_markets(positions: DataFrame, radius_km: float = 1) -> DataFrame:
     """Each station with its market: all stations reachable in steps of at most the radius."""
-    members = chain_clusters(positions, radius_km).toDF("station_id", "market_id")
+    members = materialize(chain_clusters(positions, radius_km).toDF("station_id", "market_id"))
     sizes = members.groupBy("market_id").agg(F.count("*").alias("n_stations"))
-    return members.join(sizes, "market_id").select("station_id", "market_id", "n_stations")
+    return salted_join(members, sizes, "market_id", spread_by="station_id", size="n_stations")
 
 
 def local_price_comparison(

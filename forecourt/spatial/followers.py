@@ -53,7 +53,6 @@ def follower_pairs(
         _candidates(leaders, followers, radius_km)
         .join(leaders.alias("leader"), F.col("leader_id") == F.col("leader.id"))
         .join(followers.alias("follower"), F.col("follower_id") == F.col("follower.id"))
-        .where(great_circle_km(F.col("leader.place"), F.col("follower.place")) <= radius_km)
         .where(n_followed >= F.col("leader.needed"))
         .select(
             "leader_id",
@@ -66,7 +65,7 @@ def follower_pairs(
 
 
 def _candidates(leaders: DataFrame, followers: DataFrame, radius_km: float) -> DataFrame:
-    """The pairs in nearby cells with a shared move after which both have enough moves left."""
+    """The pairs within the radius with a shared move after which both have enough moves left."""
     # At most two rows per calendar day.
     rarity = F.broadcast(followers.select(F.explode("moves").alias("move")).groupBy("move").count())
 
@@ -90,6 +89,7 @@ def _candidates(leaders: DataFrame, followers: DataFrame, radius_km: float) -> D
         .join(sought.alias("follower"), ["move", "cell"])
         .where(F.col("follower.left") >= F.col("leader.needed"))
         .where(F.col("leader.id") != F.col("follower.id"))
+        .where(great_circle_km(F.col("leader.place"), F.col("follower.place")) <= radius_km)
         .select(F.col("leader.id").alias("leader_id"), F.col("follower.id").alias("follower_id"))
         .distinct()
     )

@@ -8,6 +8,7 @@ from forecourt.functions.numbers import coordinate
 from forecourt.functions.text import label
 from forecourt.models.staging import identified
 from forecourt.operators.components import with_component
+from forecourt.operators.skew import salted_join
 from forecourt.schemas import COORDINATES
 from forecourt.sources.scratch import materialize
 
@@ -34,16 +35,19 @@ def link_sites(raw: DataFrame) -> DataFrame:
     stations = seen.groupBy("station_id").agg(
         F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
     )
-    stations = with_component(stations, "station_id", links, "site_id")
+    stations = materialize(with_component(stations, "station_id", links, "site_id"))
     sites = stations.groupBy("site_id").agg(
         F.count("*").alias("n_ids"),
         F.min("first_date").alias("site_first_date"),
         F.max("last_date").alias("site_last_date"),
     )
-    return stations.join(sites, "site_id").select("station_id", *sites.columns)
+    members = stations.select("station_id", "site_id")
+    return salted_join(members, sites, "site_id", spread_by="station_id", size="n_ids")
 
 
 def _links(seen: DataFrame, shared: tuple[str, ...]) -> DataFrame:
     """Each station with the least one of the same non-null values: one link each, not all pairs."""
-    least = seen.groupBy(*shared).agg(F.min("station_id").alias("least_id"))
-    return seen.join(least, list(shared)).select("station_id", "least_id")
+    marks = seen.dropna(subset=list(shared)).select("station_id", F.struct(*shared).alias("mark"))
+    least = marks.groupBy("mark").agg(F.min("station_id").alias("least"), F.count("*").alias("n"))
+    linked = salted_join(marks, least, "mark", spread_by="station_id", size="n")
+    return linked.select("station_id", "least")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.analytics.brands import canonical_brands, price_premium
 from tests.building import listed, raw_frame, raw_row
@@ -19,6 +20,20 @@ def test_spellings_join_their_chain_and_look_alikes_stay_apart(spark):
     )
 
 
+def test_a_chain_stays_one_among_any_number_of_independents(spark):
+    # The signs are made up for the test.
+    signs = ["ALAMO OIL"] * 9 + ["ALAMO OIL NORTE"]
+    chain = [raw_row(str(-1 - n), "2025-01-01", name=sign) for n, sign in enumerate(signs)]
+    independents = spark.range(100_000).select(
+        F.col("id").cast("string").alias("station_id"),
+        F.concat(F.lit("COOP "), "id").alias("name"),
+        F.lit(chain[0]["date"]).alias("date"),
+    )
+    raw = raw_frame(spark, chain).unionByName(independents, allowMissingColumns=True)
+    found = listed(canonical_brands(raw).where("is_chain"), "name", "brand")
+    assert found == [("ALAMO OIL", "ALAMO OIL"), ("ALAMO OIL NORTE", "ALAMO OIL")]
+
+
 def test_an_absurd_price_is_still_compared_with_the_others(spark):
     prices = {"A": "1", "B": "3", "C": "2e25"}
     rows = [raw_row(str(ord(name)), "2025-01-01", prices[name], name=name) for name in prices]

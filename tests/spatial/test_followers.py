@@ -1,12 +1,20 @@
 from datetime import date, timedelta
 from random import Random
 
+from forecourt.spatial import followers
 from forecourt.spatial.followers import follower_pairs
 from tests.building import frame, listed
 from tests.operators.brute_force import close_pairs
 
 
-def test_the_filters_lose_no_pair_in_a_crowd(spark):
+def test_the_filters_lose_no_pair_in_a_crowd_and_pass_none_beyond_the_radius(spark, monkeypatch):
+    find_candidates, candidates = followers._candidates, []
+
+    def recorded(*arguments):
+        candidates.append(find_candidates(*arguments))
+        return candidates[-1]
+
+    monkeypatch.setattr(followers, "_candidates", recorded)
     random = Random(8)
     leading = [random.choice([-1, 0, 0, 1]) for _ in range(50)]
     steps = {
@@ -32,3 +40,4 @@ def test_the_filters_lose_no_pair_in_a_crowd(spark):
     )
     assert len(expected) > 100
     assert listed(found) == sorted(expected)
+    assert set(listed(candidates[0])) <= set(close_pairs(points, 1))
