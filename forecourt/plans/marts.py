@@ -10,16 +10,17 @@ from datetime import date
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.functions.dates import in_month_window, within
 from forecourt.models.history import price_runs, reported_sets
 from forecourt.models.prices import least_price_sets, price_fact, price_sets, sent_price_sets
 from forecourt.models.staging import with_timestamps
 from forecourt.models.stations import station_dimension
-from forecourt.operators.sets import distinct_dates
+from forecourt.operators.daysets import first_day
 from forecourt.periods import Day, DayRange, as_date
 from forecourt.plans.progress import finished_days, with_finished
-from forecourt.sources.scratch import cached
+from forecourt.sources.scratch import Scratch
 from forecourt.sources.tables import Progress
 from forecourt.warehouse import Warehouse
 
@@ -139,16 +140,19 @@ def refresh_price_runs(warehouse: Warehouse) -> None:
 def extend_price_runs(warehouse: Warehouse, new_raw: DataFrame) -> None:
     """Merge newly landed raw rows into the stored runs, without reading the raw history.
 
-    New days extend or close runs; late and revised days can split or join them. A run that was
-    superseded before the earliest new day cannot change, and the table is partitioned by that
-    date, so only the later months are reopened.
+    New days extend or close runs; late and revised days can split or join them. Only the stations
+    of the new rows are derived again, each from the run in force before its own earliest new day.
     """
     table = warehouse.price_runs
-    with cached(sent_price_sets(new_raw)) as sets:
-        new_months = distinct_dates(sets, "month")
-        reopened = DayRange(min(new_months, default=date.max), date.max)
-        sent = sets.unionByName(reported_sets(table.scan(reopened))) if table.exists() else sets
-        table.replace_months(reopened, table.regrouped(price_runs(least_price_sets(sent))))
+    with Scratch(warehouse.spark) as scratch:
+        sent, reopened = scratch.store(sent_price_sets(new_raw)), None
+        if table.exists():
+            since = scratch.store(sent.groupBy("station_id").agg(F.min(first_day()).alias("since")))
+            (earliest,) = sent.agg(F.min("month")).first()
+            runs = table.scan(DayRange(earliest or date.max, date.max)).join(since, "station_id")
+            reopened = scratch.store(runs.where("superseded_on >= since").drop("since"))
+            sent = sent.unionByName(reported_sets(reopened))
+        table.amend(reopened, price_runs(least_price_sets(sent)), ["station_id", "first_date"])
 
 
 def _run_window(start: Day | None, end: Day | None) -> DayRange:

@@ -22,10 +22,10 @@ from pyspark.sql.types import StructType, TimestampType
 
 from forecourt.functions.dates import is_among, month_of, utc_date, within
 from forecourt.operators.dedupe import merge_by_key
-from forecourt.operators.sets import distinct_dates
+from forecourt.operators.sets import compare_relations, distinct_dates
 from forecourt.periods import DayRange, months_of
 from forecourt.sources.files import Folder
-from forecourt.sources.scratch import cached
+from forecourt.sources.scratch import Scratch, cached
 
 Progress = Mapping[str, Any] | None
 
@@ -228,6 +228,31 @@ class MonthlyTable(_PublishedTable):
             self._publish(base, merged.schema, kept + self._write(merged), None)
         return days
 
+    def amend(
+        self,
+        before: DataFrame | None,
+        after: DataFrame,
+        keys: Sequence[str],
+        progress: Progress = None,
+    ) -> None:
+        """Replace the stored rows ``before`` by ``after``. The keys are unique and never null.
+
+        Rows that are in both stay where they are, and new ones are simply added. Only a month that
+        loses a row is rewritten, and while few go, its other rows are copied without a shuffle.
+        """
+        base = self._manifest()
+        before = after.limit(0) if before is None else before
+        with Scratch(self.spark) as scratch:
+            changes = scratch.store(compare_relations(before, after).where("in_left != in_right"))
+            gone, new = changes.where("in_left"), changes.where("in_right").select(after.columns)
+            revised = distinct_dates(gone, month_of(self._day(gone)))
+            rows = self.regrouped(new)
+            if revised:
+                gone_keys = scratch.store(gone.select(*keys))
+                rows = rows.unionByName(self.read_months(revised).join(gone_keys, [*keys], "anti"))
+            kept = [folder for folder in base.folders if _folder_month(folder) not in revised]
+            self._publish(base, rows.schema, kept + self._write(rows), progress)
+
     def _day(self, rows: DataFrame) -> Column:
         is_instant = isinstance(rows.schema[self.time_column].dataType, TimestampType)
         return utc_date(self.time_column) if is_instant else F.col(self.time_column)

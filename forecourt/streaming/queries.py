@@ -59,7 +59,7 @@ def stream_price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each station's periods of continuous reporting as raw rows arrive."""
     warehouse = _replay(spark, data_dir, RAW_PRICES, rows.maintain_reporting_sessions)
-    return warehouse.reporting_sessions.read()
+    return warehouse.reporting_sessions.scan(full=True)
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, job: Job) -> Warehouse:

@@ -1,18 +1,22 @@
 """Streaming jobs over landing files of raw price rows."""
 
+from collections.abc import Container
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import is_among, month_of, utc_midnight
+from forecourt.functions.dates import is_among, month_of
 from forecourt.functions.numbers import in_billionths, mean_of, measure, price_gap, readable_id
 from forecourt.models.history import price_steps
 from forecourt.models.prices import DIESEL, diesel_prices, is_positive
 from forecourt.models.staging import identified
 from forecourt.models.stations import with_place_names
-from forecourt.periods import months_of
+from forecourt.operators.sets import union_all
+from forecourt.periods import DayRange, months_of
 from forecourt.schemas import RAW_PRICES_SCHEMA
+from forecourt.sources.scratch import Scratch
+from forecourt.sources.tables import MonthlyTable, Progress
 from forecourt.streaming.feeds import Feed
 from forecourt.warehouse import Warehouse
 
@@ -66,21 +70,39 @@ def maintain_price_alerts(feed: Feed, warehouse: Warehouse) -> None:
 
 
 def _update_alerts(warehouse: Warehouse, new_prices: DataFrame) -> None:
-    """Merge the prices in, and derive anew the alerts that they can have changed."""
+    """Merge the prices in, and derive anew the alerts of their stations that can have changed."""
     days, edges, alerts = warehouse.diesel_days, warehouse.diesel_edges, warehouse.price_alerts
-    touched = months_of(days.upsert(new_prices, ["station_id", "date"], [F.asc("price")]))
-    edges.replace_months(touched, edges.regrouped(_edges(days.read_months(touched))))
-
-    # In a later month, only a station's first price can have gained another previous price.
-    others = set(edges.months()) - touched
-    amended = {month for month in edges.months() if month >= min(touched, default=date.max)}
-    series = days.read_months(touched).unionByName(edges.read_months(others))
-    opens_month = F.col("previous_date") < month_of()
-    is_fresh = is_among(month_of(), touched) | (is_among(month_of(), amended) & opens_month)
-    standing = price_steps(series, ["station_id"]).where(is_fresh & _is_large_move())
-    if alerts.exists():
-        standing = standing.unionByName(alerts.read_months(amended & others).where(~opens_month))
-    alerts.replace_months(amended, alerts.regrouped(standing))
+    keys = ["station_id", "date"]
+    with Scratch(warehouse.spark) as scratch:
+        new_prices = scratch.store(new_prices)
+        stations = scratch.store(new_prices.select("station_id").distinct())
+        touched = months_of(days.upsert(new_prices, keys, [F.asc("price")]))
+        prices = _rows_of(stations, days, touched)
+        edges.amend(_rows_of(stations, edges, touched), _edges(prices), keys)
+
+        # In a later month, only a station's first price can have gained another previous price.
+        amended = {month for month in edges.months() if month >= min(touched, default=date.max)}
+        opens_month = F.col("previous_date") < month_of()
+        is_fresh = is_among(month_of(), touched) | (is_among(month_of(), amended) & opens_month)
+        earlier = _latest_edges(stations, edges, sorted(set(edges.months()) - amended))
+        series = union_all([earlier, prices, _rows_of(stations, edges, amended - touched)])
+        standing = price_steps(series, ["station_id"]).where(is_fresh & _is_large_move())
+        stored = _rows_of(stations, alerts, amended)
+        alerts.amend(None if stored is None else stored.where(is_fresh), standing, keys)
+
+
+def _rows_of(stations: DataFrame, table: MonthlyTable, months: Container[date]) -> DataFrame | None:
+    """The stations' rows in these months, or None if the table has not been written yet."""
+    if not table.exists():
+        return None
+    return table.read_months(months).join(stations, "station_id", "left_semi")
+
+
+def _latest_edges(stations: DataFrame, edges: MonthlyTable, months: list[date]) -> DataFrame:
+    """Edges that include each station's last. Older months serve only those absent from the last."""
+    recent = _rows_of(stations, edges, months[-1:])
+    absent = stations.join(recent, "station_id", "left_anti")
+    return recent.unionByName(_rows_of(absent, edges, months[:-1]))
 
 
 def _edges(prices: DataFrame) -> DataFrame:
@@ -101,20 +123,50 @@ def _is_large_move() -> Column:
 def maintain_reporting_sessions(feed: Feed, warehouse: Warehouse) -> None:
     """Keep in ``reporting_sessions`` each station's periods of reports at most four days apart.
 
-    A late row can join two. Each task merges its rows into sessions before they are shuffled.
+    A late row can join two. A batch is merged only with the stored sessions within its reach, and
+    its id is published with them, so that no row is counted twice after a stop.
     """
-    gap = f"{24 * MAX_DAYS_BETWEEN_REPORTS + 12} hours"
-    sessions = (
-        identified(feed.read(RAW_PRICES_SCHEMA))
-        .select("station_id", "date", utc_midnight("date").alias("reported_at"))
-        .groupBy("station_id", F.session_window("reported_at", gap))
+    table = warehouse.reporting_sessions
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if receipt := feed.receipt(table, batch_id):
+            _update_sessions(table, batch, receipt)
+
+    feed.run(identified(feed.read(RAW_PRICES_SCHEMA)).select("station_id", "date"), merge)
+
+
+def _update_sessions(table: MonthlyTable, reports: DataFrame, receipt: Progress) -> None:
+    one_day = [F.col("date").alias(bound) for bound in ("first_date", "last_date")]
+    days = reports.groupBy("station_id", *one_day).agg(F.count("*").alias("n_rows"))
+    with Scratch(table.spark) as scratch:
+        periods, reopened = scratch.store(days), None
+        if table.exists():
+            reach = scratch.store(
+                periods.groupBy("station_id").agg(
+                    F.date_sub(F.min("first_date"), MAX_DAYS_BETWEEN_REPORTS).alias("since"),
+                    F.date_add(F.max("last_date"), MAX_DAYS_BETWEEN_REPORTS).alias("until"),
+                )
+            )
+            (earliest,) = reach.agg(month_of(F.min("since"))).first()
+            stored = table.scan(DayRange(earliest or date.max, date.max)).join(reach, "station_id")
+            in_reach = stored.where("last_date >= since AND first_date <= until")
+            reopened = scratch.store(in_reach.select(days.columns))
+            periods = periods.unionByName(reopened)
+        table.amend(reopened, _joined(periods), ["station_id", "first_date"], receipt)
+
+
+def _joined(periods: DataFrame) -> DataFrame:
+    """Each station's periods, of which it has at most two for a day, merged into sessions."""
+    in_order = Window.partitionBy("station_id").orderBy("first_date")
+    reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        periods.withColumn("is_apart", F.datediff("first_date", reached) > MAX_DAYS_BETWEEN_REPORTS)
+        .withColumn("session", F.count_if("is_apart").over(in_order))
+        .groupBy("station_id", "session")
         .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").alias("n_rows"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("n_rows").alias("n_rows"),
         )
-        .drop("session_window")
+        .drop("session")
     )
-    table = warehouse.reporting_sessions
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    feed.run(sessions, lambda current, _: table.overwrite(current), "complete", settings)

@@ -38,7 +38,7 @@ class Warehouse:
         self.live_prices = MonthlyTable(spark, f"{root}/live_prices")
         self.live_stations = Table(spark, f"{root}/live_stations")
         self.feed_health = Table(spark, f"{root}/feed_health")
-        self.reporting_sessions = Table(spark, f"{root}/reporting_sessions")
+        self.reporting_sessions = MonthlyTable(spark, f"{root}/reporting_sessions", "last_date")
         self.region_quotes = MonthlyTable(spark, f"{root}/region_quotes")
         self.region_prices = MonthlyTable(spark, f"{root}/region_prices")
         self.diesel_days = MonthlyTable(spark, f"{root}/diesel_days")

@@ -113,3 +113,14 @@ def test_a_revision_on_the_first_of_a_month_joins_the_runs_around_it(spark, ware
     marts.extend_price_runs(warehouse, raw_frame(spark, [raw_row("1", "2025-02-01", "1")]))
     found = listed(warehouse.price_runs.scan(full=True), "first_date", "n_days")
     assert found == [("2025-01-30", 1), ("2025-01-31", 3)]
+
+
+def test_one_late_row_leaves_the_runs_of_other_stations_where_they_are(spark, warehouse, add_raw):
+    add_raw(*(raw_row("1", f"2025-0{month}-05", str(month)) for month in range(1, 6)))
+    marts.refresh_price_runs(warehouse)
+    marts.extend_price_runs(warehouse, raw_frame(spark, [raw_row("2", "2024-11-17", "1")]))
+    assert warehouse.price_runs.unused_folders() == []
+    marts.extend_price_runs(warehouse, raw_frame(spark, [raw_row("1", "2025-02-06", "2")]))
+    (rewritten,) = warehouse.price_runs.unused_folders()
+    assert "month=2025-03-01" in rewritten
+    assert listed(warehouse.price_runs.scan(full=True), "n_days") == [1, 1, 1, 1, 1, 2]
