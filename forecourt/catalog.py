@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,22 @@ from forecourt.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in (models, plans, quality, analytics, spatial, learning, streaming)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+
+def _queries_of(*modules: ModuleType) -> dict[str, Query]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+#: What can be asked of any data.
+REPORTS = _queries_of(models, quality, analytics, spatial, learning)
+#: Those reports that also read the source's answers, from a landing folder of their own if given.
+LANDING_REPORTS = {
+    name for name, report in REPORTS.items() if "landing_dir" in inspect.signature(report).parameters
 }
+#: Trial runs of the writing jobs and the streams in scratch space, on the sample data's dates.
+REHEARSALS = _queries_of(plans, streaming)
+QUERIES = REPORTS | REHEARSALS

@@ -3,14 +3,16 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from forecourt.catalog import QUERIES
+from forecourt.catalog import LANDING_REPORTS, REPORTS
 from forecourt.functions.dates import within
 from forecourt.models.staging import stage_all
 from forecourt.periods import DayRange, as_date
-from forecourt.plans import build, housekeeping, load, marts, sampling
+from forecourt.plans import build, housekeeping, load, marts, repairs, sampling, sql_access
+from forecourt.plans.publishing import publish_plain_marts
 from forecourt.quality.checks import run_checks
 from forecourt.schemas import LOOKUP_LISTS
 from forecourt.session import start_session
@@ -22,6 +24,7 @@ from forecourt.warehouse import Warehouse
 Command = Callable[[Warehouse, Namespace], int | None]
 
 STREAMS: dict[str, Callable[[Feed, Warehouse], None]] = {
+    "load": documents.load_landed_documents,
     "ingest": documents.ingest_snapshots,
     "price-fact": documents.maintain_price_fact,
     "stations": documents.maintain_stations,
@@ -46,6 +49,10 @@ _ARGUMENTS = {
     "sql_file": {"help": "a file with one query over the tables and views"},
     "--fields": {"nargs": "+", "default": (), "help": "the columns to export; all if not given"},
     "--where": {"help": "a SQL condition on the rows"},
+    "--all-history": {"action": "store_true", "help": "allow reads without a bound on the date"},
+    "--landing": {"help": "where a report finds the source's answers, as Parquet or .json files"},
+    "header": {"help": "the JSON header that the source has begun to send"},
+    "column": {"help": "the name of the new measure"},
     "--single-file": {"action": "store_true", "help": "write one file; for small results only"},
     "target": {"help": "the warehouse to write the sample to"},
     "--share": {"type": float, "default": 0.1},
@@ -53,7 +60,7 @@ _ARGUMENTS = {
     "job": {"choices": list(STREAMS)},
     "--interval": {"help": "how often to look for files, like '5 minutes'; else until caught up"},
     "--max-files": {"type": int, "default": Feed.max_files_per_batch, "help": "files per batch"},
-    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of %(choices)s"},
+    "query": {"choices": sorted(REPORTS), "metavar": "query", "help": "one of %(choices)s"},
 }
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -94,7 +101,8 @@ def _documents(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _window(args: Namespace) -> DayRange | None:
-    return DayRange.of(args.start, args.end) if args.start else None
+    """The window that was asked for, or None for all history. An end alone bounds it too."""
+    return DayRange.of(args.start or date.min, args.end) if args.start or args.end else None
 
 
 @_command("import", "data_dir")
@@ -124,6 +132,21 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     load.backfill_prices(warehouse, answers, start, args.end, batch_days=args.batch_days)
 
 
+@_command("repair", "landing", "--json-files", "--start", "--end")
+def _repair(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the days that the raw prices lack, and print each with its outcome."""
+    start, answers = args.start or marts.HISTORY_START, _documents(warehouse, args)
+    for day in sorted(repairs.repair_missing_days(warehouse, answers, start, args.end).collect()):
+        print(day.date, day.status)
+
+
+@_command("adopt-measure", "header", "column", "landing", "--json-files", "--start", "--end")
+def _adopt_measure(warehouse: Warehouse, args: Namespace) -> None:
+    """Add a new price header as a column of the raw prices and the fact, and load some days."""
+    answers = _documents(warehouse, args)
+    repairs.adopt_measure(warehouse, answers, args.header, args.column, args.start, args.end)
+
+
 @_command("reload-lookup", "list_name", "landing", "--json-files")
 def _reload_lookup(warehouse: Warehouse, args: Namespace) -> int:
     """Replace a geography list by its latest usable answer. Exits with 1 if there is none."""
@@ -165,7 +188,7 @@ def _replay_stations(warehouse: Warehouse, _: Namespace) -> None:
 @_command("replace-days", "landing", "--json-files", "--start", "--end")
 def _replace_days(warehouse: Warehouse, args: Namespace) -> None:
     """Replace some days of the price fact by their refetched documents."""
-    refetched = landed.decode_prices(_documents(warehouse, args))
+    refetched = landed.decode_prices(_documents(warehouse, args), warehouse.added_measures())
     marts.replace_price_days(warehouse, refetched, DayRange.of(args.start, args.end))
 
 
@@ -198,40 +221,47 @@ def _extend_runs(warehouse: Warehouse, args: Namespace) -> None:
 @_command("check", "--start", "--end")
 def _check(warehouse: Warehouse, args: Namespace) -> int:
     """Run the data checks on a window of months, or on all. Exits with 1 if any fails."""
-    raw = warehouse.raw_prices.scan(_window(args), full=not args.start)
+    window = _window(args)
+    raw = warehouse.raw_prices.scan(window, full=window is None)
     return 0 if run_checks(stage_all(raw, warehouse.read_lookups())).passed else 1
 
 
-@_command("export-table", "table", "--fields", "--where", "--single-file")
+@_command("export-table", "table", "--fields", "--where", "--all-history", "--single-file")
 def _export_table(warehouse: Warehouse, args: Namespace) -> None:
-    """Export a table or view to Parquet, and print the path."""
-    build.publish_all(warehouse)
-    selection = args.table, warehouse.export_folder, args.fields, args.where
-    print(exports.export_table(warehouse.spark, *selection, single_file=args.single_file))
+    """Export a table or view to Parquet, and print the path. Bound the date with --where."""
+    options = {"all_history": args.all_history, "single_file": args.single_file}
+    print(sql_access.export_selection(warehouse, args.table, args.fields, args.where, **options))
 
 
-@_command("export-query", "sql_file", "--single-file")
+@_command("export-query", "sql_file", "--all-history", "--single-file")
 def _export_query(warehouse: Warehouse, args: Namespace) -> None:
-    """Export the result of a SQL file to Parquet, and print the path."""
-    build.publish_all(warehouse)
-    spark, folder = warehouse.spark, warehouse.export_folder
-    print(exports.export_query(spark, args.sql_file, folder, single_file=args.single_file))
+    """Export the result of a SQL file to Parquet, and print the path. Bound the date in the SQL."""
+    options = {"all_history": args.all_history, "single_file": args.single_file}
+    print(sql_access.export_sql(warehouse, args.sql_file, **options))
+
+
+@_command("publish")
+def _publish(warehouse: Warehouse, _: Namespace) -> None:
+    """Bring the plain Parquet copies of both marts up to date, and print their paths."""
+    paths = publish_plain_marts(warehouse)
+    print(paths.prices, paths.stations, sep="\n")
 
 
-@_command("report", "query", "--single-file")
+@_command("report", "query", "--landing", "--single-file")
 def _report(warehouse: Warehouse, args: Namespace) -> None:
-    """Export a named query over the raw tables to Parquet, and print the path."""
-    result = QUERIES[args.query](warehouse.spark, warehouse.raw_folder)
+    """Export a named report on the raw tables to Parquet, and print the path."""
+    options = {"landing_dir": args.landing} if args.query in LANDING_REPORTS else {}
+    result = REPORTS[args.query](warehouse.spark, warehouse.raw_folder, **options)
     folder = warehouse.export_folder
     print(exports.export_rows(result, folder, args.query, single_file=args.single_file))
 
 
-@_command("stream", "job", "landing", "--interval", "--max-files")
+@_command("stream", "job", "landing", "--json-files", "--interval", "--max-files")
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Run a streaming job over the Parquet files that land in a folder."""
+    """Run a streaming job over the files that land in a folder."""
     checkpoint = f"{warehouse.root}/_checkpoints/{args.job}"
-    feed = Feed(warehouse.spark, args.landing, checkpoint, args.max_files, args.interval)
-    STREAMS[args.job](feed, warehouse)
+    options = args.max_files, args.interval, args.json_files
+    STREAMS[args.job](Feed(warehouse.spark, args.landing, checkpoint, *options), warehouse)
 
 
 @_command("compact", "--start", "--end")

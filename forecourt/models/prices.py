@@ -15,7 +15,7 @@ from forecourt.models.staging import identified, typed_measures
 from forecourt.operators.daysets import keep_least, pack_days, split_stretches, unpack_days
 from forecourt.operators.dedupe import first_per_key, least_first
 from forecourt.operators.ranks import with_global_row_number
-from forecourt.schemas import FUELS, MEASURES
+from forecourt.schemas import FUELS, MEASURES, added_measures
 
 DIESEL = "diesel_a"
 PETROL = "gasoline_95e5"
@@ -39,11 +39,12 @@ def price_fact(raw: DataFrame) -> DataFrame:
     """One row per date and station id as sent: the one with the least measures, nulls last.
 
     That is the grain of ``price_id``. The short text it is made from is the cheaper shuffle key.
+    Measures that the raw table has adopted follow the 16 usual ones.
     """
-    keys = ["station_id", "date"]
-    typed = raw.select(*keys, *typed_measures())
-    fact = first_per_key(typed, keys, least_first(MEASURES))
-    return fact.select("date", strict_id("station_id").alias("station_id"), *MEASURES)
+    keys, measures = ["station_id", "date"], [*MEASURES, *added_measures(raw.schema)]
+    typed = raw.select(*keys, *typed_measures(measures))
+    fact = first_per_key(typed, keys, least_first(measures))
+    return fact.select("date", strict_id("station_id").alias("station_id"), *measures)
 
 
 def distinct_price_vectors(fact: DataFrame) -> DataFrame:

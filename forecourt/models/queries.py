@@ -50,9 +50,9 @@ def forward_fill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.forward_fill(history.price_runs(sets))
 
 
-def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_as_of(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """For each station and day in the landed documents, the prices last loaded up to that day."""
-    requests = staging.identified(decode_prices(read_snapshots(spark, data_dir)))
+    requests = staging.identified(decode_prices(read_snapshots(spark, landing_dir or data_dir)))
     return history.prices_as_of(requests, prices.price_sets(read_raw_prices(spark, data_dir)))
 
 

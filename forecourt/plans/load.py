@@ -12,7 +12,7 @@ from forecourt.plans.progress import finished_days, with_finished
 from forecourt.quality.landing import QUARANTINE_COLUMNS, screen_entries
 from forecourt.schemas import RAW_COLUMNS
 from forecourt.sources.landed import decode_latest_list, decode_prices
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import Scratch
 from forecourt.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def load_prices(
     Both days default to today. Nothing is deduplicated; the marts settle repeated loads.
     """
     days = DayRange.of(start, end)
-    return warehouse.raw_prices.append(_rows_to_load(documents, days))
+    return warehouse.raw_prices.append(_rows_to_load(warehouse, documents, days))
 
 
 def backfill_prices(
@@ -55,7 +55,7 @@ def backfill_prices(
     missing = (days for batch in batches for days in batch.without(finished))
     loading = list(islice(missing, max_batches))
     for days in loading:
-        table.append(_rows_to_load(documents, days), with_finished(table, days))
+        table.append(_rows_to_load(warehouse, documents, days), with_finished(table, days))
         logger.info("Loaded %s", days)
     return loading
 
@@ -65,10 +65,12 @@ def load_with_quarantine(warehouse: Warehouse, documents: DataFrame) -> DataFram
 
     Returns what was added to the quarantine. No input makes this load fail.
     """
-    screened = materialize(screen_entries(documents))
-    warehouse.raw_prices.append(screened.where(F.isnull("reason")).select(*RAW_COLUMNS))
-    rejected = screened.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
-    return warehouse.quarantine.append(rejected)
+    added = warehouse.added_measures()
+    with Scratch(warehouse.spark) as scratch:
+        screened = scratch.store(screen_entries(documents, added))
+        warehouse.raw_prices.append(screened.where(F.isnull("reason")).select(*RAW_COLUMNS, *added))
+        rejected = screened.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
+        return warehouse.quarantine.append(rejected)
 
 
 def reload_lookup(warehouse: Warehouse, payloads: DataFrame, list_name: str) -> bool:
@@ -81,8 +83,8 @@ def reload_lookup(warehouse: Warehouse, payloads: DataFrame, list_name: str) ->
     return True
 
 
-def _rows_to_load(documents: DataFrame, days: DayRange) -> DataFrame:
-    rows = decode_prices(documents.where(within("date", days)))
+def _rows_to_load(warehouse: Warehouse, documents: DataFrame, days: DayRange) -> DataFrame:
+    rows = decode_prices(documents.where(within("date", days)), warehouse.added_measures())
     if rows.isEmpty():
         raise EmptyLoadError(f"The documents dated {days} hold no entry")
     return rows

@@ -117,15 +117,17 @@ def upsert_stations(warehouse: Warehouse, window: DayRange, progress: Progress =
 def replay_stations(warehouse: Warehouse, max_months: int | None = None) -> list[date]:
     """Upsert the stations month by month from the first unfinished one; return the months done.
 
-    If an old month was loaded late, the months after it are replayed again, so that they still win.
+    A month is finished until its raw rows change. The months after one that has changed, or was
+    loaded late, are replayed again, so that they still win.
     """
-    months = warehouse.raw_prices.months()
-    if not months and not warehouse.stations.exists():
+    versions = warehouse.raw_prices.month_versions()
+    if not versions and not warehouse.stations.exists():
         refresh_stations(warehouse, full_refresh=True)
+    marks = {month: f"{month} {version}" for month, version in versions.items()}
     finished = warehouse.stations.progress(_REPLAYED, [])
-    replaying = list(dropwhile(lambda month: month.isoformat() in finished, months))[:max_months]
+    replaying = list(dropwhile(lambda month: marks[month] in finished, marks))[:max_months]
     for month in replaying:
-        finished = [earlier.isoformat() for earlier in months if earlier <= month]
+        finished = [mark for earlier, mark in marks.items() if earlier <= month]
         upsert_stations(warehouse, DayRange(month, month), {_REPLAYED: finished})
         logger.info("Replayed the stations of %s", f"{month:%Y-%m}")
     return replaying

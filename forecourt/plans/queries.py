@@ -6,6 +6,7 @@ is only read.
 """
 
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from forecourt.models.staging import stack_lookups
 from forecourt.models.stations import station_dimension
 from forecourt.models.views import publish_marts, stations_export
 from forecourt.periods import DayRange
-from forecourt.plans import build, housekeeping, load, marts, sampling
+from forecourt.plans import build, housekeeping, load, marts, repairs, sampling
+from forecourt.plans.publishing import publish_plain_marts
+from forecourt.plans.sql_access import export_sql
 from forecourt.quality.profile import distinct_estimates
 from forecourt.schemas import LOOKUP_LISTS
 from forecourt.sources.exports import export_query, export_rows, export_table
@@ -38,7 +41,10 @@ REFETCHED_DAYS = DayRange.of("2025-03-24", "2025-04-02")
 RUN_WINDOW = DayRange.of("2025-01-01", "2025-01-31")
 MID_MONTH_WINDOW = DayRange.of("2024-12-15", "2025-02-10")
 YEAR_END = date(2024, 12, 31)
+FIRST_BUILD_END = date(2025, 1, 15)
 QUARTER_END = date(2025, 3, 31)
+NEW_HEADER, NEW_MEASURE = "Precio Aditivo Z", "additive_z"
+WINDOW_SUMMARY_SQL = Path(__file__).with_name("station_window_summary.sql")
 
 
 def load_price_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +67,21 @@ def backfill_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the days that the raw prices lack, rebuild their fact months, and report on each day."""
+    warehouse = _warehouse_with_fact(spark, data_dir)
+    documents = read_snapshots(spark, data_dir)
+    return repairs.repair_missing_days(warehouse, documents, LANDED_DAYS.start, LANDED_DAYS.end)
+
+
+def adopt_new_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare a new header as a 17th measure, load the new days with it, and return the fact."""
+    warehouse, documents = _warehouse_with_fact(spark, data_dir), read_snapshots(spark, data_dir)
+    days = NEW_DAYS.start, NEW_DAYS.end
+    repairs.adopt_measure(warehouse, documents, NEW_HEADER, NEW_MEASURE, *days)
+    return warehouse.prices.scan(full=True)
+
+
 def quarantine_snapshot_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound entries of all documents, and return what was set aside and why."""
     rejected = load.load_with_quarantine(_empty_warehouse(spark), read_snapshots(spark, data_dir))
@@ -102,8 +123,7 @@ def price_fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_fact_replace_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact, load all landed documents, refresh one month, and return the fact."""
-    warehouse = _warehouse_with_raw_prices(spark, data_dir)
-    marts.refresh_prices(warehouse, full_refresh=True)
+    warehouse = _warehouse_with_fact(spark, data_dir)
     warehouse.raw_prices.append(decode_prices(read_snapshots(spark, data_dir)))
     marts.refresh_prices(warehouse, RUN_WINDOW.start, RUN_WINDOW.end)
     return warehouse.prices.scan(full=True)
@@ -198,6 +218,30 @@ def export_table_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def export_windowed_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a SQL file's summary of 31 days, which opens two months; return the files' rows."""
+    return spark.read.parquet(export_sql(_warehouse_with_fact(spark, data_dir), WINDOW_SUMMARY_SQL))
+
+
+def publish_readable_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both marts as plain folders, refresh them twice, and count what a reader finds."""
+    warehouse = _warehouse_over(spark, data_dir)
+    early = read_raw_prices(spark, data_dir).where(F.col("date") <= FIRST_BUILD_END)
+    warehouse.prices.overwrite(warehouse.prices.regrouped(price_fact(early)))
+    warehouse.stations.overwrite(station_dimension(early, warehouse.read_lookups()))
+    paths = publish_plain_marts(warehouse)
+    for _ in range(2):
+        marts.refresh_prices(warehouse, RUN_WINDOW.start, QUARTER_END)
+        marts.refresh_stations(warehouse, RUN_WINDOW.start, QUARTER_END)
+        publish_plain_marts(warehouse)
+
+    counts = F.count("*").alias("n_rows"), F.count_distinct("station_id").alias("n_stations")
+    reader = spark.read.schema("station_id bigint, month date")
+    prices = reader.parquet(paths.prices).groupBy(F.lit("prices").alias("mart"), "month")
+    stations = reader.parquet(paths.stations).agg(F.lit("stations"), F.lit(None), *counts)
+    return prices.agg(*counts).union(stations)
+
+
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all nine models, with a stop after the price fact, and return their sizes."""
     warehouse = _warehouse_over(spark, data_dir)
@@ -244,6 +288,12 @@ def _warehouse_with_raw_prices(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _warehouse_with_raw_prices(spark, data_dir)
+    marts.refresh_prices(warehouse, full_refresh=True)
+    return warehouse
+
+
 def _publish_unstored_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     raw = read_raw_prices(spark, data_dir)
     return publish_marts(price_fact(raw), station_dimension(raw, read_lookups(spark, data_dir)))

@@ -1,4 +1,7 @@
-"""The quality reports over the tables of a data folder."""
+"""The quality reports over the tables of a data folder.
+
+Those about the source's answers read them from ``landing_dir``, or else from the data folder too.
+"""
 
 import logging
 
@@ -63,27 +66,36 @@ def duplicate_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.duplicate_loads(read_raw_prices(spark, data_dir))
 
 
-def audit_refetched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_refetched_rows(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
     """The landed documents against the loaded rows of the same days, row by row."""
-    audited = materialize(audits.audit_rows(*_loaded_and_refetched(spark, data_dir)))
+    audited = materialize(audits.audit_rows(*_loaded_and_refetched(spark, data_dir, landing_dir)))
     for status, n_rows, share in audits.status_shares(audited).collect():
         logger.info("Refetch audit: %d rows (%.1f%%) are %s", n_rows, 100 * share, status)
     return audited
 
 
-def audit_refetched_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_refetched_summary(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
     """The count and share of rows that a refetch confirms, drops and adds."""
-    return audits.status_shares(audits.audit_rows(*_loaded_and_refetched(spark, data_dir)))
+    audited = audits.audit_rows(*_loaded_and_refetched(spark, data_dir, landing_dir))
+    return audits.status_shares(audited)
 
 
-def audit_refetched_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_refetched_columns(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
     """The landed documents against the loaded rows of the same days, measure by measure."""
-    return audits.audit_columns(*_loaded_and_refetched(spark, data_dir))
+    return audits.audit_columns(*_loaded_and_refetched(spark, data_dir, landing_dir))
 
 
-def pending_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_fact_changes(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
     """The months of the price fact that the landed documents call for refreshing, and why."""
-    return freshness.pending_fact_changes(*_loaded_and_refetched(spark, data_dir))
+    return freshness.pending_fact_changes(*_loaded_and_refetched(spark, data_dir, landing_dir))
 
 
 def outdated_station_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,17 +105,21 @@ def outdated_station_attributes(spark: SparkSession, data_dir: str) -> DataFrame
     return freshness.outdated_attributes(dimension, current)
 
 
-def snapshot_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_header_drift(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
     """The headers that the source has added or dropped, by day."""
-    return landing.header_drift(read_snapshots(spark, data_dir))
+    return landing.header_drift(read_snapshots(spark, landing_dir or data_dir))
 
 
-def lookup_reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_reload_impact(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
     """The stations whose place names would change if the latest lists were loaded."""
     return geography.lookup_reload_impact(
         read_raw_prices(spark, data_dir),
         read_lookups(spark, data_dir),
-        read_lookup_payloads(spark, data_dir),
+        read_lookup_payloads(spark, landing_dir or data_dir),
     )
 
 
@@ -118,5 +134,8 @@ def coordinate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.coordinate_anomalies(read_raw_prices(spark, data_dir))
 
 
-def _loaded_and_refetched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_raw_prices(spark, data_dir), decode_prices(read_snapshots(spark, data_dir))
+def _loaded_and_refetched(
+    spark: SparkSession, data_dir: str, landing_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    documents = read_snapshots(spark, landing_dir or data_dir)
+    return read_raw_prices(spark, data_dir), decode_prices(documents)

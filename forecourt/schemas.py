@@ -1,5 +1,6 @@
 """Declared layouts of the landed documents and the raw tables. Nothing is ever inferred."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -93,6 +94,9 @@ RAW_PRICES_SCHEMA = StructType(
 )
 RAW_COLUMNS = tuple(RAW_PRICES_SCHEMA.names)
 
+# A measure that is adopted later carries its JSON header under this key of its column's metadata.
+_HEADER = "header"
+
 SNAPSHOTS_SCHEMA = StructType(
     [
         StructField("document_id", LongType(), nullable=False),
@@ -152,3 +156,17 @@ def lookup_list(list_name: str) -> LookupList:
     if list_name not in LOOKUP_LISTS:
         raise ValueError(f"Unknown list {list_name!r}; expected one of {', '.join(LOOKUP_LISTS)}")
     return LOOKUP_LISTS[list_name]
+
+
+def declared_measure(name: str, header: str) -> StructField:
+    """The raw column for a header that the source has begun to send."""
+    if not re.fullmatch("[a-z][a-z0-9_]*", name) or name in ("month", "write"):
+        raise ValueError(f"{name!r} cannot name a measure")
+    if header in PRICE_HEADERS.values():
+        raise ValueError(f"The header {header!r} has a column already")
+    return StructField(name, StringType(), metadata={_HEADER: header})
+
+
+def added_measures(raw: StructType) -> dict[str, str]:
+    """The header of each :func:`declared_measure` among the columns of a raw table."""
+    return {column.name: column.metadata[_HEADER] for column in raw if _HEADER in column.metadata}

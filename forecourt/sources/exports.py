@@ -13,22 +13,33 @@ def export_rows(rows: DataFrame, folder: str, name: str, *, single_file: bool =
     """Write the rows to ``<folder>/<name>.parquet`` and return that path.
 
     The files take their place only once they are complete, so a failed export leaves the earlier
-    one readable. A replaced export is kept beside the new one as ``_<name>.replaced-<id>``.
+    one readable. A replaced export is kept beside the new one as ``_<name>.replaced-<id>``. If a
+    process was killed between those two renames, the next export first completes them.
 
     ``single_file`` is for readers that cannot take a folder of parts. The query still runs in
     parallel, but one task does all the writing, so ask for it only for small results.
     """
     root, export_id = Folder(rows.sparkSession, folder), uuid4().hex
     target, draft = f"{name}.parquet", f"_{name}.draft-{export_id}"
+    _finish_interrupted_swap(root, name)
     if single_file:
         rows = rows.repartition(1)
     rows.write.parquet(f"{root.path}/{draft}", compression="zstd")
-    if root.has(target):
-        root.rename(target, f"_{name}.replaced-{export_id}")
-    root.rename(draft, target)
+    root.swap_in(draft, target, f"_{name}.replaced-{export_id}")
     return f"{root.path}/{target}"
 
 
+def select_from(
+    spark: SparkSession, table: str, fields: Sequence[str] = (), row_restriction: str | None = None
+) -> DataFrame:
+    """Some fields and rows of a table or view.
+
+    No ``fields`` means all of them. ``row_restriction`` is a SQL condition, which may also use
+    columns that are not selected. Both are pushed down to the scan.
+    """
+    return spark.table(table).where(row_restriction or "true").select(*fields or "*")
+
+
 def export_table(
     spark: SparkSession,
     table: str,
@@ -38,16 +49,8 @@ def export_table(
     *,
     single_file: bool = False,
 ) -> str:
-    """Export a table or view under its own name, and return the path.
-
-    No ``fields`` means all of them. ``row_restriction`` is a SQL condition, which may also use
-    columns that are not exported. Both are pushed down to the scan.
-    """
-    rows = spark.table(table)
-    if row_restriction:
-        rows = rows.where(row_restriction)
-    if fields:
-        rows = rows.select(*fields)
+    """Export what :func:`select_from` gives under the table's name, and return the path."""
+    rows = select_from(spark, table, fields, row_restriction)
     return export_rows(rows, folder, table, single_file=single_file)
 
 
@@ -64,3 +67,10 @@ def unused_exports(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the exports that were replaced or never finished."""
     root = Folder(spark, folder)
     return [f"{root.path}/{name}" for name in root.glob("_*.{draft,replaced}-*")]
+
+
+def _finish_interrupted_swap(root: Folder, name: str) -> None:
+    """An export is only moved aside for a complete draft, which therefore may take its place."""
+    for replaced in [] if root.has(f"{name}.parquet") else root.glob(f"_{name}.replaced-*"):
+        if root.has(draft := f"_{name}.draft-{replaced.rpartition('-')[2]}"):
+            root.rename(draft, f"{name}.parquet")

@@ -62,15 +62,30 @@ class Folder:
         """Give a file or folder a name that is not taken."""
         if self.has(new_name):
             raise FileExistsError(f"{self.path}/{new_name} exists already")
+        self.make(new_name.rpartition("/")[0])
         if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
+    def swap_in(self, draft: str, name: str, aside: str) -> None:
+        """Give the draft the name. What had it is kept as ``aside``, or put back if that fails."""
+        if self.has(name):
+            self.rename(name, aside)
+        try:
+            self.rename(draft, name)
+        finally:
+            if not self.has(name) and self.has(aside):
+                self.rename(aside, name)
+
+    def make(self, name: str) -> None:
+        """Make a folder and its parents, unless they exist."""
+        if not self._fs.mkdirs(self._resolve(name)):
+            raise OSError(f"Could not make {name} in {self.path}")
+
     def make_temporary(self, name: str) -> "TemporaryFolder":
         """Make a new folder that lasts until the application ends, at the longest."""
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name} exists already")
-        if not self._fs.mkdirs(self._resolve(name)):
-            raise OSError(f"Could not make {name} in {self.path}")
+        self.make(name)
         self._fs.deleteOnExit(self._resolve(name))
         return TemporaryFolder(self._spark, f"{self.path}/{name}")
 

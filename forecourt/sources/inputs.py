@@ -1,21 +1,20 @@
 """The input tables of a data folder, read against their declared schemas.
 
 A data folder holds each table either as plain Parquet, a file or folder named
-``<table>.parquet``, or as a table that the loading jobs have published. Every report therefore
-runs on a warehouse just as it does on a hand-over of plain files.
+``<table>.parquet``, or as a table that the loading jobs have published. Reports on the raw tables
+therefore run on a warehouse just as they do on a hand-over of plain files. The source's answers lie
+in a landing folder, either as a Parquet table or as ``.json`` files.
 """
 
 from collections.abc import Iterable
 from datetime import date
-from functools import cached_property
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import in_month_window, is_among, month_of
-from forecourt.operators.sets import distinct_dates
-from forecourt.periods import DayRange, months_of
+from forecourt.periods import DayRange
 from forecourt.schemas import (
     LOOKUP_LISTS,
     LOOKUP_PAYLOADS_SCHEMA,
@@ -24,6 +23,7 @@ from forecourt.schemas import (
     lookup_list,
 )
 from forecourt.sources.files import Folder
+from forecourt.sources.landed import read_lookup_files, read_snapshot_files
 from forecourt.sources.tables import MonthlyTable, Table, scan_window
 
 RAW_PRICES = "raw_gas_prices"
@@ -61,16 +61,17 @@ class PlainTable:
 
     def months(self) -> list[date]:
         """The months that have rows, oldest first."""
-        return self._months
+        return list(self.month_versions())
 
-    @cached_property
-    def _months(self) -> list[date]:
-        return sorted(months_of(distinct_dates(self.read(), "date")))
+    def month_versions(self) -> dict[date, str]:
+        """For each month its number of rows, which changes whenever rows are appended."""
+        counts = self.read().groupBy(month_of()).count().collect()
+        return {month: str(n_rows) for month, n_rows in sorted(counts)}
 
     def _refuse(self, *_: object) -> NoReturn:
         raise PermissionError(f"{self.path} is only read in place; import it in order to change it")
 
-    append = overwrite = replace_months = progress = _refuse
+    add_column = append = overwrite = replace_months = progress = _refuse
 
 
 def raw_price_table(spark: SparkSession, data_dir: str) -> PlainTable | MonthlyTable:
@@ -103,11 +104,19 @@ def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_lookup(spark, data_dir, name) for name in LOOKUP_LISTS}
 
 
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed price documents."""
-    return PlainTable(spark, data_dir, SNAPSHOTS, SNAPSHOTS_SCHEMA).read()
+def read_snapshots(spark: SparkSession, landing: str) -> DataFrame:
+    """The landed price documents: the folder's table of them, or else its ``.json`` files."""
+    table = PlainTable(spark, landing, SNAPSHOTS, SNAPSHOTS_SCHEMA)
+    return table.read() if table.exists() else _found(read_snapshot_files(spark, landing), table)
 
 
-def read_lookup_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed answers for the geography lists."""
-    return PlainTable(spark, data_dir, LOOKUP_PAYLOADS, LOOKUP_PAYLOADS_SCHEMA).read()
+def read_lookup_payloads(spark: SparkSession, landing: str) -> DataFrame:
+    """The landed answers for the geography lists, from a table or files in the same way."""
+    table = PlainTable(spark, landing, LOOKUP_PAYLOADS, LOOKUP_PAYLOADS_SCHEMA)
+    return table.read() if table.exists() else _found(read_lookup_files(spark, landing), table)
+
+
+def _found(files: DataFrame, table: PlainTable) -> DataFrame:
+    if files.isEmpty():
+        raise FileNotFoundError(f"There is neither {table.path} nor a .json file beside it")
+    return files

@@ -5,16 +5,23 @@ to staging, so that a bad value can never keep a day from being loaded.
 """
 
 from collections.abc import Mapping
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from forecourt.functions.dates import utc_date
 from forecourt.functions.documents import whole_json
 from forecourt.functions.text import blank_to_null
 from forecourt.schemas import ENTRIES_FIELD, LOOKUP_LISTS, PRICE_HEADERS, RAW_COLUMNS, lookup_list
 
-_ENTRY_TYPE = StructType([StructField(header, StringType()) for header in PRICE_HEADERS.values()])
+Headers = Mapping[str, str]
+
+#: How Spark reads each ``.json`` file below a folder as one text.
+JSON_FILES = {"wholetext": "true", "pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
+_FILE_PATH, _FILE_TIME = "_metadata.file_path", "_metadata.file_modification_time"
+_NONE_ADDED: Headers = MappingProxyType({})
 
 
 def entry_texts() -> Column:
@@ -27,39 +34,41 @@ def is_broken() -> Column:
     return whole_json("body", StructType().add(ENTRIES_FIELD, StringType())).isNull()
 
 
-def parse_entry(text: Column) -> Column:
-    """An entry's JSON text as a struct of the known headers. Other headers are dropped."""
-    return F.from_json(text, _ENTRY_TYPE)
+def parse_entry(text: Column, added: Headers = _NONE_ADDED) -> Column:
+    """An entry's JSON text as a struct of the usual and the ``added`` headers. Others are dropped."""
+    return F.from_json(text, _object_type({**PRICE_HEADERS, **added}))
 
 
-def raw_columns() -> list[Column | str]:
-    """The 33 columns of the raw table, from a parsed ``entry`` and its document's ``date``."""
-    texts = _fields("entry", PRICE_HEADERS)
-    return [texts.get(name, name) for name in RAW_COLUMNS]
+def raw_columns(added: Headers = _NONE_ADDED) -> list[Column | str]:
+    """The columns of the raw table, from a parsed ``entry`` and its document's ``date``."""
+    texts = _fields("entry", {**PRICE_HEADERS, **added})
+    return [texts.get(name, name) for name in (*RAW_COLUMNS, *added)]
 
 
-def decode_entries(documents: DataFrame, *carried: str) -> DataFrame:
+def decode_entries(documents: DataFrame, *carried: str, added: Headers = _NONE_ADDED) -> DataFrame:
     """Raw rows after the ``carried`` columns of their document and their ``entry_no``, from 1."""
     # One entry that is no object spoils a parse of the whole array, so such a document is read
     # again entry by entry.
-    parsed = F.coalesce(_entries_as(_ENTRY_TYPE), F.transform(entry_texts(), parse_entry))
+    parsed = F.coalesce(
+        _entries_as(_object_type({**PRICE_HEADERS, **added})),
+        F.transform(entry_texts(), lambda text: parse_entry(text, added)),
+    )
     entries = documents.select("date", *carried, F.posexplode(parsed).alias("index", "entry"))
     entry_no = (F.col("index").cast("bigint") + 1).alias("entry_no")
-    return entries.select(*carried, entry_no, *raw_columns())
+    return entries.select(*carried, entry_no, *raw_columns(added))
 
 
-def decode_prices(documents: DataFrame) -> DataFrame:
+def decode_prices(documents: DataFrame, added: Headers = _NONE_ADDED) -> DataFrame:
     """One raw row per entry, dated like its document. Empty and broken bodies give none."""
-    return decode_entries(documents).drop("entry_no")
+    return decode_entries(documents, added=added).drop("entry_no")
 
 
 def decode_latest_list(payloads: DataFrame, list_name: str) -> DataFrame:
     """The raw rows of a list's latest usable payload: a non-empty JSON array of objects."""
     headers = lookup_list(list_name).headers
-    place_type = StructType([StructField(header, StringType()) for header in headers.values()])
     latest = (
         payloads.where(F.col("list_name") == list_name)
-        .withColumn("places", whole_json("body", ArrayType(place_type)))
+        .withColumn("places", whole_json("body", ArrayType(_object_type(headers))))
         .where((F.size("places") > 0) & F.forall("places", F.isnotnull))
         .orderBy(F.desc("fetched_at"), F.desc("payload_id"))
         .limit(1)
@@ -68,34 +77,58 @@ def decode_latest_list(payloads: DataFrame, list_name: str) -> DataFrame:
     return places.select(*_fields("place", headers).values())
 
 
-def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of ``.json`` price answers as documents.
+def files_as_documents(files: DataFrame, *, strict: bool = True) -> DataFrame:
+    """Price answers that were read with :data:`JSON_FILES`, as documents.
 
-    Each file's name must hold the day that was asked for, as ``2025-03-24`` or ``24-03-2025``.
+    A file's name holds the day that was asked for, as ``2025-03-24`` or ``24-03-2025``. It may go
+    on with the time of the fetch and an id, as in ``2025-03-24_20250325T180000Z_id17.json``; they
+    default to the file's own time and a hash of its path. A name without a day fails the job or,
+    unless ``strict``, gives a broken document of the day on which it landed.
     """
-    name = F.col("file_name")
+
+    def named(pattern: str) -> Column:
+        return F.regexp_extract("_metadata.file_name", pattern, 1)
+
     day = F.coalesce(
-        F.try_to_date(F.regexp_substr(name, F.lit(r"\d{4}-\d\d-\d\d")), "yyyy-MM-dd"),
-        F.try_to_date(F.regexp_substr(name, F.lit(r"\d\d-\d\d-\d{4}")), "dd-MM-yyyy"),
-        F.raise_error(F.concat(F.lit("No day in the file name "), name)),
+        F.try_to_date(named(r"(\d{4}-\d\d-\d\d)"), "yyyy-MM-dd"),
+        F.try_to_date(named(r"(\d\d-\d\d-\d{4})"), "dd-MM-yyyy"),
     )
-    return _read_files(spark, folder).select(
-        F.col("file_id").alias("document_id"), day.alias("date"), "fetched_at", "body"
+    stamp = named(r"_(\d{8}T\d{6}(?:\.\d+)?Z)")
+    in_full = F.regexp_replace(stamp, r"^(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+    fetched_at = F.coalesce(in_full.try_cast("timestamp"), _FILE_TIME)
+    refusal = F.raise_error(F.concat(F.lit("No day in the file name "), "_metadata.file_name"))
+    given_id = named(r"_id(-?\d+)\.json$").try_cast("bigint")
+    return files.select(
+        F.coalesce(given_id, F.xxhash64(_FILE_PATH)).alias("document_id"),
+        F.coalesce(day, refusal if strict else utc_date(fetched_at)).alias("date"),
+        fetched_at.alias("fetched_at"),
+        F.when(day.isNotNull(), F.col("value")).alias("body"),
     )
 
 
+def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of ``.json`` price answers as documents; see :func:`files_as_documents`."""
+    return files_as_documents(_read_files(spark, folder))
+
+
 def read_lookup_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of ``.json`` list answers as payloads. Each file's name must hold its list's."""
-    list_name = F.regexp_extract("file_name", "|".join(LOOKUP_LISTS), 0)
     return _read_files(spark, folder).select(
-        F.col("file_id").alias("payload_id"), list_name.alias("list_name"), "fetched_at", "body"
+        F.xxhash64(_FILE_PATH).alias("payload_id"),
+        F.regexp_extract("_metadata.file_name", "|".join(LOOKUP_LISTS), 0).alias("list_name"),
+        F.col(_FILE_TIME).alias("fetched_at"),
+        F.col("value").alias("body"),
     )
 
 
-def _fields(struct: str, headers: Mapping[str, str]) -> dict[str, Column]:
+def _object_type(headers: Headers) -> StructType:
+    return StructType([StructField(header, StringType()) for header in headers.values()])
+
+
+def _fields(struct: str, headers: Headers) -> dict[str, Column]:
     """Each header's field of the struct under its column's name, with blanks as null."""
-    texts = {name: blank_to_null.sql(f"{struct}.`{header}`") for name, header in headers.items()}
-    return {name: F.expr(f"{text} AS {name}") for name, text in texts.items()}
+    fields = {name: f"{struct}.`{header.replace('`', '``')}`" for name, header in headers.items()}
+    return {name: F.expr(f"{blank_to_null.sql(field)} AS {name}") for name, field in fields.items()}
 
 
 def _entries_as(entry_type: DataType) -> Column:
@@ -103,12 +136,4 @@ def _entries_as(entry_type: DataType) -> Column:
 
 
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.text(
-        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
-    )
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        "_metadata.file_name",
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
+    return spark.read.load(folder, "text", **JSON_FILES)

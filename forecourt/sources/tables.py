@@ -10,15 +10,17 @@ running readers; ``unused_folders`` lists them for a retention job.
 """
 
 import json
-from collections.abc import Container, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Container, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from hashlib import sha256
+from itertools import groupby
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from forecourt.functions.dates import is_among, month_of, utc_date, within
 from forecourt.operators.dedupe import merge_by_key
@@ -69,6 +71,21 @@ class _PublishedTable:
         """The note that the last finished write left under this topic."""
         return self._manifest().progress.get(topic, default)
 
+    def note(self, progress: Progress) -> None:
+        """Change some progress notes, and no row."""
+        base = self._manifest()
+        self._publish(base, self._schema(base), base.folders, progress)
+
+    def add_column(self, column: StructField) -> None:
+        """Add a last column, unless the table has it. Stored files stay, and read it as null."""
+        base = self._manifest()
+        schema = self._schema(base)
+        if column in schema.fields:
+            return
+        if column.name.lower() in map(str.lower, schema.names):
+            raise ValueError(f"{self.path} has another column named {column.name}")
+        self._publish(replace(base, schema=None), schema.add(column), base.folders, None)
+
     def overwrite(self, rows: DataFrame, progress: Progress = None) -> None:
         """Replace all rows and all progress notes."""
         blank = _Manifest(self._manifest().version)
@@ -88,10 +105,13 @@ class _PublishedTable:
         self._write_files(rows, write_id)
         return self._root.glob(self._folder_pattern.format(write=write_id))
 
-    def _read(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+    def _schema(self, manifest: _Manifest) -> StructType:
         if manifest.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        return StructType.fromJson(manifest.schema)
+
+    def _read(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema(manifest))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _manifest(self) -> _Manifest:
@@ -102,10 +122,10 @@ class _PublishedTable:
         self, base: _Manifest, schema: StructType, folders: list[str], progress: Progress
     ) -> _Manifest:
         """Put the folders in force by one rename, which fails if another writer came first."""
-        if base.schema and StructType.fromJson(base.schema).simpleString() != schema.simpleString():
+        if base.schema and self._schema(base).simpleString() != schema.simpleString():
             raise ValueError(f"The new rows do not have the columns of {self.path}")
         notes = {**base.progress, **(progress or {})}
-        manifest = _Manifest(base.version + 1, schema.jsonValue(), folders, notes)
+        manifest = _Manifest(base.version + 1, base.schema or schema.jsonValue(), folders, notes)
         draft = f"_manifests/{uuid4().hex}.draft"
         self._root.write_text(draft, json.dumps(asdict(manifest)))
         self._root.rename(draft, f"_manifests/{manifest.version:010d}.json")
@@ -117,6 +137,10 @@ class Table(_PublishedTable):
 
     _folder_pattern = "write={write}"
 
+    def version(self) -> str:
+        """A text that changes whenever rows are written."""
+        return _version(self._manifest().folders)
+
     def read(self) -> DataFrame:
         """All rows."""
         manifest = self._manifest()
@@ -159,6 +183,11 @@ class MonthlyTable(_PublishedTable):
         """The months that have rows, oldest first."""
         return sorted({_folder_month(folder) for folder in self._manifest().folders})
 
+    def month_versions(self) -> dict[date, str]:
+        """For each of :meth:`months`, a text that changes whenever rows of it are written."""
+        by_month = groupby(sorted(self._manifest().folders), _folder_month)
+        return {month: _version(folders) for month, folders in by_month}
+
     def scan(self, window: DayRange | None = None, *, full: bool = False) -> DataFrame:
         """The months whose first day lies in the window. Other months are not even listed."""
         return self.read_months(scan_window(window, full))
@@ -265,3 +294,7 @@ class MonthlyTable(_PublishedTable):
 
 def _folder_month(folder: str) -> date:
     return date.fromisoformat(folder.split("/")[0].removeprefix("month="))
+
+
+def _version(folders: Iterable[str]) -> str:
+    return sha256(" ".join(folders).encode()).hexdigest()[:16]

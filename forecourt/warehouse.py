@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.schemas import LOOKUP_LISTS
+from forecourt.schemas import LOOKUP_LISTS, added_measures
 from forecourt.sources.exports import unused_exports
 from forecourt.sources.inputs import lookup_table, raw_price_table
 from forecourt.sources.tables import MonthlyTable, Table
@@ -20,10 +20,13 @@ class Warehouse:
         self.root = root
         self.raw_folder = raw_folder or root
         self.export_folder = f"{root}/exports"
+        self.published_folder = f"{root}/published"
 
         self.raw_prices = raw_price_table(spark, self.raw_folder)
         self.lookups = {name: lookup_table(spark, self.raw_folder, name) for name in LOOKUP_LISTS}
         self.quarantine = MonthlyTable(spark, f"{root}/quarantine")
+        self.set_aside = MonthlyTable(spark, f"{root}/set_aside")
+        self.load_report = MonthlyTable(spark, f"{root}/load_report")
 
         series = ["station_id", "date"]
         self.prices = MonthlyTable(spark, f"{root}/prices", sort_by=series)
@@ -49,9 +52,16 @@ class Warehouse:
         """The three raw geography lists by name."""
         return {name: table.read() for name, table in self.lookups.items()}
 
+    def added_measures(self) -> dict[str, str]:
+        """The measures that the raw table has adopted, each with its JSON header."""
+        raw = self.raw_prices
+        return added_measures(raw.read_months([]).schema) if raw.exists() else {}
+
     def unused_folders(self) -> list[str]:
         """What finished or failed writes have left behind, in the tables and among the exports."""
         parts = (*vars(self).values(), *self.lookups.values())
         tables = [part for part in parts if isinstance(part, Table | MonthlyTable)]
         folders = [folder for table in tables for folder in table.unused_folders()]
-        return folders + unused_exports(self.spark, self.export_folder)
+        for folder in self.export_folder, self.published_folder:
+            folders += unused_exports(self.spark, folder)
+        return folders

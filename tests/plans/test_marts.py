@@ -124,3 +124,11 @@ def test_one_late_row_leaves_the_runs_of_other_stations_where_they_are(spark, wa
     (rewritten,) = warehouse.price_runs.unused_folders()
     assert "month=2025-03-01" in rewritten
     assert listed(warehouse.price_runs.scan(full=True), "n_days") == [1, 1, 1, 1, 1, 2]
+
+
+def test_a_month_that_has_grown_since_its_replay_is_replayed_again(warehouse, add_raw):
+    add_raw(raw_row("1", "2025-02-05"), raw_row("1", "2025-03-05"))
+    marts.replay_stations(warehouse)
+    add_raw(raw_row("2", "2025-03-20"))
+    assert marts.replay_stations(warehouse) == [date(2025, 3, 1)]
+    assert listed(warehouse.stations.read(), "station_id") == [1, 2]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.schemas import MEASURE_TYPE
 from forecourt.sources.exports import export_query, export_rows, export_table, unused_exports
+from forecourt.sources.files import Folder
 from tests.building import failing, listed
 
 
@@ -41,6 +42,26 @@ def test_a_failed_export_raises_and_leaves_the_earlier_one(spark, tmp_path, numb
     assert spark.read.parquet(path).count() == 6
 
 
+@pytest.mark.parametrize("killed", [False, True])
+def test_a_stop_between_the_two_renames_loses_no_export(
+    spark, tmp_path, numbers, monkeypatch, killed
+):
+    path, rename = export_rows(numbers, str(tmp_path), "numbers"), Folder.rename
+
+    def rename_or_stop(folder, name, new_name):
+        if "draft" in name or (killed and "replaced" in name):
+            raise InterruptedError("made-up stop")
+        rename(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", rename_or_stop)
+        export_rows(numbers.limit(2), str(tmp_path), "numbers")
+    assert Path(path).exists() != killed
+    with pytest.raises(SparkRuntimeException, match="made-up fault"):
+        export_rows(failing(numbers), str(tmp_path), "numbers")
+    assert spark.read.parquet(path).count() == (2 if killed else 6)
+
+
 def test_a_query_is_exported_under_the_name_of_its_file(spark, tmp_path):
     sql_file = tmp_path / "total.sql"
     sql_file.write_text("SELECT sum(id) AS total FROM numbers;\n")

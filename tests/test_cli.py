@@ -4,6 +4,7 @@ import pytest
 
 from forecourt.cli import main
 from forecourt.schemas import LOOKUP_LISTS
+from forecourt.sources.tables import UnboundedScanError
 from forecourt.warehouse import Warehouse
 from tests.building import PLACES, body_of, daily_rows, listed
 
@@ -41,9 +42,41 @@ def test_from_landed_json_files_to_exports(spark, tmp_path, run):
     assert Warehouse(spark, str(tmp_path / "store")).price_runs.scan(full=True).count() == 2
     run("check", *january)
     run("check", exit_code=1)
-    path = run("export-table", "prices_deduped", "--fields", "date", "--where", "diesel_a > 0")
+    run("check", "--end", "2025-01-31")
+    selection = "export-table", "prices_deduped", "--fields", "date", "--where", "diesel_a > 0"
+    with pytest.raises(UnboundedScanError):
+        run(*selection)
+    path = run(*selection, "--all-history")
     assert listed(spark.read.parquet(path)) == [("2025-01-30",)]
     assert spark.read.parquet(run("report", "missing_days_report")).count() == 3
+    assert spark.read.parquet(run("report", "price_as_of", "--landing", prices)).count() == 3
+    assert [spark.read.parquet(path).count() for path in run("publish").split()] == [3, 1]
+    assert run("repair", *new_day[:-1], "2025-02-02") == "2025-02-02 not_fetched"
+
+
+def test_streams_and_reports_read_landed_json_files(spark, tmp_path, run):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    body = body_of(*daily_rows("1", "2025-01-30", "1,5")).replace("Margen", "Lado")
+    (landing / "2025-01-30_20250131T180000Z_id7.json").write_text(body.replace(", ", ",\n"))
+    for job in ("ingest", "load"):
+        run("stream", job, landing, "--json-files")
+    drift = spark.read.parquet(run("report", "snapshot_header_drift", "--landing", landing))
+    assert listed(drift, "header", "drift") == [("Lado", "unknown"), ("Margen", "missing")]
+    with pytest.raises(FileNotFoundError):
+        run("report", "snapshot_header_drift")
+
+    (landing / "undated.json").write_text(body)
+    run("stream", "load", landing, "--json-files")
+    warehouse = Warehouse(spark, str(tmp_path / "store"))
+    assert listed(warehouse.live_entries.scan(full=True), "document_id", "diesel_a") == [(7, "1,5")]
+    assert listed(warehouse.raw_prices.scan(full=True), "date") == ["2025-01-30"]
+    assert listed(warehouse.load_report.scan(full=True), "status") == ["broken", "loaded"]
+
+
+def test_a_rehearsal_is_not_offered_as_a_report(run):
+    with pytest.raises(SystemExit):
+        run("report", "load_price_snapshots")
 
 
 def test_upkeep_of_imported_tables(spark, tmp_path, dirty_folder, run):

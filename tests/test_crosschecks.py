@@ -13,18 +13,26 @@ from tests.building import write_data_folder
 from tests.comparing import assert_same_rows, run_sql
 
 STATEMENTS = crosscheck_sql()
-LOADS = {"load_price_snapshots", "backfill_price_history", "daily_load_and_transform"}
-# Staging and the marts refuse malformed ids. These packages' reports and streams skip them.
-LENIENT = [
-    name
-    for name in STATEMENTS
-    if QUERIES[name].__module__.split(".")[1] in ("analytics", "spatial", "streaming")
-]
+LOADS = {
+    "adopt_new_measure",
+    "backfill_price_history",
+    "daily_load_and_transform",
+    "load_price_snapshots",
+}
+# Staging, the marts and what is built from them refuse malformed ids. All other queries go on.
+STRICT = (
+    *("stage_", "staging_", "price_fact_", "station_dimension_", "distinct_price", "island_"),
+    *("export_prices", "export_stations", "export_windowed", "publish_", "repair_", "adopt_"),
+    *("build_all", "daily_load", "outdated_station"),
+)
+LENIENT = [name for name in STATEMENTS if not name.startswith(STRICT)]
 FIXED_SIZES = {
     "approx_distinct_counts": 1,
     "audit_refetched_summary": 3,
     "build_all_models": 9,
     "check_measure_expressions": 32,
+    "publish_readable_marts": 1,
+    "repair_missing_days": 156,
     "staging_check_suite": 40,
 }
 
