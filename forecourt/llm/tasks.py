@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from io import BytesIO
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -20,20 +21,17 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+_SHIPPING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this package without having it installed. Repeated calls do nothing."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = BytesIO()
-    with ZipFile(content, "w") as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, scratch_folder(spark))
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.uri(_ARCHIVE))
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            folder = Folder(spark, scratch_folder(spark))
+            folder.write_bytes(_ARCHIVE, _zipped_package())
+            context.addPyFile(folder.uri(_ARCHIVE))
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -74,3 +72,11 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(found) > limit:
         raise ValueError(f"There are more than {limit:,} {what}")
     return found
+
+
+def _zipped_package() -> bytes:
+    content = BytesIO()
+    with ZipFile(content, "w") as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    return content.getvalue()

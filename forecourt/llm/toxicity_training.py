@@ -1,9 +1,10 @@
 """Learning a toxicity lexicon and its score from a bounded sample of labelled documents.
 
-A word or stem is a candidate if it is far more common in toxic documents than chance allows. Each
-toxic document nominates its few most telling candidates, which keeps most ordinary
-words of much-copied toxic pages out, and the lexicon is what several documents nominate. The sample
-also shows which near misses are ordinary words, and how far a new misspelling can be trusted.
+Near copies in the sample count once, or every word of a much-copied toxic page would look toxic. A
+word or stem is a candidate if it is far more common in toxic documents than chance allows. Each
+toxic document nominates its few most telling candidates, and the lexicon is what several documents
+nominate. The sample also shows which near misses are ordinary words, and how far a new misspelling
+can be trusted.
 """
 
 from collections import Counter, defaultdict
@@ -20,9 +21,12 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import differs_from_previous, owners
 from forecourt.llm.documents import doc_id, whole_text
 from forecourt.llm.lexicon import STEM, LexiconAutomaton, Match, allowed_edits
+from forecourt.llm.sketches import band_buckets, shingle_sets, similarity_sketches
 from forecourt.llm.toxicity import ToxicityModel, split_for_matching, undisguised
 from forecourt.operators.dedupe import first_per_key
 
+# Texts that have half of their shingles in common nearly always share such a band.
+_SHINGLE_WORDS, _BANDS, _BAND_SIZE = 5, 24, 3
 # What a match with 0, 1 and 2 edits weighs before any evidence, and for how many documents.
 _PRIOR_WEIGHTS, _PRIOR_DOCUMENTS = (1.0, 0.8, 0.6), 1.0
 # A kind of match that is more often harmless than not is ignored.
@@ -71,6 +75,8 @@ def fit_toxicity(
     texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining = ToxicityTraining()
 ) -> ToxicityModel:
     """The model of a sample that is in memory."""
+    originals = _first_of_near_copies(texts, toxic)
+    texts, toxic = texts.take(originals), toxic[originals]
     usage = _Usage(texts, toxic)
     terms = {*training.known_terms, *_nominated_terms(usage, training)}
     model = _weighed(terms, usage)
@@ -96,6 +102,14 @@ def _sample(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> p
     return fitting.select("lot", "text", "toxic").toArrow().sort_by("lot")
 
 
+def _first_of_near_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """The rows that share no band of their sketch with an earlier row of the same label."""
+    sketches = similarity_sketches(*shingle_sets(texts, _SHINGLE_WORDS), _BANDS * _BAND_SIZE)
+    buckets = band_buckets(sketches, _BANDS) ^ toxic[:, None]
+    _, first_places = np.unique(buckets, return_index=True)
+    return np.flatnonzero(np.bincount(first_places // _BANDS) == _BANDS)
+
+
 class _Usage:
     """Which toxic document of the sample uses which word, and each word's uses by label."""
 

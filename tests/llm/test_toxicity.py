@@ -91,6 +91,15 @@ def test_a_lexicon_is_learned_from_odd_labels_and_filters_whole_rows(spark):
     assert bag(kept.select("doc_id", "text")) == bag([r for r in rows if r[0] % 5] + ODD_ROWS)
 
 
+def test_the_words_of_a_much_copied_toxic_page_stay_out_of_the_lexicon():
+    random = Random(2)
+    page = chatter(random, 4) + " harmless" * 3
+    toxic = [chatter(random, 4) for _ in range(40)] + [f"{page} {n}" for n in range(400)]
+    clean = [chatter(random, 0) for _ in range(160)]
+    model = fit_toxicity(pa.array(toxic + clean), np.arange(600) < len(toxic))
+    assert {match.term for match in model.weights} == {"grobnik", "zug" + STEM}
+
+
 def test_empty_tables(spark):
     model = train_toxicity_model(documents(spark, []), frame(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), model).isEmpty()
