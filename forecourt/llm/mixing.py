@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.apportionment import capped_shares, sainte_lague
-from forecourt.llm.documents import row_key, whole_text
+from forecourt.llm.documents import KEY_TYPE, row_key, whole_text
 from forecourt.llm.tasks import collect_at_most
 from forecourt.llm.words import SPACED
 from forecourt.operators.dedupe import first_per_key
@@ -121,8 +121,12 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Documents without words are in no block. Of rows that agree in id, source and text, one stands
     for all.
     """
-    passes = plan.select(F.struct("key", "source").alias("of"), F.explode("spans").alias("spans"))
-    rows = docs.select(F.struct(row_key(), _source()).alias("of"), F.struct("*").alias("row"))
+
+    def of(key: Column) -> Column:
+        return F.struct(key, _source()).cast(f"struct<key: {KEY_TYPE}, source: string>").alias("of")
+
+    passes = plan.select(of(F.col("key")), F.explode("spans").alias("spans"))
+    rows = docs.select(of(row_key()), F.struct("*").alias("row"))
     distinct = first_per_key(rows, ["of"], [F.to_json(F.col("row").dropFields("text"))])
     taken = distinct.join(passes.where(F.size("spans") > 0), "of")
     cut = taken.select("row", _passages(F.col("row.text"), F.col("spans")).alias("text"))
@@ -245,8 +249,8 @@ def _select_blocks(placed: DataFrame, block_words: int, passes: int) -> DataFram
         )
 
     spans = F.array(*map(spans_of_pass, range(passes))).alias("spans")
-    plan = placed.select("key", "key.doc_id", "source", size, "source_size", "target", "shard", spans)
-    return plan.withColumn("taken", _count_words(F.flatten("spans")))
+    about = "key", "key.doc_id", "source", "size", "source_size", "target", "shard"
+    return placed.select(*about, spans).withColumn("taken", _count_words(F.flatten("spans")))
 
 
 def _count_words(spans: Column) -> Column:
