@@ -8,7 +8,7 @@ from heapq import heapify, heappop, heappush
 def capped_shares(total: float, weights: Sequence[float], caps: Sequence[int]) -> list[Fraction]:
     """Shares by weight that stop at their caps, with the excess shared again until none is above.
 
-    Nothing goes to a weight of 0. If the others' caps do not add up to the total, each gets its cap.
+    Nothing goes to a weight of 0. If the others' caps fall short of the total, each gets its cap.
     """
     weights = [Fraction(weight) for weight in weights]
     shares = [Fraction(0)] * len(weights)

@@ -42,7 +42,9 @@ class ByteCnn:
             pooled[some] = self._responses(padded[some]).max(axis=0)
         return self._classify(pooled)[1]
 
-    def fit(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float) -> None:
+    def fit(
+        self, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float
+    ) -> None:
         """Take Adam steps on batches of windows and classes, with a rate that falls to zero."""
         means = {name: np.zeros_like(values) for name, values in self.weights.items()}
         squares = {name: np.zeros_like(values) for name, values in self.weights.items()}

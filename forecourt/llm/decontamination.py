@@ -7,7 +7,7 @@ is read once for each block of the benchmark, and only matches are shuffled.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from forecourt.llm.suffix_array import SuffixArray
 from forecourt.llm.tasks import ship_library, sliced
 from forecourt.llm.words import ALPHANUMERIC
 from forecourt.operators.dedupe import first_per_key, least_first
+from forecourt.operators.sets import union_all
 from forecourt.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -82,7 +83,7 @@ def find_matches(
         matches = texts.mapInArrow(partial(_search_shards, shared), _MATCHES)
         found.append(materialize(matches.distinct()))
         shared.destroy()
-    return reduce(DataFrame.union, found)
+    return union_all(found)
 
 
 def longest_matches(matches: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ texts: its ``key``, ``count``, ``discount`` and ``log_backoff``. Nothing is prun
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 from math import log10
 from typing import NamedTuple, Self
@@ -29,6 +29,7 @@ from forecourt.llm import ngram_blocks as blocks
 from forecourt.llm.arrays import differs_from_previous, sums
 from forecourt.llm.ngram_blocks import BEGIN, BLOCKS, Block, Chunk
 from forecourt.llm.packing import pack
+from forecourt.operators.sets import union_all
 from forecourt.sources.scratch import Scratch, materialize
 
 #: One count, in the units of the discounts.
@@ -38,9 +39,11 @@ MAX_DISCOUNTED = 5
 #: What a reliable count still gives up, so that no context rules out a word.
 RESERVE = UNIT // 100
 
-_TABLE = "key bigint, count bigint, discount bigint, log_backoff double"
+_COLUMNS = {"key": "bigint", "count": "bigint", "discount": "bigint", "log_backoff": "double"}
+_TABLE = ", ".join(map(" ".join, _COLUMNS.items()))
 # Sorted keys are stored as their differences.
 _TABLE_OPTIONS = {"parquet.writer.version": "v2", "compression": "zstd"}
+_COUNTED = f"{BLOCKS}, spectrum array<bigint>"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -87,10 +90,11 @@ class KatzModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that :func:`train_katz` wrote."""
-        is_word = (F.col("order") == 1) & (F.col("key") != BEGIN)
-        totals = (F.sum(F.when(is_word, F.col(name))) for name in ("count", "discount"))
-        summary = _table(spark, path).agg(F.max("order"), F.count("*"), F.count_if(is_word), *totals)
-        order, n_rows, n_types, n_tokens, freed = summary.first()
+        table = _table(spark, path)
+        order, n_rows = table.agg(F.max("order"), F.count("*")).first()
+        words = table.where((F.col("order") == 1) & (F.col("key") != BEGIN))
+        totals = words.agg(F.count("*"), F.sum("count"), F.sum("discount"))
+        n_types, n_tokens, freed = totals.first()
         unknown = freed / (UNIT * n_tokens) if n_tokens else 1.0
         return cls(path, order or 1, n_rows, n_tokens or 0, n_types, unknown)
 
@@ -109,7 +113,7 @@ def train_katz(docs: DataFrame, path: str, order: int = 2) -> KatzModel:
         n_shards = blocks.count_shards(chunks)
         sent = chunks.mapInArrow(partial(_send_counts, order, n_shards), BLOCKS)
         by_shard = sent.groupBy("order", "shard")
-        counted = scratch.store(by_shard.applyInArrow(_add_counts, f"{BLOCKS}, spectrum array<long>"))
+        counted = scratch.store(by_shard.applyInArrow(_add_counts, _COUNTED))
         totals, replies = counted.where("chunk IS NULL"), counted.where("chunk IS NOT NULL")
         discounts = _fit_discounts(totals, order)
 
@@ -144,7 +148,7 @@ def score_documents(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataF
             known = rows.mapInArrow(partial(_send_table, n_shards), BLOCKS)
             by_shard = asked.unionByName(known).groupBy("order", "shard")
             replies.append(scratch.store(by_shard.applyInArrow(_look_up, BLOCKS)))
-        answered = chunks.groupBy("chunk").cogroup(reduce(DataFrame.union, replies).groupBy("chunk"))
+        answered = chunks.groupBy("chunk").cogroup(union_all(replies).groupBy("chunk"))
         return materialize(answered.applyInArrow(partial(_score_chunk, model), _SCORES))
 
 
@@ -157,7 +161,8 @@ def _send_counts(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in Chunk.each(batches):
         longer = (np.unique(keys, return_counts=True) for _, keys in chunk.occurrences(top_order))
-        for order, counted in enumerate([(chunk.vocabulary, np.bincount(chunk.tokens)), *longer], 1):
+        words = chunk.vocabulary, np.bincount(chunk.tokens)
+        for order, counted in enumerate([words, *longer], 1):
             dealt = blocks.deal(order, chunk.number, n_shards, *counted)
             yield from blocks.to_table(dealt).to_batches()
 
@@ -195,7 +200,9 @@ def _fit_discounts(totals: DataFrame, top_order: int) -> _Discounts:
     return _Discounts(by_order, spectra[1].get(0, 0))
 
 
-def _send_masses(discounts: _Discounts, n_shards: int, row: pa.Table, replies: pa.Table) -> pa.Table:
+def _send_masses(
+    discounts: _Discounts, n_shards: int, row: pa.Table, replies: pa.Table
+) -> pa.Table:
     """For each context, what the n-grams that this chunk owns contribute to its backoff weight.
 
     That is the mass that they free, the mass that their last words have after the shorter context,
@@ -236,7 +243,7 @@ def _rows(discounts: _Discounts, shard: pa.Table) -> pa.Table:
     log_backoff = np.zeros(len(keys))
     log_backoff[places] = np.log10(left_over / unseen)
     discount = discounts.of(shard["order"][0].as_py(), counts)
-    return pa.table({"key": keys, "count": counts, "discount": discount, "log_backoff": log_backoff})
+    return pa.table([keys, counts, discount, log_backoff], names=list(_COLUMNS))
 
 
 def _ask(

@@ -93,7 +93,7 @@ class _Mixer:
         return self._whole
 
     def symbol_at(self, points: np.ndarray) -> np.ndarray:
-        """The symbols whose intervals hold the points: cut out both guesses, then look up counts."""
+        """The symbols whose intervals hold the points: cut out the guesses, then use counts."""
         guesses, masses, points = self._guesses, self._masses, points.astype(np.int32)
         past = points - self._weight0 * self._below.take(self._first + guesses)
         second_is_less = _mask_if_less(guesses[1], guesses[0])
@@ -192,7 +192,8 @@ def _encode_lanes(runs: Sequence[np.ndarray]) -> list[bytes]:
 
 def _code(words: np.ndarray, low: int) -> bytes:
     """The words and the last interval's start as one number. A word's 33rd bit is a carry."""
-    value, carries = (int.from_bytes(w.astype(">u4").tobytes()) for w in (words, words >> _WORD_BITS))
+    halves = words, words >> _WORD_BITS
+    value, carries = (int.from_bytes(half.astype(">u4").tobytes()) for half in halves)
     number = ((value + (carries << _WORD_BITS)) << _RANGE_BITS) + low
     return number.to_bytes(4 * len(words) + 8).rstrip(b"\0")
 

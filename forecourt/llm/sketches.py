@@ -65,7 +65,8 @@ def similarity_sketches(elements: np.ndarray, bounds: np.ndarray, size: int) ->
         hashes = scramble(elements + rounds * GOLDEN)
         bins = np.where(rounds < size, (hashes & 0xFFFFFFFF) * size >> 32, rounds - size)
         values = rounds << (64 - _ROUND_BITS) | hashes >> _ROUND_BITS
-        np.minimum.at(sketches.ravel(), (owner * size + bins.view(np.int64)).ravel(), values.ravel())
+        places = owner * size + bins.view(np.int64)
+        np.minimum.at(sketches.ravel(), places.ravel(), values.ravel())
         goes_on = (sketches == _EMPTY).any(axis=1)[owner]
         elements, owner, done = elements[goes_on], owner[goes_on], done + len(rounds)
     return sketches

@@ -139,7 +139,9 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     return score(whole_text())
 
 
-def _is_near(hits: np.ndarray, begins: np.ndarray, ends: np.ndarray, cues: np.ndarray) -> np.ndarray:
+def _is_near(
+    hits: np.ndarray, begins: np.ndarray, ends: np.ndarray, cues: np.ndarray
+) -> np.ndarray:
     """Whether a cue stands in each hit's window, which stops at the ends of its text."""
     first = np.searchsorted(cues, np.maximum(hits - CONTEXT_WORDS, begins))
     return np.searchsorted(cues, np.minimum(hits + CONTEXT_WORDS + 1, ends)) > first

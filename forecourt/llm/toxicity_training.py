@@ -94,9 +94,10 @@ def _sample(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> p
         for side in (True, False)
     )
     texts = docs.select(doc_id(), whole_text().alias("text"), F.xxhash64(whole_text()).alias("lot"))
-    drawn = first_per_key(texts.join(F.broadcast(toxic.union(clean)), "doc_id"), ["doc_id"], ["lot"])
+    drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
     size = F.octet_length("text")
-    different = first_per_key(drawn, ["lot"], [F.desc("toxic")]).where(size <= training.sample_bytes)
+    one_per_id = first_per_key(drawn.where(size <= training.sample_bytes), ["doc_id"], ["lot"])
+    different = first_per_key(one_per_id, ["lot"], [F.desc("toxic")])
     so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy("lot"))
     fitting = different.withColumn("so_far", so_far).where(F.col("so_far") <= training.sample_bytes)
     return fitting.select("lot", "text", "toxic").toArrow().sort_by("lot")

@@ -12,7 +12,15 @@ from forecourt.llm.decontamination import (
     remove_contaminated,
 )
 from forecourt.llm.suffix_array import SuffixArray
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, alphanumeric_words, bag, benchmark, documents, prose
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_ROWS,
+    alphanumeric_words,
+    bag,
+    benchmark,
+    documents,
+    prose,
+)
 
 TOKENS = st.lists(st.sampled_from([0, 1, 2, 10**6]), max_size=60)
 
@@ -76,4 +84,5 @@ def test_the_longest_match_is_located_across_shards(spark):
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a")]), ([(1, "a")], [])])
 def test_empty_tables_match_nothing(spark, rows, items):
     docs = documents(spark, rows)
-    assert remove_contaminated(docs, find_matches(docs, benchmark(spark, items))).count() == len(rows)
+    matches = find_matches(docs, benchmark(spark, items))
+    assert remove_contaminated(docs, matches).count() == len(rows)

@@ -71,7 +71,8 @@ def zipf_texts(seed: int, n: int) -> list[str]:
 def test_discounts_free_the_mass_of_the_singletons():
     spectrum = {1: 10_000, 2: 2500, 3: 1100, 4: 620, 5: 400, 6: 280}
     discounts = good_turing_discounts(spectrum)
-    assert sum(spectrum[r] * discounts[r] for r in range(1, 6)) / UNIT == pytest.approx(10_000, 1e-4)
+    freed = sum(spectrum[r] * discounts[r] for r in range(1, 6)) / UNIT
+    assert freed == pytest.approx(10_000, 1e-4)
     assert good_turing_discounts({2: 50, 4: 9}).tolist() == [0] + [RESERVE] * 6
 
 
@@ -80,7 +81,8 @@ def test_scores_equal_the_textbook_recursion(spark, tmp_path, order):
     training = [*enumerate(zipf_texts(1, 200)), *ODD_ROWS]
     rows = [*training[::7], *enumerate(zipf_texts(2, 30), 1000), *ODD_ROWS]
     train_katz(documents(spark, training), f"{tmp_path}/model", order)
-    assert {path.name for path in tmp_path.glob("model/*")} == {f"order={n + 1}" for n in range(order)}
+    partitions = {path.name for path in tmp_path.glob("model/*")}
+    assert partitions == {f"order={n + 1}" for n in range(order)}
 
     model = KatzModel.load(spark, f"{tmp_path}/model")
     found = score_documents(documents(spark, rows, 2), model).collect()
@@ -95,7 +97,8 @@ def test_the_probabilities_after_any_context_add_up_to_one():
     plain = PlainKatz(zipf_texts(3, 100) + ["always the same"] * 9, 3)
     vocabulary = [*plain.after[()], "unknown"]
     for context in [*list(plain.after)[:40], ("always", "the"), ("never", "seen")]:
-        assert sum(plain.probability(context, word) for word in vocabulary) == pytest.approx(1, 1e-9)
+        total = sum(plain.probability(context, word) for word in vocabulary)
+        assert total == pytest.approx(1, 1e-9)
 
 
 def test_empty_tables(spark, tmp_path):

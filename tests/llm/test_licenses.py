@@ -23,7 +23,7 @@ def named_places(text: str | None) -> tuple:
 
 def test_every_place_of_a_name_is_found(spark, tmp_path):
     random = Random(1)
-    parts = "GNU general public license|gnu general|Apache|License|CC|by|MIT|license_|İ|x".split("|")
+    parts = "GNU general public|gnu general|Apache|License|CC|by|MIT|license_|İ|x".split("|")
     texts = [random.choice(" -\n").join(random.choices(parts, k=n % 40)) for n in range(200)]
     rows = ODD_ROWS + 2 * [(None, "CC BY")] + list(enumerate([*texts, "cc by " * 3000]))
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
@@ -40,7 +40,8 @@ def test_edited_notices_are_found_across_neighbouring_diagonals(spark):
         rows.append((number, f"{prose(random, 30)} {' '.join(edited)} {prose(random, 20)}"))
     for row in licenses.scan(documents(spark, rows), LICENSE_NOTICES).collect():
         (span,) = row.spans
-        assert (span.template, span.first_word, span.last_word) == (row.doc_id, 30, row.n_words - 21)
+        assert span.template == row.doc_id
+        assert (span.first_word, span.last_word) == (30, row.n_words - 21)
         assert 0.8 < row.score < 1
 
 

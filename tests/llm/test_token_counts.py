@@ -9,7 +9,7 @@ from forecourt.llm.queries import COUNTING_VOCABULARY, token_counts
 from forecourt.llm.token_counts import TokenCounter, count_merges, count_tokens
 from tests.llm.corpus import ODD_ROWS, bag, documents
 
-PARTS = [" ", " " * 7, "\n", "\r", "\t", "▁", "<s>", "</s>", "<unk>", "<0x41>", "the", "ing", "=", "."]
+PARTS = [" ", " " * 7, "\n", "\r", "\t", "▁", *"<s> </s> <unk> <0x41> the ing = .".split()]
 
 
 @pytest.fixture(scope="module")

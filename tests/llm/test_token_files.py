@@ -63,7 +63,8 @@ def test_any_damage_is_noticed():
 
 @pytest.mark.parametrize("vocabulary", [OUTPUT_VOCABULARY, "byte_bpe_50k.json"])
 def test_files_hold_the_ids_of_the_library_in_id_order(spark, tmp_path, vocabulary):
-    rows, file, path = [*ODD_ROWS, *enumerate(TRICKY)], tokenizer_file(vocabulary), f"{tmp_path}/out"
+    rows = [*ODD_ROWS, *enumerate(TRICKY)]
+    file, path = tokenizer_file(vocabulary), f"{tmp_path}/out"
     several_parts = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}
     with settings_changed(spark, several_parts):
         write_token_files(documents(spark, rows), file, path, end_id=1)

@@ -48,7 +48,7 @@ def score():
 
 
 def test_misspelled_and_disguised_terms_are_caught(score):
-    words = ["nitwit", "NITWIT!", "nitwt", "n1tw1t", "nit*it", "niiiitwit", "blokhedded", "—nitwit…"]
+    words = "nitwit NITWIT! nitwt n1tw1t nit*it niiiitwit blokhedded —nitwit…".split()
     assert (score(*(f"you are a {word}" for word in words)) >= THRESHOLD).all()
     assert (score("you are a knit", "block the heading", "717 1717") < 0.1).all()
 

@@ -23,8 +23,8 @@ def test_batches_are_split_like_single_texts(texts):
 
 def test_columns_are_split_alike(spark):
     text = lower_ascii(whole_text())
-    rows = documents(spark, ODD_ROWS).select("text", SPACED.extract(text), ALPHANUMERIC.extract(text))
-    for text, spaced, alphanumeric in rows.collect():
+    columns = "text", SPACED.extract(text), ALPHANUMERIC.extract(text)
+    for text, spaced, alphanumeric in documents(spark, ODD_ROWS).select(*columns).collect():
         assert (spaced, alphanumeric) == (spaced_words(lower(text)), alphanumeric_words(text))
 
 
