@@ -100,4 +100,5 @@ if __name__ == "__main__":
     parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="a new folder for the token files and their index")
     arguments = parser.parse_args()
-    run(start_session(), arguments.data, arguments.output).write.parquet(f"{arguments.output}/index")
+    index = run(start_session(), arguments.data, arguments.output)
+    index.write.parquet(f"{arguments.output}/index")
