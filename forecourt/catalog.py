@@ -30,7 +30,7 @@ def _queries_of(*modules: ModuleType) -> dict[str, Query]:
 REPORTS = _queries_of(models, quality, analytics, spatial, learning)
 #: Those reports that also read the source's answers, from a landing folder of their own if given.
 LANDING_REPORTS = {
-    name for name, report in REPORTS.items() if "landing_dir" in inspect.signature(report).parameters
+    name for name in REPORTS if "landing_dir" in inspect.signature(REPORTS[name]).parameters
 }
 #: Trial runs of the writing jobs and the streams in scratch space, on the sample data's dates.
 REHEARSALS = _queries_of(plans, streaming)

@@ -39,7 +39,8 @@ def publish_plain_marts(warehouse: Warehouse) -> PublishedMarts:
         return root.has(f"{part}/{_VERSION}") and root.read_text(f"{part}/{_VERSION}") == version
 
     def write_draft(rows: DataFrame, mart: str, *partitions: str) -> None:
-        rows.write.partitionBy(*partitions).parquet(f"{root.path}/{draft}/{mart}", compression="zstd")
+        path = f"{root.path}/{draft}/{mart}"
+        rows.write.partitionBy(*partitions).parquet(path, compression="zstd")
 
     def put_in_place(part: str, version: str) -> None:
         root.write_text(f"{draft}/{part}/{_VERSION}", version)

@@ -1,4 +1,4 @@
-"""Catching up with the source: days that were never loaded, and prices that it has begun to send."""
+"""Catching up with the source: days that were never loaded, and prices that are new."""
 
 from datetime import date
 

@@ -76,7 +76,8 @@ def over_needed_months(
     stand_ins = {name: _stand_in(name, table.read_months([])) for name, table in tables.items()}
     views, months = _publish(warehouse, stand_ins), {name: set() for name in tables}
     try:
-        for name, condition in set(_dated_reads(query(spark)._jdf.queryExecution().optimizedPlan())):
+        plan = query(spark)._jdf.queryExecution().optimizedPlan()
+        for name, condition in set(_dated_reads(plan)):
             passing = _passing_months(spark, condition, tables[name].months())
             is_unbounded = passing and passing[0] in _FAR_PAST and passing[-1] in _FAR_FUTURE
             if is_unbounded and not all_history:
@@ -96,8 +97,9 @@ def _publish(warehouse: Warehouse, dated: Mapping[str, DataFrame]) -> list[str]:
     if RAW_PRICES in dated:
         views |= publish_staged(stage_all(dated[RAW_PRICES], lookups))
     if warehouse.stations.exists():
-        stations = warehouse.stations.read()
-        views |= publish_marts(dated[_FACT], stations) if _FACT in dated else publish(stations=stations)
+        views |= publish(stations=warehouse.stations.read())
+        if _FACT in dated:
+            views |= publish_marts(dated[_FACT], views["stations"])
     return list(views)
 
 
@@ -137,8 +139,8 @@ def _conditions_on(column: JavaObject, condition: JavaObject) -> Iterator[str]:
 
 
 def _has_subquery(expression: JavaObject) -> bool:
-    subqueries = "Exists", "ListQuery", "ScalarSubquery"
-    return expression.nodeName() in subqueries or any(map(_has_subquery, _each(expression.children())))
+    is_subquery = expression.nodeName() in ("Exists", "ListQuery", "ScalarSubquery")
+    return is_subquery or any(map(_has_subquery, _each(expression.children())))
 
 
 def _each(sequence: JavaObject) -> list[JavaObject]:

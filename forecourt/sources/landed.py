@@ -35,7 +35,7 @@ def is_broken() -> Column:
 
 
 def parse_entry(text: Column, added: Headers = _NONE_ADDED) -> Column:
-    """An entry's JSON text as a struct of the usual and the ``added`` headers. Others are dropped."""
+    """An entry's JSON text as a struct of just the usual and the ``added`` headers."""
     return F.from_json(text, _object_type({**PRICE_HEADERS, **added}))
 
 

@@ -99,7 +99,7 @@ def _rows_of(stations: DataFrame, table: MonthlyTable, months: Container[date])
 
 
 def _latest_edges(stations: DataFrame, edges: MonthlyTable, months: list[date]) -> DataFrame:
-    """Edges that include each station's last. Older months serve only those absent from the last."""
+    """Edges that include each station's last. Only one that has paused needs older months."""
     recent = _rows_of(stations, edges, months[-1:])
     absent = stations.join(recent, "station_id", "left_anti")
     return recent.unionByName(_rows_of(absent, edges, months[:-1]))

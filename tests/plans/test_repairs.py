@@ -20,7 +20,8 @@ def built(spark, warehouse):
 
 
 def january_files(warehouse) -> list[list[str]]:
-    return [it.read_months([JANUARY]).inputFiles() for it in (warehouse.raw_prices, warehouse.prices)]
+    tables = warehouse.raw_prices, warehouse.prices
+    return [table.read_months([JANUARY]).inputFiles() for table in tables]
 
 
 @pytest.mark.parametrize("stopped_at", ["raw_prices", "prices"])
@@ -48,7 +49,8 @@ def test_a_stopped_repair_ends_like_one_that_ran_through(spark, built, monkeypat
 def test_an_adopted_measure_outlasts_later_loads_and_refreshes(spark, built):
     def landed(day: str, *values: str):
         entries = [entry(raw_row("1", day, "1")) | {"Precio `Z`": value} for value in values]
-        return document_frame(spark, [document(1, day, json.dumps({ENTRIES_FIELD: entries}))]), day, day
+        body = json.dumps({ENTRIES_FIELD: entries})
+        return document_frame(spark, [document(1, day, body)]), day, day
 
     untouched = january_files(built)
     documents, *days = landed("2025-02-02", " 0,9", "0,7", "n/d", " ")

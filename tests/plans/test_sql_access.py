@@ -23,7 +23,7 @@ def warehouse(spark, tmp_path_factory):
     ("query", "n_rows", "opened"),
     [
         ("FROM prices WHERE date BETWEEN '2025-01-15' AND '2025-02-14'", 2, "prices 1, prices 2"),
-        ("FROM stg_prices AS s WHERE s.date > '2025-03-31' AND diesel_a > 0", 2, "raw_gas_prices 4"),
+        ("FROM stg_prices s WHERE s.date > '2025-03-31' AND diesel_a > 0", 2, "raw_gas_prices 4"),
         ("FROM prices WHERE date = '2025-01-10' OR date = '2025-04-20'", 2, "prices 1, prices 4"),
         ("FROM prices WHERE year(date) = 2025 AND month(date) = 3", 2, "prices 3"),
         ("FROM prices WHERE date < '2020-01-01'", 0, ""),
