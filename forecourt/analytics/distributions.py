@@ -25,14 +25,16 @@ def monthly_percentiles(prices: DataFrame) -> DataFrame:
 
 
 def price_outliers(prices: DataFrame) -> DataFrame:
-    """The prices that lie more than six median absolute deviations from their day's median."""
+    """The prices that lie more than six median absolute deviations from their day's median.
+
+    ``prices`` are read twice, so they should come from stored rows.
+    """
     keys = ["date", "fuel"]
 
     def median(counts: DataFrame, value: str, name: str) -> DataFrame:
         """At most 14 rows per calendar day, like everything that is broadcast below."""
         return exact_percentiles(counts, keys, value, magnitude_band(value), {name: 50})
 
-    prices = materialize(prices)
     counts = value_counts(prices, keys, "price")
     medians = median(counts, "price", "median_price").drop("group_count")
     gap = price_gap("price", "median_price")

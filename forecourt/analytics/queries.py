@@ -13,8 +13,10 @@ from forecourt.models.prices import (
     price_sets,
 )
 from forecourt.models.stations import latest_places
+from forecourt.operators.daysets import unpack_days
 from forecourt.schemas import PLACE_IDS
 from forecourt.sources.inputs import read_lookup, read_raw_prices
+from forecourt.sources.scratch import materialize
 
 
 def daily_province_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def monthly_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that are implausible against the day's market, such as a slipped decimal comma."""
-    return distributions.price_outliers(fuel_prices(read_raw_prices(spark, data_dir)))
+    stretches = materialize(fuel_stretches(read_raw_prices(spark, data_dir)))
+    return distributions.price_outliers(unpack_days(stretches))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
