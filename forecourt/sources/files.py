@@ -81,16 +81,16 @@ class Folder:
         if not self._fs.mkdirs(self._resolve(name)):
             raise OSError(f"Could not make {name} in {self.path}")
 
-    def make_temporary(self, name: str) -> "TemporaryFolder":
+    def make_temporary(self, name: str) -> "OwnFolder":
         """Make a new folder that lasts until the application ends, at the longest."""
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name} exists already")
         self.make(name)
         self._fs.deleteOnExit(self._resolve(name))
-        return TemporaryFolder(self._spark, f"{self.path}/{name}")
+        return OwnFolder(self._spark, f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
     """A folder that this run has made, and so the only kind in which anything is removed."""
 
     def remove(self, name: str = "") -> None:

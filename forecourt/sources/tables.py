@@ -6,7 +6,8 @@ job then publishes a small numbered manifest that lists the folders now in force
 also carries the job's progress notes, so rows and progress can never disagree.
 
 A table takes one writer at a time. Folders that drop out of the manifest are left in place for
-running readers; ``unused_folders`` lists them for a retention job.
+running readers; ``unused_folders`` lists them for a retention job. Only a writer that runs for long,
+such as a stream, removes those that it wrote itself, once their readers have had time to finish.
 """
 
 import json
@@ -15,6 +16,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from hashlib import sha256
 from itertools import groupby
+from time import monotonic
 from typing import Any
 from uuid import uuid4
 
@@ -26,11 +28,14 @@ from forecourt.functions.dates import is_among, month_of, utc_date, within
 from forecourt.operators.dedupe import merge_by_key
 from forecourt.operators.sets import compare_relations, distinct_dates
 from forecourt.periods import DayRange, months_of
-from forecourt.sources.files import Folder
+from forecourt.sources.files import Folder, OwnFolder
 from forecourt.sources.scratch import Scratch, cached
 
 Progress = Mapping[str, Any] | None
 
+#: How long a reader may go on with rows that have been superseded.
+READER_GRACE_SECONDS = 12 * 3600
+
 
 class UnboundedScanError(ValueError):
     """A dated table was read without a window and without asking for a full scan."""
@@ -62,6 +67,8 @@ class _PublishedTable:
         self.spark = spark
         self._root = Folder(spark, path)
         self.path = self._root.path
+        # The folders that this object has written, and since when each has been out of force.
+        self._own: dict[str, float | None] = {}
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -103,7 +110,9 @@ class _PublishedTable:
     def _write(self, rows: DataFrame) -> list[str]:
         write_id = uuid4().hex
         self._write_files(rows, write_id)
-        return self._root.glob(self._folder_pattern.format(write=write_id))
+        folders = self._root.glob(self._folder_pattern.format(write=write_id))
+        self._own |= dict.fromkeys(folders)
+        return folders
 
     def _schema(self, manifest: _Manifest) -> StructType:
         if manifest.schema is None:
@@ -129,8 +138,17 @@ class _PublishedTable:
         draft = f"_manifests/{uuid4().hex}.draft"
         self._root.write_text(draft, json.dumps(asdict(manifest)))
         self._root.rename(draft, f"_manifests/{manifest.version:010d}.json")
+        self._release_own(set(folders))
         return manifest
 
+    def _release_own(self, in_force: set[str]) -> None:
+        for folder in self._own.keys() - in_force:
+            if self._own[folder] is None:
+                self._own[folder] = monotonic()
+            elif monotonic() - self._own[folder] >= READER_GRACE_SECONDS:
+                OwnFolder(self.spark, f"{self.path}/{folder}").remove()
+                del self._own[folder]
+
 
 class Table(_PublishedTable):
     """An unpartitioned table, such as a lookup list or a dimension."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.periods import DayRange, as_date
+from forecourt.sources import tables
 from forecourt.sources.tables import MonthlyTable, UnboundedScanError
 from tests.building import failing, frame, listed
 
@@ -77,6 +78,16 @@ def test_a_reader_keeps_its_rows_while_they_are_replaced(spark, table):
     assert all(superseded in file for file in reader.inputFiles())
 
 
+def test_a_long_running_writer_removes_only_its_own_superseded_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
+    earlier_run, writer = table.read_months([MARCH]), MonthlyTable(spark, table.path)
+    for tag in "abcd":
+        writer.replace_months([MARCH], days(spark, tag, "2025-03-06"))
+    assert len(table.unused_folders()) == 2
+    assert listed(earlier_run, "tag") == ["old"]
+    assert listed(table.read_months([MARCH]), "tag") == ["d"]
+
+
 def test_the_slower_of_two_writers_fails(spark, table, monkeypatch):
     write = table._write
 
