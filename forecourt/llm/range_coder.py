@@ -84,7 +84,7 @@ class _Mixer:
         entries = self._guess_table.take(self._slots) ^ self._context
         entries &= _mask_if_less(entries, 1 << _GUESS_BITS)
         self._guesses, self._runs = guesses, runs = entries >> 2, entries & 3
-        situation = runs[0] | runs[1] << 2 | _mask_if_equal(*guesses) & 16
+        situation = runs[0] | runs[1] << 2 | _mask_if_equal(guesses[0], guesses[1]) & 16
         self._credit_slots = self._first_credits + situation * self._first_credits.size
         self._credits = self._credit_table.take(self._credit_slots)
         weights = (self._credits >> _CREDIT_EXTRA_BITS) + _LEAST_WEIGHT
@@ -95,7 +95,7 @@ class _Mixer:
     def symbol_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points: cut out the guesses, then use counts."""
         guesses, masses, points = self._guesses, self._masses, points.astype(np.int32)
-        past = points - self._weight0 * self._below.take(self._first + guesses)
+        past = points - self._weight0 * (self._order0.take(self._first + guesses) >> 16)
         second_is_less = _mask_if_less(guesses[1], guesses[0])
         past[0] -= masses[1] & second_is_less
         past[1] -= masses[0] & ~second_is_less
@@ -111,8 +111,9 @@ class _Mixer:
         places, hits = self._first + symbols, _mask_if_equal(self._guesses, symbols)
         before = self._masses & _mask_if_less(self._guesses, symbols)
         own = self._masses & hits
-        starts = self._weight0 * self._below.take(places) + before[0] + before[1]
-        frequencies = self._weight0 * self._counts.take(places) + own[0] + own[1]
+        order0 = self._order0.take(places)
+        starts = self._weight0 * (order0 >> 16) + before[0] + before[1]
+        frequencies = self._weight0 * (order0 & 0xFFFF) + own[0] + own[1]
 
         # Each guess's share of the frequency, first in 128ths so as to stay within 32 bits.
         shares = (own << 7) // frequencies * (_WHOLE_WEIGHT << _CREDIT_EXTRA_BITS >> 7)
@@ -136,7 +137,9 @@ class _Mixer:
         self._uncounted, self._symbol_table = [], None
         edges = bounds_of(self._counts)
         self._base, totals = edges[self._first], np.diff(edges[self._bounds])
-        self._below = (edges[:-1] - np.repeat(self._base, np.diff(self._bounds))).astype(np.int32)
+        below = (edges[:-1] - np.repeat(self._base, np.diff(self._bounds))).astype(np.int32)
+        # The counts of all lesser symbols and a symbol's own, so that one lookup fetches both.
+        self._order0 = below << 16 | self._counts
         self._total, self._whole = totals.astype(np.int32), totals * _WHOLE_WEIGHT
 
 

@@ -83,7 +83,7 @@ class TokenCounter:
         """The number of tokens of each text."""
         words = _independent_parts(texts)
         different, places = words.numbered()
-        counts = np.array(self._memo(different.to_pylist()), np.int64)
+        counts = np.array(self._memo(different), np.int64)
         return sums(counts[places], words.bounds)
 
     def _count_words(self, words: list[str]) -> list[int]:

@@ -12,12 +12,8 @@ and on any file system:
     is incomplete and cannot be read.
 """
 
-import os
-import string
-from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property, partial
-from itertools import pairwise
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,18 +21,16 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from forecourt.llm import range_coder
 from forecourt.llm.arrays import bounds_of, cut_by_size, to_lists
 from forecourt.llm.documents import doc_id, whole_text
 from forecourt.llm.tasks import SLICE_BYTES, ship_library, sliced
-from forecourt.llm.words import SPACED, WordMemo
+from forecourt.llm.text_encoder import ID_BYTES, TextEncoder
 
 #: The ids of a segment, unless one document has more.
 SEGMENT_IDS = range_coder.LANES * range_coder.BLOCK_IDS
 
-_ID_BYTES = 4
 _SEGMENTS = """part int, offset bigint, n_ids bigint,
     doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"""
 # The rows are few, large and compressed already.
@@ -48,63 +42,6 @@ _SEGMENT_OPTIONS = {
 }
 
 
-class _TextEncoder:
-    """A tokenizer. If it drops white space, each different word goes through it only once."""
-
-    def __init__(self, definition: str, end_id: int) -> None:
-        self._definition = definition
-        self._end_id = end_id
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, each closed by the end id, and how many each has."""
-        if self._drops_white_space:
-            words = SPACED.split(texts, lower=False)
-            different, places = words.numbered()
-            pieces = pa.array(self._memo(different.to_pylist()), pa.large_binary()).take(places)
-            piece_bounds = words.bounds
-        else:
-            pieces = pa.array(map(self._encode_text, texts.to_pylist()), pa.large_binary())
-            piece_bounds = np.arange(len(texts) + 1)
-        _, offsets, data = pieces.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[piece_bounds] // _ID_BYTES
-        ids = np.frombuffer(data or b"", np.uint32, bounds[-1])
-        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words, capacity=1_000_000)
-
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        words = ["One", "'s", "2,", "-", "three"]
-        spaced = [space + (2 * space).join(words) for space in string.whitespace]
-        by_word = b"".join(map(self._encode_text, words))
-        return all(self._encode_text(text) == by_word for text in [" ".join(words), *spaced])
-
-    def _encode_text(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Many words go through the tokenizer as one text, which costs half as much per word."""
-        sizes, encoded = np.fromiter(map(len, words), np.int64) + 1, []
-        for some in cut_by_size(sizes, 1 << 12):
-            encoding = self._tokenizer.encode(" ".join(words[some]), add_special_tokens=False)
-            ids, starts = array("I", encoding.ids).tobytes(), [at for at, _ in encoding.offsets]
-            bounds = _ID_BYTES * np.searchsorted(starts, bounds_of(sizes[some]))
-            encoded += [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-        return encoded
-
-
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -> None:
     """Write every row's ids, closed by ``end_id``, to a new folder in ascending ``doc_id`` order.
 
@@ -116,7 +53,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     spark = docs.sparkSession
     ship_library(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = spark.sparkContext.broadcast(_TextEncoder(definition, end_id))
+    encoder = spark.sparkContext.broadcast(TextEncoder(definition, end_id))
     rows = docs.select(
         doc_id(),
         whole_text().alias("text"),
@@ -160,7 +97,7 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write(
-    encoder: Broadcast[_TextEncoder], batches: Iterable[pa.RecordBatch]
+    encoder: Broadcast[TextEncoder], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     offset = 0
     for run in _runs(encoder.value, batches):
@@ -179,10 +116,10 @@ def _write(
         offset += len(ids)
 
 
-def _runs(encoder: _TextEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+def _runs(encoder: TextEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Tokenized slices, gathered until the next would overfill a segment."""
     run, n_ids = [], 0
-    for batch in sliced(batches, 4 * SLICE_BYTES):
+    for batch in sliced(batches, 10 * SLICE_BYTES):
         ids, lengths = encoder.encode(batch["text"])
         if run and n_ids + len(ids) > SEGMENT_IDS:
             yield run
@@ -202,7 +139,7 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = bounds_of(lengths)
             if bounds[-1] != len(ids):
                 raise range_coder.CorruptBlockError("A segment's lengths do not match its blocks")
-            buffers = [None, pa.py_buffer(_ID_BYTES * bounds), pa.py_buffer(ids)]
+            buffers = [None, pa.py_buffer(ID_BYTES * bounds), pa.py_buffer(ids)]
             as_bytes = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
             documents = pa.record_batch(
                 {

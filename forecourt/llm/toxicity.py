@@ -82,7 +82,7 @@ class ToxicityModel:
         """A row for each text: 1, and the logarithms of its peak and its overall evidence."""
         words = split_for_matching(texts)
         different, places = words.numbered()
-        weights = np.array(self._weigh(different.to_pylist()), float)
+        weights = np.array(self._weigh(different), float)
         hits = np.flatnonzero((weights > 0)[places])
         rows = np.searchsorted(words.bounds, hits, "right") - 1
         begins, ends = words.bounds[rows], words.bounds[rows + 1]

@@ -108,13 +108,15 @@ class WordMemo:
 
     _LONGEST_WORD = 64
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], capacity: int = 600_000) -> None:
+    def __init__(self, compute: Callable[[list[str]], Sequence], capacity: int = 10**6) -> None:
         self._compute = compute
         self._capacity = capacity
         self._known: dict[str, object] = {}
 
-    def __call__(self, words: list[str]) -> list:
+    def __call__(self, different: pa.Array) -> list:
         """The function's value, which is never None, for each word."""
+        # By way of NumPy, since Arrow's own conversion to a list takes ten times as long.
+        words = different.to_numpy(zero_copy_only=False).tolist()
         values = list(map(self._known.get, words))
         places = [place for place, value in enumerate(values) if value is None]
         new = [words[place] for place in places]

@@ -1,6 +1,7 @@
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,11 +11,23 @@ from tokenizers import Tokenizer
 from forecourt.llm.inputs import read_documents, tokenizer_file
 from forecourt.llm.queries import OUTPUT_VOCABULARY, token_files
 from forecourt.llm.range_coder import BLOCK_IDS, CorruptBlockError, decode, encode
+from forecourt.llm.text_encoder import TextEncoder
 from forecourt.llm.token_files import read_token_files, write_token_files
 from forecourt.session import settings_changed
 from tests.llm.corpus import ODD_ROWS, bag, documents
 
-TRICKY = ["it's <|endoftext|>ΟΔΟΣ 's", "e ́ é a\x1cb", "<|startoftext|> 12,5\r\n"]
+TRICKY = ["it's <|endoftext|>ΟΔΟΣ 's", "e \u0301 e\u0301\u2003a\x1cb", "<|startoftext|> 12,5\r\n"]
+PARTS = [*"aJIÉßİΣ'sT.,!1\u030c\u0307\u00a0\u0085 \n<|", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@pytest.fixture(scope="module")
+def library():
+    return Tokenizer.from_file(tokenizer_file(OUTPUT_VOCABULARY))
+
+
+@pytest.fixture(scope="module")
+def encoder(library):
+    return TextEncoder(library.to_str(), end_id=1)
 
 
 def bits_per_id(ids: np.ndarray) -> float:
@@ -61,6 +74,14 @@ def test_any_damage_is_noticed():
             decode([damaged])
 
 
+@settings(max_examples=500)
+@given(texts=st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=2)).map("".join)))
+def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, library, texts):
+    expected = [library.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+    ids, lengths = encoder.encode(pa.array(texts, pa.string()))
+    assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
 @pytest.mark.parametrize("vocabulary", [OUTPUT_VOCABULARY, "byte_bpe_50k.json"])
 def test_files_hold_the_ids_of_the_library_in_id_order(spark, tmp_path, vocabulary):
     rows = [*ODD_ROWS, *enumerate(TRICKY)]
@@ -88,9 +109,9 @@ def test_an_empty_table_gives_empty_files_that_are_not_overwritten(spark, tmp_pa
         write_token_files(*arguments)
 
 
-def test_the_sample_corpus(spark, data_root):
+def test_the_sample_corpus(spark, data_root, library):
     folder = str(data_root / "sf0.001")
-    library, expected, start = Tokenizer.from_file(tokenizer_file(OUTPUT_VOCABULARY)), [], 0
+    expected, start = [], 0
     for doc_id, text in sorted(read_documents(spark, folder).select("doc_id", "text").collect()):
         ids = np.array(library.encode(text, add_special_tokens=False).ids + [1], "<u4")
         expected.append((doc_id, start, len(ids), crc32(ids)))

@@ -45,7 +45,7 @@ def test_a_full_memo_forgets_but_stays_right():
     asked = []
     memo = WordMemo(lambda words: asked.extend(words) or list(map(len, words)), capacity=4)
     for n in range(2, 20):
-        assert memo(["a", "b" * n]) == [1, n]
+        assert memo(pa.array(["a", "b" * n])) == [1, n]
     assert asked.count("a") == 1
     assert len(memo._known) <= 4
 
