@@ -22,7 +22,8 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """The row's key. Being a struct, it equals itself in a join even if the id is null."""
-    return F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias("key")
+    # The cast gives it the type of a stored key. A join would otherwise add one, and shuffle again.
+    return F.struct(doc_id(), F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import from_lists, owners, to_lists
 from forecourt.llm.documents import keyed_rows, row_key, whole_text
+from forecourt.llm.links import contracted
 from forecourt.llm.sketches import band_buckets, shingle_sets, similarity_sketches
 from forecourt.llm.tasks import text_function, to_struct
 from forecourt.llm.words import SPACED
@@ -69,10 +70,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         pairs = scratch.store(followers.select("node", "pivot").distinct())
         sets = scratch.store(_full_sets(docs, nodes, pairs, similarity))
 
-        links = _confirmed(pairs, sets, similarity)
+        links = contracted(scratch.store(_confirmed(pairs, sets, similarity)))
         labelled = scratch.store(with_component(nodes.drop("buckets"), "node", links, "component"))
         bridges = _bridges(followers, labelled, sets, similarity, scratch)
-        grouped = scratch.store(_merged(labelled, bridges))
+        grouped = scratch.store(_merged(labelled, contracted(bridges)))
         return materialize(_with_keepers(rows, grouped))
 
 
