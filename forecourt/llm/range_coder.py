@@ -13,8 +13,10 @@ coded side by side, one in each lane of an array. A block is, with little-endian
 """
 
 import struct
-from collections.abc import Sequence
-from itertools import batched
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import batched, pairwise
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -36,120 +38,125 @@ _RANGE_BITS, _WORD_BITS = 62, 32
 _NARROW_BITS = _RANGE_BITS - _WORD_BITS
 _NARROW = 1 << _NARROW_BITS
 
-# The three models' weights add up to the whole, and each guess keeps the least.
-_WHOLE_WEIGHT, _LEAST_WEIGHT = 1 << 10, 3
-# Credit is a running mean over about 32 symbols, with 6 bits more precision than a weight.
-_CREDIT_MEMORY_BITS, _CREDIT_EXTRA_BITS = 5, 6
-# A guess is a symbol followed by two bits for how often in a row it came, from 0 to 3.
-_GUESS_BITS = _SYMBOL_BITS + 2
+# The models learn after each of these ever longer strides, which the encoder thus predicts at once.
+_STRIDE_ENDS = tuple(16 * n * n for n in range(1, 17))
+_WHOLE_WEIGHT = 1 << 10
+_FULL_CREDIT = np.int32(128)
 _ORDER2_SLOTS = 1 << 10
-# A situation is both of these run lengths, and whether the guesses agree.
+# A situation is how often in a row each guess has come, from 0 to 3, and whether they agree.
 _SITUATIONS = 32
-# After how many symbols the order-0 counts are brought up to date: ever more rarely.
-_RECOUNTS = frozenset(16 * n * n for n in range(1, 16))
 
 
 class CorruptBlockError(ValueError):
     """A block is not what was written."""
 
 
+class _Guess(NamedTuple):
+    """What order 1 or 2 expects: the ``symbol`` that came the last ``run`` times in its context."""
+
+    slot: np.ndarray
+    symbol: np.ndarray
+    run: np.ndarray
+
+
+class _Mixture(NamedTuple):
+    """Frequencies: each symbol's count times ``weight0``, plus its mass for each guess of it."""
+
+    order1: _Guess
+    order2: _Guess
+    situation: np.ndarray
+    weight0: np.ndarray
+    mass1: np.ndarray
+    mass2: np.ndarray
+
+
 class _Mixer:
-    """The models of all lanes. A symbol is an id's place in the alphabet of its block.
+    """The models of all lanes, each of which is a row of every array.
 
-    Whatever concerns the guesses has two rows, for order 1 and order 2.
+    A symbol is an id's place in the alphabet of its block. ``total`` is the sum of all frequencies.
     """
 
     def __init__(self, alphabet_sizes: Sequence[int]) -> None:
-        lanes = np.arange(len(alphabet_sizes))
-        self._bounds = bounds_of(alphabet_sizes)
-        self._first = self._bounds[:-1]
-        self._counts = np.ones(self._bounds[-1], np.int32)
-        self._uncounted: list[np.ndarray] = []
-        self._n_learned = 0
-        self._recount()
-
-        self._guess_table = np.zeros(len(self._counts) + len(lanes) * _ORDER2_SLOTS, np.int32)
-        self._first_slots = np.stack([self._first, len(self._counts) + lanes * _ORDER2_SLOTS])
-        self._slots, self._previous = self._first_slots.copy(), np.zeros(len(lanes), np.int32)
-
-        situations = np.arange(_SITUATIONS, dtype=np.int32)
-        runs = np.stack([situations & 3, situations >> 2 & 3], axis=1)
-        self._credit_table = np.repeat(runs * _WHOLE_WEIGHT // 8 << _CREDIT_EXTRA_BITS, len(lanes))
-        self._first_credits = np.stack([lanes, len(lanes) + lanes])
-
-    def predict(self) -> np.ndarray:
-        """Mix the predictions for the next symbol, and return the sum of all frequencies."""
-        # An entry's high bits tell apart the contexts that share its slot.
-        self._context = self._previous << _GUESS_BITS
-        entries = self._guess_table.take(self._slots) ^ self._context
-        entries &= _mask_if_less(entries, 1 << _GUESS_BITS)
-        self._guesses, self._runs = guesses, runs = entries >> 2, entries & 3
-        situation = runs[0] | runs[1] << 2 | _mask_if_equal(guesses[0], guesses[1]) & 16
-        self._credit_slots = self._first_credits + situation * self._first_credits.size
-        self._credits = self._credit_table.take(self._credit_slots)
-        weights = (self._credits >> _CREDIT_EXTRA_BITS) + _LEAST_WEIGHT
-        self._weight0 = _WHOLE_WEIGHT - weights[0] - weights[1]
-        self._masses = weights * self._total
-        return self._whole
-
-    def symbol_at(self, points: np.ndarray) -> np.ndarray:
-        """The symbols whose intervals hold the points: cut out the guesses, then use counts."""
-        guesses, masses, points = self._guesses, self._masses, points.astype(np.int32)
-        past = points - self._weight0 * (self._order0.take(self._first + guesses) >> 16)
-        second_is_less = _mask_if_less(guesses[1], guesses[0])
-        past[0] -= masses[1] & second_is_less
-        past[1] -= masses[0] & ~second_is_less
-        guessed = np.minimum(np.maximum(past, 0), masses)
-        counted = (points - guessed[0] - guessed[1]) // self._weight0
+        lanes, bounds = np.arange(len(alphabet_sizes))[:, None], bounds_of(alphabet_sizes)
+        self._first, self._last, n_symbols = bounds[:-1, None], bounds[1:, None] - 1, bounds[-1]
+        self._sizes = np.diff(bounds)
+        self._counts = np.ones(n_symbols, np.int32)
+        self._guesses = np.zeros(n_symbols + len(lanes) * _ORDER2_SLOTS, np.int16)
+        self._first_pair = n_symbols + lanes * _ORDER2_SLOTS
+        # What the two guesses have earned in each situation, beginning with trust in long runs.
+        situations = np.tile(np.arange(_SITUATIONS, dtype=np.int32), len(lanes))
+        self._credits = np.stack([situations & 3, situations >> 2 & 3]) * _FULL_CREDIT
+        self._credit_on_offer = self._credits[0] + self._credits[1] + 4 * _FULL_CREDIT
+        self._first_situation = lanes * _SITUATIONS
+        self._refresh()
+
+    def predict(self, before: np.ndarray, previous: np.ndarray) -> _Mixture:
+        """The mixture for what follows these two symbols."""
+        one = self._guess(self._first + previous)
+        two = self._guess(self._first_pair + ((previous * 633 + before) & (_ORDER2_SLOTS - 1)))
+        agree = ((one.symbol ^ two.symbol) - 1 >> 15) & 16
+        situation = self._first_situation + (one.run | two.run << 2 | agree)
+        weights = self._weights.take(situation)
+        weight1, weight2 = weights >> 16, weights & 0xFFFF
+        masses = weight1 * self._counted, weight2 * self._counted
+        return _Mixture(one, two, situation, _WHOLE_WEIGHT - weight1 - weight2, *masses)
+
+    def interval(self, mixture: _Mixture, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The frequencies of all lesser symbols, and each symbol's own."""
+        order0 = self._order0.take(self._first + symbols)
+        start, size = mixture.weight0 * (order0 >> 16), mixture.weight0 * (order0 & 0xFFFF)
+        for guess, mass in (mixture.order1, mixture.mass1), (mixture.order2, mixture.mass2):
+            start += mass * (guess.symbol < symbols)
+            size += mass * (guess.symbol == symbols)
+        return start, size
+
+    def symbol_at(self, mixture: _Mixture, points: np.ndarray) -> np.ndarray:
+        """The symbols whose intervals hold the points: cut out the guesses, then use the counts."""
+        one, two, _, weight0, mass1, mass2 = mixture
+        counted = points = points.astype(np.int32)
+        for guess, mass, other_mass_before in (
+            (one, mass1, mass2 * (two.symbol < one.symbol)),
+            (two, mass2, mass1 * (one.symbol <= two.symbol)),
+        ):
+            start = weight0 * (self._order0.take(self._first + guess.symbol) >> 16)
+            counted = counted - np.minimum(np.maximum(points - start - other_mass_before, 0), mass)
         if self._symbol_table is None:
-            symbols = ranges(0, np.diff(self._bounds)).astype(np.uint16)
-            self._symbol_table = np.repeat(symbols, self._counts)
-        return self._symbol_table.take(self._base + counted).astype(np.int32)
-
-    def learn(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Update all models with the symbols that came, and return their starts and frequencies."""
-        places, hits = self._first + symbols, _mask_if_equal(self._guesses, symbols)
-        before = self._masses & _mask_if_less(self._guesses, symbols)
-        own = self._masses & hits
-        order0 = self._order0.take(places)
-        starts = self._weight0 * (order0 >> 16) + before[0] + before[1]
-        frequencies = self._weight0 * (order0 & 0xFFFF) + own[0] + own[1]
-
-        # Each guess's share of the frequency, first in 128ths so as to stay within 32 bits.
-        shares = (own << 7) // frequencies * (_WHOLE_WEIGHT << _CREDIT_EXTRA_BITS >> 7)
-        self._credits += (shares - self._credits) >> _CREDIT_MEMORY_BITS
-        self._credit_table[self._credit_slots] = self._credits
-        runs = (np.minimum(self._runs, 2) & hits) + 1
-        self._guess_table[self._slots] = self._context | symbols << 2 | runs
-
-        pair = (symbols * 633 + self._previous) & (_ORDER2_SLOTS - 1)
-        self._slots[0], self._slots[1] = places, self._first_slots[1] + pair
-        self._previous = symbols
-        self._uncounted.append(places)
-        self._n_learned += 1
-        if self._n_learned in _RECOUNTS:
-            self._recount()
-        return starts, frequencies
-
-    def _recount(self) -> None:
-        by_lane = np.array(self._uncounted, np.int64).T.ravel()
-        np.add.at(self._counts, by_lane, np.int32(1))
-        self._uncounted, self._symbol_table = [], None
-        edges = bounds_of(self._counts)
-        self._base, totals = edges[self._first], np.diff(edges[self._bounds])
-        below = (edges[:-1] - np.repeat(self._base, np.diff(self._bounds))).astype(np.int32)
-        # The counts of all lesser symbols and a symbol's own, so that one lookup fetches both.
-        self._order0 = below << 16 | self._counts
-        self._total, self._whole = totals.astype(np.int32), totals * _WHOLE_WEIGHT
-
-
-def _mask_if_less(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
-    """All 32 bits where it is so, and none elsewhere. Unlike a choice, a mask costs no branch."""
-    return (left - right) >> 31
-
-
-def _mask_if_equal(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return _mask_if_less(left ^ right, 1)
+            self._symbol_table = np.repeat(self._symbols, self._order0 & 0xFFFF)
+        return self._symbol_table.take(self._base + counted // weight0)
+
+    def learn(self, mixture: _Mixture, symbols: np.ndarray, sizes: np.ndarray) -> None:
+        """Update all models with a stride. A right guess earns its share of the symbol's size."""
+        guesses = (mixture.order1, mixture.mass1), (mixture.order2, mixture.mass2)
+        for (guess, mass), credit in zip(guesses, self._credits):
+            is_hit = guess.symbol == symbols
+            run = (guess.run - (guess.run == 3)) * is_hit + 1
+            self._guesses[guess.slot.ravel()] = (symbols << 2 | run).ravel()
+            hits = np.flatnonzero(is_hit)
+            shares = mass.take(hits) * _FULL_CREDIT // sizes.take(hits)
+            np.add.at(credit, mixture.situation.take(hits), shares)
+        np.add.at(self._credit_on_offer, mixture.situation.ravel(), _FULL_CREDIT)
+        np.add.at(self._counts, (self._first + symbols).ravel(), np.int32(1))
+        self._refresh()
+
+    @cached_property
+    def _symbols(self) -> np.ndarray:
+        return ranges(0, self._sizes).astype(np.int16)
+
+    def _guess(self, slots: np.ndarray) -> _Guess:
+        entries = self._guesses.take(slots)
+        return _Guess(slots, entries >> 2, entries & 3)
+
+    def _refresh(self) -> None:
+        """Derive the tables for predicting. Each entry holds two numbers, to save a lookup."""
+        through = self._counts.cumsum(dtype=np.int32)
+        below = through - self._counts
+        self._base, self._symbol_table = below[self._first], None
+        self._counted = through[self._last] - self._base
+        self._order0 = (below - np.repeat(self._base, self._sizes)) << 16 | self._counts
+
+        weights = self._credits * (_WHOLE_WEIGHT - 3) // self._credit_on_offer + 1
+        self._weights = weights[0] << 16 | weights[1]
+        self.total = self._counted.ravel().astype(np.int64) * _WHOLE_WEIGHT
 
 
 def encode(ids: np.ndarray) -> list[bytes]:
@@ -167,32 +174,44 @@ def decode(blocks: Sequence[bytes]) -> np.ndarray:
 
 def _encode_lanes(runs: Sequence[np.ndarray]) -> list[bytes]:
     lanes, steps = len(runs), max(map(len, runs))
-    # A short run goes on with symbol 0, which adds only zeros to its code. Those are not stored.
-    symbols, alphabets = np.zeros((lanes, steps), np.uint16), []
+    # Symbol 0 stands twice before a run, as its first context. It also follows a short run, where
+    # it adds only zeros to the code. Those are not stored.
+    symbols, alphabets = np.zeros((lanes, 2 + steps), np.int16), []
     for lane, run in enumerate(runs):
         # Sorting the ids together with their places is much faster than an argsort.
         placed = np.sort(run.astype(np.int64) << _SYMBOL_BITS | np.arange(len(run)))
         is_new = differs_from_previous(placed >> _SYMBOL_BITS)
-        symbols[lane][placed & (BLOCK_IDS - 1)] = is_new.cumsum(dtype=np.uint16) - 1
+        symbols[lane, 2:][placed & (BLOCK_IDS - 1)] = is_new.cumsum(dtype=np.int16) - 1
         alphabets.append(placed[is_new] >> _SYMBOL_BITS)
 
     mixer = _Mixer([len(alphabet) for alphabet in alphabets])
     low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << _RANGE_BITS)
-    words, cursor = np.zeros((steps + 1) * lanes, np.int64), np.arange(lanes)
-    for step in np.ascontiguousarray(symbols.T):
-        unit = width // mixer.predict()
-        starts, frequencies = mixer.learn(step.astype(np.int32))
-        low += unit * starts
-        width = unit * frequencies
-        (narrow,) = (width < _NARROW).nonzero()
-        words[cursor[narrow]] = low[narrow] >> _NARROW_BITS
-        cursor[narrow] += lanes
-        low[narrow] = (low[narrow] & (_NARROW - 1)) << _WORD_BITS
-        width[narrow] <<= _WORD_BITS
-    codes = (_code(words[lane : cursor[lane] : lanes], int(low[lane])) for lane in range(lanes))
+    words, cursor = np.empty(lanes * steps, np.int64), np.arange(lanes) * steps
+    for before, previous, stride in _strides(symbols):
+        mixture = mixer.predict(before, previous)
+        starts, sizes = mixer.interval(mixture, stride)
+        for start, size in zip(starts.T.astype(np.int64, "C"), sizes.T.astype(np.int64, "C")):
+            unit = width // mixer.total
+            low += unit * start
+            width = unit * size
+            (narrow,) = (width < _NARROW).nonzero()
+            settled, places = low[narrow], cursor[narrow]
+            words[places], cursor[narrow] = settled >> _NARROW_BITS, places + 1
+            low[narrow] = (settled & (_NARROW - 1)) << _WORD_BITS
+            width[narrow] <<= _WORD_BITS
+        mixer.learn(mixture, stride, sizes)
+    codes = (_code(words[lane * steps : cursor[lane]], int(low[lane])) for lane in range(lanes))
     return list(map(_frame, runs, alphabets, codes))
 
 
+def _strides(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Views of each stride: shifted back by two places, shifted back by one, and as it is."""
+    for start, end in pairwise((0, *_STRIDE_ENDS)):
+        if start + 2 < symbols.shape[1]:
+            part = symbols[:, start : end + 2]
+            yield part[:, :-2], part[:, 1:-1], part[:, 2:]
+
+
 def _code(words: np.ndarray, low: int) -> bytes:
     """The words and the last interval's start as one number. A word's 33rd bit is a carry."""
     halves = words, words >> _WORD_BITS
@@ -222,27 +241,34 @@ def _unframe(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
 def _decode_lanes(blocks: Sequence[bytes]) -> list[np.ndarray]:
     lengths, checksums, alphabets, codes = zip(*map(_unframe, blocks))
     lanes, steps = len(blocks), max(lengths)
-    words = np.zeros((steps + 2) * lanes, np.uint32)
-    for lane, code in enumerate(codes):
-        words[lane::lanes][: len(code)] = code
+    padded = np.zeros((lanes, 2 + steps), np.uint32)
+    for row, code in zip(padded, codes):
+        row[: len(code)] = code
+    words, cursor = padded.ravel(), np.arange(lanes) * (2 + steps) + 2
 
     mixer = _Mixer([len(alphabet) for alphabet in alphabets])
-    above_low = words[:lanes].astype(np.int64) << _WORD_BITS | words[lanes : 2 * lanes]
-    width, cursor = np.full(lanes, 1 << _RANGE_BITS), np.arange(lanes) + 2 * lanes
-    symbols = np.empty((steps, lanes), np.uint16)
-    for step in symbols:
-        unit = width // mixer.predict()
-        step[:] = found = mixer.symbol_at(above_low // unit)
-        starts, frequencies = mixer.learn(found)
-        above_low -= unit * starts
-        width = unit * frequencies
-        (narrow,) = (width < _NARROW).nonzero()
-        above_low[narrow] = above_low[narrow] << _WORD_BITS | words[cursor[narrow]]
-        cursor[narrow] += lanes
-        width[narrow] <<= _WORD_BITS
-
-    by_lane = zip(alphabets, np.ascontiguousarray(symbols.T), lengths)
-    runs = [alphabet[places[:length]] for alphabet, places, length in by_lane]
+    above_low = padded[:, 0].astype(np.int64) << _WORD_BITS | padded[:, 1]
+    width = np.full(lanes, 1 << _RANGE_BITS)
+    symbols = np.zeros((lanes, 2 + steps), np.int16, order="F")
+    for views in _strides(symbols):
+        sizes = []
+        for before, previous, found in zip(*(view.T[:, :, None] for view in views)):
+            mixture, unit = mixer.predict(before, previous), width // mixer.total
+            found[:] = mixer.symbol_at(mixture, (above_low // unit)[:, None])
+            start, size = mixer.interval(mixture, found)
+            sizes.append(size)
+            above_low -= unit * start.ravel()
+            width = unit * size.ravel()
+            (narrow,) = (width < _NARROW).nonzero()
+            places = cursor[narrow]
+            above_low[narrow] = above_low[narrow] << _WORD_BITS | words[places]
+            cursor[narrow] = places + 1
+            width[narrow] <<= _WORD_BITS
+        before, previous, stride = map(np.ascontiguousarray, views)
+        mixer.learn(mixer.predict(before, previous), stride, np.hstack(sizes))
+
+    by_lane = zip(alphabets, np.ascontiguousarray(symbols[:, 2:]), lengths)
+    runs = [alphabet.take(places[:length]) for alphabet, places, length in by_lane]
     if tuple(map(crc32, runs)) != checksums:
         raise CorruptBlockError("A block's ids do not match their checksum")
     return runs

@@ -5,14 +5,13 @@ import re
 import string
 from array import array
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from forecourt.llm.arrays import bounds_of, cut_by_size
 from forecourt.llm.words import SPACED, WordMemo
 
 ID_BYTES = 4
@@ -20,14 +19,14 @@ ID_BYTES = 4
 # A plain word is Latin-1 letters, which no normalization joins, and the punctuation after them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = "!#$%&*,.:;?"
-_PLAIN_WORD = f"^[{_LETTERS}]*[{_MARKS}]*$"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
 
 
 class TextEncoder:
     """A tokenizer, given as JSON, and the id that closes every text.
 
-    Some tokenizers drop white space and case, and keep punctuation apart from letters. For those,
-    the ids of a text are put together from the remembered ids of its words.
+    Some tokenizers drop white space and case, keep punctuation apart from letters, and mark the
+    end of a word. For those, the ids of a text are put together from those of its words.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -41,7 +40,7 @@ class TextEncoder:
             different, places = words.numbered()
             pieces, piece_bounds = self._ids_of_words(different).take(places), words.bounds
         else:
-            pieces = pa.array(map(self._encode_text, texts.to_pylist()), pa.large_binary())
+            pieces = self._encode_each(texts.to_pylist())
             piece_bounds = np.arange(len(texts) + 1)
         _, offsets, data = pieces.buffers()
         bounds = np.frombuffer(offsets, np.int64)[piece_bounds] // ID_BYTES
@@ -57,42 +56,54 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
-
     @cached_property
     def _works_by_word(self) -> bool:
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        if any(re.search(rf"{_PLAIN_WORD}|\s", token) for token in added):
+        tokenizer = self._tokenizer
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        has_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not has_word_ends or any(re.search(rf"{_PLAIN_WORD}|\s", token) for token in added):
             return False
-        words = ["'s", "2,", *(f"ÉtAt{mark}" for mark in _MARKS)]
-        parts = ["'s", "2,", *(part for mark in _MARKS for part in ("état", mark))]
-        expected = b"".join(map(self._encode_text, parts))
-        spaced = [space + (2 * space).join(words) for space in string.whitespace]
-        return all(self._encode_text(text) == expected for text in [" ".join(words), *spaced])
+        probes = ["'s", "2,", *(_LETTERS + mark for mark in _MARKS)]
+        if len(self._encode_letters([_LETTERS.lower()])) != 1:
+            return False
+        by_word = b"".join(self._ids_of_words(pa.array(probes, pa.large_string())).to_pylist())
+        spaced = [space + (2 * space).join(probes) for space in string.whitespace]
+        return all(_ids(tokenizer, text) == by_word for text in [" ".join(probes), *spaced])
+
+    @cached_property
+    def _memos(self) -> tuple[WordMemo, WordMemo]:
+        return WordMemo(self._encode_letters), WordMemo(self._encode_each)
+
+    @cached_property
+    def _unnormalized(self) -> tuple[Tokenizer, np.ndarray]:
+        """The tokenizer without its normalizer, and for each id whether it ends a word."""
+        tokenizer = Tokenizer.from_str(self._tokenizer.to_str())
+        tokenizer.normalizer, suffix = None, tokenizer.model.end_of_word_suffix
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        return tokenizer, np.array([token.endswith(suffix) for token in tokens])
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         """``Word,`` and ``word`` share what is remembered for their letters."""
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
-        letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
-        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
-        ids = (
-            pa.array(self._memo(parts.dictionary), pa.large_binary()).take(parts.indices)
-            for parts in (letters.dictionary_encode(), marks.dictionary_encode())
-        )
-        return pc.binary_join_element_wise(*ids, pa.scalar(b"", pa.large_binary()))
-
-    def _encode_text(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Many words go through the tokenizer as one text, which is cheaper than one by one."""
-        sizes, encoded = np.fromiter(map(len, words), np.int64) + 1, []
-        for some in cut_by_size(sizes, 1 << 12):
-            encoding = self._tokenizer.encode(" ".join(words[some]), add_special_tokens=False)
-            ids, starts = array("I", encoding.ids).tobytes(), [at for at, _ in encoding.offsets]
-            bounds = ID_BYTES * np.searchsorted(starts, bounds_of(sizes[some]))
-            encoded += [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-        return encoded
+        letters = pc.utf8_lower(pc.ascii_rtrim(words.filter(is_plain), _MARKS))
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
+        of_letters, of_rests = (memo(it) for memo, it in zip(self._memos, (letters, rests)))
+        nothing = pa.scalar(b"", pa.large_binary())
+        heads = pc.replace_with_mask(pa.repeat(nothing, len(words)), is_plain, of_letters)
+        return pc.binary_join_element_wise(heads, of_rests, nothing)
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        return pa.array([_ids(self._tokenizer, text) for text in texts], pa.large_binary())
+
+    def _encode_letters(self, words: list[str]) -> pa.Array:
+        """Lower-case words need no normalizer, and many of them can go through as one text."""
+        tokenizer, ends_word = self._unnormalized
+        ids = b"".join(_ids(tokenizer, " ".join(some)) for some in batched(words, 256))
+        bounds = np.append(0, np.flatnonzero(ends_word[np.frombuffer(ids, np.uint32)]) + 1)
+        buffers = [None, pa.py_buffer(ID_BYTES * bounds), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return array("I", encoding.ids).tobytes()

@@ -83,11 +83,11 @@ class TokenCounter:
         """The number of tokens of each text."""
         words = _independent_parts(texts)
         different, places = words.numbered()
-        counts = np.array(self._memo(different), np.int64)
-        return sums(counts[places], words.bounds)
+        return sums(self._memo(different).to_numpy()[places], words.bounds)
 
-    def _count_words(self, words: list[str]) -> list[int]:
-        return [self._count_symbols(word) - count_merges(word, self._ranks) for word in words]
+    def _count_words(self, words: list[str]) -> pa.Array:
+        counts = [self._count_symbols(word) - count_merges(word, self._ranks) for word in words]
+        return pa.array(counts, pa.int64())
 
     def _count_symbols(self, word: str) -> int:
         """A character outside the vocabulary is one symbol per byte, and none of them merges."""

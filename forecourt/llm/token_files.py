@@ -119,7 +119,7 @@ def _write(
 def _runs(encoder: TextEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Tokenized slices, gathered until the next would overfill a segment."""
     run, n_ids = [], 0
-    for batch in sliced(batches, 10 * SLICE_BYTES):
+    for batch in sliced(batches, 6 * SLICE_BYTES):
         ids, lengths = encoder.encode(batch["text"])
         if run and n_ids + len(ids) > SEGMENT_IDS:
             yield run

@@ -82,7 +82,7 @@ class ToxicityModel:
         """A row for each text: 1, and the logarithms of its peak and its overall evidence."""
         words = split_for_matching(texts)
         different, places = words.numbered()
-        weights = np.array(self._weigh(different), float)
+        weights = self._weigh(different).to_numpy()
         hits = np.flatnonzero((weights > 0)[places])
         rows = np.searchsorted(words.bounds, hits, "right") - 1
         begins, ends = words.bounds[rows], words.bounds[rows + 1]
@@ -113,7 +113,7 @@ class ToxicityModel:
         def weight(word: str) -> float:
             return 0.0 if word in self.innocent else self.weights.get(automaton.match(word), 0.0)
 
-        return WordMemo(lambda words: [weight(undisguised(word)) for word in words])
+        return WordMemo(lambda words: pa.array(map(weight, map(undisguised, words)), pa.float64()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

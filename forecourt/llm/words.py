@@ -1,9 +1,8 @@
 """Splitting texts into words, alike in column expressions and in Arrow batches."""
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -101,32 +100,42 @@ class WordRule:
 
 
 class WordMemo:
-    """Remembers what a costly function of words has returned, within a bounded amount of memory.
+    """Remembers what a costly function of words has returned, for words of ``capacity`` bytes.
 
-    When it is full, it forgets the later half: common words tend to be the first that are met.
+    It keeps the first words that it meets, since those tend to be the common ones. A word is found
+    by its fingerprint and then compared, so a collision only costs a repeated computation.
     """
 
-    _LONGEST_WORD = 64
-
-    def __init__(self, compute: Callable[[list[str]], Sequence], capacity: int = 10**6) -> None:
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 40 << 20) -> None:
         self._compute = compute
         self._capacity = capacity
-        self._known: dict[str, object] = {}
-
-    def __call__(self, different: pa.Array) -> list:
-        """The function's value, which is never None, for each word."""
+        # It starts with a null, so that every search ends at some entry.
+        self._words, self._values = pa.nulls(1, pa.large_string()), pa.nulls(1, compute([]).type)
+        self._sorted_keys, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The function's value for each word."""
+        keys, places = fingerprints(words), np.empty(len(words), np.int32)
+        ascending = np.argsort(keys)
+        nearest = np.searchsorted(self._sorted_keys, keys[ascending])
+        places[ascending] = self._places.take(nearest, mode="clip")
+        is_new = pc.not_equal(self._words.take(places), words).fill_null(True)
+        new = words.filter(is_new).dictionary_encode()
+        places[is_new.to_numpy(zero_copy_only=False)] = len(self._words) + new.indices.to_numpy()
         # By way of NumPy, since Arrow's own conversion to a list takes ten times as long.
-        words = different.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, words))
-        places = [place for place, value in enumerate(values) if value is None]
-        new = [words[place] for place in places]
-        if len(self._known) + len(new) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        for place, word, value in zip(places, new, self._compute(new), strict=True):
-            values[place] = value
-            if len(word) <= self._LONGEST_WORD:
-                self._known[word] = value
-        return values
+        computed = self._compute(new.dictionary.to_numpy(zero_copy_only=False).tolist())
+        values = pa.concat_arrays([self._values, computed])
+        if self._words.nbytes + new.dictionary.nbytes <= self._capacity:
+            self._remember(new.dictionary, values)
+        return values.take(places)
+
+    def _remember(self, new: pa.Array, values: pa.Array) -> None:
+        keys = fingerprints(new)
+        ascending = np.argsort(keys)
+        gaps = np.searchsorted(self._sorted_keys, keys[ascending])
+        self._sorted_keys = np.insert(self._sorted_keys, gaps, keys[ascending])
+        self._places = np.insert(self._places, gaps, len(self._words) + ascending)
+        self._words, self._values = pa.concat_arrays([self._words, new]), values
 
 
 #: Words between ASCII white space.

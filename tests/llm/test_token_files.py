@@ -27,7 +27,9 @@ def library():
 
 @pytest.fixture(scope="module")
 def encoder(library):
-    return TextEncoder(library.to_str(), end_id=1)
+    encoder = TextEncoder(library.to_str(), end_id=1)
+    assert encoder._works_by_word
+    return encoder
 
 
 def bits_per_id(ids: np.ndarray) -> float:

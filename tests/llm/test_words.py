@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -41,13 +42,20 @@ def test_fingerprints_read_every_byte():
     assert found == found[::-1]
 
 
-def test_a_full_memo_forgets_but_stays_right():
+@pytest.mark.parametrize("colliding", [False, True])
+def test_a_memo_stays_right_when_it_is_full_or_fingerprints_collide(monkeypatch, colliding):
+    def lengths(new):
+        asked.extend(new)
+        return pa.array(map(len, new), pa.int64())
+
+    if colliding:
+        monkeypatch.setattr("forecourt.llm.words.fingerprints", lambda it: np.zeros(len(it), "u8"))
     asked = []
-    memo = WordMemo(lambda words: asked.extend(words) or list(map(len, words)), capacity=4)
-    for n in range(2, 20):
-        assert memo(pa.array(["a", "b" * n])) == [1, n]
-    assert asked.count("a") == 1
-    assert len(memo._known) <= 4
+    memo = WordMemo(lengths, capacity=60)
+    for n in [2, 3, 99] * 2:
+        batch = pa.array(["a", "b" * n, "", "a"], pa.large_string())
+        assert memo(batch).to_pylist() == [1, n, 0, 1]
+    assert colliding or list(map(len, asked)) == [1, 2, 0, 3, 99, 99]
 
 
 @settings(max_examples=100)
