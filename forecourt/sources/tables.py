@@ -6,7 +6,7 @@ job then publishes a small numbered manifest that lists the folders now in force
 also carries the job's progress notes, so rows and progress can never disagree.
 
 A table takes one writer at a time. Folders that drop out of the manifest are left in place for
-running readers; ``unused_folders`` lists them for a retention job. Only a writer that runs for long,
+running readers; ``unused_folders`` lists them for a retention job. Only a long-running writer,
 such as a stream, removes those that it wrote itself, once their readers have had time to finish.
 """
 
