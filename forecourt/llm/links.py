@@ -13,8 +13,8 @@ TASK_LINKS = 2_000_000
 def contracted(links: DataFrame) -> DataFrame:
     """Links that connect the same nodes, with those of each task reduced to stars.
 
-    ``links`` has two columns of node ids and must be stored. Its files are dealt to the tasks whole,
-    so links that were found together, such as all those of one node, stay together.
+    ``links`` has two columns of node ids and must be stored. Its files go to the tasks whole, so
+    links that were found together, such as all those of one node, stay together.
     """
     n_tasks = links.count() // TASK_LINKS + 1
     return links.coalesce(n_tasks).mapInArrow(_stars, "node bigint, root bigint")
