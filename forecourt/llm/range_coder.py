@@ -38,8 +38,8 @@ _RANGE_BITS, _WORD_BITS = 62, 32
 _NARROW_BITS = _RANGE_BITS - _WORD_BITS
 _NARROW = 1 << _NARROW_BITS
 
-# The models learn after each of these ever longer strides, which the encoder thus predicts at once.
-_STRIDE_ENDS = tuple(16 * n * n for n in range(1, 17))
+# The models learn after each of these strides, which the encoder thus predicts at once.
+_STRIDE_ENDS = (16, 64, 144, *range(256, BLOCK_IDS + 1, 256))
 _WHOLE_WEIGHT = 1 << 10
 _FULL_CREDIT = np.int32(128)
 _ORDER2_SLOTS = 1 << 10
@@ -186,7 +186,8 @@ def _encode_lanes(runs: Sequence[np.ndarray]) -> list[bytes]:
 
     mixer = _Mixer([len(alphabet) for alphabet in alphabets])
     low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << _RANGE_BITS)
-    words, cursor = np.empty(lanes * steps, np.int64), np.arange(lanes) * steps
+    # A row for each lane's first word, second word and so on. Unused rows take no memory.
+    words, cursor = np.empty(steps * lanes, np.int64), np.arange(lanes)
     for before, previous, stride in _strides(symbols):
         mixture = mixer.predict(before, previous)
         starts, sizes = mixer.interval(mixture, stride)
@@ -196,11 +197,12 @@ def _encode_lanes(runs: Sequence[np.ndarray]) -> list[bytes]:
             width = unit * size
             (narrow,) = (width < _NARROW).nonzero()
             settled, places = low[narrow], cursor[narrow]
-            words[places], cursor[narrow] = settled >> _NARROW_BITS, places + 1
+            words[places], cursor[narrow] = settled >> _NARROW_BITS, places + lanes
             low[narrow] = (settled & (_NARROW - 1)) << _WORD_BITS
             width[narrow] <<= _WORD_BITS
         mixer.learn(mixture, stride, sizes)
-    codes = (_code(words[lane * steps : cursor[lane]], int(low[lane])) for lane in range(lanes))
+    by_lane = words.reshape(steps, lanes)[: cursor.max() // lanes].T.copy()
+    codes = (_code(row[:n], end) for row, n, end in zip(by_lane, cursor // lanes, low.tolist()))
     return list(map(_frame, runs, alphabets, codes))
 
 

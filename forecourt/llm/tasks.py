@@ -1,5 +1,7 @@
 """Running NumPy code in Spark tasks, a bounded amount of text at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from io import BytesIO
 from pathlib import Path
@@ -34,6 +36,13 @@ def ship_library(spark: SparkSession) -> None:
             context.addPyFile(folder.uri(_ARCHIVE))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy would each keep theirs, even in an idle worker."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``limit`` bytes in all."""
     return cut_by_size(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
@@ -43,6 +52,7 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordB
     """The batches, cut by :func:`text_slices` of their column ``text``."""
     for batch in batches:
         yield from (batch[rows] for rows in text_slices(batch["text"], limit))
+    release_memory()
 
 
 def text_function(
@@ -56,7 +66,9 @@ def text_function(
 
     @F.arrow_udf(returns)
     def of_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, limit)])
+        values = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, limit)])
+        release_memory()
+        return values
 
     return of_text
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from forecourt.llm.words import SPACED, WordMemo
 
-ID_BYTES = 4
+_ID_BYTES = 4
 
 # A plain word is Latin-1 letters, which no normalization joins, and the punctuation after them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -43,7 +43,7 @@ class TextEncoder:
             pieces = self._encode_each(texts.to_pylist())
             piece_bounds = np.arange(len(texts) + 1)
         _, offsets, data = pieces.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[piece_bounds] // ID_BYTES
+        bounds = np.frombuffer(offsets, np.int64)[piece_bounds] // _ID_BYTES
         ids = np.frombuffer(data or b"", np.uint32, bounds[-1])
         return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
 
@@ -77,8 +77,9 @@ class TextEncoder:
     @cached_property
     def _unnormalized(self) -> tuple[Tokenizer, np.ndarray]:
         """The tokenizer without its normalizer, and for each id whether it ends a word."""
-        tokenizer = Tokenizer.from_str(self._tokenizer.to_str())
-        tokenizer.normalizer, suffix = None, tokenizer.model.end_of_word_suffix
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = self._tokenizer.pre_tokenizer
+        suffix = tokenizer.model.end_of_word_suffix
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         return tokenizer, np.array([token.endswith(suffix) for token in tokens])
 
@@ -100,7 +101,7 @@ class TextEncoder:
         tokenizer, ends_word = self._unnormalized
         ids = b"".join(_ids(tokenizer, " ".join(some)) for some in batched(words, 256))
         bounds = np.append(0, np.flatnonzero(ends_word[np.frombuffer(ids, np.uint32)]) + 1)
-        buffers = [None, pa.py_buffer(ID_BYTES * bounds), pa.py_buffer(ids)]
+        buffers = [None, pa.py_buffer(_ID_BYTES * bounds), pa.py_buffer(ids)]
         return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

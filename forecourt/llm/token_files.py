@@ -14,6 +14,7 @@ and on any file system:
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,12 +26,15 @@ from pyspark.sql import functions as F
 from forecourt.llm import range_coder
 from forecourt.llm.arrays import bounds_of, cut_by_size, to_lists
 from forecourt.llm.documents import doc_id, whole_text
-from forecourt.llm.tasks import SLICE_BYTES, ship_library, sliced
-from forecourt.llm.text_encoder import ID_BYTES, TextEncoder
+from forecourt.llm.tasks import SLICE_BYTES, release_memory, ship_library, sliced
+from forecourt.llm.text_encoder import TextEncoder
+from forecourt.session import settings_changed
 
 #: The ids of a segment, unless one document has more.
 SEGMENT_IDS = range_coder.LANES * range_coder.BLOCK_IDS
 
+# Text that a task is handed at once, so that little of it waits in memory beside a segment.
+_TEXT_BYTES = 4 * SLICE_BYTES
 _SEGMENTS = """part int, offset bigint, n_ids bigint,
     doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"""
 # The rows are few, large and compressed already.
@@ -63,7 +67,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     )
     in_order = rows.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "origin")
     segments = in_order.select("doc_id", "text").mapInArrow(partial(_write, encoder), _SEGMENTS)
-    segments.write.options(**_SEGMENT_OPTIONS).parquet(f"{path}/segments")
+    with settings_changed(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BYTES)}):
+        segments.write.options(**_SEGMENT_OPTIONS).parquet(f"{path}/segments")
     encoder.destroy()
 
     # One row per shuffle partition, whatever the size of the corpus: safe to sort and broadcast.
@@ -103,6 +108,8 @@ def _write(
     for run in _runs(encoder.value, batches):
         doc_ids, ids, lengths = zip(*run)
         ids, lengths = np.concatenate(ids), np.concatenate(lengths)
+        run.clear()
+        release_memory()
         yield pa.record_batch(
             {
                 "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
@@ -114,12 +121,14 @@ def _write(
             }
         )
         offset += len(ids)
+        del ids
+        release_memory()
 
 
 def _runs(encoder: TextEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Tokenized slices, gathered until the next would overfill a segment."""
     run, n_ids = [], 0
-    for batch in sliced(batches, 6 * SLICE_BYTES):
+    for batch in sliced(batches, 2 * _TEXT_BYTES):
         ids, lengths = encoder.encode(batch["text"])
         if run and n_ids + len(ids) > SEGMENT_IDS:
             yield run
@@ -133,21 +142,25 @@ def _runs(encoder: TextEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[l
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in range(len(batch)):
-            ids = range_coder.decode(batch["blocks"][row].as_py())
-            lengths = batch["lengths"][row].values.to_numpy()
-            bounds = bounds_of(lengths)
-            if bounds[-1] != len(ids):
-                raise range_coder.CorruptBlockError("A segment's lengths do not match its blocks")
-            buffers = [None, pa.py_buffer(ID_BYTES * bounds), pa.py_buffer(ids)]
-            as_bytes = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
-            documents = pa.record_batch(
-                {
-                    "part": pa.repeat(batch["part"][row], len(lengths)),
-                    "offset": batch["offset"][row].as_py() + bounds[:-1],
-                    "doc_id": batch["doc_ids"][row].values,
-                    "n_tokens": lengths,
-                    "ids": as_bytes.cast(pa.binary()),
-                }
-            )
-            yield from (documents[some] for some in cut_by_size(lengths, SLICE_BYTES))
+        for segment in batch.to_struct_array():
+            yield from _documents_of(segment)
+            release_memory()
+
+
+def _documents_of(segment: pa.StructScalar) -> Iterator[pa.RecordBatch]:
+    ids = range_coder.decode(segment["blocks"].as_py())
+    lengths = segment["lengths"].values.to_numpy()
+    bounds = bounds_of(lengths)
+    if bounds[-1] != len(ids):
+        raise range_coder.CorruptBlockError("A segment's lengths do not match its blocks")
+    for some in cut_by_size(lengths, SLICE_BYTES):
+        edges = bounds[some.start : some.stop + 1]
+        yield pa.record_batch(
+            {
+                "part": pa.repeat(segment["part"], len(edges) - 1),
+                "offset": segment["offset"].as_py() + edges[:-1],
+                "doc_id": segment["doc_ids"].values[some],
+                "n_tokens": lengths[some],
+                "ids": [ids[start:stop].tobytes() for start, stop in pairwise(edges)],
+            }
+        )

@@ -134,7 +134,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     # A copy has no remembered words, which could not be sent.
     shared = spark.sparkContext.broadcast(replace(model))
     score = text_function(
-        spark, lambda texts: pa.array(shared.value.score(texts)), "double", 8 * SLICE_BYTES
+        spark, lambda texts: pa.array(shared.value.score(texts)), "double", 4 * SLICE_BYTES
     )
     return score(whole_text())
 

@@ -22,6 +22,7 @@ from forecourt.llm.arrays import differs_from_previous, owners
 from forecourt.llm.documents import doc_id, whole_text
 from forecourt.llm.lexicon import STEM, LexiconAutomaton, Match, allowed_edits
 from forecourt.llm.sketches import band_buckets, shingle_sets, similarity_sketches
+from forecourt.llm.tasks import release_memory, text_slices
 from forecourt.llm.toxicity import ToxicityModel, split_for_matching, undisguised
 from forecourt.operators.dedupe import first_per_key
 
@@ -68,7 +69,11 @@ def train_toxicity_model(
     depend on the order of the rows.
     """
     sample = _sample(docs, labels, training)
-    return fit_toxicity(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    del sample
+    model = fit_toxicity(texts, toxic, training)
+    release_memory()
+    return model
 
 
 def fit_toxicity(
@@ -78,9 +83,11 @@ def fit_toxicity(
     originals = _first_of_near_copies(texts, toxic)
     texts, toxic = texts.take(originals), toxic[originals]
     usage = _Usage(texts, toxic)
+    release_memory()
     terms = {*training.known_terms, *_nominated_terms(usage, training)}
     model = _weighed(terms, usage)
-    coefficients = _fit_logistic(model.features(texts), toxic, np.array(model.coefficients))
+    features = np.vstack([model.features(texts[rows]) for rows in _slices(texts)])
+    coefficients = _fit_logistic(features, toxic, np.array(model.coefficients))
     return replace(model, coefficients=tuple(coefficients.tolist()))
 
 
@@ -105,24 +112,39 @@ def _sample(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> p
 
 def _first_of_near_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """The rows that share no band of their sketch with an earlier row of the same label."""
-    sketches = similarity_sketches(*shingle_sets(texts, _SHINGLE_WORDS), _BANDS * _BAND_SIZE)
+    sets = (shingle_sets(texts[rows], _SHINGLE_WORDS) for rows in _slices(texts))
+    sketches = np.vstack([similarity_sketches(*some, _BANDS * _BAND_SIZE) for some in sets])
     buckets = band_buckets(sketches, _BANDS) ^ toxic[:, None]
     _, first_places = np.unique(buckets, return_index=True)
     return np.flatnonzero(np.bincount(first_places // _BANDS) == _BANDS)
 
 
+def _slices(texts: pa.Array) -> list[slice]:
+    return list(text_slices(texts)) or [slice(0, 0)]
+
+
+def _uses(texts: pa.Array, rows: slice) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """For each different word of each of the rows: the word, the row and its uses there."""
+    words = split_for_matching(texts[rows])
+    different, places = words.numbered()
+    pairs, counts = np.unique(owners(words.bounds) * len(different) + places, return_counts=True)
+    documents, used = (part.astype(np.int32) for part in np.divmod(pairs, max(len(different), 1)))
+    uses = np.minimum(counts, _USES_PER_DOCUMENT).astype(np.int8)
+    return pa.DictionaryArray.from_arrays(used, different), documents + rows.start, uses
+
+
 class _Usage:
     """Which toxic document of the sample uses which word, and each word's uses by label."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray) -> None:
-        words = split_for_matching(texts)
-        different, places = words.numbered()
-        plain = pa.array(map(undisguised, different.to_pylist()), pa.string()).dictionary_encode()
+        spellings, documents, uses = zip(*(_uses(texts, rows) for rows in _slices(texts)))
+        as_sent = pa.chunked_array(spellings).combine_chunks()
+        different = as_sent.dictionary.to_numpy(zero_copy_only=False)
+        plain = pa.array(map(undisguised, different), pa.string()).dictionary_encode()
         self.words, size = plain.dictionary, len(plain.dictionary)
-        pairs = owners(words.bounds) * size + plain.indices.to_numpy()[places]
-        pairs, counts = np.unique(pairs, return_counts=True)
-        documents, used = np.divmod(pairs, max(size, 1))
-        is_toxic, uses = toxic[documents], np.minimum(counts, _USES_PER_DOCUMENT)
+        used = plain.indices.take(as_sent.indices).to_numpy()
+        documents, uses = np.concatenate(documents), np.concatenate(uses)
+        is_toxic = toxic[documents]
         self.toxic_documents, self.toxic_words = documents[is_toxic], used[is_toxic]
         self.in_toxic = np.bincount(used, uses * is_toxic, size)
         self.in_clean = np.bincount(used, uses * ~is_toxic, size)
