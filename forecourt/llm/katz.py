@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import ngram_blocks as blocks
-from forecourt.llm.arrays import differs_from_previous, sums
+from forecourt.llm.arrays import bounds_of, cut_by_size, differs_from_previous, ranges, sums
 from forecourt.llm.ngram_blocks import BEGIN, BLOCKS, Block, Chunk
 from forecourt.llm.packing import pack
 from forecourt.operators.sets import union_all
@@ -39,6 +39,7 @@ MAX_DISCOUNTED = 5
 #: What a reliable count still gives up, so that no context rules out a word.
 RESERVE = UNIT // 100
 
+_TOKENS_AT_ONCE = 1 << 16
 _COLUMNS = {"key": "bigint", "count": "bigint", "discount": "bigint", "log_backoff": "double"}
 _TABLE = ", ".join(map(" ".join, _COLUMNS.items()))
 # Sorted keys are stored as their differences.
@@ -132,24 +133,29 @@ def score_documents(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataF
     """``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities for every row.
 
     ``score`` is the model's, and ``unigram_score`` that of its word counts with one added to each.
-    Texts are read as in :func:`train_katz`, and equal texts get equal results. The keys are looked
-    up in ``passes`` ranges, one after another, which divides the disk that the shuffle needs.
+    Texts are read as in :func:`train_katz`, and equal texts get equal results. Both shuffles run in
+    ``passes`` parts, one after another, which divides the disk that they need.
     """
-    spark = docs.sparkSession
-    table = _table(spark, model.path)
+    table = _table(docs.sparkSession, model.path)
     edges = [((1 << 64) * done // passes) - (1 << 63) for done in range(passes + 1)]
-    with Scratch(spark) as scratch:
+    with Scratch(docs.sparkSession) as scratch:
         chunks = scratch.store(blocks.tokenize(docs))
         n_shards = blocks.count_shards(chunks, model.n_rows)
-        replies = []
-        for low, end in pairwise(edges):
-            asked = chunks.mapInArrow(partial(_ask, model.order, n_shards, low, end - 1), BLOCKS)
-            rows = table.where(F.col("key").between(low, end - 1))
+
+        def look_up(low: int, high: int) -> DataFrame:
+            asked = chunks.mapInArrow(partial(_ask, model.order, n_shards, low, high), BLOCKS)
+            rows = table.where(F.col("key").between(low, high))
             known = rows.mapInArrow(partial(_send_table, n_shards), BLOCKS)
-            by_shard = asked.unionByName(known).groupBy("order", "shard")
-            replies.append(scratch.store(by_shard.applyInArrow(_look_up, BLOCKS)))
-        answered = chunks.groupBy("chunk").cogroup(union_all(replies).groupBy("chunk"))
-        return materialize(answered.applyInArrow(partial(_score_chunk, model), _SCORES))
+            return asked.union(known).groupBy("order", "shard").applyInArrow(_look_up, BLOCKS)
+
+        replies = union_all(scratch.store(look_up(low, end - 1)) for low, end in pairwise(edges))
+
+        def score(part: int) -> DataFrame:
+            in_part = F.pmod(F.xxhash64("chunk"), passes) == part
+            mine, answers = (rows.where(in_part).groupBy("chunk") for rows in (chunks, replies))
+            return mine.cogroup(answers).applyInArrow(partial(_score_chunk, model), _SCORES)
+
+        return union_all(materialize(score(part)) for part in range(passes))
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:
@@ -303,17 +309,19 @@ def _score_chunk(model: KatzModel, row: pa.Table, replies: pa.Table) -> pa.Table
         result[seen] = np.log10((counts[at[seen]] - discounts[at[seen]] / UNIT) / totals)
         return result
 
-    tokens = np.delete(np.arange(len(chunk.tokens), dtype=np.int32), chunk.bounds[:-1])
-    bounds = chunk.bounds - np.arange(len(chunk.bounds))
-    scores = sums(log_probability(model.order, tokens), bounds)
-    word_counts = entries[0][0][chunk.tokens[tokens]]
-    add_one = np.log10((word_counts + 1) / (model.n_tokens + model.n_types + 1))
-    return pa.table(
-        {
-            "doc_id": row["doc_ids"][0].values,
-            "n_tokens": np.diff(bounds),
-            "n_known": sums(np.sign(word_counts), bounds),
-            "unigram_score": sums(add_one, bounds),
-            "score": scores,
-        }
-    )
+    def score(some: slice) -> pa.Table:
+        lengths = np.diff(chunk.bounds)[some] - 1
+        tokens, bounds = ranges(chunk.bounds[some] + 1, lengths), bounds_of(lengths)
+        word_counts = entries[0][0][chunk.tokens[tokens]]
+        add_one = np.log10((word_counts + 1) / (model.n_tokens + model.n_types + 1))
+        return pa.table(
+            {
+                "doc_id": row["doc_ids"][0].values[some],
+                "n_tokens": lengths,
+                "n_known": sums(np.sign(word_counts), bounds),
+                "unigram_score": sums(add_one, bounds),
+                "score": sums(log_probability(model.order, tokens), bounds),
+            }
+        )
+
+    return pa.concat_tables(map(score, cut_by_size(np.diff(chunk.bounds), _TOKENS_AT_ONCE)))

@@ -27,7 +27,7 @@ from forecourt.operators.layout import shuffle_partitions
 #: The keys of the marks before and after a document's words.
 BEGIN, END = 0, 1
 #: Text in a chunk. A longer document is a chunk of its own.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 #: The entries that a shard is meant to receive for one order.
 SHARD_ENTRIES = 1 << 21
 
