@@ -14,20 +14,22 @@ coded side by side, one in each lane of an array. A block is, with little-endian
 
 import struct
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from copy import copy
 from itertools import batched, pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from zlib import crc32
 
 import numpy as np
 
-from forecourt.llm.arrays import bounds_of, differs_from_previous, ranges
+from forecourt.llm.arrays import bounds_of, differs_from_previous
 from forecourt.llm.packing import pack, unpack
 
 _SYMBOL_BITS = 12
 BLOCK_IDS = 1 << _SYMBOL_BITS
 #: Blocks that are coded side by side.
 LANES = 2048
+# So many lanes learn a stride together, since their tables fit into the processor's cache.
+_GROUP_LANES = 64
 
 _MAGIC = b"CMR1"
 _CHECKSUM = struct.Struct("<I")
@@ -70,6 +72,26 @@ class _Mixture(NamedTuple):
     mass2: np.ndarray
 
 
+class _Owners:
+    """Tells whose count a unit is part of, with all counts laid end to end.
+
+    An entry covers 32 units. It has a bit for each that ends a count, and above those the number of
+    all earlier ends.
+    """
+
+    def __init__(self, counts: np.ndarray) -> None:
+        ends = counts.cumsum(dtype=np.int32)
+        is_end = np.zeros((ends[-1] // 32 + 1) * 32 + 1, bool)
+        is_end[ends] = True
+        bits = np.packbits(is_end[1:], bitorder="little").view("<u4")
+        self._entries = bounds_of(np.bitwise_count(bits))[:-1] << 32 | bits
+
+    def of(self, units: np.ndarray) -> np.ndarray:
+        """For each unit, how many counts end before it."""
+        entries = _look_up(self._entries, units >> 5)
+        return (entries >> 32) + np.bitwise_count(entries & (1 << (units & 31)) - 1)
+
+
 class _Mixer:
     """The models of all lanes, each of which is a row of every array.
 
@@ -78,9 +100,9 @@ class _Mixer:
 
     def __init__(self, alphabet_sizes: Sequence[int]) -> None:
         lanes, bounds = np.arange(len(alphabet_sizes))[:, None], bounds_of(alphabet_sizes)
-        self._first, self._last, n_symbols = bounds[:-1, None], bounds[1:, None] - 1, bounds[-1]
-        self._sizes = np.diff(bounds)
+        self._first, n_symbols = bounds[:-1, None], bounds[-1]
         self._counts = np.ones(n_symbols, np.int32)
+        self._counted = np.array(alphabet_sizes, np.int32)[:, None]
         self._guesses = np.zeros(n_symbols + len(lanes) * _ORDER2_SLOTS, np.int16)
         self._first_pair = n_symbols + lanes * _ORDER2_SLOTS
         # What the two guesses have earned in each situation, beginning with trust in long runs.
@@ -88,7 +110,16 @@ class _Mixer:
         self._credits = np.stack([situations & 3, situations >> 2 & 3]) * _FULL_CREDIT
         self._credit_on_offer = self._credits[0] + self._credits[1] + 4 * _FULL_CREDIT
         self._first_situation = lanes * _SITUATIONS
-        self._refresh()
+        self.refresh()
+
+    def groups(self) -> Iterator[tuple[slice, Self]]:
+        """A few lanes at a time, each time with a mixer that works on this one's tables."""
+        for start in range(0, len(self._first), _GROUP_LANES):
+            lanes, group = slice(start, start + _GROUP_LANES), copy(self)
+            group._first, group._first_pair = self._first[lanes], self._first_pair[lanes]
+            group._first_situation = self._first_situation[lanes]
+            group._counted = self._counted[lanes]
+            yield lanes, group
 
     def predict(self, before: np.ndarray, previous: np.ndarray) -> _Mixture:
         """The mixture for what follows these two symbols."""
@@ -96,14 +127,19 @@ class _Mixer:
         two = self._guess(self._first_pair + ((previous * 633 + before) & (_ORDER2_SLOTS - 1)))
         agree = ((one.symbol ^ two.symbol) - 1 >> 15) & 16
         situation = self._first_situation + (one.run | two.run << 2 | agree)
-        weights = self._weights.take(situation)
+        weights = _look_up(self._weights, situation)
         weight1, weight2 = weights >> 16, weights & 0xFFFF
         masses = weight1 * self._counted, weight2 * self._counted
         return _Mixture(one, two, situation, _WHOLE_WEIGHT - weight1 - weight2, *masses)
 
+    def predict_stride(self, stride: np.ndarray) -> tuple[_Mixture, np.ndarray]:
+        """The mixtures for all symbols of each lane but the first two, and those symbols."""
+        stride = np.ascontiguousarray(stride)
+        return self.predict(stride[:, :-2], stride[:, 1:-1].copy()), stride[:, 2:].copy()
+
     def interval(self, mixture: _Mixture, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The frequencies of all lesser symbols, and each symbol's own."""
-        order0 = self._order0.take(self._first + symbols)
+        order0 = _look_up(self._order0, self._first + symbols)
         start, size = mixture.weight0 * (order0 >> 16), mixture.weight0 * (order0 & 0xFFFF)
         for guess, mass in (mixture.order1, mixture.mass1), (mixture.order2, mixture.mass2):
             start += mass * (guess.symbol < symbols)
@@ -113,19 +149,22 @@ class _Mixer:
     def symbol_at(self, mixture: _Mixture, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points: cut out the guesses, then use the counts."""
         one, two, _, weight0, mass1, mass2 = mixture
-        counted = points = points.astype(np.int32)
-        for guess, mass, other_mass_before in (
-            (one, mass1, mass2 * (two.symbol < one.symbol)),
-            (two, mass2, mass1 * (one.symbol <= two.symbol)),
-        ):
-            start = weight0 * (self._order0.take(self._first + guess.symbol) >> 16)
-            counted = counted - np.minimum(np.maximum(points - start - other_mass_before, 0), mass)
-        if self._symbol_table is None:
-            self._symbol_table = np.repeat(self._symbols, self._order0 & 0xFFFF)
-        return self._symbol_table.take(self._base + counted // weight0)
+        start1 = weight0 * (_look_up(self._order0, self._first + one.symbol) >> 16)
+        start2 = weight0 * (_look_up(self._order0, self._first + two.symbol) >> 16)
+
+        def without_second(points: np.ndarray) -> np.ndarray:
+            return np.maximum(np.minimum(points, start2), points - mass2)
+
+        # A point gets past the start of a guess only by giving up that guess's mass.
+        points = points.astype(np.int32)
+        before_first = np.minimum(without_second(points), start1)
+        counted = np.maximum(before_first, without_second(points - mass1))
+        if self._owners is None:
+            self._owners = _Owners(self._counts)
+        return self._owners.of(self._base + counted // weight0) - self._first
 
     def learn(self, mixture: _Mixture, symbols: np.ndarray, sizes: np.ndarray) -> None:
-        """Update all models with a stride. A right guess earns its share of the symbol's size."""
+        """Count a stride for :meth:`refresh`. A right guess earns its share of the size."""
         guesses = (mixture.order1, mixture.mass1), (mixture.order2, mixture.mass2)
         for (guess, mass), credit in zip(guesses, self._credits):
             is_hit = guess.symbol == symbols
@@ -136,27 +175,32 @@ class _Mixer:
             np.add.at(credit, mixture.situation.take(hits), shares)
         np.add.at(self._credit_on_offer, mixture.situation.ravel(), _FULL_CREDIT)
         np.add.at(self._counts, (self._first + symbols).ravel(), np.int32(1))
-        self._refresh()
+        self._counted += symbols.shape[1]
+
+    def refresh(self) -> None:
+        """Derive the tables for predicting. Each entry holds two numbers, to save a lookup."""
+        counted = self._counted.ravel()
+        # Taking away the sum of the lane before restarts the running sum in each lane.
+        table = self._counts.copy()
+        table[self._first[1:, 0]] -= counted[:-1]
+        table.cumsum(dtype=np.int32, out=table)
+        table -= self._counts
+        table <<= 16
+        table |= self._counts
+        self._order0, self._base, self._owners = table, bounds_of(counted)[:-1, None], None
 
-    @cached_property
-    def _symbols(self) -> np.ndarray:
-        return ranges(0, self._sizes).astype(np.int16)
+        weights = self._credits * (_WHOLE_WEIGHT - 3) // self._credit_on_offer + 1
+        self._weights = weights[0] << 16 | weights[1]
+        self.total = counted.astype(np.int64) * _WHOLE_WEIGHT
 
     def _guess(self, slots: np.ndarray) -> _Guess:
-        entries = self._guesses.take(slots)
+        entries = _look_up(self._guesses, slots)
         return _Guess(slots, entries >> 2, entries & 3)
 
-    def _refresh(self) -> None:
-        """Derive the tables for predicting. Each entry holds two numbers, to save a lookup."""
-        through = self._counts.cumsum(dtype=np.int32)
-        below = through - self._counts
-        self._base, self._symbol_table = below[self._first], None
-        self._counted = through[self._last] - self._base
-        self._order0 = (below - np.repeat(self._base, self._sizes)) << 16 | self._counts
 
-        weights = self._credits * (_WHOLE_WEIGHT - 3) // self._credit_on_offer + 1
-        self._weights = weights[0] << 16 | weights[1]
-        self.total = self._counted.ravel().astype(np.int64) * _WHOLE_WEIGHT
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The entries at places that are known to exist, for which clipping is the cheapest check."""
+    return table.take(places, mode="clip")
 
 
 def encode(ids: np.ndarray) -> list[bytes]:
@@ -188,10 +232,14 @@ def _encode_lanes(runs: Sequence[np.ndarray]) -> list[bytes]:
     low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << _RANGE_BITS)
     # A row for each lane's first word, second word and so on. Unused rows take no memory.
     words, cursor = np.empty(steps * lanes, np.int64), np.arange(lanes)
-    for before, previous, stride in _strides(symbols):
-        mixture = mixer.predict(before, previous)
-        starts, sizes = mixer.interval(mixture, stride)
-        for start, size in zip(starts.T.astype(np.int64, "C"), sizes.T.astype(np.int64, "C")):
+    for stride in _strides(symbols):
+        starts, sizes = np.empty((2, stride.shape[1] - 2, lanes), np.int32)
+        for some, group in mixer.groups():
+            mixture, coded = group.predict_stride(stride[some])
+            start, size = group.interval(mixture, coded)
+            group.learn(mixture, coded, size)
+            starts[:, some], sizes[:, some] = start.T, size.T
+        for start, size in zip(starts, sizes):
             unit = width // mixer.total
             low += unit * start
             width = unit * size
@@ -200,18 +248,17 @@ def _encode_lanes(runs: Sequence[np.ndarray]) -> list[bytes]:
             words[places], cursor[narrow] = settled >> _NARROW_BITS, places + lanes
             low[narrow] = (settled & (_NARROW - 1)) << _WORD_BITS
             width[narrow] <<= _WORD_BITS
-        mixer.learn(mixture, stride, sizes)
+        mixer.refresh()
     by_lane = words.reshape(steps, lanes)[: cursor.max() // lanes].T.copy()
     codes = (_code(row[:n], end) for row, n, end in zip(by_lane, cursor // lanes, low.tolist()))
     return list(map(_frame, runs, alphabets, codes))
 
 
-def _strides(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Views of each stride: shifted back by two places, shifted back by one, and as it is."""
+def _strides(symbols: np.ndarray) -> Iterator[np.ndarray]:
+    """A view of each stride, with the two symbols before it."""
     for start, end in pairwise((0, *_STRIDE_ENDS)):
         if start + 2 < symbols.shape[1]:
-            part = symbols[:, start : end + 2]
-            yield part[:, :-2], part[:, 1:-1], part[:, 2:]
+            yield symbols[:, start : end + 2]
 
 
 def _code(words: np.ndarray, low: int) -> bytes:
@@ -252,13 +299,13 @@ def _decode_lanes(blocks: Sequence[bytes]) -> list[np.ndarray]:
     above_low = padded[:, 0].astype(np.int64) << _WORD_BITS | padded[:, 1]
     width = np.full(lanes, 1 << _RANGE_BITS)
     symbols = np.zeros((lanes, 2 + steps), np.int16, order="F")
-    for views in _strides(symbols):
-        sizes = []
-        for before, previous, found in zip(*(view.T[:, :, None] for view in views)):
+    for stride in _strides(symbols):
+        by_step, sizes = stride.T[:, :, None], []
+        for before, previous, found in zip(by_step, by_step[1:], by_step[2:]):
             mixture, unit = mixer.predict(before, previous), width // mixer.total
             found[:] = mixer.symbol_at(mixture, (above_low // unit)[:, None])
             start, size = mixer.interval(mixture, found)
-            sizes.append(size)
+            sizes.append(size.ravel())
             above_low -= unit * start.ravel()
             width = unit * size.ravel()
             (narrow,) = (width < _NARROW).nonzero()
@@ -266,8 +313,10 @@ def _decode_lanes(blocks: Sequence[bytes]) -> list[np.ndarray]:
             above_low[narrow] = above_low[narrow] << _WORD_BITS | words[places]
             cursor[narrow] = places + 1
             width[narrow] <<= _WORD_BITS
-        before, previous, stride = map(np.ascontiguousarray, views)
-        mixer.learn(mixer.predict(before, previous), stride, np.hstack(sizes))
+        sizes_by_lane = np.array(sizes).T
+        for some, group in mixer.groups():
+            group.learn(*group.predict_stride(stride[some]), sizes_by_lane[some].copy())
+        mixer.refresh()
 
     by_lane = zip(alphabets, np.ascontiguousarray(symbols[:, 2:]), lengths)
     runs = [alphabet.take(places[:length]) for alphabet, places, length in by_lane]

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from forecourt.llm.words import SPACED, WordMemo
 
@@ -75,10 +76,18 @@ class TextEncoder:
         return WordMemo(self._encode_letters), WordMemo(self._encode_each)
 
     @cached_property
-    def _unnormalized(self) -> tuple[Tokenizer, np.ndarray]:
-        """The tokenizer without its normalizer, and for each id whether it ends a word."""
+    def _spellings(self) -> list[str]:
+        """How the pre-tokenizer hands each Latin-1 letter to the model, by code point."""
+        spellings, splitter = [*map(chr, range(256))], self._tokenizer.pre_tokenizer
+        for letter in _LETTERS if splitter else "":
+            spellings[ord(letter)] = "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+        return spellings
+
+    @cached_property
+    def _bare(self) -> tuple[Tokenizer, np.ndarray]:
+        """The tokenizer's model behind a split at spaces, and for each id if it ends a word."""
         tokenizer = Tokenizer(self._tokenizer.model)
-        tokenizer.pre_tokenizer = self._tokenizer.pre_tokenizer
+        tokenizer.pre_tokenizer = WhitespaceSplit()
         suffix = tokenizer.model.end_of_word_suffix
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         return tokenizer, np.array([token.endswith(suffix) for token in tokens])
@@ -87,8 +96,10 @@ class TextEncoder:
         """``Word,`` and ``word`` share what is remembered for their letters."""
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
         letters = pc.utf8_lower(pc.ascii_rtrim(words.filter(is_plain), _MARKS))
-        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
-        of_letters, of_rests = (memo(it) for memo, it in zip(self._memos, (letters, rests)))
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words).dictionary_encode()
+        letters_memo, rests_memo = self._memos
+        of_letters = letters_memo(letters)
+        of_rests = rests_memo(rests.dictionary).take(rests.indices)
         nothing = pa.scalar(b"", pa.large_binary())
         heads = pc.replace_with_mask(pa.repeat(nothing, len(words)), is_plain, of_letters)
         return pc.binary_join_element_wise(heads, of_rests, nothing)
@@ -98,8 +109,9 @@ class TextEncoder:
 
     def _encode_letters(self, words: list[str]) -> pa.Array:
         """Lower-case words need no normalizer, and many of them can go through as one text."""
-        tokenizer, ends_word = self._unnormalized
-        ids = b"".join(_ids(tokenizer, " ".join(some)) for some in batched(words, 256))
+        tokenizer, ends_word = self._bare
+        texts = (" ".join(some).translate(self._spellings) for some in batched(words, 256))
+        ids = b"".join(_ids(tokenizer, text) for text in texts)
         bounds = np.append(0, np.flatnonzero(ends_word[np.frombuffer(ids, np.uint32)]) + 1)
         buffers = [None, pa.py_buffer(_ID_BYTES * bounds), pa.py_buffer(ids)]
         return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
