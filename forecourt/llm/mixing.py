@@ -6,8 +6,8 @@ apportionment gives each source a whole number of blocks, and then each of its s
 cell fills its quota with complete passes and a seeded selection of the next pass's blocks, so it
 repeats none of its words before it has used them all.
 
-Only the sizes of the cells leave the executors: sources times shards at most, both of which the
-caller names. A cell may be of any size, since its words are counted in many bands at once.
+Only the sizes of the cells leave the executors, and there are :data:`MAX_CELLS` at most. A cell may
+be of any size, since its words are counted in many bands at once.
 """
 
 from collections import defaultdict
@@ -33,7 +33,8 @@ from forecourt.sources.scratch import Scratch, materialize
 
 Source = str | None
 
-MAX_SOURCES = 1_000_000
+#: Very many sources get fewer shards to stay within this. Still more sources are an error.
+MAX_CELLS = 1_000_000
 _BANDS_PER_PARTITION = 4
 _ORDER_BITS = 63
 _QUOTAS = pa.schema(
@@ -63,18 +64,19 @@ class MixRecipe:
     min_blocks: int = 200
     seed: int = 0
 
-    def units(self, finest_target: Fraction | None) -> tuple[int, int]:
+    def units(self, finest_target: Fraction | None, n_sources: int) -> tuple[int, int]:
         """The words per block and the number of shards with which that target is met closely."""
+        shards = min(self.shards, MAX_CELLS // max(n_sources, 1))
         if finest_target is None:
-            return self.block_words, self.shards
+            return self.block_words, shards
         room = max(1, finest_target // self.min_blocks)
         block_words = min(self.block_words, room)
-        return block_words, min(self.shards, room // block_words)
+        return block_words, min(shards, room // block_words)
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> dict[Source, float]:
     """The pattern's weights, given in turn to the sources in code-point order with null last."""
-    found = collect_at_most(docs.select(_source()).distinct(), MAX_SOURCES, "sources")
+    found = collect_at_most(docs.select(_source()).distinct(), MAX_CELLS, "sources")
     return dict(zip(sorted((row.source for row in found), key=_null_last), cycle(pattern)))
 
 
@@ -92,6 +94,8 @@ def plan_mix(
     """
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("A source cannot have a negative weight")
+    if len(weights) > MAX_CELLS:
+        raise ValueError(f"There are more than {MAX_CELLS:,} sources")
     spark = docs.sparkSession
     names = _broadcast(spark, pa.table({"named": pa.array(list(weights), pa.string())}))
     is_named = F.col("source").eqNullSafe(F.col("named"))
@@ -101,7 +105,7 @@ def plan_mix(
         sizes = dict(rows.groupBy("source").agg(F.sum("size")).collect())
         targets = _targets(sizes, weights, recipe)
         partly_taken = (t for s, t in targets.items() if 0 < t < recipe.max_passes * sizes[s])
-        block_words, shards = recipe.units(min(partly_taken, default=None))
+        block_words, shards = recipe.units(min(partly_taken, default=None), len(sizes))
 
         rows = rows.withColumn("shard", F.col("lot") % shards)
         cells: dict[Source, dict[int, int]] = defaultdict(dict)

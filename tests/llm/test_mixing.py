@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from forecourt.llm import mixing
 from forecourt.llm.apportionment import capped_shares, sainte_lague
 from forecourt.llm.mixing import MixRecipe, apply_mix, plan_mix, repeating_weights
 from forecourt.llm.queries import source_mix
@@ -98,6 +99,16 @@ def test_odd_rows_are_planned_and_whole_texts_stay_as_they_are(spark):
     assert bag(apply_mix(docs, plan).select("doc_id", "text")) == bag(twice)
 
 
+def test_many_sources_get_fewer_shards_and_lose_no_row(spark, rows, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_CELLS", 15)
+    docs = documents(spark, rows)
+    plan = plan_mix(docs, repeating_weights(docs, (3, 1, 2)), SMALL_UNITS).collect()
+    assert len(plan) == len(rows) and {row.shard for row in plan} == {0, 1}
+    assert sum(row.taken for row in plan) == pytest.approx(1.5 * sum(r.size for r in plan), abs=16)
+    with pytest.raises(ValueError, match="more than 15 sources"):
+        plan_mix(docs, dict.fromkeys(map(str, range(16)), 1))
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, plan_mix(docs, repeating_weights(docs, [1]))).isEmpty()
