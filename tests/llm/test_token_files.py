@@ -57,6 +57,13 @@ def test_extreme_blocks_come_back_together_or_alone():
     assert encode(runs[-1]) == blocks[-1:]
 
 
+def test_a_block_does_not_depend_on_the_blocks_that_are_coded_beside_it():
+    runs = np.random.default_rng(3).zipf(1.3, (150, BLOCK_IDS)) % 50_000
+    blocks = encode(runs.ravel())
+    assert np.array_equal(decode(blocks), runs.ravel())
+    assert all(encode(runs[lane]) == [blocks[lane]] for lane in (0, 63, 64, 149))
+
+
 def test_each_order_of_context_shortens_the_code():
     random = np.random.default_rng(2)
     assert bits_per_id(random.choice(4, BLOCK_IDS, p=[0.85, 0.05, 0.05, 0.05])) < 1.1
