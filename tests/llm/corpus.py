@@ -2,12 +2,15 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.building import frame
+
 _DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "source": "string", "lang": "string"})
 # Names that the operators use for columns of their own.
 CLASHING = ["key", "row", "of", "score", "size", "spans", "words", "count", "host", "lot", "a.b"]
@@ -43,6 +46,14 @@ def benchmark(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return documents(spark, rows).select(F.col("doc_id").alias("item_id"), "text", "key")
 
 
+def data_folder(spark: SparkSession, path: Path, rows: list, labels: list, items: list) -> str:
+    """A folder with these documents, toxicity labels and benchmark items."""
+    documents(spark, rows).write.parquet(f"{path}/documents.parquet")
+    frame(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{path}/labels.parquet")
+    benchmark(spark, items).write.parquet(f"{path}/benchmark.parquet")
+    return str(path)
+
+
 def prose(random: Random, n_words: int, vocabulary: int = 100_000) -> str:
     """Random words, of which two texts share hardly any run."""
     return " ".join(f"t{random.randrange(vocabulary)}" for _ in range(n_words))
