@@ -4,11 +4,10 @@ Each stage is a function of the session, the documents that the stage before it
 folder, from which it may read labels or a benchmark. All but the last return the documents' own
 columns, extra ones included. An empty table passes through every stage.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--keep-stages FOLDER]
 """
 
 from argparse import ArgumentParser
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +16,13 @@ from forecourt.llm.inputs import read_benchmark, read_documents, read_labels, to
 from forecourt.llm.mixing import apply_mix, plan_mix, repeating_weights
 from forecourt.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from forecourt.llm.queries import END_ID, OUTPUT_VOCABULARY, SOURCE_WEIGHTS, toxicity_held_out
+from forecourt.llm.stages import Stage, resume_stages
 from forecourt.llm.token_files import index_token_files, write_token_files
 from forecourt.llm.toxicity import drop_toxic
 from forecourt.llm.toxicity_training import train_toxicity_model
 from forecourt.session import start_session
 from forecourt.sources.scratch import Scratch, scratch_folder
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from the training labels finds toxic.
@@ -83,9 +81,17 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, each to the Parquet that the one before wrote."""
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, keep_stages: str | None = None
+) -> DataFrame:
+    """Apply all stages to the folder's documents, each to the Parquet that the one before wrote.
+
+    That Parquet is removed as soon as the next stage is done. If ``keep_stages`` names a folder, it
+    stays there instead, and a run that is started again skips the stages that have finished.
+    """
     *selecting, (_, last) = STAGES
+    if keep_stages:
+        return last(spark, resume_stages(spark, sf_dir, selecting, keep_stages), sf_dir, output)
     with Scratch(spark) as scratch:
         source = docs = read_documents(spark, sf_dir)
         for _, stage in selecting:
@@ -99,6 +105,7 @@ if __name__ == "__main__":
     parser = ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
     parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="a new folder for the token files and their index")
+    parser.add_argument("--keep-stages", help="where to keep each stage's result, for resuming")
     arguments = parser.parse_args()
-    index = run(start_session(), arguments.data, arguments.output)
+    index = run(start_session(), arguments.data, arguments.output, arguments.keep_stages)
     index.write.parquet(f"{arguments.output}/index")
