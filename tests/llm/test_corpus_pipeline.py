@@ -2,21 +2,14 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from forecourt.llm.inputs import tokenizer_file
+from forecourt.llm.inputs import read_documents, tokenizer_file
 from forecourt.llm.queries import OUTPUT_VOCABULARY
 from forecourt.llm.token_files import read_token_files
-from tests.building import frame
-from tests.llm.corpus import ODD_ROWS, benchmark, documents, prose
-
-
-def data_folder(spark, path, rows, labels, items) -> str:
-    documents(spark, rows).write.parquet(f"{path}/documents.parquet")
-    frame(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{path}/labels.parquet")
-    benchmark(spark, items).write.parquet(f"{path}/benchmark.parquet")
-    return str(path)
+from tests.llm.corpus import ODD_ROWS, bag, data_folder, prose, spaced_words
 
 
 def test_the_decisions_of_every_stage_reach_the_token_files(spark, tmp_path):
@@ -44,3 +37,38 @@ def test_the_decisions_of_every_stage_reach_the_token_files(spark, tmp_path):
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [], [])).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    labels = [(None, 1), (9001, None), (9004, 0), (9004, 0)]
+    items = [(None, None), (1, ""), (2, "another text"), (2, "another text")]
+    return data_folder(spark, tmp_path_factory.mktemp("odd"), ODD_ROWS, labels, items)
+
+
+KEPT_ODD_ROWS = {
+    "toxicity": ODD_ROWS,
+    "near_duplicates": list(dict.fromkeys(ODD_ROWS)),
+    "decontamination": [row for row in ODD_ROWS if row != (9006, "another text under that id")],
+    "source_mix": [row for row in ODD_ROWS if spaced_words(row[1])],
+}
+
+
+@pytest.mark.parametrize("name", KEPT_ODD_ROWS)
+def test_a_stage_keeps_the_odd_rows_that_it_promises_with_their_columns(spark, odd_folder, name):
+    docs = read_documents(spark, odd_folder)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_folder)
+    assert kept.dtypes == docs.dtypes
+    found, promised = Counter(bag(kept.select("doc_id", "text"))), Counter(KEPT_ODD_ROWS[name])
+    # The mix takes every row once, and then half of the words again.
+    assert found > promised if name == "source_mix" else found == promised
+
+
+def test_a_second_run_takes_up_the_kept_stages(spark, odd_folder, tmp_path):
+    def run(output):
+        return bag(corpus_pipeline.run(spark, odd_folder, f"{tmp_path}/{output}", str(stages)))
+
+    stages = tmp_path / "stages"
+    first, written = run("first"), sorted(stages.rglob("*"))
+    assert first and run("second") == first
+    assert sorted(stages.rglob("*")) == written
