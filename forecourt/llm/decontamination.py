@@ -66,9 +66,10 @@ def find_matches(
     """Every verbatim match of at least ``window`` words that cannot be extended at either end.
 
     An item of fewer words has to occur whole. A match has the document's ``key``, its
-    ``first_word`` there, the ``item_id`` as text, its first ``item_word`` and its ``length``.
-    Words count from 0; case in A to Z and ASCII punctuation do not matter. Null and empty texts
-    match nothing, texts of any length are read whole, and repeated rows give their matches once.
+    ``first_word`` there, the ``item_id`` as text, its first ``item_word`` and its ``length``. Words
+    count from 0; case in A to Z and ASCII punctuation do not matter. Null and empty texts match
+    nothing, texts of any length are read whole, and repeated rows give their matches once. If
+    either table is empty there is no match. Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     ship_library(spark)

@@ -149,10 +149,11 @@ def apply_quality_rules(
 ) -> DataFrame:
     """:func:`text_signals`, ``failed_rules``, the host's verdict and ``kept`` for every row.
 
-    A document is kept if it breaks no rule and its host is not blocked. A null text counts as
-    empty and so is too short; a text of any length is read whole. Rows without a host form one
-    host. Repeated rows and null ids are judged and counted like any other row. A figure that is
-    exactly at its limit passes.
+    A document is kept if it breaks no rule and its host is not blocked. A null text counts as empty
+    and so is too short; a text of any length is read whole. Rows without a host form one host.
+    Repeated rows and null ids are judged and counted like any other row. A figure that is exactly
+    at its limit passes. An empty table gives no rows, and other columns are ignored, whatever their
+    names.
     """
     names = F.array(*(F.when(fails, rule) for rule, fails in rules.failures().items()))
     signals = text_signals(docs, host)

@@ -134,7 +134,8 @@ def score_documents(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataF
 
     ``score`` is the model's, and ``unigram_score`` that of its word counts with one added to each.
     Texts are read as in :func:`train_katz`, and equal texts get equal results. Both shuffles run in
-    ``passes`` parts, one after another, which divides the disk that they need.
+    ``passes`` parts, one after another, which divides the disk that they need. An empty table gives
+    no rows, and other columns are ignored, whatever their names.
     """
     table = _table(docs.sparkSession, model.path)
     edges = [((1 << 64) * done // passes) - (1 << 63) for done in range(passes + 1)]

@@ -92,7 +92,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row, from its text alone.
 
     A null text, or one without a letter, is ``und`` with score 0. A long text is read whole, tied
-    languages go to the first by name, and repeated rows and null ids are like any other.
+    languages go to the first by name, and repeated rows and null ids are like any other. An empty
+    table gives no rows, and other columns are ignored, whatever their names.
     """
     predict = text_function(docs.sparkSession, model.predict, "lang_pred string, score double")
     found = predict(F.when(_has_letter(), whole_text()))

@@ -90,7 +90,8 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFram
     among equals the earlier template.
 
     Case in A to Z and ASCII punctuation do not matter. A null or empty text has no spans and score
-    0, and a text of any length is read whole. Repeated rows and null ids get their own result.
+    0, and a text of any length is read whole. Repeated rows and null ids get their own result. An
+    empty table gives no rows, and other columns are ignored, whatever their names.
     """
     sized = docs.select(row_key(), ALPHANUMERIC.count(whole_text()).alias("n_words"))
     spans = F.coalesce("spans", F.array().cast(_SPANS))

@@ -90,7 +90,8 @@ def plan_mix(
     words (``start``, ``stop``) that lie in selected blocks. It depends on the seed, but not on the
     order or partitioning of the rows. Null is a source like any other. A null or empty text has
     size 0, and a long one spans many blocks. Rows with a null id and repeated rows each count on
-    their own. Tied quotients go to the earlier source and shard.
+    their own. Tied quotients go to the earlier source and shard. An empty table gives no rows, and
+    other columns are ignored, whatever their names.
     """
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("A source cannot have a negative weight")

@@ -61,7 +61,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     ties settled by the hash of the text. Shingles are runs of words between ASCII white space, with
     A to Z in lower case, and are compared by 64-bit fingerprints. A text with fewer words than a
     shingle is one shingle, a long one is read whole, and a null or wordless one is linked with
-    nothing. Repeated rows are all listed, and rows that share only their id are not linked.
+    nothing. Repeated rows are all listed, and rows that share only their id are not linked. An
+    empty table gives no rows, and other columns are ignored, whatever their names.
     """
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.store(_sketch(docs, similarity))

@@ -114,7 +114,8 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
     No begin or end token is counted, and their names in a text are ordinary characters. A null or
     empty text has 0 of both, a text of any length is counted whole, and rows with a null or
-    repeated id are counted like any other. Only the submitting machine reads ``model_file``.
+    repeated id are counted like any other. Only the submitting machine reads ``model_file``. An
+    empty table gives no rows, and other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     counter = spark.sparkContext.broadcast(TokenCounter.from_model_file(model_file))

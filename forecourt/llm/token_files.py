@@ -52,7 +52,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     ``tokenizer_file`` is a JSON file of the tokenizers library, which only the submitting machine
     reads. A null or empty text is just the end id, and a long one spans as many blocks as it needs.
     Null ids come last, rows with equal ids are ordered by a hash of their text, and repeated rows
-    are all written.
+    are all written. An empty table gives files that read back as empty, and other columns are
+    ignored, whatever their names.
     """
     spark = docs.sparkSession
     ship_library(spark)

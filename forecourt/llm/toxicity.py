@@ -120,7 +120,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row, from its text alone.
 
     A null or empty text scores like any text without a hit. A long text is read whole, and repeated
-    rows and null ids are like any other.
+    rows and null ids are like any other. An empty table gives no rows, and other columns are
+    ignored, whatever their names.
     """
     return docs.select(doc_id(), _score(docs.sparkSession, model).alias("score"))
 
