@@ -14,6 +14,7 @@ from forecourt.functions.numbers import measure, strict_id
 from forecourt.models.staging import identified, typed_measures
 from forecourt.operators.daysets import keep_least, pack_days, split_stretches, unpack_days
 from forecourt.operators.dedupe import first_per_key, least_first
+from forecourt.operators.layout import tasks_for
 from forecourt.operators.ranks import with_global_row_number
 from forecourt.schemas import FUELS, MEASURES, added_measures
 
@@ -87,19 +88,19 @@ def sent_price_sets(raw: DataFrame) -> DataFrame:
     return identified(texts).select("station_id", "month", "days", *typed_measures())
 
 
-def least_price_sets(sent: DataFrame) -> DataFrame:
+def least_price_sets(sent: DataFrame, n_tasks: int = 1) -> DataFrame:
     """Leave each station and day of :func:`sent_price_sets` only to the least measures."""
-    return keep_least(sent, ["station_id"], MEASURES)
+    return keep_least(sent, ["station_id"], MEASURES, n_tasks)
 
 
 def price_sets(raw: DataFrame) -> DataFrame:
     """The :func:`station_days` as day sets, which hold repeated prices once a month."""
-    return least_price_sets(sent_price_sets(raw))
+    return least_price_sets(sent_price_sets(raw), tasks_for(raw))
 
 
 def station_days(raw: DataFrame) -> DataFrame:
     """Like the fact, but with exactly one row per date and readable integer station id."""
-    return unpack_days(price_sets(raw))
+    return unpack_days(least_price_sets(sent_price_sets(raw)))
 
 
 def long_format(rows: DataFrame) -> DataFrame:

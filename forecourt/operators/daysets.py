@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.functions import ColumnOrName, as_column
 from forecourt.functions.dates import month_of
 from forecourt.operators.dedupe import distinct_with, least_first
+from forecourt.operators.layout import in_tasks
 
 _SALTS = 256
 _LONGEST_MONTH = 31
@@ -40,12 +41,15 @@ def unpack_days(sets: DataFrame) -> DataFrame:
     return with_each_date(sets).drop("month", "days")
 
 
-def keep_least(sets: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def keep_least(
+    sets: DataFrame, keys: Sequence[str], values: Sequence[str], n_tasks: int = 1
+) -> DataFrame:
     """Leave each day of a key only to the set with the least values, nulls last.
 
     A key may hold any number of different values, so they first compete in salted groups. At most
     31 come out of each, which bounds what meets in the key's own task. The result is partitioned
-    by key, so that windows and aggregates over a key's history need no further shuffle.
+    by key into at least ``n_tasks`` parts, so that windows and aggregates over a key's history need
+    no further shuffle.
     """
 
     def compete(rivals: DataFrame, *group: str) -> DataFrame:
@@ -58,8 +62,9 @@ def keep_least(sets: DataFrame, keys: Sequence[str], values: Sequence[str]) -> D
         return rivals.withColumn("days", _without(F.col("days"), taken)).where(F.col("days") != 0)
 
     salted = sets.withColumn("_salt", F.pmod(F.hash(*values), F.lit(_SALTS)))
-    finalists = compete(salted, *keys, "_salt").drop("_salt")
-    return compete(finalists.repartition(*keys), *keys)
+    groups = in_tasks(salted, n_tasks, *keys, "_salt", "month")
+    finalists = compete(groups, *keys, "_salt").drop("_salt")
+    return compete(in_tasks(finalists, n_tasks, *keys), *keys)
 
 
 def split_stretches(sets: DataFrame, keys: Sequence[str], *, at_gaps: bool = False) -> DataFrame:

@@ -1,6 +1,21 @@
-"""Keeping every core busy where the size of the input says little about the work."""
+"""Sizing tasks where the size of the input says little about the work.
 
-from pyspark.sql import DataFrame
+Spark sizes tasks by compressed bytes. Price rows are so alike that they take ten times that in a
+sort, and a chain of windows holds several sorts at once. Such steps are sized by rows instead.
+"""
+
+import re
+from contextlib import AbstractContextManager
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.session import settings_changed
+
+#: The daily price rows, or what is derived from them, that one task should hold.
+ROWS_PER_TASK = 250_000
+
+_MB = 2**20
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -11,3 +26,36 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def spread_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by the keys into partitions that Spark will not merge for being small."""
     return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+    """How many tasks the rows need if each stands for ``weight`` daily ones.
+
+    This counts them, so give rows that are read from files.
+    """
+    return ceil(rows.count() * weight / ROWS_PER_TASK)
+
+
+def in_tasks(rows: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
+    """Shuffle by the keys into at least ``n_tasks`` partitions, and enough for every core."""
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def small_tasks(spark: SparkSession, n_tasks: int) -> AbstractContextManager[None]:
+    """Within a block, have Spark's own shuffles make small partitions, ``n_tasks`` if need be."""
+    partitions = "spark.sql.shuffle.partitions"
+    limits = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * _MB,
+        "spark.sql.files.maxPartitionBytes": 64 * _MB,
+    }
+    settings = {key: _at_most(spark.conf.get(key, None), most) for key, most in limits.items()}
+    settings[partitions] = str(max(n_tasks, int(spark.conf.get(partitions))))
+    return settings_changed(spark, settings)
+
+
+def _at_most(size: str | None, most: int) -> str:
+    """The lesser of a size setting such as ``8m``, if there is one, and a number of bytes."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", (size or str(most)).strip().lower()).groups()
+    return str(min(int(number) * 1024 ** "bkmgtp".index(unit or "b"), most))

@@ -18,6 +18,7 @@ from forecourt.models.prices import least_price_sets, price_fact, price_sets, se
 from forecourt.models.staging import with_timestamps
 from forecourt.models.stations import station_dimension
 from forecourt.operators.daysets import first_day
+from forecourt.operators.layout import small_tasks, tasks_for
 from forecourt.periods import Day, DayRange, as_date
 from forecourt.plans.progress import finished_days, with_finished
 from forecourt.sources.scratch import Scratch
@@ -30,6 +31,8 @@ logger = logging.getLogger(__name__)
 HISTORY_START = date(2007, 1, 1)
 
 _REPLAYED = "replayed_months"
+# In the sizing of tasks, a price set counts as this many daily rows.
+_SET_WEIGHT = 5
 
 
 def refresh_prices(
@@ -151,10 +154,16 @@ def extend_price_runs(warehouse: Warehouse, new_raw: DataFrame) -> None:
         if table.exists():
             since = scratch.store(sent.groupBy("station_id").agg(F.min(first_day()).alias("since")))
             (earliest,) = sent.agg(F.min("month")).first()
-            runs = table.scan(DayRange(earliest or date.max, date.max)).join(since, "station_id")
-            reopened = scratch.store(runs.where("superseded_on >= since").drop("since"))
+            stored = table.scan(DayRange(earliest or date.max, date.max))
+            runs = stored.join(since, "station_id")
+            with small_tasks(warehouse.spark, tasks_for(stored, _SET_WEIGHT)):
+                reopened = scratch.store(runs.where("superseded_on >= since").drop("since"))
             sent = sent.unionByName(reported_sets(reopened))
-        table.amend(reopened, price_runs(least_price_sets(sent)), ["station_id", "first_date"])
+        n_tasks = tasks_for(sent, _SET_WEIGHT)
+        merged = price_runs(least_price_sets(sent, n_tasks))
+        # The batch of a stream has a session of its own.
+        with small_tasks(warehouse.spark, n_tasks), small_tasks(sent.sparkSession, n_tasks):
+            table.amend(reopened, merged, ["station_id", "first_date"])
 
 
 def _run_window(start: Day | None, end: Day | None) -> DayRange:

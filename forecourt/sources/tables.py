@@ -28,6 +28,7 @@ from forecourt.functions.dates import is_among, month_of, utc_date, within
 from forecourt.operators.dedupe import merge_by_key
 from forecourt.operators.sets import compare_relations, distinct_dates
 from forecourt.periods import DayRange, months_of
+from forecourt.session import settings_changed
 from forecourt.sources.files import Folder, OwnFolder
 from forecourt.sources.scratch import Scratch, cached
 
@@ -36,6 +37,9 @@ Progress = Mapping[str, Any] | None
 #: How long a reader may go on with rows that have been superseded.
 READER_GRACE_SECONDS = 12 * 3600
 
+#: A task writes this many months side by side, and only sorts its rows by month if it holds more.
+OPEN_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class UnboundedScanError(ValueError):
     """A dated table was read without a window and without asking for a full scan."""
@@ -306,8 +310,11 @@ class MonthlyTable(_PublishedTable):
 
     def _write_files(self, rows: DataFrame, write_id: str) -> None:
         folders = {"month": month_of(self._day(rows)), "write": F.lit(write_id)}
-        in_order = rows.withColumns(folders).sortWithinPartitions(*folders, *self.sort_by)
-        in_order.write.partitionBy(*folders).parquet(self.path, mode="append", compression="zstd")
+        rows = rows.withColumns(folders)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *self.sort_by)
+        with settings_changed(rows.sparkSession, OPEN_MONTHS):
+            rows.write.partitionBy(*folders).parquet(self.path, mode="append", compression="zstd")
 
 
 def _folder_month(folder: str) -> date:
