@@ -14,7 +14,7 @@ from forecourt.functions.numbers import measure, strict_id
 from forecourt.models.staging import identified, typed_measures
 from forecourt.operators.daysets import keep_least, pack_days, split_stretches, unpack_days
 from forecourt.operators.dedupe import first_per_key, least_first
-from forecourt.operators.layout import tasks_for
+from forecourt.operators.layout import in_monthly_tasks, tasks_for, tasks_per_month
 from forecourt.operators.ranks import with_global_row_number
 from forecourt.schemas import FUELS, MEASURES, added_measures
 
@@ -36,18 +36,36 @@ def is_plausible_diesel(price: Column) -> Column:
     return price.between(*PLAUSIBLE_DIESEL)
 
 
-def price_fact(raw: DataFrame) -> DataFrame:
+def price_fact(raw: DataFrame, *, by_month: bool = False) -> DataFrame:
     """One row per date and station id as sent: the one with the least measures, nulls last.
 
     That is the grain of ``price_id``. The short text it is made from is the cheaper shuffle key.
     Measures that the raw table has adopted follow the 16 usual ones.
+
+    ``by_month`` lays the same rows out for storing: each task holds a bounded part of one month.
     """
     keys, measures = ["station_id", "date"], [*MEASURES, *added_measures(raw.schema)]
+    if by_month:
+        return _fact_by_month(raw, measures)
     typed = raw.select(*keys, *typed_measures(measures))
     fact = first_per_key(typed, keys, least_first(measures))
     return fact.select("date", strict_id("station_id").alias("station_id"), *measures)
 
 
+def _fact_by_month(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Prices are typed, ranked and moved as day sets, and only unpacked where they are written."""
+    sizes = tasks_per_month(raw)
+    # An adopted measure may be named like a column of the day sets.
+    values = [f"value_{number}" for number in range(len(measures))]
+    rows = raw.select("date", "station_id", *measures).toDF("date", "station_id", *values)
+    texts = pack_days(rows, ["station_id", *values])
+    sent = texts.select("station_id", "month", "days", *typed_measures(values))
+    least = keep_least(sent, ["station_id"], values, sum(sizes.values()))
+    sets = least.withColumn("station_id", strict_id("station_id"))
+    days = unpack_days(in_monthly_tasks(sets, sizes, "station_id"))
+    return days.select("date", "station_id", *values).toDF("date", "station_id", *measures)
+
+
 def distinct_price_vectors(fact: DataFrame) -> DataFrame:
     """Each station's different sets of prices, with the date on which each first appeared.
 

@@ -5,11 +5,16 @@ sort, and a chain of windows holds several sorts at once. Such steps are sized b
 """
 
 import re
+from collections.abc import Iterable, Mapping
 from contextlib import AbstractContextManager
+from datetime import date
+from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.functions.dates import day_literal, month_of
 from forecourt.session import settings_changed
 
 #: The daily price rows, or what is derived from them, that one task should hold.
@@ -36,6 +41,12 @@ def tasks_for(rows: DataFrame, weight: int = 1) -> int:
     return ceil(rows.count() * weight / ROWS_PER_TASK)
 
 
+def tasks_per_month(rows: DataFrame) -> dict[date, int]:
+    """Like :func:`tasks_for`, for each month of ``date``. The calendar bounds the result."""
+    counts = rows.groupBy(month_of()).count().collect()
+    return {month: ceil(n_rows / ROWS_PER_TASK) for month, n_rows in sorted(counts)}
+
+
 def in_tasks(rows: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
     """Shuffle by the keys into at least ``n_tasks`` partitions, and enough for every core."""
     if n_tasks <= 1:
@@ -43,6 +54,20 @@ def in_tasks(rows: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
     return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+def in_monthly_tasks(rows: DataFrame, sizes: Mapping[date, int], key: str) -> DataFrame:
+    """Give each ``month`` as many tasks of its own as :func:`tasks_per_month` found, by the key."""
+    if not sizes:
+        return rows
+
+    def of_month(numbers: Iterable[int]) -> Column:
+        months = F.array(*map(day_literal, sizes))
+        return F.map_from_arrays(months, F.lit(list(numbers)))[F.col("month")]
+
+    last_task = of_month(accumulate(sizes.values())) - 1
+    task = last_task - F.pmod(F.hash(key), of_month(sizes.values()))
+    return rows.repartitionById(sum(sizes.values()), task)
+
+
 def small_tasks(spark: SparkSession, n_tasks: int) -> AbstractContextManager[None]:
     """Within a block, have Spark's own shuffles make small partitions, ``n_tasks`` if need be."""
     partitions = "spark.sql.shuffle.partitions"

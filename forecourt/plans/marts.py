@@ -52,7 +52,7 @@ def refresh_prices(
 
 def whole_price_fact(warehouse: Warehouse) -> DataFrame:
     """The fact of the whole raw history, laid out for writing."""
-    return warehouse.prices.regrouped(price_fact(warehouse.raw_prices.scan(full=True)))
+    return price_fact(warehouse.raw_prices.scan(full=True), by_month=True)
 
 
 def replace_price_months(warehouse: Warehouse, raw: DataFrame, window: DayRange) -> None:
@@ -65,14 +65,14 @@ def replace_price_months(warehouse: Warehouse, raw: DataFrame, window: DayRange)
     if not months:
         logger.warning("The window %s holds no first day of a month; nothing to do", window)
         return
-    fact = price_fact(raw.where(in_month_window("date", window)))
-    warehouse.prices.replace_months(months, warehouse.prices.regrouped(fact))
+    fact = price_fact(raw.where(in_month_window("date", window)), by_month=True)
+    warehouse.prices.replace_months(months, fact)
 
 
 def replace_price_days(warehouse: Warehouse, raw: DataFrame, days: DayRange) -> None:
     """Replace a range of days by the fact of ``raw``, such as the rows of a refetch."""
-    fact = price_fact(raw.where(within("date", days)))
-    warehouse.prices.replace_days(days, warehouse.prices.regrouped(fact))
+    fact = price_fact(raw.where(within("date", days)), by_month=True)
+    warehouse.prices.replace_days(days, fact)
 
 
 def backfill_timestamped_prices(
@@ -88,8 +88,8 @@ def backfill_timestamped_prices(
 def restate_timestamped_prices(warehouse: Warehouse, days: DayRange) -> None:
     """Build one interval of the timestamped fact, finished or not, and record it as finished."""
     raw, table, window = warehouse.raw_prices, warehouse.timestamped_prices, days.whole_months()
-    fact = with_timestamps(price_fact(raw.scan(window).where(within("date", days))))
-    table.replace_days(days, table.regrouped(fact), with_finished(table, days))
+    fact = price_fact(raw.scan(window).where(within("date", days)), by_month=True)
+    table.replace_days(days, with_timestamps(fact), with_finished(table, days))
 
 
 def refresh_stations(

@@ -11,7 +11,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from forecourt.functions.dates import month_of
+from forecourt.session import settings_changed
 from forecourt.sources.files import Folder
+from forecourt.sources.tables import OPEN_MONTHS
 from forecourt.warehouse import Warehouse
 
 # Parquet readers pass over files whose names begin with an underscore.
@@ -40,7 +42,8 @@ def publish_plain_marts(warehouse: Warehouse) -> PublishedMarts:
 
     def write_draft(rows: DataFrame, mart: str, *partitions: str) -> None:
         path = f"{root.path}/{draft}/{mart}"
-        rows.write.partitionBy(*partitions).parquet(path, compression="zstd")
+        with settings_changed(warehouse.spark, OPEN_MONTHS):
+            rows.write.partitionBy(*partitions).parquet(path, compression="zstd")
 
     def put_in_place(part: str, version: str) -> None:
         root.write_text(f"{draft}/{part}/{_VERSION}", version)

@@ -227,7 +227,7 @@ def publish_readable_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both marts as plain folders, refresh them twice, and count what a reader finds."""
     warehouse = _warehouse_over(spark, data_dir)
     early = read_raw_prices(spark, data_dir).where(F.col("date") <= FIRST_BUILD_END)
-    warehouse.prices.overwrite(warehouse.prices.regrouped(price_fact(early)))
+    warehouse.prices.overwrite(price_fact(early, by_month=True))
     warehouse.stations.overwrite(station_dimension(early, warehouse.read_lookups()))
     paths = publish_plain_marts(warehouse)
     for _ in range(2):

@@ -1,13 +1,19 @@
 """More rows must give more tasks, not larger ones, and the same results."""
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from forecourt.catalog import QUERIES
 from forecourt.crosscheck import crosscheck_sql
+from forecourt.functions.dates import month_of
+from forecourt.models.prices import price_fact
 from forecourt.operators import layout
+from forecourt.plans import marts
+from forecourt.plans.publishing import publish_plain_marts
 from forecourt.sources.inputs import read_raw_prices
 from forecourt.sources.tables import MonthlyTable
+from tests.building import raw_frame, raw_row
 from tests.comparing import assert_same_rows, run_sql
 
 # More than the session's shuffle partitions.
@@ -51,6 +57,15 @@ def watch(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def plan_of(rows: DataFrame) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return plan_of
+
+
 def n_tasks(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
@@ -59,3 +74,42 @@ def test_reopened_runs_are_merged_in_tasks_sized_by_their_number(checked, watch)
     merges = watch(MonthlyTable, "amend", lambda table, before, after, keys: n_tasks(after))
     checked("extend_price_runs")
     assert min(merges) >= N_TASKS
+
+
+@pytest.fixture
+def fact_writes(watch, plan_of):
+    """The physical plan of each write of the price fact so far."""
+
+    def plan(table, rows, _):
+        return plan_of(rows) if table.path.endswith("/prices") else None
+
+    plans = watch(MonthlyTable, "_write_files", plan)
+    return lambda: [plan for plan in plans if plan]
+
+
+def test_the_fact_is_laid_out_in_small_parts_of_one_month(raw):
+    fact = price_fact(raw, by_month=True)
+    assert_same_rows(fact.toArrow(), price_fact(raw).toArrow())
+    parts = fact.select(F.spark_partition_id(), month_of()).distinct().collect()
+    assert len(parts) == len(dict(parts)) > N_TASKS / 2
+
+
+def test_published_marts_are_not_computed_twice_to_sample_their_layout(checked, fact_writes):
+    checked("publish_readable_marts")
+    assert ["rangepartitioning" in plan for plan in fact_writes()] == [False] * 3
+
+
+def test_publishing_copies_the_fact_without_sorting_it(spark, warehouse, monkeypatch):
+    warehouse.raw_prices.append(raw_frame(spark, [raw_row("1", "2025-01-01", "1")]))
+    marts.refresh_prices(warehouse)
+    marts.refresh_stations(warehouse)
+    open_files = []
+    write = DataFrameWriter.parquet
+
+    def noting_write(writer, path, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    publish_plain_marts(warehouse)
+    assert min(open_files) > 1
