@@ -2,6 +2,10 @@
 
 import logging
 
+from pyspark.sql import DataFrame
+
+from forecourt.operators.daysets import pack_days, unpack_days
+from forecourt.operators.layout import small_tasks, tasks_per_month
 from forecourt.operators.sets import union_all
 from forecourt.periods import DayRange
 from forecourt.quality.profile import distinct_sketches
@@ -32,11 +36,23 @@ def compact_raw_prices(warehouse: Warehouse, window: DayRange | None = None) ->
     months = [month for month in table.months() if window is None or month in window]
     for year in sorted({month.year for month in months}):
         of_year = [month for month in months if month.year == year]
-        compacted = union_all(table.read_months([month]).distinct() for month in of_year)
-        table.replace_months(of_year, compacted)
+        compacted = union_all(_without_copies(table.read_months([month])) for month in of_year)
+        sizes = tasks_per_month(table.read_months(of_year))
+        with small_tasks(warehouse.spark, max(sizes.values(), default=1)):
+            table.replace_months(of_year, compacted)
         logger.info("Compacted %d months of %d", len(of_year), year)
 
 
+def _without_copies(raw: DataFrame) -> DataFrame:
+    """The different rows. As day sets, those that differ only in their date are shuffled as one."""
+    # An adopted measure may be named like a column of the day sets.
+    texts = {name: f"_text_{name}" for name in raw.columns if name != "date"}
+    rows = raw.withColumnsRenamed(texts)
+    # A station's rows are nearly alike, so they take little room side by side.
+    sets = pack_days(rows, list(texts.values())).sortWithinPartitions(texts["station_id"])
+    return unpack_days(sets).select(rows.columns).toDF(*raw.columns)
+
+
 def refresh_distinct_sketches(warehouse: Warehouse, window: DayRange | None = None) -> None:
     """Store the mergeable summary of each month in the window, or of every month."""
     sketches = distinct_sketches(warehouse.raw_prices.scan(window, full=window is None))

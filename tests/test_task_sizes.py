@@ -1,5 +1,7 @@
 """More rows must give more tasks, not larger ones, and the same results."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -113,3 +115,12 @@ def test_publishing_copies_the_fact_without_sorting_it(spark, warehouse, monkeyp
     monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
     publish_plain_marts(warehouse)
     assert min(open_files) > 1
+
+
+def test_compaction_does_not_shuffle_a_row_for_each_day(checked, watch, plan_of):
+    plans = watch(MonthlyTable, "replace_months", lambda table, months, rows: plan_of(rows))
+    checked("compact_raw_table")
+    assert plans
+    for plan in plans:
+        assert "partial_bit_or" in plan
+        assert not re.search(r"Exchange hashpartitioning.*\bdate#", plan)
