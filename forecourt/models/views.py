@@ -12,7 +12,8 @@ from forecourt.schemas import BLEND_SHARES
 def prices_export(fact: DataFrame, stations: DataFrame) -> DataFrame:
     """Every fact row, without the blend shares, followed by the columns of its station."""
     prices = fact.drop(*BLEND_SHARES)
-    return prices.join(stations, "station_id", "left").select(
+    # A task's stations are few beside its prices, which can thus pass by without being sorted.
+    return prices.join(stations.hint("shuffle_hash"), "station_id", "left").select(
         *prices.columns, *stations.drop("station_id").columns
     )
 

@@ -74,3 +74,9 @@ def test_the_export_broadcasts_nothing_that_spark_has_not_found_small(spark, raw
     with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         stations = station_dimension(raw, lookup_frames(spark))
         assert "Broadcast" not in plan_of(prices_export(price_fact(raw), stations))
+
+
+def test_the_export_does_not_sort_the_fact_to_join_it(spark, raw, plan_of):
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(prices_export(price_fact(raw), station_dimension(raw, lookup_frames(spark))))
+    assert re.findall(r"(\w+Join) \[station_id", plan) == ["ShuffledHashJoin"]
