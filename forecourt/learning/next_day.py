@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import day_literal, iso_weekday
 from forecourt.functions.numbers import clamp
 from forecourt.models.prices import PLAUSIBLE_DIESEL
+from forecourt.operators.layout import in_tasks
 from forecourt.operators.series import by_date
 from forecourt.sources.scratch import materialize
 
@@ -30,12 +31,14 @@ _DECIMALS = 6
 _SATURDAY = 6
 
 
-def forecast_prices(prices: DataFrame, cutoff: date) -> DataFrame:
+def forecast_prices(prices: DataFrame, cutoff: date, n_tasks: int = 1) -> DataFrame:
     """Learn from the days before ``cutoff``, and forecast each later price from the day before.
 
     Most days bring no change. The forecast is therefore the chance of one, times a learnt
-    combination of signals that tell where the price would go.
+    combination of signals that tell where the price would go. The stations' histories are worked
+    through in at least ``n_tasks`` tasks.
     """
+    prices = in_tasks(prices, n_tasks, "station_id")
     days = _with_change_rates(_with_signals(_with_market(_with_steps(prices))))
     features = F.transform("signals", lambda signal: signal * F.col("weekday_rate"))
     step = F.col("next_price").cast("double") - F.col("price").cast("double")

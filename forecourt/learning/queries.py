@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.learning import behaviour, next_day, price_levels
 from forecourt.models.prices import diesel_prices, is_plausible_diesel
+from forecourt.operators.layout import tasks_for
 from forecourt.sources.inputs import read_raw_prices
 
 TRAINING_CUTOFF = date(2025, 3, 1)
@@ -14,7 +15,8 @@ HOLD_OUT_EVERY = 5
 
 def forecast_next_day_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each diesel price from the training cutoff on, beside its forecast of the day before."""
-    return next_day.forecast_prices(_plausible_prices(spark, data_dir), TRAINING_CUTOFF)
+    n_tasks = tasks_for(read_raw_prices(spark, data_dir))
+    return next_day.forecast_prices(_plausible_prices(spark, data_dir), TRAINING_CUTOFF, n_tasks)
 
 
 def predict_price_change(spark: SparkSession, data_dir: str) -> DataFrame:

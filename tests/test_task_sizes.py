@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.catalog import QUERIES
 from forecourt.crosscheck import crosscheck_sql
 from forecourt.functions.dates import month_of
+from forecourt.learning import next_day
 from forecourt.models.prices import price_fact
 from forecourt.operators import layout
 from forecourt.plans import marts
@@ -124,3 +125,9 @@ def test_compaction_does_not_shuffle_a_row_for_each_day(checked, watch, plan_of)
     for plan in plans:
         assert "partial_bit_or" in plan
         assert not re.search(r"Exchange hashpartitioning.*\bdate#", plan)
+
+
+def test_the_forecast_derives_its_features_in_small_tasks(spark, dirty_folder, raw, watch):
+    cases = watch(next_day, "materialize", n_tasks)
+    QUERIES["forecast_next_day_price"](spark, dirty_folder)
+    assert min(cases) >= N_TASKS
