@@ -154,7 +154,7 @@ def fuel_stretches(raw: DataFrame) -> DataFrame:
     # A null wins no day from a price. Dropping it only afterwards saves parsing in a filter too.
     typed = cells.withColumn("price", measure("price"))
     sent = typed.withColumn("price", F.when(is_positive(price), price))
-    lowest = keep_least(sent, FUEL_SERIES, ["price"]).where(price.isNotNull())
+    lowest = keep_least(sent, FUEL_SERIES, ["price"], tasks_for(raw)).where(price.isNotNull())
     return split_stretches(lowest, FUEL_SERIES)
 
 

@@ -131,3 +131,7 @@ def test_the_forecast_derives_its_features_in_small_tasks(spark, dirty_folder, r
     cases = watch(next_day, "materialize", n_tasks)
     QUERIES["forecast_next_day_price"](spark, dirty_folder)
     assert min(cases) >= N_TASKS
+
+
+def test_stale_prices_are_found_in_small_tasks(checked):
+    assert n_tasks(checked("stale_prices")) >= N_TASKS
