@@ -57,12 +57,16 @@ def forecast_prices(prices: DataFrame, cutoff: date, n_tasks: int = 1) -> DataFr
     )
 
 
-def predict_changes(prices: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the days before ``cutoff``, and give each later day's probability of a change."""
+def predict_changes(prices: DataFrame, cutoff: date, n_tasks: int = 1) -> DataFrame:
+    """Learn from the days before ``cutoff``, and give each later day's probability of a change.
+
+    ``n_tasks`` is as in :func:`forecast_prices`.
+    """
 
     def log_odds(rate: str) -> Column:
         return F.log(F.col(rate) / (1 - F.col(rate)))
 
+    prices = in_tasks(prices, n_tasks, "station_id")
     before_weekend = (iso_weekday(F.date_add("date", 1)) >= _SATURDAY).cast("double")
     features = F.array(log_odds("weekday_rate"), log_odds("rate"), before_weekend)
     training, later = _split_cases(_with_change_rates(prices), features, F.col("changes"), cutoff)

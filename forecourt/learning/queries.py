@@ -21,8 +21,8 @@ def forecast_next_day_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each diesel price from the training cutoff on changed, and how likely that seemed."""
-    prices = diesel_prices(read_raw_prices(spark, data_dir))
-    return next_day.predict_changes(prices, TRAINING_CUTOFF)
+    raw = read_raw_prices(spark, data_dir)
+    return next_day.predict_changes(diesel_prices(raw), TRAINING_CUTOFF, tasks_for(raw))
 
 
 def expected_station_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,3 +135,9 @@ def test_the_forecast_derives_its_features_in_small_tasks(spark, dirty_folder, r
 
 def test_stale_prices_are_found_in_small_tasks(checked):
     assert n_tasks(checked("stale_prices")) >= N_TASKS
+
+
+def test_the_change_model_derives_its_features_in_small_tasks(spark, dirty_folder, raw, watch):
+    cases = watch(next_day, "materialize", n_tasks)
+    QUERIES["predict_price_change"](spark, dirty_folder)
+    assert min(cases) >= N_TASKS
