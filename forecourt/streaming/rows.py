@@ -1,6 +1,7 @@
 """Streaming jobs over landing files of raw price rows."""
 
 from collections.abc import Container
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from forecourt.models.history import price_steps
 from forecourt.models.prices import DIESEL, diesel_prices, is_positive
 from forecourt.models.staging import identified
 from forecourt.models.stations import with_place_names
+from forecourt.operators.layout import small_tasks, tasks_for
 from forecourt.operators.sets import union_all
 from forecourt.periods import DayRange, months_of
 from forecourt.schemas import RAW_PRICES_SCHEMA
@@ -73,8 +75,12 @@ def _update_alerts(warehouse: Warehouse, new_prices: DataFrame) -> None:
     """Merge the prices in, and derive anew the alerts of their stations that can have changed."""
     days, edges, alerts = warehouse.diesel_days, warehouse.diesel_edges, warehouse.price_alerts
     keys = ["station_id", "date"]
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark) as scratch, ExitStack() as sizing:
         new_prices = scratch.store(new_prices)
+        n_tasks = tasks_for(new_prices)
+        # The batch has a session of its own.
+        for session in warehouse.spark, new_prices.sparkSession:
+            sizing.enter_context(small_tasks(session, n_tasks))
         stations = scratch.store(new_prices.select("station_id").distinct())
         touched = months_of(days.upsert(new_prices, keys, [F.asc("price")]))
         prices = _rows_of(stations, days, touched)

@@ -141,3 +141,9 @@ def test_the_change_model_derives_its_features_in_small_tasks(spark, dirty_folde
     cases = watch(next_day, "materialize", n_tasks)
     QUERIES["predict_price_change"](spark, dirty_folder)
     assert min(cases) >= N_TASKS
+
+
+def test_alerts_are_amended_in_shuffles_sized_by_the_batch(checked, watch, raw):
+    sizes = watch(MonthlyTable, "_write", lambda table, rows: layout.shuffle_partitions(rows))
+    checked("stream_price_change_alerts")
+    assert min(sizes) > layout.shuffle_partitions(raw)
