@@ -4,14 +4,18 @@
 ``models.stations.latest_places`` with the ids that a report groups by.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_of
 from forecourt.functions.numbers import mean_of
 from forecourt.models.stations import with_place_names
-from forecourt.operators.dedupe import top_per_key
+from forecourt.operators.daysets import with_each_date
+from forecourt.operators.layout import in_tasks
 from forecourt.schemas import PLACE_IDS
+from forecourt.sources.scratch import materialize
+
+_STATIONS_PER_HEAT = 2000
 
 
 def daily_province_prices(prices: DataFrame, places: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -58,18 +62,39 @@ def monthly_geography_rollup(prices: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def cheapest_stations(prices: DataFrame, places: DataFrame, n: int = 3) -> DataFrame:
+def cheapest_stations(
+    sets: DataFrame, places: DataFrame, n: int = 3, n_tasks: int = 1
+) -> DataFrame:
     """The ``n`` cheapest stations per day, municipality and fuel, ties to the lower id.
 
-    Ranks and counts are both reduced before their shuffle. A window that did both would send all
-    of a large city's prices to one task.
+    ``sets`` are rows of ``models.prices.fuel_sets``. They are only unpacked in the task that ranks
+    them, of which there are at least ``n_tasks``. A large city is ranked in several heats, so that
+    no task gets all of its prices; only each heat's winners and size are shuffled day by day.
     """
-    keys = ["date", "municipality_id", "fuel"]
-    placed = prices.join(places.dropna(subset="municipality_id"), "station_id")
-    cheapest = top_per_key(placed, keys, ["price", "station_id"], n, "price_rank")
-    sizes = placed.groupBy(*keys).agg(F.count("price").alias("n_stations"))
-    # Both sides have the same keys. An inner join would push null tests into one of them, which
-    # could then no longer share its scan with the other.
-    return cheapest.join(sizes, keys, "full").select(
-        *keys, "price_rank", "station_id", "price", "n_stations"
+
+    def best(prices: DataFrame, *group: str) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy("price", "station_id")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        figures = {
+            "price_rank": F.row_number().over(in_order).cast("bigint"),
+            "n_stations": F.sum("counts_for").over(whole),
+        }
+        return prices.withColumns(figures).where(F.col("price_rank") <= n)
+
+    heat = ["municipality_id", "heat", "fuel", "month"]
+    placed = in_tasks(sets.join(_with_heats(places), "station_id"), n_tasks, *heat)
+    winners = best(with_each_date(placed).withColumn("counts_for", F.lit(1)), *heat, "date")
+    heat_size = F.when(F.col("price_rank") == 1, F.col("n_stations"))
+    keys = ["municipality_id", "fuel", "date"]
+    finalists = in_tasks(winners.withColumn("counts_for", heat_size), n_tasks, *keys)
+    return best(finalists, *keys).select(
+        "date", "municipality_id", "fuel", "price_rank", "station_id", "price", "n_stations"
     )
+
+
+def _with_heats(places: DataFrame) -> DataFrame:
+    """The stations that have a municipality, each in a ``heat`` of a bounded number of them."""
+    known = materialize(places.dropna(subset="municipality_id"))
+    heat = F.pmod(F.hash("station_id"), F.ceil(F.col("count") / _STATIONS_PER_HEAT))
+    sized = known.join(known.groupBy("municipality_id").count(), "municipality_id")
+    return sized.select("station_id", "municipality_id", heat.alias("heat"))

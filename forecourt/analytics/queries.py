@@ -8,12 +8,14 @@ from forecourt.models.prices import (
     PETROL,
     diesel_prices,
     fuel_prices,
+    fuel_sets,
     fuel_stretches,
     lowest_prices,
     price_sets,
 )
 from forecourt.models.stations import latest_places
 from forecourt.operators.daysets import unpack_days
+from forecourt.operators.layout import tasks_for
 from forecourt.schemas import PLACE_IDS
 from forecourt.sources.inputs import read_lookup, read_raw_prices
 from forecourt.sources.scratch import materialize
@@ -35,7 +37,8 @@ def monthly_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def cheapest_stations_per_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three cheapest stations for each fuel in each municipality on each day."""
     raw = read_raw_prices(spark, data_dir)
-    return levels.cheapest_stations(fuel_prices(raw), latest_places(raw, "municipality_id"))
+    places = latest_places(raw, "municipality_id")
+    return levels.cheapest_stations(fuel_sets(raw), places, n_tasks=tasks_for(raw))
 
 
 def monthly_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

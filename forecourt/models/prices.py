@@ -147,15 +147,19 @@ def fuel_prices(raw: DataFrame) -> DataFrame:
     return long_format(lowest_prices(raw, FUELS))
 
 
-def fuel_stretches(raw: DataFrame) -> DataFrame:
-    """The :func:`fuel_prices` as day sets, one for each stretch of a month at the same price."""
+def fuel_sets(raw: DataFrame) -> DataFrame:
+    """The :func:`fuel_prices` as day sets, which hold a repeated price about once a month."""
     cells = long_format(identified(pack_days(raw, ["station_id", *FUELS])))
     price = F.col("price")
     # A null wins no day from a price. Dropping it only afterwards saves parsing in a filter too.
     typed = cells.withColumn("price", measure("price"))
     sent = typed.withColumn("price", F.when(is_positive(price), price))
-    lowest = keep_least(sent, FUEL_SERIES, ["price"], tasks_for(raw)).where(price.isNotNull())
-    return split_stretches(lowest, FUEL_SERIES)
+    return keep_least(sent, FUEL_SERIES, ["price"], tasks_for(raw)).where(price.isNotNull())
+
+
+def fuel_stretches(raw: DataFrame) -> DataFrame:
+    """The :func:`fuel_prices` as day sets, one for each stretch of a month at the same price."""
+    return split_stretches(fuel_sets(raw), FUEL_SERIES)
 
 
 def diesel_prices(raw: DataFrame, counts: PriceFilter = is_positive, **extras: Column) -> DataFrame:

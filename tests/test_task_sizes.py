@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from forecourt.analytics import levels
 from forecourt.catalog import QUERIES
 from forecourt.crosscheck import crosscheck_sql
 from forecourt.functions.dates import month_of
@@ -147,3 +148,8 @@ def test_alerts_are_amended_in_shuffles_sized_by_the_batch(checked, watch, raw):
     sizes = watch(MonthlyTable, "_write", lambda table, rows: layout.shuffle_partitions(rows))
     checked("stream_price_change_alerts")
     assert min(sizes) > layout.shuffle_partitions(raw)
+
+
+def test_a_city_that_is_ranked_in_heats_keeps_its_ranks_and_counts(checked, monkeypatch):
+    monkeypatch.setattr(levels, "_STATIONS_PER_HEAT", 2, raising=False)
+    assert n_tasks(checked("cheapest_stations_per_municipality")) >= N_TASKS
