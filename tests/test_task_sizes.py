@@ -14,6 +14,7 @@ from forecourt.learning import next_day
 from forecourt.models.prices import price_fact
 from forecourt.operators import layout
 from forecourt.plans import marts
+from forecourt.plans import queries as rehearsals
 from forecourt.plans.publishing import publish_plain_marts
 from forecourt.sources.inputs import read_raw_prices
 from forecourt.sources.tables import MonthlyTable
@@ -153,3 +154,9 @@ def test_alerts_are_amended_in_shuffles_sized_by_the_batch(checked, watch, raw):
 def test_a_city_that_is_ranked_in_heats_keeps_its_ranks_and_counts(checked, monkeypatch):
     monkeypatch.setattr(levels, "_STATIONS_PER_HEAT", 2, raising=False)
     assert n_tasks(checked("cheapest_stations_per_municipality")) >= N_TASKS
+
+
+def test_the_compact_history_is_derived_in_small_tasks(checked, watch):
+    exports = watch(rehearsals, "export_rows", lambda rows, folder, name: n_tasks(rows))
+    checked("export_compact_history")
+    assert min(exports) >= N_TASKS
