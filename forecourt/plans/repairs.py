@@ -75,8 +75,8 @@ def adopt_measure(
 
 
 def _rebuild_fact(warehouse: Warehouse, months: list[date]) -> None:
-    fact = price_fact(warehouse.raw_prices.read_months(months))
-    warehouse.prices.replace_months(months, warehouse.prices.regrouped(fact))
+    fact = price_fact(warehouse.raw_prices.read_months(months), by_month=True)
+    warehouse.prices.replace_months(months, fact)
 
 
 def _repair_report(days: list[date], counted: dict[str, DataFrame]) -> DataFrame:

@@ -160,3 +160,8 @@ def test_the_compact_history_is_derived_in_small_tasks(checked, watch):
     exports = watch(rehearsals, "export_rows", lambda rows, folder, name: n_tasks(rows))
     checked("export_compact_history")
     assert min(exports) >= N_TASKS
+
+
+def test_repaired_months_are_not_computed_twice_to_sample_their_layout(checked, fact_writes):
+    checked("repair_missing_days")
+    assert ["rangepartitioning" in plan for plan in fact_writes()] == [False] * 2
