@@ -1,5 +1,6 @@
 """More rows must give more tasks, not larger ones, and the same results."""
 
+import json
 import re
 
 import pytest
@@ -15,10 +16,13 @@ from forecourt.models.prices import price_fact
 from forecourt.operators import layout
 from forecourt.plans import marts
 from forecourt.plans import queries as rehearsals
+from forecourt.plans.housekeeping import compact_raw_prices
 from forecourt.plans.publishing import publish_plain_marts
+from forecourt.plans.repairs import adopt_measure
+from forecourt.schemas import ENTRIES_FIELD
 from forecourt.sources.inputs import read_raw_prices
 from forecourt.sources.tables import MonthlyTable
-from tests.building import raw_frame, raw_row
+from tests.building import document, document_frame, entry, listed, raw_frame, raw_row
 from tests.comparing import assert_same_rows, run_sql
 
 # More than the session's shuffle partitions.
@@ -165,3 +169,16 @@ def test_the_compact_history_is_derived_in_small_tasks(checked, watch):
 def test_repaired_months_are_not_computed_twice_to_sample_their_layout(checked, fact_writes):
     checked("repair_missing_days")
     assert ["rangepartitioning" in plan for plan in fact_writes()] == [False] * 2
+
+
+def test_an_adopted_measure_is_ranked_as_day_sets_whatever_its_name(spark, warehouse, fact_writes):
+    row = raw_row("1", "2025-01-01", "1")
+    warehouse.raw_prices.append(raw_frame(spark, [row]))
+    body = json.dumps({ENTRIES_FIELD: [{**entry(row), "Nuevo": text} for text in ("10", "9", "9")]})
+    documents = document_frame(spark, [document(1, row["date"], body)])
+    adopt_measure(warehouse, documents, "Nuevo", "days", row["date"], row["date"])
+    assert listed(warehouse.prices.scan(full=True), "diesel_a", "days") == [(1, 9)]
+    assert ["rangepartitioning" in plan for plan in fact_writes()] == [False]
+    compact_raw_prices(warehouse)
+    assert listed(warehouse.raw_prices.scan(full=True), "days") == [None, "10", "9"]
+    assert warehouse.added_measures() == {"days": "Nuevo"}
