@@ -2,7 +2,7 @@
 
 Loads append, so a station and day can be in the raw table many times, and nothing tells which row
 came last. Each model here settles that by the values alone, which makes it independent of row
-order, and does so before any shuffle has to carry the copies.
+order.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import measure, strict_id
+from forecourt.functions.numbers import measure, readable_id, strict_id
 from forecourt.models.staging import identified, typed_measures
-from forecourt.operators.daysets import keep_least, pack_days, split_stretches, unpack_days
+from forecourt.operators.daysets import (
+    keep_least,
+    pack_days,
+    pack_least,
+    split_stretches,
+    unpack_days,
+)
 from forecourt.operators.dedupe import first_per_key, least_first
-from forecourt.operators.layout import in_monthly_tasks, tasks_for, tasks_per_month
 from forecourt.operators.ranks import with_global_row_number
 from forecourt.schemas import FUELS, MEASURES, added_measures
 
@@ -54,18 +59,35 @@ def price_fact(raw: DataFrame, *, by_month: bool = False) -> DataFrame:
 
 def _fact_by_month(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Prices are typed, ranked and moved as day sets, and only unpacked where they are written."""
-    sizes = tasks_per_month(raw)
     # An adopted measure may be named like a column of the day sets.
     values = [f"value_{number}" for number in range(len(measures))]
     rows = raw.select("date", "station_id", *measures).toDF("date", "station_id", *values)
-    texts = pack_days(rows, ["station_id", *values])
-    sent = texts.select("station_id", "month", "days", *typed_measures(values))
-    least = keep_least(sent, ["station_id"], values, sum(sizes.values()))
-    sets = least.withColumn("station_id", strict_id("station_id"))
-    days = unpack_days(in_monthly_tasks(sets, sizes, "station_id"))
+
+    def typed(sets: DataFrame) -> DataFrame:
+        ids = {"station_id": strict_id("station_id"), "sent_id": F.col("station_id")}
+        return _typed_texts(sets, values).withColumns(ids)
+
+    # Ranking by the integer id first leaves the days nearly in the order in which they are stored.
+    keys = ["station_id", "sent_id"]
+    days = unpack_days(pack_least(_join_texts(rows, values), typed, keys, values, by_month=True))
     return days.select("date", "station_id", *values).toDF("date", "station_id", *measures)
 
 
+def _join_texts(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The measures as one column ``texts``, which is far cheaper to shuffle and to group by."""
+    # A value with the separator in it is unreadable, and stays so.
+    texts = ", ".join(f"coalesce(replace({name}, ';', '?'), '')" for name in measures)
+    return raw.select("date", "station_id", F.expr(f"concat_ws(';', {texts}) AS texts"))
+
+
+def _typed_texts(sets: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """A decimal column for each measure of :func:`_join_texts`, in the place of ``texts``."""
+    others = [name for name in sets.columns if name != "texts"]
+    texts = [f"nullif(texts[{place}], '') AS {name}" for place, name in enumerate(measures)]
+    sent = sets.withColumn("texts", F.split("texts", ";")).selectExpr(*others, *texts)
+    return sent.select(*others, *typed_measures(measures))
+
+
 def distinct_price_vectors(fact: DataFrame) -> DataFrame:
     """Each station's different sets of prices, with the date on which each first appeared.
 
@@ -113,7 +135,9 @@ def least_price_sets(sent: DataFrame, n_tasks: int = 1) -> DataFrame:
 
 def price_sets(raw: DataFrame) -> DataFrame:
     """The :func:`station_days` as day sets, which hold repeated prices once a month."""
-    return least_price_sets(sent_price_sets(raw), tasks_for(raw))
+    rows = _join_texts(raw, MEASURES).withColumn("station_id", readable_id("station_id"))
+    # Dropping unreadable ids only afterwards lets the rows be counted without parsing any.
+    return pack_least(rows, _typed_texts, ["station_id"], MEASURES).where(F.isnotnull("station_id"))
 
 
 def station_days(raw: DataFrame) -> DataFrame:
@@ -149,12 +173,19 @@ def fuel_prices(raw: DataFrame) -> DataFrame:
 
 def fuel_sets(raw: DataFrame) -> DataFrame:
     """The :func:`fuel_prices` as day sets, which hold a repeated price about once a month."""
-    cells = long_format(identified(pack_days(raw, ["station_id", *FUELS])))
     price = F.col("price")
+
+    def typed(sets: DataFrame) -> DataFrame:
+        # Unlike an unpivot, this lets Spark remember how the sets are partitioned.
+        texts = F.explode(F.map_from_arrays(F.lit(list(FUELS)), F.split("texts", ";")))
+        sent = sets.select("*", texts.alias("fuel", "price")).drop("texts").where(price != "")
+        cells = sent.withColumn("price", measure("price"))
+        return cells.withColumn("price", F.when(is_positive(price), price))
+
+    rows = _join_texts(raw, FUELS).withColumn("station_id", readable_id("station_id"))
+    least = pack_least(rows, typed, FUEL_SERIES, ["price"]).where(F.isnotnull("station_id"))
     # A null wins no day from a price. Dropping it only afterwards saves parsing in a filter too.
-    typed = cells.withColumn("price", measure("price"))
-    sent = typed.withColumn("price", F.when(is_positive(price), price))
-    return keep_least(sent, FUEL_SERIES, ["price"], tasks_for(raw)).where(price.isNotNull())
+    return least.where(price.isNotNull())
 
 
 def fuel_stretches(raw: DataFrame) -> DataFrame:

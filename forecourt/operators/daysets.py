@@ -5,7 +5,7 @@ on which the value was seen, the lowest for the first. Packing is a plain aggreg
 on raw text, and all later typing, sorting and shuffling handles a repeated value once a month.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from forecourt.functions import ColumnOrName, as_column
 from forecourt.functions.dates import month_of
 from forecourt.operators.dedupe import distinct_with, least_first
-from forecourt.operators.layout import in_tasks
+from forecourt.operators.layout import (
+    in_monthly_tasks,
+    in_tasks,
+    split_crowded,
+    tasks_for,
+    tasks_per_month,
+)
 
 _SALTS = 256
 _LONGEST_MONTH = 31
@@ -51,20 +57,44 @@ def keep_least(
     by key into at least ``n_tasks`` parts, so that windows and aggregates over a key's history need
     no further shuffle.
     """
-
-    def compete(rivals: DataFrame, *group: str) -> DataFrame:
-        lesser = (
-            Window.partitionBy(*group, "month")
-            .orderBy(*least_first(values))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        taken = F.coalesce(F.bit_or("days").over(lesser), F.lit(0))
-        return rivals.withColumn("days", _without(F.col("days"), taken)).where(F.col("days") != 0)
-
     salted = sets.withColumn("_salt", F.pmod(F.hash(*values), F.lit(_SALTS)))
     groups = in_tasks(salted, n_tasks, *keys, "_salt", "month")
-    finalists = compete(groups, *keys, "_salt").drop("_salt")
-    return compete(in_tasks(finalists, n_tasks, *keys), *keys)
+    finalists = _compete(groups, [*keys, "_salt"], values).drop("_salt")
+    return _compete(in_tasks(finalists, n_tasks, *keys), keys, values)
+
+
+def pack_least(
+    rows: DataFrame,
+    typed: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    values: Sequence[str],
+    *,
+    by_month: bool = False,
+) -> DataFrame:
+    """Pack all columns of daily rows, have the sets ``typed``, and apply :func:`keep_least`.
+
+    A split of a large table holds a few days of very many keys, so packing it fills the memory and
+    merges little. The rows are therefore first dealt into small tasks by the first key, and all
+    else happens there. Only keys with too many rows for a task are packed as they are read and
+    compete in salted groups.
+
+    ``typed`` gives the other keys and the values, and must pass on columns that it does not know.
+    With ``by_month``, each task of the result holds a part of one month instead of whole histories.
+    """
+    key, columns = keys[0], [name for name in rows.columns if name != "date"]
+    sizes = tasks_per_month(rows) if by_month else {None: tasks_for(rows)}
+    n_tasks, task = sum(sizes.values()), ["task"] if by_month else []
+
+    def dealt(part: DataFrame) -> DataFrame:
+        return in_monthly_tasks(part, sizes, key) if by_month else in_tasks(part, n_tasks, key)
+
+    usual, crowded = split_crowded(rows, n_tasks, key) if n_tasks > len(sizes) else (rows, None)
+    sets = pack_days(dealt(usual.withColumn("month", month_of())), [*task, *columns])
+    least = _compete(typed(sets), [*keys, *task], values)
+    if crowded is not None:
+        winners = keep_least(typed(pack_days(crowded, columns)), keys, values, n_tasks)
+        least = least.unionByName(dealt(winners))
+    return least.drop(*task)
 
 
 def split_stretches(sets: DataFrame, keys: Sequence[str], *, at_gaps: bool = False) -> DataFrame:
@@ -112,6 +142,16 @@ def days_before(day: ColumnOrName) -> Column:
     return F.col("days").bitwiseAND(_bit(n_days) - 1)
 
 
+def _compete(rivals: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+    lesser = (
+        Window.partitionBy(*group, "month")
+        .orderBy(*least_first(values))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    taken = F.coalesce(F.bit_or("days").over(lesser), F.lit(0))
+    return rivals.withColumn("days", _without(F.col("days"), taken)).where(F.col("days") != 0)
+
+
 def _bit(offset: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
 

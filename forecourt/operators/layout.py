@@ -21,6 +21,7 @@ from forecourt.session import settings_changed
 ROWS_PER_TASK = 250_000
 
 _MB = 2**20
+_BUCKETS_PER_TASK = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -47,6 +48,19 @@ def tasks_per_month(rows: DataFrame) -> dict[date, int]:
     return {month: ceil(n_rows / ROWS_PER_TASK) for month, n_rows in sorted(counts)}
 
 
+def split_crowded(rows: DataFrame, n_tasks: int, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that can be dealt into tasks by the key, and those, if any, that might overfill one.
+
+    This counts the rows in hash buckets of the key, so the number of tasks bounds what is held.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(n_tasks * _BUCKETS_PER_TASK))
+    counts = rows.groupBy(bucket).count().where(F.col("count") > ROWS_PER_TASK).collect()
+    if not counts:
+        return rows, None
+    is_crowded = bucket.isin([number for number, _ in counts])
+    return rows.where(~is_crowded), rows.where(is_crowded)
+
+
 def in_tasks(rows: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
     """Shuffle by the keys into at least ``n_tasks`` partitions, and enough for every core."""
     if n_tasks <= 1:
@@ -55,9 +69,12 @@ def in_tasks(rows: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
 
 
 def in_monthly_tasks(rows: DataFrame, sizes: Mapping[date, int], key: str) -> DataFrame:
-    """Give each ``month`` as many tasks of its own as :func:`tasks_per_month` found, by the key."""
+    """Give each ``month`` as many tasks of its own as :func:`tasks_per_month` found, by the key.
+
+    The column ``task`` numbers them. Groups and windows that include it need no further shuffle.
+    """
     if not sizes:
-        return rows
+        return rows.withColumn("task", F.lit(0))
 
     def of_month(numbers: Iterable[int]) -> Column:
         months = F.array(*map(day_literal, sizes))
@@ -65,7 +82,7 @@ def in_monthly_tasks(rows: DataFrame, sizes: Mapping[date, int], key: str) -> Da
 
     last_task = of_month(accumulate(sizes.values())) - 1
     task = last_task - F.pmod(F.hash(key), of_month(sizes.values()))
-    return rows.repartitionById(sum(sizes.values()), task)
+    return rows.withColumn("task", task).repartitionById(sum(sizes.values()), "task")
 
 
 def small_tasks(spark: SparkSession, n_tasks: int) -> AbstractContextManager[None]:

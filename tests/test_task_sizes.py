@@ -12,8 +12,10 @@ from forecourt.catalog import QUERIES
 from forecourt.crosscheck import crosscheck_sql
 from forecourt.functions.dates import month_of
 from forecourt.learning import next_day
-from forecourt.models.prices import price_fact
+from forecourt.models.history import gapless_runs
+from forecourt.models.prices import fuel_prices, fuel_sets, price_fact, price_sets, station_days
 from forecourt.operators import layout
+from forecourt.operators.daysets import unpack_days
 from forecourt.plans import marts
 from forecourt.plans import queries as rehearsals
 from forecourt.plans.housekeeping import compact_raw_prices
@@ -22,7 +24,7 @@ from forecourt.plans.repairs import adopt_measure
 from forecourt.schemas import ENTRIES_FIELD
 from forecourt.sources.inputs import read_raw_prices
 from forecourt.sources.tables import MonthlyTable
-from tests.building import document, document_frame, entry, listed, raw_frame, raw_row
+from tests.building import daily_rows, document, document_frame, entry, listed, raw_frame, raw_row
 from tests.comparing import assert_same_rows, run_sql
 
 # More than the session's shuffle partitions.
@@ -166,6 +168,53 @@ def test_the_compact_history_is_derived_in_small_tasks(checked, watch):
     assert min(exports) >= N_TASKS
 
 
+def stored_fact(raw: DataFrame) -> DataFrame:
+    return price_fact(raw, by_month=True)
+
+
+@pytest.fixture
+def even_rows(monkeypatch):
+    """Rows that fill ``N_TASKS`` tasks, the same few for each station."""
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 40)
+    stations = map(str, range(10 * N_TASKS))
+    return [row for it in stations for row in daily_rows(it, "2025-01-30", "5", "5", "5", "6")]
+
+
+@pytest.mark.parametrize("model", [price_sets, fuel_sets, stored_fact])
+def test_prices_are_packed_only_after_one_shuffle_sized_by_rows(spark, even_rows, plan_of, model):
+    rows = model(raw_frame(spark, even_rows))
+    *after_shuffles, reading = plan_of(rows).split("Exchange")
+    assert "Aggregate" not in reading
+    assert len(after_shuffles) == 1
+    assert n_tasks(rows) == N_TASKS
+
+
+def test_a_station_too_large_for_a_task_is_reduced_apart(spark, even_rows):
+    copies = [raw_row("7", "2025-01-31", str(3 + number % 50)) for number in range(200)]
+    raw = raw_frame(spark, [*even_rows, *copies, raw_row("007", "2025-02-01", "3")])
+    usual, crowded = layout.split_crowded(raw, layout.tasks_for(raw), "station_id")
+    assert "7" not in listed(usual, "station_id")
+    assert len(copies) < crowded.count() < len(copies) + layout.ROWS_PER_TASK
+
+    runs = gapless_runs(price_sets(raw)).where("station_id = 7")
+    assert listed(runs, "diesel_a", "n_days") == [(3, 2), (5, 1), (6, 1)]
+    for found, expected in [
+        (unpack_days(price_sets(raw)), station_days(raw)),
+        (unpack_days(fuel_sets(raw)), fuel_prices(raw)),
+        (stored_fact(raw), price_fact(raw)),
+    ]:
+        assert listed(found, *expected.columns) == listed(expected)
+
+
+def test_a_separator_in_one_price_does_not_shift_the_others(spark):
+    # The corrupted prices are made up for this test.
+    row = raw_row("1", "2025-01-01", "2", gasoline_95e5="1;1", lpg="4;", hydrogen="3")
+    raw = raw_frame(spark, [row])
+    for rows in price_sets(raw), stored_fact(raw):
+        assert listed(rows, "gasoline_95e5", "diesel_a", "lpg", "hydrogen") == [(None, 2, None, 3)]
+    assert listed(fuel_sets(raw), "fuel", "price") == [("diesel_a", 2), ("hydrogen", 3)]
+
+
 def test_repaired_months_are_not_computed_twice_to_sample_their_layout(checked, fact_writes):
     checked("repair_missing_days")
     assert ["rangepartitioning" in plan for plan in fact_writes()] == [False] * 2
