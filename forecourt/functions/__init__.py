@@ -28,11 +28,13 @@ class TextRule:
     def __call__(self, name: str) -> Column:
         return F.expr(self.sql(name))
 
-    def in_place(self, name: str) -> Column:
+    def in_place(self, name: str, source: str | None = None) -> Column:
         """The rule's value under the column's own name, for a projection of many such columns.
 
         Such a projection is generated as one Java method, which the JVM compiles slowly or, past
         8,000 bytes, not at all. A value that is named twice is computed once, in its own method.
+
+        ``source`` is the SQL of the text to read, if that is not the column itself.
         """
-        value = self.sql(name)
+        value = self.sql(source or name)
         return F.expr(f"greatest({value}, {value}) AS {name}")

@@ -23,7 +23,9 @@ def trimmed(text: str) -> str:
 @TextRule
 def blank_to_null(text: str) -> str:
     """Null for empty or all-white text. Any other text stays exactly as it is."""
-    return rf"if({text} RLIKE r'(?U)\S', {text}, NULL)"
+    # Nearly every text is empty or starts with a visible ASCII character, and needs no search.
+    is_plain = f"{text} >= '!' AND {text} < '~'"
+    return rf"if({is_plain} OR {text} != '' AND {text} RLIKE r'(?U)\S', {text}, NULL)"
 
 
 @TextRule

@@ -22,6 +22,7 @@ ROWS_PER_TASK = 250_000
 
 _MB = 2**20
 _BUCKETS_PER_TASK = 16
+_SPLITS_PER_CORE = 4
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -97,6 +98,17 @@ def small_tasks(spark: SparkSession, n_tasks: int) -> AbstractContextManager[Non
     return settings_changed(spark, settings)
 
 
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, have Spark read files in several splits per core.
+
+    It aims at one by default and often makes a few more, for which all other cores then wait.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    wanted = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    given = int(spark.conf.get(setting, None) or 0)
+    return settings_changed(spark, {setting: str(max(wanted, given))})
+
+
 def _at_most(size: str | None, most: int) -> str:
     """The lesser of a size setting such as ``8m``, if there is one, and a number of bytes."""
     number, unit = re.match(r"(\d+)([kmgtp]?)", (size or str(most)).strip().lower()).groups()

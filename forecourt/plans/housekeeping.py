@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from forecourt.operators.daysets import pack_days, unpack_days
-from forecourt.operators.layout import small_tasks, tasks_per_month
+from forecourt.operators.layout import short_scans, small_tasks, tasks_per_month
 from forecourt.operators.sets import union_all
 from forecourt.periods import DayRange
 from forecourt.quality.profile import distinct_sketches
@@ -17,7 +17,8 @@ logger = logging.getLogger(__name__)
 
 def import_raw_prices(warehouse: Warehouse, data_dir: str) -> None:
     """Make the raw prices of a data folder the content of the month-partitioned raw table."""
-    warehouse.raw_prices.overwrite(read_raw_prices(warehouse.spark, data_dir))
+    with short_scans(warehouse.spark):
+        warehouse.raw_prices.overwrite(read_raw_prices(warehouse.spark, data_dir))
 
 
 def import_lookups(warehouse: Warehouse, data_dir: str) -> None:

@@ -18,7 +18,7 @@ from forecourt.models.prices import least_price_sets, price_fact, price_sets, se
 from forecourt.models.staging import with_timestamps
 from forecourt.models.stations import station_dimension
 from forecourt.operators.daysets import first_day
-from forecourt.operators.layout import small_tasks, tasks_for
+from forecourt.operators.layout import short_scans, small_tasks, tasks_for
 from forecourt.periods import Day, DayRange, as_date
 from forecourt.plans.progress import finished_days, with_finished
 from forecourt.sources.scratch import Scratch
@@ -44,7 +44,8 @@ def refresh_prices(
 ) -> None:
     """Rebuild the window's months of the price fact; all of it if asked or if there is none yet."""
     if full_refresh or not warehouse.prices.exists():
-        warehouse.prices.overwrite(whole_price_fact(warehouse))
+        with short_scans(warehouse.spark):
+            warehouse.prices.overwrite(whole_price_fact(warehouse))
     else:
         window = _run_window(start, end)
         replace_price_months(warehouse, warehouse.raw_prices.scan(window), window)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField
 from forecourt.functions.dates import day_literal, is_among, month_of
 from forecourt.functions.numbers import readable_id
 from forecourt.models.prices import price_fact
+from forecourt.operators.layout import short_scans
 from forecourt.operators.sets import distinct_dates, union_all
 from forecourt.periods import Day, DayRange, months_of
 from forecourt.plans.load import load_prices
@@ -70,8 +71,9 @@ def adopt_measure(
     for fact in warehouse.prices, warehouse.timestamped_prices:
         if fact.exists():
             fact.add_column(StructField(name, MEASURE_TYPE))
-    appended = load_prices(warehouse, documents, start, end)
-    _rebuild_fact(warehouse, distinct_dates(appended, month_of()))
+    with short_scans(warehouse.spark):
+        appended = load_prices(warehouse, documents, start, end)
+        _rebuild_fact(warehouse, distinct_dates(appended, month_of()))
 
 
 def _rebuild_fact(warehouse: Warehouse, months: list[date]) -> None:

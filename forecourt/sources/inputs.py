@@ -30,6 +30,16 @@ RAW_PRICES = "raw_gas_prices"
 SNAPSHOTS = "price_snapshots"
 LOOKUP_PAYLOADS = "lookup_payloads"
 
+# Raw rows are looked up by date and station. Statistics on the other texts cost time for every
+# value, and harder compression makes the files only a few percent smaller.
+_RAW_FILES = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#date": "true",
+    "parquet.column.statistics.enabled#station_id": "true",
+    "parquet.size.statistics.enabled": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
+
 
 class PlainTable:
     """Read-only Parquet named ``<table>.parquet``, with the reading methods of a stored table."""
@@ -77,7 +87,9 @@ class PlainTable:
 def raw_price_table(spark: SparkSession, data_dir: str) -> PlainTable | MonthlyTable:
     """The folder's raw price table, in whichever form it has."""
     plain = PlainTable(spark, data_dir, RAW_PRICES, RAW_PRICES_SCHEMA)
-    return plain if plain.exists() else MonthlyTable(spark, f"{data_dir}/{RAW_PRICES}")
+    if plain.exists():
+        return plain
+    return MonthlyTable(spark, f"{data_dir}/{RAW_PRICES}", options=_RAW_FILES)
 
 
 def lookup_table(spark: SparkSession, data_dir: str, list_name: str) -> PlainTable | Table:

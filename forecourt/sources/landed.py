@@ -128,7 +128,7 @@ def _object_type(headers: Headers) -> StructType:
 def _fields(struct: str, headers: Headers) -> dict[str, Column]:
     """Each header's field of the struct under its column's name, with blanks as null."""
     fields = {name: f"{struct}.`{header.replace('`', '``')}`" for name, header in headers.items()}
-    return {name: F.expr(f"{blank_to_null.sql(field)} AS {name}") for name, field in fields.items()}
+    return {name: blank_to_null.in_place(name, field) for name, field in fields.items()}
 
 
 def _entries_as(entry_type: DataType) -> Column:

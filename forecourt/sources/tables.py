@@ -189,17 +189,23 @@ class MonthlyTable(_PublishedTable):
     """A table partitioned by the month of a date or timestamp column.
 
     A write does not shuffle, and each task leaves a file in each month that it holds. Pass rows
-    that a shuffle has mixed through :meth:`regrouped` first.
+    that a shuffle has mixed through :meth:`regrouped` first. ``options`` go to the Parquet writer.
     """
 
     _folder_pattern = "month=*/write={write}"
 
     def __init__(
-        self, spark: SparkSession, path: str, time_column: str = "date", sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        time_column: str = "date",
+        sort_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ) -> None:
         super().__init__(spark, path)
         self.time_column = time_column
         self.sort_by = sort_by
+        self.options = options or {}
 
     def months(self) -> list[date]:
         """The months that have rows, oldest first."""
@@ -314,7 +320,8 @@ class MonthlyTable(_PublishedTable):
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         with settings_changed(rows.sparkSession, OPEN_MONTHS):
-            rows.write.partitionBy(*folders).parquet(self.path, mode="append", compression="zstd")
+            writer = rows.write.options(**self.options).partitionBy(*folders)
+            writer.parquet(self.path, mode="append", compression="zstd")
 
 
 def _folder_month(folder: str) -> date:

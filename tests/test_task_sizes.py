@@ -3,6 +3,7 @@
 import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from forecourt.operators import layout
 from forecourt.operators.daysets import unpack_days
 from forecourt.plans import marts
 from forecourt.plans import queries as rehearsals
-from forecourt.plans.housekeeping import compact_raw_prices
+from forecourt.plans.housekeeping import compact_raw_prices, import_raw_prices
 from forecourt.plans.publishing import publish_plain_marts
 from forecourt.plans.repairs import adopt_measure
 from forecourt.schemas import ENTRIES_FIELD
@@ -231,3 +232,22 @@ def test_an_adopted_measure_is_ranked_as_day_sets_whatever_its_name(spark, wareh
     compact_raw_prices(warehouse)
     assert listed(warehouse.raw_prices.scan(full=True), "days") == [None, "10", "9"]
     assert warehouse.added_measures() == {"days": "Nuevo"}
+
+
+def test_raw_files_keep_statistics_only_on_date_and_station(spark, warehouse):
+    stored = warehouse.raw_prices.append(raw_frame(spark, daily_rows("1", "2025-01-01", "5", None)))
+    group = pq.read_metadata(stored.inputFiles()[0].removeprefix("file://")).row_group(0)
+    columns = map(group.column, range(group.num_columns))
+    assert [it.path_in_schema for it in columns if it.is_stats_set] == ["station_id", "date"]
+    assert listed(stored.where("diesel_a = '5'"), "date") == ["2025-01-01"]
+    assert listed(stored.where("diesel_a IS NULL"), "date") == ["2025-01-02"]
+
+
+def test_an_import_reads_several_splits_per_core(spark, warehouse, even_rows, tmp_path, watch):
+    n_cores = spark.sparkContext.defaultParallelism
+    rows = raw_frame(spark, even_rows)
+    rows.repartition(8 * n_cores).write.parquet(str(tmp_path / "raw_gas_prices.parquet"))
+    splits = watch(MonthlyTable, "_write", lambda table, rows: n_tasks(rows))
+    import_raw_prices(warehouse, str(tmp_path))
+    assert min(splits) >= 4 * n_cores
+    assert listed(warehouse.raw_prices.scan(full=True)) == listed(rows)
