@@ -136,7 +136,7 @@ def least_price_sets(sent: DataFrame, n_tasks: int = 1) -> DataFrame:
 def price_sets(raw: DataFrame) -> DataFrame:
     """The :func:`station_days` as day sets, which hold repeated prices once a month."""
     rows = _join_texts(raw, MEASURES).withColumn("station_id", readable_id("station_id"))
-    # Dropping unreadable ids only afterwards lets the rows be counted without parsing any.
+    # Dropping unreadable ids only afterwards saves the count from parsing them in a filter too.
     return pack_least(rows, _typed_texts, ["station_id"], MEASURES).where(F.isnotnull("station_id"))
 
 

@@ -14,6 +14,7 @@ from forecourt.functions import ColumnOrName, as_column
 from forecourt.functions.dates import month_of
 from forecourt.operators.dedupe import distinct_with, least_first
 from forecourt.operators.layout import (
+    count_rows,
     in_monthly_tasks,
     in_tasks,
     split_crowded,
@@ -82,13 +83,19 @@ def pack_least(
     With ``by_month``, each task of the result holds a part of one month instead of whole histories.
     """
     key, columns = keys[0], [name for name in rows.columns if name != "date"]
-    sizes = tasks_per_month(rows) if by_month else {None: tasks_for(rows)}
+    counts = count_rows(rows, key)
+    if by_month:
+        sizes = tasks_per_month(rows, counts=counts)
+    else:
+        sizes = {None: tasks_for(rows, counts=counts)}
     n_tasks, task = sum(sizes.values()), ["task"] if by_month else []
 
     def dealt(part: DataFrame) -> DataFrame:
         return in_monthly_tasks(part, sizes, key) if by_month else in_tasks(part, n_tasks, key)
 
-    usual, crowded = split_crowded(rows, n_tasks, key) if n_tasks > len(sizes) else (rows, None)
+    usual, crowded = rows, None
+    if n_tasks > len(sizes):
+        usual, crowded = split_crowded(rows, n_tasks, key, counts=counts)
     sets = pack_days(dealt(usual.withColumn("month", month_of())), [*task, *columns])
     least = _compete(typed(sets), [*keys, *task], values)
     if crowded is not None:

@@ -7,9 +7,11 @@ sort, and a chain of windows holds several sorts at once. Such steps are sized b
 import re
 from collections.abc import Iterable, Mapping
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 from math import ceil
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,18 @@ from forecourt.session import settings_changed
 ROWS_PER_TASK = 250_000
 
 _MB = 2**20
-_BUCKETS_PER_TASK = 16
+_BUCKETS = 1024
 _SPLITS_PER_CORE = 4
 
 
+@dataclass(frozen=True)
+class RowCounts:
+    """How many rows lie in each month of ``date``, and how many in each hash bucket of a key."""
+
+    months: dict[date, int]
+    buckets: dict[int, int]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session of the rows shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -35,30 +45,49 @@ def spread_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+def count_rows(rows: DataFrame, key: str) -> RowCounts:
+    """All that it takes to deal the rows into tasks by the key, from one scan.
+
+    The calendar and the fixed number of buckets bound the result.
+    """
+    places = rows.select(month_of().alias("month"), _bucket(key).alias("bucket"))
+    counts = places.groupingSets([["month"], ["bucket"]], "month", "bucket").count().collect()
+    return RowCounts(
+        months={month: n_rows for month, bucket, n_rows in counts if bucket is None},
+        buckets={bucket: n_rows for _, bucket, n_rows in counts if bucket is not None},
+    )
+
+
+def tasks_for(rows: DataFrame, weight: int = 1, *, counts: RowCounts | None = None) -> int:
     """How many tasks the rows need if each stands for ``weight`` daily ones.
 
-    This counts them, so give rows that are read from files.
+    Without their ``counts`` this counts them, so give rows that are read from files.
     """
-    return ceil(rows.count() * weight / ROWS_PER_TASK)
+    n_rows = sum(counts.months.values()) if counts else rows.count()
+    return ceil(n_rows * weight / ROWS_PER_TASK)
 
 
-def tasks_per_month(rows: DataFrame) -> dict[date, int]:
+def tasks_per_month(rows: DataFrame, *, counts: RowCounts | None = None) -> dict[date, int]:
     """Like :func:`tasks_for`, for each month of ``date``. The calendar bounds the result."""
-    counts = rows.groupBy(month_of()).count().collect()
-    return {month: ceil(n_rows / ROWS_PER_TASK) for month, n_rows in sorted(counts)}
+    months = counts.months.items() if counts else rows.groupBy(month_of()).count().collect()
+    return {month: ceil(n_rows / ROWS_PER_TASK) for month, n_rows in sorted(months)}
 
 
-def split_crowded(rows: DataFrame, n_tasks: int, key: str) -> tuple[DataFrame, DataFrame | None]:
+def split_crowded(
+    rows: DataFrame, n_tasks: int, key: str, *, counts: RowCounts | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows that can be dealt into tasks by the key, and those, if any, that might overfill one.
 
-    This counts the rows in hash buckets of the key, so the number of tasks bounds what is held.
+    All buckets grow with the table, so one is crowded if it has a task's rows more than is usual.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(n_tasks * _BUCKETS_PER_TASK))
-    counts = rows.groupBy(bucket).count().where(F.col("count") > ROWS_PER_TASK).collect()
-    if not counts:
+    if n_tasks <= 1:
+        return rows, None
+    buckets = (counts or count_rows(rows, key)).buckets
+    usual = median(buckets.get(number, 0) for number in range(_BUCKETS))
+    crowded = [number for number, n_rows in buckets.items() if n_rows > usual + ROWS_PER_TASK]
+    if not crowded:
         return rows, None
-    is_crowded = bucket.isin([number for number, _ in counts])
+    is_crowded = _bucket(key).isin(crowded)
     return rows.where(~is_crowded), rows.where(is_crowded)
 
 
@@ -109,6 +138,11 @@ def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return settings_changed(spark, {setting: str(max(wanted, given))})
 
 
+def _bucket(key: str) -> Column:
+    """The hash bucket of the key. A null key has one too."""
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
+
+
 def _at_most(size: str | None, most: int) -> str:
     """The lesser of a size setting such as ``8m``, if there is one, and a number of bytes."""
     number, unit = re.match(r"(\d+)([kmgtp]?)", (size or str(most)).strip().lower()).groups()

@@ -207,6 +207,35 @@ def test_a_station_too_large_for_a_task_is_reduced_apart(spark, even_rows):
         assert listed(found, *expected.columns) == listed(expected)
 
 
+@pytest.mark.parametrize("model", [price_sets, fuel_sets, stored_fact])
+def test_tasks_are_sized_and_crowded_keys_found_in_one_scan(raw, watch, model):
+    actions = [watch(type(raw), name, lambda rows: rows) for name in ("collect", "count")]
+    model(raw)
+    assert sum(map(len, actions)) == 1
+
+
+def test_one_count_covers_null_ids_copies_and_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 4)
+    rows = [*daily_rows(None, "2025-01-31", "2", None) * 5, raw_row("1", "2025-03-01", "3")]
+    raw = raw_frame(spark, rows)
+    for part in raw, raw.limit(0):
+        counts = layout.count_rows(part, "station_id")
+        assert layout.tasks_per_month(part, counts=counts) == layout.tasks_per_month(part)
+        assert layout.tasks_for(part, counts=counts) == layout.tasks_for(part)
+    usual, crowded = layout.split_crowded(raw, layout.tasks_for(raw), "station_id")
+    assert (listed(usual, "station_id"), listed(crowded, "station_id")) == (["1"], [None] * 10)
+    assert listed(stored_fact(raw), "station_id", "diesel_a") == [(None, None), (None, 2), (1, 3)]
+
+
+def test_only_large_keys_are_crowded_where_every_bucket_exceeds_a_task(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 100)
+    key = F.when(F.col("id") < 200_000, 0).when(F.col("id") < 200_200, 1).otherwise(F.col("id"))
+    rows = spark.range(400_000).select(key.alias("key"), F.expr("DATE '2025-01-01' AS date"))
+    usual, _ = layout.split_crowded(rows, layout.tasks_for(rows), "key")
+    assert usual.where("key IN (0, 1)").isEmpty()
+    assert usual.count() > 199_000
+
+
 def test_a_separator_in_one_price_does_not_shift_the_others(spark):
     # The corrupted prices are made up for this test.
     row = raw_row("1", "2025-01-01", "2", gasoline_95e5="1;1", lpg="4;", hydrogen="3")
