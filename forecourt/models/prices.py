export_prices: sort prices in tasks sized by rows

Symptom: The export spilled on large inputs, because each reading task typed and sorted its whole file split to drop repeated loads.
Evidence: Over 3.8 million raw rows that sort held 235 MB for a split of at most 16 MB, and the wide rows were then shuffled twice (152 and 90 MB).
Fix: price_fact(by_station=True) deals the rows by station as short texts, and types and sorts them in tasks of about 250,000 rows. An oversized station is first reduced across all tasks. The station exports share the step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1035 -> 901 s, shuffle 3.42 -> 2.02 GB, spill 0.46 -> 0.00 GB, read 1.60 -> 1.04 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 906 -> 212 MB; at 6 GB of input CPU 5148 -> 4958 s, shuffle 24.58 -> 8.11 GB, spill 2.79 -> 0.00 GB, read 10.76 -> 6.29 GB, longest task 31 -> 42 s, peak JVM execution memory of a task 973 -> 235 MB; with hot keys, at 1 GB of input CPU 1061 -> 1166 s, shuffle 4.14 -> 2.87 GB, spill 0.48 -> 0.00 GB, read 1.59 -> 1.05 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 906 -> 212 MB.

@@ -20,6 +20,7 @@ from forecourt.operators.daysets import (
     unpack_days,
 )
 from forecourt.operators.dedupe import first_per_key, least_first
+from forecourt.operators.layout import count_rows, in_tasks, split_crowded, tasks_for
 from forecourt.operators.ranks import with_global_row_number
 from forecourt.schemas import FUELS, MEASURES, added_measures
 
@@ -41,17 +42,20 @@ def is_plausible_diesel(price: Column) -> Column:
     return price.between(*PLAUSIBLE_DIESEL)
 
 
-def price_fact(raw: DataFrame, *, by_month: bool = False) -> DataFrame:
+def price_fact(raw: DataFrame, *, by_month: bool = False, by_station: bool = False) -> DataFrame:
     """One row per date and station id as sent: the one with the least measures, nulls last.
 
     That is the grain of ``price_id``. The short text it is made from is the cheaper shuffle key.
     Measures that the raw table has adopted follow the 16 usual ones.
 
     ``by_month`` lays the same rows out for storing: each task holds a bounded part of one month.
+    ``by_station`` lays them out for joins and windows: whole stations, in tasks of bounded size.
     """
     keys, measures = ["station_id", "date"], [*MEASURES, *added_measures(raw.schema)]
     if by_month:
         return _fact_by_month(raw, measures)
+    if by_station:
+        return _fact_by_station(raw, measures)
     typed = raw.select(*keys, *typed_measures(measures))
     fact = first_per_key(typed, keys, least_first(measures))
     return fact.select("date", strict_id("station_id").alias("station_id"), *measures)
@@ -73,6 +77,30 @@ def _fact_by_month(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
     return days.select("date", "station_id", *values).toDF("date", "station_id", *measures)
 
 
+def _fact_by_station(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Typed rows are too wide to sort a whole split of them, so they are first dealt as texts."""
+    ids = {"station_id": strict_id("station_id"), "sent_id": F.col("station_id")}
+    rows = _join_texts(raw, measures).withColumns(ids)
+    counts = count_rows(rows, "station_id")
+    if None in counts.months:
+        # A day set cannot hold a row without a date.
+        return price_fact(raw)
+    n_tasks = tasks_for(rows, counts=counts)
+    usual, crowded = split_crowded(rows, n_tasks, "station_id", counts=counts)
+
+    # An adopted measure may be named like a column of the day sets.
+    values = [f"value_{number}" for number in range(len(measures))]
+    keys, order = ["station_id", "date", "sent_id"], least_first(values)
+    # As day sets, prices that stand for several days are typed only once.
+    sets = pack_days(in_tasks(usual, n_tasks, "station_id"), [*ids, "texts"])
+    fact = first_per_key(unpack_days(_typed_texts(sets, values)), keys, order)
+    if crowded is not None:
+        # These are spread evenly, and each task passes on only its least row of a day.
+        least = first_per_key(_typed_texts(crowded.repartition(n_tasks), values), keys, order)
+        fact = fact.unionByName(in_tasks(least, n_tasks, "station_id"))
+    return fact.select("date", "station_id", *values).toDF("date", "station_id", *measures)
+
+
 def _join_texts(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The measures as one column ``texts``, which is far cheaper to shuffle and to group by."""
     # A value with the separator in it is unreadable, and stays so.

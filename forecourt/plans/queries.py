@@ -296,4 +296,5 @@ def _warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _publish_unstored_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     raw = read_raw_prices(spark, data_dir)
-    return publish_marts(price_fact(raw), station_dimension(raw, read_lookups(spark, data_dir)))
+    fact = price_fact(raw, by_station=True)
+    return publish_marts(fact, station_dimension(raw, read_lookups(spark, data_dir)))

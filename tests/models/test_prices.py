@@ -11,8 +11,9 @@ from forecourt.models.prices import (
 from forecourt.models.stations import station_dimension
 from forecourt.models.views import stations_export
 from forecourt.operators.daysets import unpack_days
+from forecourt.schemas import RAW_PRICES_SCHEMA, declared_measure
 from forecourt.sources.inputs import read_raw_prices
-from tests.building import daily_rows, listed, lookup_frames, raw_frame, raw_row
+from tests.building import daily_rows, frame, listed, lookup_frames, raw_frame, raw_row
 
 DAY = "2025-01-03"
 
@@ -39,6 +40,34 @@ def test_a_malformed_id_fails_the_fact_but_is_skipped_by_the_station_days(spark)
     assert listed(station_days(raw), "station_id", "diesel_a") == [(7, 2)]
 
 
+@pytest.fixture
+def odd_rows():
+    # The corrupted prices are made up for the tests.
+    return [
+        *daily_rows("7", "2025-01-30", "10,0", "9", "10", None, "n/d") * 2,
+        *daily_rows("007", "2025-01-30", "10", None, " 9,5 ", "", "1;2"),
+        *daily_rows(None, "2025-01-30", "2", "2", "-1"),
+        raw_row(None, "2025-01-30", "1e0", lpg="1" * 29),
+    ]
+
+
+def test_the_fact_by_station_has_the_same_rows(spark, odd_rows):
+    schema = RAW_PRICES_SCHEMA.toNullable().add(declared_measure("days", "Nuevo"))
+    adopted = [raw_row("1", DAY, "1", days=text) for text in ("10", "9", None)]
+    undated = {**raw_row("7", DAY, "1"), "date": None}
+    for rows in [], [*odd_rows, *adopted], [*odd_rows, undated, undated]:
+        raw = frame(spark, rows, schema)
+        found, expected = price_fact(raw, by_station=True), price_fact(raw)
+        assert found.dtypes == expected.dtypes
+        assert listed(found) == listed(expected)
+
+
+def test_a_malformed_id_fails_the_fact_by_station(spark):
+    raw = raw_frame(spark, [raw_row("7a", DAY, "1"), raw_row("7", DAY, "3")])
+    with pytest.raises(SparkRuntimeException, match="Malformed station_id"):
+        price_fact(raw, by_station=True).collect()
+
+
 def test_a_set_of_prices_that_returns_is_listed_once(spark):
     fact = price_fact(raw_frame(spark, daily_rows("1", "2025-01-01", "10", "11", "10,0")))
     found = listed(distinct_price_vectors(fact), "diesel_a", "date")

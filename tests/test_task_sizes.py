@@ -23,9 +23,19 @@ from forecourt.plans.housekeeping import compact_raw_prices, import_raw_prices
 from forecourt.plans.publishing import publish_plain_marts
 from forecourt.plans.repairs import adopt_measure
 from forecourt.schemas import ENTRIES_FIELD
+from forecourt.session import settings_changed
 from forecourt.sources.inputs import read_raw_prices
 from forecourt.sources.tables import MonthlyTable
-from tests.building import daily_rows, document, document_frame, entry, listed, raw_frame, raw_row
+from tests.building import (
+    daily_rows,
+    document,
+    document_frame,
+    entry,
+    listed,
+    raw_frame,
+    raw_row,
+    write_data_folder,
+)
 from tests.comparing import assert_same_rows, run_sql
 
 # More than the session's shuffle partitions.
@@ -236,6 +246,34 @@ def test_only_large_keys_are_crowded_where_every_bucket_exceeds_a_task(spark, mo
     assert usual.count() > 199_000
 
 
+def test_the_export_sorts_prices_only_in_tasks_sized_by_rows(spark, even_rows, tmp_path, plan_of):
+    folder = write_data_folder(tmp_path, raw_gas_prices=even_rows)
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rehearsals.export_prices(spark, folder).count() == len(even_rows)
+        fact_side = plan_of(spark.table("prices_export")).partition("FileScan")[0]
+    *after_shuffles, reading = fact_side.split("Exchange")
+    assert "Sort" not in reading
+    assert len(after_shuffles) == 1
+    assert n_tasks(spark.table("prices")) == N_TASKS
+
+
+def test_the_export_in_small_tasks_keeps_odd_rows(checked):
+    checked("export_prices")
+
+
+@pytest.mark.parametrize("crowded_id", ["7", None])
+def test_a_crowded_station_reaches_its_task_with_one_row_a_day(
+    spark, even_rows, plan_of, crowded_id
+):
+    copies = [raw_row(crowded_id, "2025-01-31", str(3 + number % 50)) for number in range(200)]
+    raw = raw_frame(spark, [*even_rows, *copies, raw_row("007", "2025-01-31")])
+    fact = price_fact(raw, by_station=True)
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(fact))
+    assert listed(fact) == listed(price_fact(raw))
+    places = fact.select("station_id", F.spark_partition_id()).distinct().collect()
+    assert len(places) == len(dict(places))
+
+
 def test_a_separator_in_one_price_does_not_shift_the_others(spark):
     # The corrupted prices are made up for this test.
     row = raw_row("1", "2025-01-01", "2", gasoline_95e5="1;1", lpg="4;", hydrogen="3")
