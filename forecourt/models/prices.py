island_group_ids: number rows in tasks sized by rows

Symptom: The numbering spilled on large inputs, because its sorts were sized by compressed bytes, far less than the rows take in memory.
Evidence: Over 3.8 million raw rows a reading task held 235 MB, a task of the two station windows 319 MB, and a task of the global sort 50 MB.
Fix: The fact is dealt by station into tasks of about 250,000 rows and numbered there with one sort instead of two. The ranges of the global sort are sized by rows too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 730 -> 710 s, shuffle 3.42 -> 1.58 GB, spill 0.46 -> 0.00 GB, read 0.90 -> 1.19 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 906 -> 288 MB; at 6 GB of input CPU 3330 -> 2821 s, shuffle 22.85 -> 7.08 GB, spill 3.61 -> 0.00 GB, read 5.39 -> 7.12 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 1208 -> 292 MB; with hot keys, at 1 GB of input CPU 791 -> 647 s, shuffle 3.43 -> 1.58 GB, spill 0.48 -> 0.00 GB, read 0.90 -> 1.19 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 906 -> 288 MB.

@@ -130,18 +130,19 @@ def island_group_ids(fact: DataFrame) -> DataFrame:
     ``global_no`` counts all rows by date, station and measures, nulls first. ``vector_no`` counts
     the rows of one station and set of prices, and ``grp`` is the difference of the two.
     """
-    same_day = Window.partitionBy("station_id", "date").orderBy("prices")
-    same_prices = Window.partitionBy("station_id", "prices").orderBy("date", "tie_no")
-    # Ranking each day's rows first lets the global sort leave the 16 measures behind. The fact has
-    # about one row per station and day, so both windows can share one shuffle by station.
+    station = Window.partitionBy("station_id")
+    place = F.row_number().over(station.orderBy("prices", "date"))
+    first_place = F.rank().over(station.orderBy("prices"))
+    # The fact has about one row per station and day. One sort of a station's rows serves both
+    # windows, and a row's place in it lets the global sort leave the 16 measures behind. Unlike a
+    # struct, an array reserves no room for the fuels that are not sold.
     ranked = (
-        fact.select("station_id", "date", F.struct(*MEASURES).alias("prices"))
-        .repartition("station_id")
-        .withColumn("tie_no", F.row_number().over(same_day))
-        .withColumn("vector_no", F.row_number().over(same_prices).cast("bigint"))
+        fact.select("station_id", "date", F.array(*MEASURES).alias("prices"))
+        .withColumn("place", place)
+        .withColumn("vector_no", (F.col("place") - first_place + 1).cast("bigint"))
         .drop("prices")
     )
-    return with_global_row_number(ranked, ["date", "station_id", "tie_no"], "global_no").select(
+    return with_global_row_number(ranked, ["date", "station_id", "place"], "global_no").select(
         "global_no",
         "date",
         "station_id",

@@ -35,7 +35,8 @@ def distinct_price_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def island_group_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row's number overall and within its set of prices, and their difference."""
-    return prices.island_group_ids(prices.price_fact(read_raw_prices(spark, data_dir)))
+    fact = prices.price_fact(read_raw_prices(spark, data_dir), by_station=True)
+    return prices.island_group_ids(fact)
 
 
 def prices_long_format(spark: SparkSession, data_dir: str) -> DataFrame:

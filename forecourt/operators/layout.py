@@ -16,6 +16,7 @@ from statistics import median
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions import ColumnOrName
 from forecourt.functions.dates import day_literal, month_of
 from forecourt.session import settings_changed
 
@@ -98,6 +99,14 @@ def in_tasks(rows: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
     return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+def in_ranges(rows: DataFrame, n_tasks: int, *order: ColumnOrName) -> DataFrame:
+    """Like :func:`in_tasks`, but each partition gets a range of the order."""
+    if n_tasks <= 1:
+        return rows.repartitionByRange(*order)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(n_tasks, n_cores), *order)
+
+
 def in_monthly_tasks(rows: DataFrame, sizes: Mapping[date, int], key: str) -> DataFrame:
     """Give each ``month`` as many tasks of its own as :func:`tasks_per_month` found, by the key.
 

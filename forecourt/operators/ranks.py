@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import ColumnOrName
+from forecourt.operators.layout import in_ranges, tasks_for
 from forecourt.sources.scratch import cached, materialize
 
 _BANDS_PER_E_FOLD = 256
@@ -85,9 +86,9 @@ def with_global_row_number(rows: DataFrame, order: Sequence[ColumnOrName], name:
     number is its position in its range plus the size of the ranges before.
     """
     positions = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    # The rows are read twice: for the sample, and for the sort.
+    # The rows are read three times: for their number, for the sample, and for the sort.
     with cached(rows):
-        in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        in_order = in_ranges(rows, tasks_for(rows), *order).sortWithinPartitions(*order)
         ranged = materialize(in_order.withColumns(positions))
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_id").alias("_last"))
     # One row per shuffle partition, whatever the size of the data: safe to sort and broadcast.

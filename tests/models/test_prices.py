@@ -5,6 +5,7 @@ from forecourt.models.prices import (
     distinct_price_vectors,
     fuel_prices,
     fuel_stretches,
+    island_group_ids,
     price_fact,
     station_days,
 )
@@ -68,6 +69,26 @@ def test_a_malformed_id_fails_the_fact_by_station(spark):
         price_fact(raw, by_station=True).collect()
 
 
+def test_islands_put_nulls_first_and_number_equal_rows_one_after_the_other(spark):
+    rows = [
+        *daily_rows("7", "2025-01-01", "10", "10", "9") * 2,
+        *daily_rows("007", "2025-01-01", "10,0", None, "10"),
+        *daily_rows(None, "2025-01-02", None, None),
+    ]
+    for by_station in False, True:
+        islands = island_group_ids(price_fact(raw_frame(spark, rows), by_station=by_station))
+        assert listed(islands) == [
+            (1, "2025-01-01", 7, 1, 0),
+            (2, "2025-01-01", 7, 2, 0),
+            (3, "2025-01-02", None, 1, 2),
+            (4, "2025-01-02", 7, 1, 3),
+            (5, "2025-01-02", 7, 3, 2),
+            (6, "2025-01-03", None, 2, 4),
+            (7, "2025-01-03", 7, 1, 6),
+            (8, "2025-01-03", 7, 4, 4),
+        ]
+
+
 def test_a_set_of_prices_that_returns_is_listed_once(spark):
     fact = price_fact(raw_frame(spark, daily_rows("1", "2025-01-01", "10", "11", "10,0")))
     found = listed(distinct_price_vectors(fact), "diesel_a", "date")

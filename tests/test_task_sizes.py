@@ -15,7 +15,7 @@ from forecourt.functions.dates import month_of
 from forecourt.learning import next_day
 from forecourt.models.history import gapless_runs
 from forecourt.models.prices import fuel_prices, fuel_sets, price_fact, price_sets, station_days
-from forecourt.operators import layout
+from forecourt.operators import layout, ranks
 from forecourt.operators.daysets import unpack_days
 from forecourt.plans import marts
 from forecourt.plans import queries as rehearsals
@@ -274,6 +274,21 @@ def test_a_crowded_station_reaches_its_task_with_one_row_a_day(
     assert len(places) == len(dict(places))
 
 
+def test_islands_are_numbered_in_tasks_sized_by_rows(spark, even_rows, tmp_path, watch, plan_of):
+    plans = watch(ranks, "cached", plan_of)
+    ranges = watch(ranks, "materialize", n_tasks)
+    QUERIES["island_group_ids"](spark, write_data_folder(tmp_path, raw_gas_prices=even_rows))
+    *after_shuffles, reading = plans[0].split("Exchange")
+    assert "Sort" not in reading
+    # One sort picks the fact's rows, and one numbers them.
+    assert [part.count("Sort [") for part in after_shuffles] == [2]
+    assert ranges == [N_TASKS]
+
+
+def test_islands_in_small_tasks_keep_odd_rows(checked):
+    checked("island_group_ids")
+
+
 def test_a_separator_in_one_price_does_not_shift_the_others(spark):
     # The corrupted prices are made up for this test.
     row = raw_row("1", "2025-01-01", "2", gasoline_95e5="1;1", lpg="4;", hydrogen="3")
