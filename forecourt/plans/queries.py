export_prices: read splits of at most 64 MB

Symptom: With little memory, the export still spilled once its rows needed more than 200 tasks.
Evidence: From there on Spark buffers a reading task's whole split for the shuffle, and the event log showed all remaining spill in that stage.
Fix: The export runs under small_tasks, which halves Spark's default split. Smaller settings of the session are kept.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1035 -> 901 s, shuffle 3.42 -> 2.02 GB, spill 0.46 -> 0.00 GB, read 1.60 -> 1.04 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 906 -> 212 MB; at 6 GB of input CPU 5148 -> 4958 s, shuffle 24.58 -> 8.11 GB, spill 2.79 -> 0.00 GB, read 10.76 -> 6.29 GB, longest task 31 -> 42 s, peak JVM execution memory of a task 973 -> 235 MB; with hot keys, at 1 GB of input CPU 1061 -> 1166 s, shuffle 4.14 -> 2.87 GB, spill 0.48 -> 0.00 GB, read 1.59 -> 1.05 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 906 -> 212 MB.

@@ -17,6 +17,7 @@ from forecourt.models.prices import price_fact, price_sets
 from forecourt.models.staging import stack_lookups
 from forecourt.models.stations import station_dimension
 from forecourt.models.views import publish_marts, stations_export
+from forecourt.operators.layout import small_tasks
 from forecourt.periods import DayRange
 from forecourt.plans import build, housekeeping, load, marts, repairs, sampling
 from forecourt.plans.publishing import publish_plain_marts
@@ -188,7 +189,10 @@ def extend_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every price with its station by the export's SQL file, and return the files' rows."""
     _publish_unstored_marts(spark, data_dir)
-    return spark.read.parquet(export_query(spark, build.PRICES_EXPORT_SQL, scratch_folder(spark)))
+    # To shuffle into more than 200 tasks, a reading task holds its whole split.
+    with small_tasks(spark, n_tasks=1):
+        path = export_query(spark, build.PRICES_EXPORT_SQL, scratch_folder(spark))
+    return spark.read.parquet(path)
 
 
 def export_stations(spark: SparkSession, data_dir: str) -> DataFrame:

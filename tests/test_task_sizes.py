@@ -333,3 +333,13 @@ def test_an_import_reads_several_splits_per_core(spark, warehouse, even_rows, tm
     import_raw_prices(warehouse, str(tmp_path))
     assert min(splits) >= 4 * n_cores
     assert listed(warehouse.raw_prices.scan(full=True)) == listed(rows)
+
+
+def split_bytes(spark) -> int:
+    return int(spark.conf.get("spark.sql.files.maxPartitionBytes").removesuffix("b"))
+
+
+def test_the_export_reads_small_splits(spark, empty_folder, watch):
+    splits = watch(rehearsals, "export_query", lambda *_: split_bytes(spark))
+    QUERIES["export_prices"](spark, empty_folder)
+    assert max(splits) < split_bytes(spark)
