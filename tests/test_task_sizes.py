@@ -343,3 +343,9 @@ def test_the_export_reads_small_splits(spark, empty_folder, watch):
     splits = watch(rehearsals, "export_query", lambda *_: split_bytes(spark))
     QUERIES["export_prices"](spark, empty_folder)
     assert max(splits) < split_bytes(spark)
+
+
+def test_islands_are_read_in_small_splits(spark, empty_folder, watch):
+    splits = watch(ranks, "cached", lambda rows: split_bytes(spark))
+    QUERIES["island_group_ids"](spark, empty_folder)
+    assert max(splits) < split_bytes(spark)
